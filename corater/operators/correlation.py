@@ -24,7 +24,7 @@ def correlate(
     """The graph of all users or all items, or its part with an end in the ``touched`` ids."""
     min_overlap = MIN_OVERLAP[side] if min_overlap is None else min_overlap
     co_ratings = common_members(entries_by(cells, side, "rating"), min_overlap, touched)
-    return oriented(pearson(co_ratings, "rating_a", "rating_b", min_overlap))
+    return oriented(pearson(co_ratings, min_overlap))
 
 
 def correlate_pairs(
@@ -34,17 +34,16 @@ def correlate_pairs(
     min_overlap = MIN_OVERLAP[side] if min_overlap is None else min_overlap
     entries = entries_by(cells, side, "rating")
     co_ratings = intersect(with_ends(pairs.select(*PAIR), set_sizes(entries)), entries)
-    return pearson(co_ratings, "rating_walked", "rating_probed", min_overlap)
+    return oriented(pearson(co_ratings, min_overlap))
 
 
-def pearson(
-    co_ratings: DataFrame, x: str, y: str, min_overlap: int, keys: Sequence[str] = tuple(PAIR)
-) -> DataFrame:
-    """Correlate the columns ``x`` and ``y`` within each group of ``keys``.
+def pearson(co_ratings: DataFrame, min_overlap: int, keys: Sequence[str] = tuple(PAIR)) -> DataFrame:
+    """Correlate ``rating_a`` and ``rating_b`` within each group of ``keys``.
 
     Spark's ``corr`` fails on a constant side in ANSI mode, so the score is put together from the
     same running moments, which stay accurate where sums of squares would cancel.
     """
+    x, y = "rating_a", "rating_b"
     score = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
     return (
         co_ratings.groupBy(*keys)

@@ -52,14 +52,18 @@ def prediction_errors(predictions: DataFrame, actual: DataFrame, how: str = "inn
     return spread_join(actual, predictions, CELL, how).withColumn("abs_error", abs_error())
 
 
-def accuracy(scored: DataFrame) -> DataFrame:
-    """One row of ``n_scored``, ``n_dropped``, ``rmse`` and ``error_counts``."""
-    return scored.agg(
+def accuracy_figures() -> list[Column]:
+    """Aggregates: the rows that were scored, those that got no prediction, and the RMSE."""
+    return [
         F.count("prediction").alias("n_scored"),
         F.count_if(F.col("prediction").isNull()).alias("n_dropped"),
         rmse().alias("rmse"),
-        error_counts().alias("error_counts"),
-    )
+    ]
+
+
+def accuracy(scored: DataFrame) -> DataFrame:
+    """One row of ``n_scored``, ``n_dropped``, ``rmse`` and ``error_counts``."""
+    return scored.agg(*accuracy_figures(), error_counts().alias("error_counts"))
 
 
 def error_histogram(scored: DataFrame) -> DataFrame:

@@ -19,8 +19,16 @@ from corater.operators.correlation import correlate, correlate_pairs
 from corater.operators.matrix import audiences
 from corater.operators.minhash import Banding
 from corater.operators.overlap import entries_by, intersect_across, set_sizes
-from corater.operators.pairs import PAIR, as_end, both_directions
-from corater.operators.ratings import CELL, id_columns, leave_one_out_means, row_mean, side_means
+from corater.operators.pairs import PAIR, both_directions
+from corater.operators.ratings import (
+    CELL,
+    id_columns,
+    leave_one_out_means,
+    mean_of_others,
+    profile_totals,
+    row_mean,
+    side_means,
+)
 from corater.operators.search import similar_pairs
 from corater.plans.scratch import materialize
 from corater.plans.skew import spread_join
@@ -78,56 +86,63 @@ class NeighbourModel:
 
     def votes(self, targets: DataFrame) -> DataFrame:
         """The opinion and weight of every neighbour that has a say in one of the targets."""
-        return rated_neighbours(targets, self.opinions, self.weights, self.side)
+        votes = rated_neighbours(targets, self.cells, self.weights, self.side)
+        if self.side == "item":
+            return votes
+        totals = self.cells.groupBy(F.col("user_id").alias("neighbour_id")).agg(*profile_totals())
+        deviation = F.col("rating") - mean_of_others()
+        centred = spread_join(votes, totals, "neighbour_id").withColumn("rating", deviation)
+        return centred.select(*votes.columns)
 
     def predict(
         self, targets: DataFrame, combine: str = "weighted", means: DataFrame | None = None
     ) -> DataFrame:
         """One row for each distinct target that has a mean; see ``blend`` for the columns."""
-        targets = targets.select(*CELL).distinct()
         means = self.means if means is None else means
-        known = spread_join(targets, means, id_columns(self.side)[0])
-        return blend(known, self.votes(targets), self.side, combine)
+        return blend(targets.select(*CELL), self.votes(targets), means, self.side, combine)
 
 
 def rated_neighbours(targets: DataFrame, cells: DataFrame, graph: DataFrame, side: str) -> DataFrame:
     """Each distinct target's neighbours: ``neighbour_id``, ``rating``, ``weight``, ``n_shared``.
 
     These are the correlated users who rated the item, or the correlated items that the user rated.
-    Either is the intersection of two lists, of which the shorter is walked, so a target with a
-    very popular item or a very active user costs no more than any other.
+    Either is the intersection of a list of the user's with a list of the item's. The user's is
+    walked unless it is very long, so neither a popular item nor a very active user is unrolled
+    once for each of their targets.
     """
     own, other = id_columns(side)
-    partners = both_directions(graph, "score", "n_shared").withColumnRenamed("score", "weight")
-    rated = cells.select(F.col(other).alias("id"), F.col(own).alias("member"), "rating")
-    pairs = targets.select(own, other).toDF(*PAIR)
-    pairs = spread_join(pairs, as_end(set_sizes(partners), "a"), "id_a")
-    pairs = spread_join(pairs, as_end(set_sizes(rated), "b"), "id_b")
+    lists = {
+        own: both_directions(graph, "score", "n_shared").withColumnRenamed("score", "weight"),
+        other: cells.select(F.col(other).alias("id"), F.col(own).alias("member"), "rating"),
+    }
+    pairs = targets.select(*CELL).distinct().toDF(*PAIR)
     return (
-        intersect_across(pairs, partners, rated)
-        .withColumnsRenamed({"id_a": own, "id_b": other, "member": "neighbour_id"})
-        .select(*CELL, "neighbour_id", "rating", "weight", "n_shared")
+        intersect_across(pairs, lists["user_id"], lists["item_id"])
+        .select(*PAIR, "member", "rating", "weight", "n_shared")
+        .toDF(*CELL, "neighbour_id", "rating", "weight", "n_shared")
     )
 
 
 def blend(
-    targets: DataFrame,
-    votes: DataFrame,
-    side: str,
-    combine: str = "weighted",
-    keys: Sequence[str] = tuple(CELL),
+    targets: DataFrame, votes: DataFrame, means: DataFrame, side: str, combine: str = "weighted"
 ) -> DataFrame:
-    """Add ``n_neighbours``, ``raw_prediction`` and ``prediction`` to targets with a ``target_mean``.
+    """Combine the votes on each distinct target for which ``means`` has a ``target_mean``.
 
-    ``raw_prediction`` is the value before the range correction, and null without neighbours.
+    Adds that mean, ``n_neighbours``, ``prediction``, and ``raw_prediction``, which is the value
+    before the range correction and null without neighbours. Every column of ``targets`` is part of
+    a target's key.
     """
-    tallies = votes.groupBy(*keys).agg(
-        F.count("*").alias("n_neighbours"), consensus(combine).alias("consensus")
+    keys = targets.columns
+    tallies = (
+        votes.unionByName(targets, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(F.count("weight").alias("n_neighbours"), consensus(combine).alias("consensus"))
     )
     mean, raw = F.col("target_mean"), raw_prediction(side)
-    return targets.join(tallies, list(keys), "left").select(
-        *targets.columns,
-        F.zeroifnull("n_neighbours").alias("n_neighbours"),
+    return spread_join(tallies, means, [key for key in keys if key in means.columns]).select(
+        *keys,
+        mean,
+        "n_neighbours",
         raw.alias("raw_prediction"),
         rounded(F.coalesce(correct_range(raw, mean), mean)).alias("prediction"),
     )

@@ -9,8 +9,6 @@ similarity joins in data cleaning", 2006): two sets that share many members also
 not among their most popular, so only the rarer members have to be joined.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +22,8 @@ from corater.plans.skew import spread_join, tiled_join, with_shards
 
 # Members of at most this many sets count as equally rare; joining on them is cheap anyway.
 RARE = 64
+# Walking a set of at most this size costs less than finding out whether its partner is smaller.
+SHORT = 5_000
 SIZES = ["size_a", "size_b"]
 
 
@@ -109,42 +109,45 @@ def overlapping_pairs(entries: DataFrame, min_shared: int) -> DataFrame:
     )
 
 
-def intersect(pairs: DataFrame, entries: DataFrame, tags: Sequence[str] = ()) -> DataFrame:
+def intersect(pairs: DataFrame, entries: DataFrame) -> DataFrame:
     """One row for each of the given pairs and each ``member`` that its two sets share.
 
-    ``pairs`` carries ``size_a`` and ``size_b``. The smaller set is walked and the larger one is
-    probed, so a huge set costs no more than its partner's size. Further columns of the entries
-    come along as ``*_walked`` and ``*_probed``.
+    ``pairs`` carries ``size_a`` and ``size_b``, and comes back with the smaller set as ``a``. That
+    one is walked and the other is probed, so a huge set costs no more than its partner's size.
+    Ratings come along as ``rating_a`` and ``rating_b``.
     """
-    walk_b = F.col("size_b") < F.col("size_a")
-    keys = ["id", *tags]
-
-    def facing(rows: DataFrame, is_b: Column) -> DataFrame:
-        end = F.when(is_b, F.col("id_b")).otherwise(F.col("id_a"))
-        return rows.withColumns({"id": end, **dict.fromkeys(tags, is_b)})
+    swap = "size_b < size_a"
+    ends = (("a", "b"), ("b", "a"))
+    ordered = pairs.selectExpr(
+        *(f"if({swap}, {c}_{y}, {c}_{x}) AS {c}_{x}" for c in ("id", "size") for x, y in ends)
+    )
+    sets = {end: as_end(entries, end, ["member"]) for end in "ab"}
+    return _walk(ordered, sets, "a", "b")
 
-    walked = spread_join(facing(pairs, walk_b), as_end(entries, "walked", [*keys, "member"]), keys)
-    probed = as_end(entries, "probed", [*keys, "member"])
-    return facing(walked, ~walk_b).join(probed, [*keys, "member"]).drop(*keys)
 
+def intersect_across(
+    pairs: DataFrame, sets_a: DataFrame, sets_b: DataFrame, short: int | None = None
+) -> DataFrame:
+    """The shared members of pairs whose ends lie in two families, with the columns of both.
 
-def intersect_across(pairs: DataFrame, sets_a: DataFrame, sets_b: DataFrame) -> DataFrame:
-    """``intersect`` for pairs whose ends lie in two families; their columns keep their names."""
-    entries = sets_a.withColumn("is_b", F.lit(False)).unionByName(
-        sets_b.withColumn("is_b", F.lit(True)), allowMissingColumns=True
-    )
-    values = [name for name in entries.columns if name not in ("id", "member", "is_b")]
-    return intersect(pairs, entries, ["is_b"]).select(
-        *pairs.columns,
-        "member",
-        *(F.coalesce(f"{name}_walked", f"{name}_probed").alias(name) for name in values),
-    )
+    The sets of the first family are walked as long as they are ``short``. If it has longer ones,
+    each of their pairs is walked from whichever end is smaller.
+    """
+    sets = {"a": sets_a.withColumnRenamed("id", "id_a"), "b": sets_b.withColumnRenamed("id", "id_b")}
+    long_sets = as_end(set_sizes(sets_a), "a").where(F.col("size_a") > (short or SHORT))
+    if long_sets.count() == 0:
+        return _walk(pairs, sets, "a", "b")
+    sized = spread_join(pairs, as_end(set_sizes(sets_b), "b"), "id_b")
+    sized = materialize(spread_join(sized, long_sets, "id_a", "left"))
+    b_is_smaller = F.col("size_b") < F.zeroifnull("size_a")
+    from_a = _walk(sized.where(~b_is_smaller), sets, "a", "b")
+    return from_a.unionByName(_walk(sized.where(b_is_smaller), sets, "b", "a")).drop(*SIZES)
 
 
 def count_shared(pairs: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add ``n_shared`` to distinct pairs with sizes. Pairs that share nothing are left out."""
+    """Add ``n_shared`` to distinct sized pairs, smaller set first, unless they share nothing."""
     return (
-        intersect(pairs.select(*PAIR, *SIZES), entries.select("id", "member"))
+        intersect(pairs, entries.select("id", "member"))
         .groupBy(*PAIR, *SIZES)
         .agg(F.count("*").alias("n_shared"))
     )
@@ -160,6 +163,11 @@ def plausible(pairs: DataFrame, entries: DataFrame, similarity: Similarity) -> D
     )
 
 
+def _walk(pairs: DataFrame, sets: dict[str, DataFrame], walked: str, probed: str) -> DataFrame:
+    members = spread_join(pairs, sets[walked], f"id_{walked}")
+    return members.join(sets[probed], [f"id_{probed}", "member"])
+
+
 def _index(entries: DataFrame, min_shared: int) -> DataFrame:
     """Describe each entry by its place in its set, most popular members first.
 

@@ -51,10 +51,10 @@ def score_pairs(pairs: DataFrame, entries: DataFrame) -> DataFrame:
 
     No threshold applies, and an id without entries is an empty set.
     """
-    sized = with_ends(pairs.select(*PAIR), set_sizes(entries), "left").fillna(0, SIZES)
-    sized = materialize(sized)
+    sized = with_ends(oriented(pairs.select(*PAIR)), set_sizes(entries), "left")
+    sized = materialize(sized.fillna(0, SIZES))
     return (
-        sized.join(count_shared(sized, entries).drop(*SIZES), PAIR, "left")
+        sized.join(oriented(count_shared(sized, entries).drop(*SIZES)), PAIR, "left")
         .fillna(0, ["n_shared"])
         .withColumns({name: measure.score(*overlap_terms()) for name, measure in MEASURES.items()})
     )

@@ -7,39 +7,39 @@ from pyspark.sql import functions as F
 
 from corater.functions.numeric import power_of_two_floor, rounded
 from corater.operators.correlation import MIN_OVERLAP, pearson
-from corater.operators.evaluation import accuracy, coverage, prediction_errors, rmse
+from corater.operators.evaluation import accuracy_figures, coverage, prediction_errors, rmse
 from corater.operators.neighbourhood import COMBINERS, NeighbourModel, blend
 from corater.operators.overlap import common_members, entries_by
 from corater.operators.pairs import PAIR
 from corater.operators.ratings import (
     CELL,
-    id_columns,
     mean_of_others,
     profile_totals,
     rating_cells,
     row_mean,
 )
-from corater.plans.branches import each, labelled, listing
+from corater.plans.branches import each, listing
 from corater.plans.scratch import materialize
 from corater.plans.skew import spread_join
 
-COUNTS = ["n_pairs", "n_test", "n_scored", "n_fallback"]
+COUNTS = ["n_pairs", "n_test", "n_scored", "n_dropped", "n_fallback"]
 
 
 def compare_combiners(model: NeighbourModel, holdout: DataFrame) -> DataFrame:
     """The accuracy of a side's mean alone, and of each way of combining its neighbours' votes."""
-    targets = holdout.select(*CELL).distinct()
-    known = materialize(spread_join(targets, model.means, id_columns(model.side)[0]))
-    votes = materialize(model.votes(targets))
-    predictions = {"mean": known.withColumnRenamed("target_mean", "prediction")}
-    predictions |= {combine: blend(known, votes, model.side, combine) for combine in COMBINERS}
-    return labelled(
-        "predictor",
-        {
-            f"{model.side}_{name}": accuracy(prediction_errors(predicted, holdout, "left"))
-            for name, predicted in predictions.items()
-        },
+    targets, votes = holdout.select(*CELL), materialize(model.votes(holdout))
+    weighted, last = (blend(targets, votes, model.means, model.side, way) for way in COMBINERS)
+    both = weighted.selectExpr(*CELL, "target_mean AS mean", "prediction AS weighted").join(
+        last.selectExpr(*CELL, "prediction AS last"), CELL
     )
+    names = {way: f"{model.side}_{way}" for way in ("mean", *COMBINERS)}
+    figures = (
+        spread_join(holdout, both.withColumnsRenamed(names), CELL, "left")
+        .unpivot("rating", list(names.values()), "predictor", "prediction")
+        .groupBy("predictor")
+        .agg(*accuracy_figures())
+    )
+    return _complete("predictor", list(names.values()), figures)
 
 
 def graph_coverage(model: NeighbourModel, holdout: DataFrame) -> DataFrame:
@@ -71,10 +71,8 @@ def overlap_sweep(
         return rows.withColumn("min_overlap", each(overlaps))
 
     model = NeighbourModel.fit(cells, side, min(overlaps))
-    targets = holdout.select(*CELL).distinct()
-    known = per_overlap(spread_join(targets, model.means, id_columns(side)[0]))
-    votes = per_overlap(model.votes(targets)).where("n_shared >= min_overlap")
-    predictions = blend(known, votes, side, keys=[*CELL, "min_overlap"])
+    votes = per_overlap(model.votes(holdout)).where("n_shared >= min_overlap")
+    predictions = blend(per_overlap(holdout.select(*CELL)), votes, model.means, side)
     scores = prediction_errors(predictions, holdout).groupBy("min_overlap").agg(*coverage())
     sizes = (
         per_overlap(model.graph)
@@ -104,9 +102,7 @@ def cross_validate_users(
 
     cells = rating_cells(ratings)
     co_ratings = materialize(common_members(entries_by(cells, "user", "rating"), min_overlap))
-    graphs = pearson(
-        in_training(co_ratings, "member", *PAIR), "rating_a", "rating_b", min_overlap, [*PAIR, "fold"]
-    )
+    graphs = pearson(in_training(co_ratings, "member", *PAIR), min_overlap, [*PAIR, "fold"])
     profiles = materialize(
         in_training(cells, "item_id", "user_id")
         .groupBy("user_id", "fold")
@@ -122,20 +118,20 @@ def cross_validate_users(
     )
     weighted = spread_join(offers, graphs.where(rounded("score") != 0), [*PAIR, "fold"])
     neighbours = profiles.withColumnRenamed("user_id", "neighbour_id")
+    deviation = F.col("rating") - mean_of_others()
     votes = spread_join(weighted, neighbours, ["neighbour_id", "fold"]).select(
-        *CELL, F.col("score").alias("weight"), (F.col("rating") - mean_of_others()).alias("rating")
+        *CELL, "fold", F.col("score").alias("weight"), deviation.alias("rating")
     )
     targets = cells.select(*CELL, fold_of(*CELL).alias("fold"))
-    known = spread_join(targets, profiles, ["user_id", "fold"]).select(*CELL, "target_mean")
     scores = (
-        prediction_errors(blend(known, votes, "user"), ratings, "left")
+        prediction_errors(blend(targets, votes, profiles, "user").drop("fold"), ratings, "left")
         .groupBy(fold_of(*CELL).alias("fold"))
         .agg(F.count("*").alias("n_test"), *coverage())
     )
     return _complete("fold", range(n_folds), scores)
 
 
-def _complete(key: str, settings: Sequence[int], *figures: DataFrame) -> DataFrame:
+def _complete(key: str, settings: Sequence[int | str], *figures: DataFrame) -> DataFrame:
     """One row for every setting, with counts of 0 where the figures have none."""
     report = listing(figures[0].sparkSession, key, settings)
     for table in figures:

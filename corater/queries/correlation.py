@@ -7,7 +7,7 @@ from corater.jobs import neighbours, refresh
 from corater.operators import imputation, neighbourhood, pairs
 from corater.operators.correlation import correlate
 from corater.operators.neighbourhood import NeighbourModel
-from corater.operators.ratings import CELL, SIDES, usable
+from corater.operators.ratings import SIDES, usable
 from corater.plans.branches import concurrently, labelled
 from corater.queries.tables import Tables
 
@@ -79,6 +79,6 @@ def _shown(graph: DataFrame) -> DataFrame:
 
 
 def _explained(tables: Tables, cells: DataFrame, side: str) -> DataFrame:
-    targets = tables.holdout().select(*CELL).distinct()
-    rows = neighbourhood.rated_neighbours(targets, cells, NeighbourModel.fit(cells, side).graph, side)
+    graph = NeighbourModel.fit(cells, side).graph
+    rows = neighbourhood.rated_neighbours(tables.holdout(), cells, graph, side)
     return rows.withColumn("weight", rounded("weight")).drop("n_shared")
