@@ -10,8 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORDS = ("bitmap0", "bitmap1")
-# The word of a set about which nothing is known.
-FULL_WORD = -1
 
 
 def bitmap_aggregates(member: str) -> dict[str, Column]:
@@ -26,11 +24,12 @@ def bitmap_aggregates(member: str) -> dict[str, Column]:
 def overlap_bound() -> Column:
     """The most members that two sets can share, from their ``size`` and word columns.
 
-    The columns of one set end in ``_a`` and those of the other in ``_b``.
+    The columns of one set end in ``_a`` and those of the other in ``_b``. A null word rules
+    nothing out.
     """
 
     def possible(own: str, other: str) -> str:
-        missing = (f"bit_count({word}_{own} & ~{word}_{other})" for word in WORDS)
+        missing = (f"coalesce(bit_count({word}_{own} & ~{word}_{other}), 0)" for word in WORDS)
         return " - ".join([f"size_{own}", *missing])
 
     return F.expr(f"least({possible('a', 'b')}, {possible('b', 'a')})")

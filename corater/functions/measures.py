@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # Doubles hold every whole number below this exactly.
 EXACT_DOUBLES = float(2**53)
+# A type in which the product of two counts cannot overflow.
+WIDE_INTEGER = "decimal(18, 0)"
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,11 @@ class Similarity(ABC):
     def score(shared: Column, size_a: Column, size_b: Column) -> Column:
         """The similarity; null where its divisor is 0."""
 
+    @staticmethod
+    @abstractmethod
+    def percent(shared: Column, size_a: Column, size_b: Column) -> Column:
+        """The similarity of two non-empty sets in whole percent, rounded down exactly."""
+
     @abstractmethod
     def met(self, shared: Column, size_a: Column, size_b: Column) -> Column:
         """Whether the threshold is reached, in whole numbers so that pairs exactly on it count."""
@@ -52,6 +59,10 @@ class Jaccard(Similarity):
     def score(shared: Column, size_a: Column, size_b: Column) -> Column:
         return F.try_divide(shared, size_a + size_b - shared)
 
+    @staticmethod
+    def percent(shared: Column, size_a: Column, size_b: Column) -> Column:
+        return F.call_function("div", shared * 100, size_a + size_b - shared)
+
     def met(self, shared: Column, size_a: Column, size_b: Column) -> Column:
         above, below = self.ratio
         return shared * (above + below) >= (size_a + size_b) * above
@@ -68,6 +79,12 @@ class Cosine(Similarity):
     def score(shared: Column, size_a: Column, size_b: Column) -> Column:
         return F.try_divide(shared, F.sqrt(size_a.cast("double") * size_b))
 
+    @staticmethod
+    def percent(shared: Column, size_a: Column, size_b: Column) -> Column:
+        scaled = (shared * 100).cast(WIDE_INTEGER)
+        product = size_a.cast(WIDE_INTEGER) * size_b.cast(WIDE_INTEGER)
+        return F.floor(F.sqrt(F.call_function("div", scaled * scaled, product)))
+
     def met(self, shared: Column, size_a: Column, size_b: Column) -> Column:
         above, below = self.ratio
 
@@ -77,7 +94,7 @@ class Cosine(Similarity):
             return scaled * scaled, needed
 
         reached, needed = sides("double")
-        wide_reached, wide_needed = sides("decimal(18, 0)")
+        wide_reached, wide_needed = sides(WIDE_INTEGER)
         return F.when(needed < EXACT_DOUBLES, reached >= needed).otherwise(
             wide_reached >= wide_needed
         )

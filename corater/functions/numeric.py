@@ -1,5 +1,7 @@
 """Arithmetic that gives the same answer whatever the session's settings."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,8 +15,13 @@ def rounded(value: Column | str) -> Column:
 
     Floating-point sums depend on the order of their terms. Comparing at nine decimals keeps that
     noise from deciding whether a weight is zero or a prediction is above 5.
+
+    Spark's ``round`` goes through a decimal string and is slow on many rows. Scaling by a hair more
+    than 10^9 makes the native ``rint`` take exact halves away from zero as ``round`` does, and
+    adding zero removes the sign of a negative zero.
     """
-    return F.round(value, DECIMALS)
+    value, scale = F.col(value) if isinstance(value, str) else value, 10.0**DECIMALS
+    return F.rint(value * math.nextafter(scale, math.inf)) / scale + 0.0
 
 
 def is_finite(value: Column) -> Column:

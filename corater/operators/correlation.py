@@ -58,6 +58,5 @@ def pearson(co_ratings: DataFrame, min_overlap: int, keys: Sequence[str] = tuple
 
 
 def _varies(values: str) -> Column:
-    """Aggregate: whether the values differ at nine decimals. Only near ties need the rounding."""
-    low, high = F.min(values), F.max(values)
-    return (high - low > 1e-6) | ((high > low) & (rounded(high) > rounded(low)))
+    """Aggregate: whether the values differ at nine decimals."""
+    return rounded(F.max(values)) > rounded(F.min(values))

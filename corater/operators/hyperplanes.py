@@ -9,13 +9,13 @@ and Hovy, 2005). The work per set is constant, so recall falls as the number of
 import random
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corater.functions.bitmaps import overlap_bound
 from corater.functions.measures import Cosine, Similarity
-from corater.operators.overlap import SIZES, summary_aggregates
-from corater.operators.pairs import PAIR, as_end
+from corater.operators.overlap import summary_aggregates
+from corater.operators.pairs import as_end, swapped_if
 from corater.operators.similarity import verified
 from corater.plans.numbering import with_position
 from corater.plans.scratch import materialize
@@ -54,9 +54,14 @@ def beam_candidates(
     Each order is numbered across the cluster and cut into blocks of one beam, which meet only
     themselves and the next block, however many sets have equal bits.
     """
-    keys = F.array(*(_permuted(places) for places in beam.permutations()))
-    signed = materialize(signatures(entries, beam.n_bits))
-    orders = signed.select("*", F.posexplode(keys).alias("order", "key")).drop("bits")
+    table = ", ".join(f"array({', '.join(map(str, places))})" for places in beam.permutations())
+    key = " | ".join(f"shiftleft(shiftright(bits, {n}) & 1, places[{n}])" for n in range(beam.n_bits))
+    orders = (
+        materialize(signatures(entries, beam.n_bits))
+        .selectExpr("*", f"posexplode(array({table})) AS (order, places)")
+        .withColumn("key", F.expr(key))
+        .drop("bits", "places")
+    )
     placed = with_position(orders, ["order", "key", "id"])
     block = F.expr(f"position div {beam.width}")
     left = as_end(placed, "a").withColumn("block", F.expr(f"position_a div {beam.width}"))
@@ -67,12 +72,7 @@ def beam_candidates(
     )
     if similarity:
         pairs = pairs.where(similarity.met(overlap_bound(), F.col("size_a"), F.col("size_b")))
-    return pairs.selectExpr(
-        "least(id_a, id_b)",
-        "greatest(id_a, id_b)",
-        "if(id_a < id_b, size_a, size_b)",
-        "if(id_a < id_b, size_b, size_a)",
-    ).toDF(*PAIR, *SIZES).distinct()
+    return swapped_if(pairs, "id_b < id_a", ["id", "size"]).distinct()
 
 
 def beam_join(
@@ -90,8 +90,3 @@ def _component(seed: int, plane: int) -> str:
     """
     hashed = f"xxhash64({seed}, {plane}, member)"
     return f"(bit_count({hashed}) - 32) * 65536L + shiftright({hashed}, 48)"
-
-
-def _permuted(places: list[int]) -> Column:
-    moved = (f"shiftleft(shiftright(bits, {bit}) & 1, {place})" for bit, place in enumerate(places))
-    return F.expr(" | ".join(moved))

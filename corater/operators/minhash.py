@@ -89,7 +89,7 @@ def bands(signed: DataFrame, banding: Banding) -> DataFrame:
 def bucket_index(entries: DataFrame, banding: Banding = Banding()) -> DataFrame:
     """The bands of all sets, each with ``bucket_size``, the number of sets that have it."""
     rows = bands(signatures(entries, banding.n_hashes), banding)
-    shared = (
+    shared = materialize(
         rows.groupBy("band", "band_key")
         .agg(F.count("*").alias("bucket_size"))
         .where("bucket_size > 1")
@@ -103,7 +103,7 @@ def candidates(entries: DataFrame, banding: Banding = Banding()) -> DataFrame:
     copies = Copies.find(entries)
     signed = signatures(copies.reduce(entries), banding.n_hashes)
     between = (
-        _bucket_meetings(_buckets(signed, banding).drop("band"))
+        _meetings(_in_company(_buckets(signed, banding)))
         .groupBy(*PAIR)
         .agg(F.count("*").cast("int").alias("n_bands"))
     )
@@ -114,10 +114,7 @@ def candidates(entries: DataFrame, banding: Banding = Banding()) -> DataFrame:
 
 
 def minhash_join(
-    entries: DataFrame,
-    similarity: Similarity = Jaccard(),
-    banding: Banding = Banding(),
-    max_bucket: int = MAX_BUCKET,
+    entries: DataFrame, similarity: Similarity = Jaccard(), banding: Banding = Banding()
 ) -> DataFrame:
     """``(id_a, id_b, n_shared, score)`` for the qualifying pairs that meet in a bucket.
 
@@ -125,19 +122,11 @@ def minhash_join(
     ``banding`` gives. A member of very many sets can fill a bucket with sets that are not similar.
     Such a bucket is not paired up: its sets go through the exact search, which loses none of them.
     """
-    rows = materialize(_buckets(signatures(entries, banding.n_hashes), banding).drop("band"))
-    crowded = materialize(_bucket_sizes(rows).where(F.col("crowd") > max_bucket))
-    met = (
-        spread_join(rows, crowded, "bucket", "left_anti")
-        .groupBy("bucket")
-        .agg(F.collect_list("id").alias("ids"))
-        .select(F.explode("ids").alias("id_a"), "ids")
-        .select("id_a", F.explode("ids").alias("id_b"))
-        .where("id_a < id_b")
-    )
-    if not crowded.isEmpty():
-        ids = spread_join(rows, crowded, "bucket", "left_semi").select("id").distinct()
-        their_entries = materialize(spread_join(entries, ids, "id", "left_semi"))
+    rows = _in_company(_buckets(signatures(entries, banding.n_hashes), banding))
+    met = _meetings(rows.where(F.col("crowd") <= MAX_BUCKET)).select(*PAIR)
+    crowded = rows.where(F.col("crowd") > MAX_BUCKET).select("id")
+    if crowded.count():
+        their_entries = materialize(spread_join(entries, crowded.distinct(), "id", "left_semi"))
         met = met.unionByName(oriented(similar_candidates(their_entries, similarity).drop(*SIZES)))
     return verified(plausible(met.distinct(), entries, similarity), entries, similarity)
 
@@ -149,9 +138,8 @@ def estimate_pairs(
     ids = pairs.select(F.explode(F.array(*PAIR)).alias("id")).distinct()
     listed = materialize(spread_join(entries, ids, "id", "left_semi"))
     equal = F.size(F.array_remove(F.zip_with("signature_a", "signature_b", F.equal_null), False))
-    return with_ends(pairs, signatures(listed, n_hashes)).select(
-        *PAIR, (equal / n_hashes).alias("estimate")
-    )
+    signed = materialize(signatures(listed, n_hashes))
+    return with_ends(pairs, signed).select(*PAIR, (equal / n_hashes).alias("estimate"))
 
 
 def banding_sweep(
@@ -166,7 +154,7 @@ def banding_sweep(
     reduced = copies.reduce(entries)
     signed = signatures(reduced, max(banding.n_hashes for banding in bandings))
     found_by = (
-        _bucket_meetings(_shared_buckets(signed, bandings), keep=["bandings"])
+        _meetings(_in_company(_shared_buckets(signed, bandings)), keep=["bandings"])
         .groupBy(*PAIR)
         .agg(F.bit_or("bandings").alias("bandings"))
     )
@@ -217,18 +205,20 @@ def _shared_buckets(signed: DataFrame, bandings: Sequence[Banding]) -> DataFrame
 
 def _buckets(signed: DataFrame, banding: Banding) -> DataFrame:
     bucket = F.xxhash64("band", "band_key").alias("bucket")
-    return bands(signed, banding).select("id", "band", bucket)
+    return bands(signed, banding).select("id", bucket)
 
 
-def _bucket_sizes(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("bucket").agg(F.count("*").alias("crowd"))
+def _in_company(rows: DataFrame) -> DataFrame:
+    """The stored rows that are not alone in their bucket, with its size as ``crowd``."""
+    rows = materialize(rows)
+    crowds = rows.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    return materialize(spread_join(rows, crowds, "bucket"))
 
 
-def _bucket_meetings(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def _meetings(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row for each bucket and pair in it, with large buckets spread over many tasks."""
-    shared = materialize(spread_join(rows, _bucket_sizes(rows).where("crowd > 1"), "bucket"))
-    left = as_end(shared, "a", ["bucket", "crowd", *keep])
-    right = as_end(shared, "b", ["bucket", "crowd"])
+    left = as_end(rows, "a", ["bucket", "crowd", *keep])
+    right = as_end(rows, "b", ["bucket", "crowd"])
     return tiled_join(left, right, "bucket", "id_a").where("id_a < id_b")
 
 

@@ -12,10 +12,10 @@ not among their most popular, so only the rarer members have to be joined.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corater.functions.bitmaps import FULL_WORD, WORDS, bitmap_aggregates, overlap_bound
+from corater.functions.bitmaps import bitmap_aggregates, overlap_bound
 from corater.functions.measures import Similarity
 from corater.functions.numeric import MAX_LONG
-from corater.operators.pairs import PAIR, as_end, with_ends
+from corater.operators.pairs import PAIR, as_end, swapped_if, with_ends
 from corater.operators.ratings import id_columns
 from corater.plans.scratch import materialize
 from corater.plans.skew import spread_join, tiled_join, with_shards
@@ -116,25 +116,18 @@ def intersect(pairs: DataFrame, entries: DataFrame) -> DataFrame:
     one is walked and the other is probed, so a huge set costs no more than its partner's size.
     Ratings come along as ``rating_a`` and ``rating_b``.
     """
-    swap = "size_b < size_a"
-    ends = (("a", "b"), ("b", "a"))
-    ordered = pairs.selectExpr(
-        *(f"if({swap}, {c}_{y}, {c}_{x}) AS {c}_{x}" for c in ("id", "size") for x, y in ends)
-    )
     sets = {end: as_end(entries, end, ["member"]) for end in "ab"}
-    return _walk(ordered, sets, "a", "b")
+    return _walk(swapped_if(pairs, "size_b < size_a", ["id", "size"]), sets, "a", "b")
 
 
-def intersect_across(
-    pairs: DataFrame, sets_a: DataFrame, sets_b: DataFrame, short: int | None = None
-) -> DataFrame:
+def intersect_across(pairs: DataFrame, sets_a: DataFrame, sets_b: DataFrame) -> DataFrame:
     """The shared members of pairs whose ends lie in two families, with the columns of both.
 
-    The sets of the first family are walked as long as they are ``short``. If it has longer ones,
+    The sets of the first family are walked as long as they are short. If it has longer ones,
     each of their pairs is walked from whichever end is smaller.
     """
     sets = {"a": sets_a.withColumnRenamed("id", "id_a"), "b": sets_b.withColumnRenamed("id", "id_b")}
-    long_sets = as_end(set_sizes(sets_a), "a").where(F.col("size_a") > (short or SHORT))
+    long_sets = as_end(set_sizes(sets_a), "a").where(F.col("size_a") > SHORT)
     if long_sets.count() == 0:
         return _walk(pairs, sets, "a", "b")
     sized = spread_join(pairs, as_end(set_sizes(sets_b), "b"), "id_b")
@@ -190,7 +183,7 @@ def _index(entries: DataFrame, min_shared: int) -> DataFrame:
         cutoff.alias("cutoff"),
         (F.max("crowd").over(whole) > cutoff).alias("holds_back"),
         *(
-            F.when(is_whole, word.over(whole)).otherwise(FULL_WORD).alias(name)
+            F.when(is_whole, word.over(whole)).alias(name)
             for name, word in bitmap_aggregates("member").items()
         ),
     )

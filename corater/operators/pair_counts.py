@@ -1,14 +1,13 @@
 """How many pairs each similarity threshold keeps, counted without listing them all."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corater.functions.measures import MEASURES, Cosine
 from corater.operators.copies import Copies
+from corater.operators.overlap import overlapping_pairs
 from corater.operators.pairs import as_end, with_ends
 from corater.operators.similarity import exact_join, overlap_terms
 from corater.plans.branches import each, listing, union
@@ -16,6 +15,8 @@ from corater.plans.scratch import materialize
 from corater.plans.skew import spread_join, top_k
 
 OVERLAP = ["n_shared", "size_a", "size_b"]
+# A threshold below this rules out so few pairs that counting all overlaps in the join is cheaper.
+SELECTIVE = 0.3
 
 
 def threshold_sweep(
@@ -27,25 +28,28 @@ def threshold_sweep(
     from the size of their group, and pairs with one shared member from that member's histogram of
     set sizes, so neither a group of copies nor a member of every set makes the work quadratic.
     """
-    percents = sorted(percents)
     # Cosine is never below Jaccard, so this admits every pair that either measure counts.
-    loosest = Cosine(percents[0] / 100)
+    loosest = Cosine(min(percents) / 100)
     copies = Copies.find(entries)
     reduced = copies.reduce(entries)
-    close = materialize(with_ends(exact_join(reduced, loosest, min_shared=2), copies.stand_ins))
+    if loosest.threshold < SELECTIVE:
+        close = overlapping_pairs(reduced, 2)
+    else:
+        close = exact_join(reduced, loosest, min_shared=2)
+    close = materialize(with_ends(close, copies.stand_ins))
     alike = copies.stand_ins.where("copies > 1").select(
         "id", "copies", *(F.col("size").alias(name) for name in OVERLAP)
     )
     report = listing(entries.sparkSession, "measure", MEASURES).select(
         "measure", each(percents).alias("threshold_pct")
     )
-    pairs = _graded(_weighted_overlaps(reduced, close, alike, loosest), percents, "weight")
+    pairs = _graded(_weighted_overlaps(reduced, close, alike, loosest), "weight")
     counted = {"n_pairs": pairs}
     if count_sets:
         counted["n_sets"] = (
-            _graded(_best_overlaps(reduced, close, alike), percents, "id", "copies")
+            _graded(_best_overlaps(reduced, close, alike), "id", "copies")
             .groupBy("measure", "id", F.col("copies").alias("weight"))
-            .agg(F.max("grade").alias("grade"))
+            .agg(F.max("percent").alias("percent"))
         )
     for name, graded in counted.items():
         report = report.join(_tally(graded, percents, name), ["measure", "threshold_pct"], "left")
@@ -105,22 +109,18 @@ def _best_overlaps(reduced: DataFrame, close: DataFrame, alike: DataFrame) -> Da
     return union([alike, loose, *ends])
 
 
-def _graded(overlaps: DataFrame, percents: Sequence[int], *columns: str) -> DataFrame:
-    """Each overlap once per measure, with ``grade``, the number of thresholds that it meets."""
-
-    def grade(name: str) -> Column:
-        met = (MEASURES[name](percent / 100).met(*overlap_terms()) for percent in percents)
-        return reduce(add, (condition.cast("int") for condition in met)).alias(name)
-
-    graded = overlaps.select(*columns, *map(grade, MEASURES))
-    return graded.unpivot(list(columns), list(MEASURES), "measure", "grade")
+def _graded(overlaps: DataFrame, *columns: str) -> DataFrame:
+    """Each overlap once per ``measure``, with the whole ``percent`` of similarity that it reaches."""
+    percents = (measure.percent(*overlap_terms()).alias(name) for name, measure in MEASURES.items())
+    graded = overlaps.select(*columns, *percents)
+    return graded.unpivot(list(columns), list(MEASURES), "measure", "percent")
 
 
 def _tally(graded: DataFrame, percents: Sequence[int], name: str) -> DataFrame:
     """Add up the ``weight`` of all rows that meet each threshold."""
-    met = F.explode(F.slice(F.lit(list(percents)), 1, F.col("grade")))
     return (
-        graded.select("measure", met.alias("threshold_pct"), "weight")
+        graded.withColumn("threshold_pct", each(percents))
+        .where("percent >= threshold_pct")
         .groupBy("measure", "threshold_pct")
         .agg(F.sum("weight").alias(name))
     )

@@ -16,6 +16,17 @@ def oriented(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns({"id_a": F.least(*PAIR), "id_b": F.greatest(*PAIR)})
 
 
+def swapped_if(pairs: DataFrame, condition: str, names: Iterable[str]) -> DataFrame:
+    """Only the ``*_a`` and ``*_b`` columns of ``names``, their ends swapped where SQL says so."""
+    return pairs.selectExpr(
+        *(
+            f"if({condition}, {name}_{other}, {name}_{end}) AS {name}_{end}"
+            for name in names
+            for end, other in ("ab", "ba")
+        )
+    )
+
+
 def canonical_pairs(listed: DataFrame) -> DataFrame:
     """The distinct unordered pairs of two different ids; ``n_lines`` counts their mentions."""
     return (

@@ -21,7 +21,7 @@ PROLIFIC = 5_000
 VOTE = [*CELL, "weight", "rating"]
 
 
-def recommend(model: NeighbourModel, k: int = 10, prolific: int = PROLIFIC) -> DataFrame:
+def recommend(model: NeighbourModel, k: int = 10) -> DataFrame:
     """``(user_id, place, item_id, score)``: each user's ``k`` best predicted unrated items.
 
     Only items with at least one neighbour's vote are candidates. Ties go to the lower item id.
@@ -30,7 +30,7 @@ def recommend(model: NeighbourModel, k: int = 10, prolific: int = PROLIFIC) -> D
     links = both_directions(model.weights, "score").toDF(own, "neighbour_id", "weight")
     opinions = model.opinions.withColumnRenamed(own, "neighbour_id")
     if model.side == "user":
-        votes = _user_votes(links, opinions, model.cells, k, prolific)
+        votes = _user_votes(links, opinions, model.cells, k)
     else:
         votes = spread_join(opinions, links, "neighbour_id")
     unrated = (
@@ -49,17 +49,15 @@ def best_items(scored: DataFrame, k: int) -> DataFrame:
     return best.select("user_id", "place", "item_id", "score")
 
 
-def _user_votes(
-    links: DataFrame, opinions: DataFrame, cells: DataFrame, k: int, prolific: int
-) -> DataFrame:
+def _user_votes(links: DataFrame, opinions: DataFrame, cells: DataFrame, k: int) -> DataFrame:
     """All votes for every item that can reach a user's first ``k`` places.
 
     Someone who rated most of the catalogue is everyone's neighbour, and unrolling them would give
     users times items rows. Each user's most prolific neighbour is therefore handled apart.
     """
     counts = cells.groupBy(F.col("user_id").alias("neighbour_id")).count()
-    large = counts.where(F.col("count") > prolific)
-    if large.isEmpty():
+    large = counts.where(F.col("count") > PROLIFIC)
+    if large.count() == 0:
         return spread_join(opinions, links, "neighbour_id").select(*VOTE)
     order = [F.desc("count"), "neighbour_id"]
     apart = top_k(spread_join(links, large, "neighbour_id"), ["user_id"], order, 1)

@@ -70,25 +70,32 @@ def most_similar(entries: DataFrame, k: int = 10) -> DataFrame:
     copies = Copies.find(entries, keep=k + 1)
     reduced = copies.reduce(entries)
     close = both_directions(overlapping_pairs(reduced, 2), "n_shared").toDF(*PAIR, "n_shared")
-    close = with_ends(close, copies.stand_ins.drop("copies"))
+    close = materialize(_nearest(with_ends(close, copies.stand_ins.drop("copies")), k))
+    floors = close.where(F.col("place") == k).select("id_a", rounded("score").alias("floor"))
     sized = reduced.drop("copies")
-    loose = spread_join(
-        as_end(sized, "a", ["member"]),
-        as_end(_smallest_sets(sized, k + 1), "b", ["member"]),
-        "member",
-    ).select(*PAIR, F.lit(1).alias("n_shared"), *SIZES)
-    scored = (
-        close.unionByName(loose.where("id_a != id_b"))
+    seekers = spread_join(as_end(sized, "a", ["member"]), floors, "id_a", "left")
+    loose = (
+        spread_join(seekers, as_end(_smallest_sets(sized, k + 1), "b", ["member"]), "member")
+        .withColumn("n_shared", F.lit(1))
+        .where("id_a != id_b")
+        .where(rounded(Cosine.score(*overlap_terms())) >= F.zeroifnull("floor"))
+    )
+    contenders = (
+        close.unionByName(loose, allowMissingColumns=True)
         .groupBy(*PAIR, *SIZES)
         .agg(F.max("n_shared").alias("n_shared"))
-        .withColumn("score", Cosine.score(*overlap_terms()))
     )
-    nearest = top_k(scored, ["id_a"], [rounded("score").desc(), "id_b"], k).selectExpr(
+    nearest = _nearest(contenders, k).selectExpr(
         "id_a AS stand_in", "place", "id_b AS neighbour_id", "n_shared", "score"
     )
     return spread_join(copies.sets.select("id", "stand_in"), nearest, "stand_in").drop("stand_in")
 
 
+def _nearest(pairs: DataFrame, k: int) -> DataFrame:
+    scored = pairs.withColumn("score", Cosine.score(*overlap_terms()))
+    return top_k(scored, ["id_a"], [rounded("score").desc(), "id_b"], k)
+
+
 def _smallest_sets(sized: DataFrame, count: int) -> DataFrame:
     """For each member its ``count`` smallest sets, and any that could tie with them once rounded."""
     lowest_ids = top_k(sized, ["member", "size"], ["id"], count)

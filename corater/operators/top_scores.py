@@ -1,13 +1,14 @@
 """Each user's highest scoring items under a factor model, without scoring the whole catalogue.
 
-A user's ranking depends only on the direction of their vector. Users are grouped around a few
-*centres*, and each centre's first ``depth`` items are its *leaders*. Another item can be among the
-first ``depth`` of a nearby user only if it overtakes a leader, which takes a certain distance from
-the centre. Each user is scored against the leaders and the items within reach at their distance.
-The result is exact; the choice of centres affects only the amount of work.
+A user's ranking depends only on the direction of their vector. Users are grouped around a fixed
+number of *centres*, and each centre's first ``depth`` items are its *leaders*. Another item can be
+among the first ``depth`` of a nearby user only if it overtakes a leader, which takes a certain
+distance from the centre. Each user is joined to the items within reach at their own distance. The
+result is exact; the choice of centres affects only the amount of work.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,25 +23,38 @@ from corater.plans.branches import union
 from corater.plans.scratch import materialize
 from corater.plans.skew import spread_join, top_k
 
-N_CENTRES = 512
+N_CENTRES = 1_024
+# The centres are spread over the directions of this many users.
+SCOUTED_USERS = 32_768
+# The centre of users whose vector is zero, for whom all items tie.
+ORIGIN = 0
 # So few users are cheaper to score against every item than to shortlist for.
 FEW_USERS = 16
 # How much deeper the search goes for users who have rated most of their first items.
 DEEPENING = 8
 # Users within 2 ** INNERMOST_RING of their centre share one shortlist; each further ring doubles.
 INNERMOST_RING = -12
-# Added to squared distances, so that rounding errors can only lengthen a shortlist.
-MARGIN = 1e-12
-USER_FIELDS = "user_id long, u array<double>"
-ITEM_FIELDS = "item_id long, v array<double>"
+# Every bound is loosened by this much, so that rounding errors can only lengthen a shortlist.
+MARGIN = 1e-9
+# Rows are compared with all centres this many at a time.
+CHUNK_ROWS = 512
+
+
+class Fronts(NamedTuple):
+    """For each centre, its leaders' lowest score and the box that holds their vectors."""
+
+    centres: np.ndarray
+    lowest: np.ndarray
+    middle: np.ndarray
+    half_width: np.ndarray
 
 
 def recommend(model: FactorModel, rated: DataFrame, k: int = 10) -> DataFrame:
     """``(user_id, place, item_id, score)``: each user's ``k`` best items that are not ``rated``."""
     users, items = model.vectors("user", "u"), model.vectors("item", "v")
-    rated = rated.select(*CELL).distinct()
+    rated = materialize(rated.select(*CELL).distinct())
     n_items, depth, lists = items.count(), 2 * k, []
-    while len(few := users.take(FEW_USERS + 1)) > FEW_USERS:
+    while len(few := users.take(FEW_USERS + 1)) > FEW_USERS and n_items:
         first = best_items(_shortlisted_scores(users, items, model.rank, depth), depth)
         found = materialize(best_items(first.join(rated, CELL, "left_anti"), k))
         if depth >= n_items:
@@ -49,8 +63,8 @@ def recommend(model: FactorModel, rated: DataFrame, k: int = 10) -> DataFrame:
         lists.append(found.join(served, "user_id", "left_semi"))
         users = materialize(users.join(served, "user_id", "left_anti"))
         depth *= DEEPENING
-    last_users = F.array(*(F.struct(F.lit(user), F.lit(vector)) for user, vector in few))
-    pairs = items.select("*", F.inline(last_users.cast(f"array<struct<{USER_FIELDS}>>")))
+    remaining = F.array(*(F.struct(F.lit(user), F.lit(vector)) for user, vector in few))
+    pairs = items.select("*", F.inline(remaining.cast("array<struct<user_id long, u array<double>>>")))
     scores = pairs.select(*CELL, dot("u", "v", model.rank).alias("score"))
     return union([*lists, best_items(scores.join(rated, CELL, "left_anti"), k)])
 
@@ -60,97 +74,109 @@ def _shortlisted_scores(users: DataFrame, items: DataFrame, rank: int, depth: in
     # Among items with equal factors only the lowest ids can be placed.
     items = materialize(top_k(items, ["v"], ["item_id"], depth).drop("place"))
     centres = _centres(users, rank)
-    placed = materialize(_place_users(users, centres))
-    leaders = materialize(_leaders(items, centres, depth))
-    rings = placed.groupBy("centre", "ring").agg(F.max("distance").alias("radius"))
-    contenders = _contenders(items, centres, leaders, rings).unionByName(
-        leaders.select("centre", "item_id", "v", F.lit(-np.inf).alias("distance"))
+    fronts = _fronts(items, centres, depth)
+    placed = materialize(_place_users(users, fronts))
+    rings = placed.groupBy("centre", "ring").agg(F.max("distance")).collect()
+    tied = items.orderBy("item_id").limit(depth)
+    shortlists = _within_reach(items, fronts, [ring for ring in rings if ring.centre != ORIGIN]).union(
+        tied.select("*", F.lit(ORIGIN), F.lit(INNERMOST_RING))
     )
-    shortlists = (
-        spread_join(contenders, rings, "centre")
-        .where("distance < radius")
-        .select("centre", "ring", "item_id", "v")
-        .distinct()
-    )
-    return spread_join(placed, shortlists, ["centre", "ring"]).select(
-        *CELL, dot("u", "v", rank).alias("score")
+    return (
+        spread_join(placed, materialize(shortlists), ["centre", "ring"])
+        .withColumn("score", dot("u", "v", rank))
+        .where("score >= floor")
     )
 
 
 def _centres(users: DataFrame, rank: int) -> np.ndarray:
-    """The directions of some users picked by hash, and the origin for users without a direction."""
-    picked = users.orderBy(F.xxhash64("user_id")).take(N_CENTRES)
-    vectors = np.array([[0.0] * rank, *(row.u for row in picked)])
-    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
-    return np.unique(vectors / np.where(lengths > 0, lengths, 1), axis=0)
-
-
-def _place_users(users: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add each user's nearest ``centre``, their direction's ``distance`` to it, and its ``ring``."""
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = batch["u"].flatten().to_numpy().reshape(-1, centres.shape[1])
-            lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
-            directions = vectors / np.where(lengths > 0, lengths, 1)
-            nearest = (2 * directions @ centres.T - (centres**2).sum(axis=1)).argmax(axis=1)
-            distance = np.linalg.norm(directions - centres[nearest], axis=1)
-            yield pa.record_batch(
-                [*batch.columns, nearest, distance], [*batch.schema.names, "centre", "distance"]
-            )
-
-    placed = users.mapInArrow(place, f"{USER_FIELDS}, centre long, distance double")
-    return placed.withColumn("ring", F.greatest(F.ceil(F.log2("distance")), F.lit(INNERMOST_RING)))
+    """The origin, then user directions of which each is the farthest from all that came before."""
+    scouted = users.orderBy(F.xxhash64("user_id")).limit(SCOUTED_USERS).toArrow()["u"]
+    vectors = np.vstack([np.ones(rank), *scouted.to_numpy()])
+    lengths = np.linalg.norm(vectors, axis=1)
+    directions = vectors[lengths > 0] / lengths[lengths > 0, None]
+    centres, nearness = [np.zeros(rank)], np.full(len(directions), -np.inf)
+    for _ in range(min(N_CENTRES, len(directions))):
+        centres.append(directions[nearness.argmin()])
+        nearness = np.maximum(nearness, directions @ centres[-1])
+    return np.array(centres)
+
+
+def _fronts(items: DataFrame, centres: np.ndarray, depth: int) -> Fronts:
+    """Find the leaders of all centres. A task passes on only what beats its own earlier rows."""
+    to_beat = np.full(len(centres), -np.inf)
+
+    def lead(vectors: np.ndarray) -> tuple[np.ndarray, ...]:
+        scores = centres @ vectors.T
+        if len(vectors) >= depth:
+            np.maximum(to_beat, np.partition(scores, -depth)[:, -depth], out=to_beat)
+        centre, row = np.nonzero(scores >= to_beat[:, None])
+        return row, centre, scores[centre, row]
+
+    local = _extend(items, "v", lead, "centre long, score double", chunk_rows=8 * CHUNK_ROWS)
+    coordinates = [F.col("v")[n] for n in range(centres.shape[1])]
+    per_centre = (
+        top_k(local, ["centre"], [F.desc("score"), "item_id"], depth)
+        .groupBy("centre")
+        .agg(F.min("score"), F.array(*map(F.min, coordinates)), F.array(*map(F.max, coordinates)))
+    )
+    _, lowest, low, high = map(np.array, zip(*sorted(per_centre.collect())))
+    return Fronts(centres, lowest, (low + high) / 2, (high - low) / 2)
 
 
-def _leaders(items: DataFrame, centres: np.ndarray, depth: int) -> DataFrame:
-    """``(centre, item_id, v, score)`` for the first ``depth`` items of every centre."""
+def _place_users(users: DataFrame, fronts: Fronts) -> DataFrame:
+    """Add each user's ``centre``, ``distance``, ``ring``, and a ``floor`` under its leaders' scores."""
+    centres, lowest, middle, half_width = fronts
 
-    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        floor = np.full(len(centres), -np.inf)
-        for batch in batches:
-            scores = centres @ batch["v"].flatten().to_numpy().reshape(-1, centres.shape[1]).T
-            if batch.num_rows >= depth:
-                floor = np.maximum(floor, np.partition(scores, -depth, axis=1)[:, -depth])
-            centre, row = np.nonzero(scores >= floor[:, None])
-            yield pa.record_batch(
-                [*batch.take(row).columns, centre, scores[centre, row]],
-                [*batch.schema.names, "centre", "score"],
-            )
+    def place(vectors: np.ndarray) -> tuple[np.ndarray, ...]:
+        lengths = np.linalg.norm(vectors, axis=1)
+        directions = vectors / np.where(lengths > 0, lengths, 1)[:, None]
+        centre = np.where(lengths > 0, (directions @ centres[1:].T).argmax(axis=1) + 1, ORIGIN)
+        offset = directions - centres[centre]
+        shift = (offset * middle[centre] - np.abs(offset) * half_width[centre]).sum(axis=1)
+        floor = (lowest[centre] + shift - MARGIN) * lengths
+        return np.arange(len(vectors)), centre, np.linalg.norm(offset, axis=1), floor
 
-    local = items.mapInArrow(lead, f"{ITEM_FIELDS}, centre long, score double")
-    return top_k(local, ["centre"], [F.desc("score"), "item_id"], depth).drop("place")
+    placed = _extend(users, "u", place, "centre long, distance double, floor double")
+    return placed.withColumn("ring", F.greatest(F.ceil(F.log2("distance")), F.lit(INNERMOST_RING)))
 
 
-def _contenders(
-    items: DataFrame, centres: np.ndarray, leaders: DataFrame, rings: DataFrame
-) -> DataFrame:
-    """``(centre, item_id, v, distance)``: how far from a centre an item might overtake a leader.
+def _within_reach(items: DataFrame, fronts: Fronts, rings: list[tuple[int, int, float]]) -> DataFrame:
+    """The items that could draw level with a leader in each ``(centre, ring, radius)``.
 
     Moving a distance d from the centre changes the gap between an item v and a leader s by at most
-    d * |v - s|. The leaders are summarised by their lowest score and a ball that holds them.
+    d * |v - s|.
     """
-    rank = centres.shape[1]
-    coordinates = [F.col("v")[n] for n in range(rank)]
-    per_centre = (
-        leaders.groupBy("centre")
-        .agg(F.min("score"), F.array(*map(F.min, coordinates)), F.array(*map(F.max, coordinates)))
-        .join(rings.groupBy("centre").agg(F.max("radius")), "centre")
-        .collect()
-    )
-    used, floor, low, high, radius = (np.array(column) for column in zip(*per_centre))
-    middle, spread = (low + high) / 2, np.linalg.norm(high - low, axis=1) / 2
+    centre, ring, radius = np.array(rings).reshape(-1, 3).T
+    centre, ring = centre.astype(np.int64), ring.astype(np.int64)
+    direction, lowest, middle, half_width = (column[centre] for column in fronts)
+    spread = np.linalg.norm(half_width, axis=1)
+
+    def reach(vectors: np.ndarray) -> tuple[np.ndarray, ...]:
+        squares = (vectors**2).sum(axis=1)[:, None] + (middle**2).sum(axis=1)
+        to_middle = np.sqrt(squares * (1 + MARGIN) - 2 * vectors @ middle.T)
+        best = vectors @ direction.T + radius * (to_middle + spread)
+        row, column = np.nonzero(best >= lowest - MARGIN)
+        return row, centre[column], ring[column]
+
+    return _extend(items, "v", reach, "centre long, ring long")
+
+
+def _extend(
+    table: DataFrame,
+    vector: str,
+    compute: Callable[[np.ndarray], tuple[np.ndarray, ...]],
+    added: str,
+    chunk_rows: int = CHUNK_ROWS,
+) -> DataFrame:
+    """Add columns computed from a matrix of vectors; ``compute`` first names the rows they go to."""
+    schema = f"{table.schema.toDDL()}, {added}"
+    names = [*table.columns, *(field.split()[0] for field in added.split(","))]
 
-    def contend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = batch["v"].flatten().to_numpy().reshape(-1, rank)
-            squares = (vectors**2).sum(axis=1)[:, None] + (middle**2).sum(axis=1)
-            to_middle = np.sqrt(np.maximum(squares - 2 * vectors @ middle.T, 0) + MARGIN)
-            distance = (floor - vectors @ centres[used].T) / (to_middle + spread)
-            row, column = np.nonzero(distance < radius)
-            yield pa.record_batch(
-                [*batch.take(row).columns, used[column], distance[row, column]],
-                [*batch.schema.names, "centre", "distance"],
-            )
-
-    return items.mapInArrow(contend, f"{ITEM_FIELDS}, centre long, distance double")
+            for start in range(0, batch.num_rows, chunk_rows):
+                chunk = batch.slice(start, chunk_rows)
+                rows, *columns = compute(chunk[vector].flatten().to_numpy().reshape(len(chunk), -1))
+                yield pa.record_batch([*chunk.take(rows).columns, *columns], names)
+
+    return table.mapInArrow(extend, schema)

@@ -41,7 +41,9 @@ def materialize(table: DataFrame) -> DataFrame:
     """Compute ``table`` once and return a scan of the stored result."""
     spark = table.sparkSession
     path = scratch_path(spark, "step")
-    table.write.parquet(path)
+    # Dictionaries are slow to build for ids, and shrink files until their size says little about
+    # what a broadcast would take in memory.
+    table.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(table.schema).parquet(path)
 
 

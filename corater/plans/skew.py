@@ -28,24 +28,21 @@ def spread_join(
     return left.withColumn("_key", complement).join(keyed, ["_key", *others], how).drop("_key")
 
 
-def with_shards(
-    rows: DataFrame, key: str, spread_by: str | Column, shard_rows: int | None = None
-) -> DataFrame:
+def with_shards(rows: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Salt the heavy keys, so that grouping by ``(key, shard)`` gives groups of limited size.
 
     Adds ``shard``, which is 0 for ordinary keys, and ``heavy_rows``, the row count of a heavy key
     and null otherwise. The broadcast list holds the ``MAX_HEAVY_KEYS`` heaviest keys at most. A
     key beyond it has less than that fraction of all rows and is processed unsplit.
     """
-    shard_rows = shard_rows or SHARD_ROWS
     heavy = (
         rows.groupBy(key)
         .agg(F.count("*").alias("heavy_rows"))
-        .where(F.col("heavy_rows") > shard_rows)
+        .where(F.col("heavy_rows") > SHARD_ROWS)
         .orderBy(F.desc("heavy_rows"), key)
         .limit(MAX_HEAVY_KEYS)
     )
-    shard = F.pmod(F.xxhash64(spread_by), F.ceil(F.col("heavy_rows") / shard_rows))
+    shard = F.pmod(F.xxhash64(spread_by), F.ceil(F.col("heavy_rows") / SHARD_ROWS))
     return rows.join(F.broadcast(heavy), key, "left").withColumn("shard", F.zeroifnull(shard))
 
 

@@ -1,8 +1,12 @@
 """Predicting held-out ratings and recommending items from neighbourhoods."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from corater.jobs import neighbours, predict
+from corater.jobs.base import Outcome
 from corater.operators import neighbourhood
 from corater.operators.neighbourhood import NeighbourModel
 from corater.operators.ratings import CELL, SIDES
@@ -10,12 +14,10 @@ from corater.plans.branches import concurrently, labelled
 from corater.queries.tables import Tables
 from corater.sources.sinks import PREDICTION_FIELDS, read_scored_lines
 
-WITH_SUPPORT = [*CELL, "n_neighbours", "prediction"]
-
 
 def predict_user_based(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test cell predicted from all correlated users who rated the item."""
-    return predict.predict_user_based(spark, *_typed(spark, data_dir)).table.select(*WITH_SUPPORT)
+    return _with_support(predict.predict_user_based, spark, data_dir)
 
 
 def predict_user_based_last(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +28,7 @@ def predict_user_based_last(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_item_based(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test cell predicted from the user's own ratings of items with similar audiences."""
-    outcome = predict.predict_item_based(spark, *_typed(spark, data_dir))
-    return outcome.table.select(*PREDICTION_FIELDS)
+    return predict.predict_item_based(spark, *_typed(spark, data_dir)).table
 
 
 def predict_item_based_last(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,13 +39,12 @@ def predict_item_based_last(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_item_based_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test cell predicted from the user's own ratings of every correlated item."""
-    outcome = predict.predict_item_based(spark, *_typed(spark, data_dir), item_pairs="all")
-    return outcome.table.select(*WITH_SUPPORT)
+    return _with_support(partial(predict.predict_item_based, item_pairs="all"), spark, data_dir)
 
 
 def predict_user_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test cell predicted from users correlated after the gaps in training were filled."""
-    return predict.predict_user_imputed(spark, *_typed(spark, data_dir)).table.select(*WITH_SUPPORT)
+    return _with_support(predict.predict_user_imputed, spark, data_dir)
 
 
 def predict_model_based(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +94,12 @@ def recommend_item_based(spark: SparkSession, data_dir: str) -> DataFrame:
     return _recommended(Tables(spark, data_dir), "item")
 
 
+def _with_support(job: Callable[..., Outcome], spark: SparkSession, data_dir: str) -> DataFrame:
+    """A job's predictions on the typed tables, each with the number of neighbours behind it."""
+    outcome = job(spark, *_typed(spark, data_dir), details=Tables(spark, data_dir).output())
+    return outcome.table.select(*CELL, "n_neighbours", "prediction")
+
+
 def _recommended(tables: Tables, side: str) -> DataFrame:
     paths = tables.path("ratings"), tables.output()
     return neighbours.recommend_by_neighbours(tables.spark, *paths, side).table

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from corater.operators.matrix import audiences
 from corater.operators.ratings import rating_cells, training_split, usable
 from corater.plans.scratch import scratch_path
+from corater.session import PLAN_TUNING, apply_defaults
 from corater.sources.inputs import RATING_SCHEMA, Inputs
 
 
@@ -21,6 +22,9 @@ class Tables:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        apply_defaults(self.spark, PLAN_TUNING)
+
     def path(self, name: str) -> str:
         """Where a table lies."""
         return f"{self.folder.rstrip('/')}/{name}.parquet"

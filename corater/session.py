@@ -1,27 +1,45 @@
-"""The Spark session that the command line runs with."""
+"""Session settings that suit these jobs. No result depends on them."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results never depend on these settings; they only make the jobs faster or sturdier.
-TUNING = {
+# Settings that are fixed once the application has started.
+STARTUP = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression doubles the time spent on building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and micro-batches repeat their plans, so generated classes are worth sharing.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+PLAN_TUNING = {
     # Joins here multiply their input, so even small shuffles are worth spreading over all cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Hash instead of sorting whenever every partition of one join side is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # No event is too late to count, so streaming state grows and has to live off the heap.
+}
+
+# No event is too late to count, so streaming state keeps growing and has to live off the heap.
+STATE_TUNING = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session, applying ``TUNING`` wherever the deployment set nothing itself."""
-    spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
-    deployed = spark.sparkContext.getConf()
-    for name, value in TUNING.items():
-        if not deployed.contains(name):
-            spark.conf.set(name, value)
+    """Start or reuse a session with ``settings``, and tune whatever is left unset."""
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP | dict(settings or {}))
+    spark = builder.getOrCreate()
+    apply_defaults(spark, PLAN_TUNING | STATE_TUNING)
     return spark
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Set each setting that neither the deployment nor the caller has set."""
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

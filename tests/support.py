@@ -3,15 +3,20 @@
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import combinations
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from corater.operators import minhash, overlap, recommend
+from corater.plans import skew
+
 # One unit in the ninth decimal, by which two engines may round a value differently.
 TOLERANCE = 1.5e-9
 
@@ -86,6 +91,64 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def lowered_limits() -> Iterator[None]:
+    """Make a few dozen rows count as a hot key, so that small inputs take the paths for skew."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "SHARD_ROWS", 20)
+        patch.setattr(skew, "TILE_ROWS", 4)
+        patch.setattr(overlap, "RARE", 3)
+        patch.setattr(overlap, "SHORT", 8)
+        patch.setattr(minhash, "MAX_BUCKET", 4)
+        patch.setattr(recommend, "PROLIFIC", 12)
+        yield
+
+
+def sets_in(folder: str, sql: str = "SELECT item_id, user_id FROM ratings") -> dict[int, set[int]]:
+    """The sets that a statement's rows of an id and a member describe; nulls are ignored."""
+    sets: dict[int, set[int]] = {}
+    for name, member in _tuples(run_sql(sql, folder).drop_null()):
+        sets.setdefault(name, set()).add(member)
+    return sets
+
+
+def overlaps_of(sets: dict[int, set[int]]) -> dict[tuple[int, int], tuple[int, int, int]]:
+    """For every pair of sets that share anything, the overlap and the two sizes."""
+    return {
+        (a, b): (len(sets[a] & sets[b]), len(sets[a]), len(sets[b]))
+        for a, b in combinations(sorted(sets), 2)
+        if not sets[a].isdisjoint(sets[b])
+    }
+
+
+def jaccards_of(sets: dict[int, set[int]]) -> dict[tuple[int, int], float]:
+    """The Jaccard similarity of every pair of sets that share anything."""
+    return {pair: c / (a + b - c) for pair, (c, a, b) in overlaps_of(sets).items()}
+
+
+def cosines_of(sets: dict[int, set[int]]) -> dict[tuple[int, int], float]:
+    """The cosine similarity of every pair of sets that share anything."""
+    return {pair: c / math.sqrt(a * b) for pair, (c, a, b) in overlaps_of(sets).items()}
+
+
+def from_half(scores: dict[tuple[int, int], float]) -> dict[tuple[int, int], float]:
+    """The pairs with a score of 0.5 or more."""
+    return {pair: score for pair, score in scores.items() if score >= 0.5}
+
+
+def by_pair(table: DataFrame, value: str = "score") -> dict[tuple[int, int], float]:
+    """One column of a pair table, in which no pair may come twice."""
+    rows = rows_of(table, "id_a", "id_b", value)
+    values = {(a, b): found for a, b, found in rows}
+    assert len(values) == len(rows)
+    return values
+
+
+def lines_in(folder: Path) -> list[str]:
+    """The lines of a text output, over its part files in name order."""
+    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
