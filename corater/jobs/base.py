@@ -1,10 +1,12 @@
 """What all batch jobs share: a scratch scope, a result, and the side outputs of a run."""
 
 import functools
+import inspect
 import json
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from itertools import permutations
 from typing import Any, Concatenate, ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,10 @@ log = logging.getLogger("corater")
 Arguments = ParamSpec("Arguments")
 Report = dict[str, Any]
 
+# The parameters that name a folder which a job replaces, and those that name what it reads.
+OUTPUTS = ("output", "details", "scores", "mapping")
+INPUTS = ("ratings", "holdout", "listed", "pairs", "model")
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -35,6 +41,7 @@ def job(
 
     @functools.wraps(run)
     def scoped(spark: SparkSession, *args: Arguments.args, **kwargs: Arguments.kwargs) -> Outcome:
+        _check_outputs(inspect.signature(run).bind(spark, *args, **kwargs).arguments)
         with scratch_scope(spark):
             outcome = run(spark, *args, **kwargs)
         log.info("%s finished: %s", run.__name__, json.dumps(outcome.report))
@@ -60,3 +67,13 @@ def conclude(table: DataFrame, output: str, inputs: Inputs, report: Report | Non
         inputs.rejected.write.parquet(f"{output}/_rejected")
     files.write_text(spark, f"{output}/_report.json", json.dumps(report, indent=2) + "\n")
     return Outcome(table, report)
+
+
+def _check_outputs(arguments: dict[str, Any]) -> None:
+    """Refuse an output folder that is, or holds, another of the job's paths."""
+    folders = {
+        name: arguments[name].rstrip("/") + "/" for name in OUTPUTS + INPUTS if arguments.get(name)
+    }
+    for output, other in permutations(folders, 2):
+        if output in OUTPUTS and folders[other].startswith(folders[output]):
+            raise ValueError(f"writing {output} to {arguments[output]} would replace {other}")

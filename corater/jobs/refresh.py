@@ -55,11 +55,11 @@ class SimilarItemStore:
         Only the pairs of items with a new rater can change. The audiences are written last, so a
         repeat after a stop finds the same raters new.
         """
-        known = self.audiences.read()
-        arrived = entries_by(interactions(ratings), "item")
-        new = materialize(arrived.join(known, ["id", "member"], "left_anti"))
+        arrived = materialize(entries_by(interactions(ratings), "item"))
+        new = materialize(self.audiences.lacking(arrived))
         touched = new.select("id").distinct()
-        current = exact_join(known.unionByName(new), self._similarity, touched=touched)
+        entries = self.audiences.read().unionByName(new)
+        current = exact_join(entries, self._similarity, touched=touched)
         differs = F.col("old_score") != F.col("new_score")
         changes = pair_changes(touching(self.pairs.read(), touched), current, differs)
         changes = _apply_scores(self.pairs, changes)
@@ -87,11 +87,12 @@ class UserGraphStore:
         repeat after a stop finds the same ones new.
         """
         known = self.events.read()
-        arrived = feed.where(is_usable()).select(*known.columns)
-        new = materialize(arrived.join(known, "event_id", "left_anti"))
+        arrived = materialize(feed.where(is_usable()).select(*known.columns))
+        new = materialize(self.events.lacking(arrived))
         touched = new.select(F.col("user_id").alias("id")).distinct()
         cells = rating_cells(self.history.read().unionByName(known.union(new).select(*TRIPLE)))
-        old, current = touching(self.pairs.read(), touched), correlate(cells, "user", touched=touched)
+        old = touching(self.pairs.read(), touched)
+        current = correlate(cells, "user", touched=touched)
         moved = F.abs(F.col("old_score") - F.col("new_score")) > SUMMATION_NOISE
         differs = moved & (rounded("old_score") != rounded("new_score"))
         changes = _apply_scores(self.pairs, pair_changes(old, current, differs))
@@ -118,11 +119,11 @@ def merge_feed(spark: SparkSession, ratings: str, feed: str, store: str) -> Outc
     table = current_ratings(spark, store)
     if not table.exists():
         table.replace(latest_ratings(Inputs(spark).ratings(ratings)).drop("n_events"))
-    stored = table.read()
+    arrived = materialize(latest_ratings(read_feed(spark, feed)))
+    stored = table.lookup(arrived)
     is_new = F.col("stored").isNull()
     changes = table.apply(
-        latest_ratings(read_feed(spark, feed))
-        .join(stored.select(*CELL, recency().alias("stored")), CELL, "left")
+        arrived.join(stored.select(*CELL, recency().alias("stored")), CELL, "left")
         .where(is_new | (recency() > F.col("stored")))
         .select(*stored.columns, F.when(is_new, "inserted").otherwise("updated").alias("outcome"))
     )

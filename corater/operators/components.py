@@ -51,7 +51,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = materialize(links)
     renamings = []
-    while not renamings or not links.isEmpty():
+    while not renamings or links.count():
         renaming = materialize(_first_neighbours(links, seed=len(renamings)))
         renamings.append(renaming)
         renamed = with_ends(links, renaming).selectExpr("label_a AS id_a", "label_b AS id_b")

@@ -18,8 +18,8 @@ from corater.functions.numeric import rounded
 from corater.operators.correlation import correlate, correlate_pairs
 from corater.operators.matrix import audiences
 from corater.operators.minhash import Banding
-from corater.operators.overlap import entries_by, intersect_across, set_sizes
-from corater.operators.pairs import PAIR, both_directions
+from corater.operators.overlap import entries_by, intersect_across
+from corater.operators.pairs import PAIR, both_directions, touching
 from corater.operators.ratings import (
     CELL,
     id_columns,
@@ -101,6 +101,18 @@ class NeighbourModel:
         means = self.means if means is None else means
         return blend(targets.select(*CELL), self.votes(targets), means, self.side, combine)
 
+    def predict_few(self, targets: DataFrame) -> DataFrame:
+        """``predict`` for a stored micro-batch, shuffling only the part of the model that it needs."""
+        own = id_columns(self.side)[0]
+        ids = targets.select(own).distinct()
+        graph = materialize(touching(self.graph, ids.toDF("id")))
+        users = targets.select("user_id")
+        if self.side == "user":
+            users = users.union(both_directions(graph).select("id"))
+        cells = materialize(spread_join(self.cells, users.distinct(), "user_id", "left_semi"))
+        means = side_means(spread_join(self.cells, ids, own, "left_semi"), self.side)
+        return NeighbourModel(self.side, cells, graph).predict(targets, means=means)
+
 
 def rated_neighbours(targets: DataFrame, cells: DataFrame, graph: DataFrame, side: str) -> DataFrame:
     """Each distinct target's neighbours: ``neighbour_id``, ``rating``, ``weight``, ``n_shared``.

@@ -24,6 +24,8 @@ from corater.plans.skew import spread_join, tiled_join, with_shards
 RARE = 64
 # Walking a set of at most this size costs less than finding out whether its partner is smaller.
 SHORT = 5_000
+# About how many entries the possible partners of one set have together.
+ENTRIES_AROUND_A_SET = 1_000
 SIZES = ["size_a", "size_b"]
 
 
@@ -59,8 +61,9 @@ def similar_candidates(
     # At best a smaller partner lies wholly within the reach, and a larger one is equal in size.
     as_larger = similarity.met(reach, reach, size) & (reach >= min_shared)
     as_smaller = similarity.met(reach, size, size)
-    index = materialize(_index(entries.select("id", "member"), min_shared).where(as_larger))
-    index = _near(index, touched).drop("cutoff")
+    entries = _around(entries.select("id", "member"), touched, min_shared, similarity.lowest_jaccard)
+    index = _index(entries, min_shared, touched).where(as_larger).drop("cutoff", "holds_back")
+    index = materialize(index)
     possible = F.least("reach_a", "reach_b", overlap_bound())
     return (
         _meetings(index.where(as_smaller), index, "size")
@@ -87,9 +90,10 @@ def common_members(
         raise ValueError(f"an overlap is at least 1, not {min_shared}")
     values = [name for name in entries.columns if name not in ("id", "member")]
     columns = [*PAIR, "member", *(f"{name}_{end}" for name in values for end in "ab")]
-    index = materialize(_index(entries, min_shared).where(F.col("size") >= min_shared))
+    index = _index(_around(entries, touched, min_shared), min_shared, touched)
+    index = materialize(index.where(F.col("size") >= min_shared).drop("reach"))
     is_held = F.col("crowd") > F.col("cutoff")
-    offered = _near(index.where(~is_held), touched)
+    offered = index.where(~is_held)
     joined = _meetings(offered, offered, "cutoff").where(overlap_bound() >= min_shared)
 
     held = as_end(index.where(is_held).select(*entries.columns), "a", ["member"])
@@ -161,23 +165,30 @@ def _walk(pairs: DataFrame, sets: dict[str, DataFrame], walked: str, probed: str
     return members.join(sets[probed], [f"id_{probed}", "member"])
 
 
-def _index(entries: DataFrame, min_shared: int) -> DataFrame:
+def _index(
+    entries: DataFrame,
+    min_shared: int,
+    touched: DataFrame | None = None,
+    among: DataFrame | None = None,
+) -> DataFrame:
     """Describe each entry by its place in its set, most popular members first.
 
-    ``crowd`` is the number of sets that have the member, or 0 if it is rare. ``reach`` is the
-    place: no pair whose last shared member is this one can share more than that. ``cutoff`` is the
-    crowd at place ``min_shared``. A set too large for one task is ranked in shards and gets bounds
-    that rule nothing out.
+    ``crowd`` is the number of sets that have the member, counted ``among`` other entries if given,
+    or 0 if it is rare. ``reach`` is the place: no pair whose last shared member is this one can
+    share more than that. ``cutoff`` is the crowd at place ``min_shared``. A set too large for one
+    task is ranked in shards and gets bounds that rule nothing out.
     """
-    crowds = entries.groupBy("member").agg(F.count("*").alias("crowd")).where(f"crowd > {RARE}")
-    rows = spread_join(with_shards(entries, "id", "member"), crowds, "member", "left")
+    crowds = (entries if among is None else among).groupBy("member").agg(F.count("*").alias("crowd"))
+    rows = with_shards(entries, "id", "member")
+    rows = spread_join(rows, crowds.where(F.col("crowd") > RARE), "member", "left")
+    if touched is not None:
+        rows = spread_join(rows, touched.withColumn("touched", F.lit(True)), "id", "left")
     ranked = Window.partitionBy("id", "shard").orderBy(F.desc("crowd"), "member")
     whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     is_whole = F.col("heavy_rows").isNull()
     cutoff = F.when(is_whole, F.nth_value("crowd", min_shared).over(whole)).otherwise(MAX_LONG)
     return rows.fillna(0, ["crowd"]).select(
-        *entries.columns,
-        "crowd",
+        *rows.drop("heavy_rows", "shard").columns,
         F.coalesce("heavy_rows", F.count("*").over(whole)).alias("size"),
         F.coalesce("heavy_rows", F.row_number().over(ranked)).alias("reach"),
         cutoff.alias("cutoff"),
@@ -189,19 +200,39 @@ def _index(entries: DataFrame, min_shared: int) -> DataFrame:
     )
 
 
-def _near(index: DataFrame, touched: DataFrame | None) -> DataFrame:
-    """Mark the rows of touched sets and keep only the members on which those can meet others."""
-    if touched is None:
-        return index.withColumn("touched", F.lit(True))
-    members = spread_join(index, touched, "id", "left_semi").select("member").distinct()
-    nearby = spread_join(index, members, "member", "left_semi")
-    return materialize(spread_join(nearby, touched.withColumn("touched", F.lit(True)), "id", "left"))
+def _around(
+    entries: DataFrame, touched: DataFrame | None, min_shared: int, min_share: float = 0.0
+) -> DataFrame:
+    """The entries of the ``touched`` sets and of every set that might pair with one of them.
+
+    A partner has ``min_shared`` members of a touched set, and ``min_share`` of all its members. A
+    small update thus scans the other entries but does not shuffle them. When much was touched,
+    nearly every set would remain, and all are returned.
+    """
+    if touched is None or touched.count() * ENTRIES_AROUND_A_SET > entries.count():
+        return entries
+    own = materialize(spread_join(entries, touched, "id", "left_semi"))
+    related = materialize(spread_join(entries, own.select("member").distinct(), "member", "left_semi"))
+    need = F.greatest(F.lit(min_shared), F.floor(F.col("size") * min_share))
+    needs = (
+        _index(own, min_shared, among=related)
+        .where(F.col("reach") >= need)
+        .groupBy("member")
+        .agg(F.min(need).alias("need"))
+    )
+    partners = (
+        spread_join(related, needs, "member", "left")
+        .groupBy("id")
+        .agg((F.count("*") >= F.min("need")).alias("enough"))
+        .where("enough")
+    )
+    return materialize(spread_join(entries, materialize(partners), "id", "left_semi"))
 
 
 def _meetings(left: DataFrame, right: DataFrame, order: str) -> DataFrame:
     """Join index rows on their member, with ``a`` before ``b`` by ``order`` and then by id."""
     shared = ["member", "crowd"]
-    return tiled_join(as_end(left, "a", shared), as_end(right, "b", shared), "member", "id_a").where(
-        f"({order}_a < {order}_b OR ({order}_a = {order}_b AND id_a < id_b))"
-        " AND (touched_a OR touched_b)"
-    )
+    joined = tiled_join(as_end(left, "a", shared), as_end(right, "b", shared), "member", "id_a")
+    if "touched" in left.columns:
+        joined = joined.where("touched_a OR touched_b")
+    return joined.where(f"{order}_a < {order}_b OR ({order}_a = {order}_b AND id_a < id_b)")

@@ -61,6 +61,14 @@ class KeyedTable:
         present = changes.where("removed IS NOT TRUE").select(*rows.columns)
         return present.unionByName(rows.join(changes.select(*self._keys), self._keys, "left_anti"))
 
+    def lookup(self, rows: DataFrame) -> DataFrame:
+        """The current rows with the keys of ``rows``; no shuffle if those are stored and few."""
+        return self.read().join(rows.select(*self._keys), self._keys, "left_semi")
+
+    def lacking(self, rows: DataFrame) -> DataFrame:
+        """Those of the stored ``rows`` whose keys are not in the table."""
+        return rows.join(self.lookup(rows), self._keys, "left_anti")
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._commit(rows, "snapshot", None)

@@ -42,7 +42,7 @@ def stream_predictions(
 
     def predict(batch: DataFrame, batch_id: int) -> None:
         events = materialize(batch)
-        predicted = model.predict(events).select(*CELL, "prediction")
+        predicted = model.predict_few(events).select(*CELL, "prediction")
         append_batch(spread_join(events, predicted, CELL, "left"), f"{store}/predictions", batch_id)
 
     deliveries = read_deliveries(spark, feed, pace).where(has_ids()).select("event_id", *CELL)
@@ -66,7 +66,7 @@ def stream_daily_error(
     def score(batch: DataFrame, batch_id: int) -> None:
         events = materialize(batch)
         if not days.has_batch(batch_id):
-            scored = prediction_errors(model.predict(events), events, "left")
+            scored = prediction_errors(model.predict_few(events), events, "left")
             days.apply(_revised_days(days.read(), scored), batch_id)
 
     deliveries = read_deliveries(spark, feed, pace).where(is_usable()).dropna(subset="rated_at")
@@ -84,7 +84,8 @@ def stream_factors(
 ) -> Outcome:
     """Keep a factor model current by solving again the users and items of each micro-batch.
 
-    The model lies at ``model`` in the store, where the batch jobs can load it at any time.
+    A new user who has rated only new items waits until a rating links them to the model. The model
+    lies at ``model`` in the store, where the batch jobs can load it at any time.
     """
     history = KeyedTable(spark, f"{store}/history", RATING_SCHEMA, keys=[])
     received = event_table(spark, f"{store}/events")
@@ -97,9 +98,11 @@ def stream_factors(
     def refresh(batch: DataFrame, batch_id: int) -> None:
         arrived = received.apply(batch)
         if not factors.has_batch(batch_id):
-            everything = history.read().unionByName(received.read().select(*TRIPLE))
-            model = load_model(spark, f"{store}/model")
-            factors.apply(als.refresh(everything, arrived, model, settings.reg), batch_id)
+            events, model = received.read().select(*TRIPLE), load_model(spark, f"{store}/model")
+            waiting = model.predict(events, "left").where("prediction IS NULL")
+            due = materialize(arrived.select(*CELL).union(waiting.select(*CELL)))
+            everything = history.read().unionByName(events)
+            factors.apply(als.refresh(everything, due, model, settings.reg), batch_id)
 
     deliveries = read_deliveries(spark, feed, pace).where(is_usable()).select("event_id", *TRIPLE)
     consume(once_each(deliveries), store, pace, refresh)

@@ -64,6 +64,11 @@ def test_a_rerun_replaces_the_output_whole(spark, run, files):
     assert rows_of(rejected, "source", "line_id", "line") == [("ratings", 24, "x,1,1")]
 
 
+def test_a_job_never_writes_over_its_input(run, files, tmp_path):
+    with pytest.raises(ValueError, match="would replace ratings"):
+        run("jaccard-join", files[0], tmp_path)
+
+
 def test_ground_truth_serves_as_listed_pairs(run, files, tmp_path):
     ratings, _, output = files
     run("ground-truth", ratings, tmp_path / "scores", tmp_path / "truth")

@@ -53,6 +53,18 @@ def test_overlaps_without_any_broadcast(spark, sets, min_shared):
         assert by_pair(oriented(found), "n_shared") == expected
 
 
+@pytest.mark.usefixtures("low_limits")
+def test_searches_around_a_few_touched_sets(spark, sets):
+    names = {-3, 1, 8, 30, max(sets, key=lambda name: len(sets[name])), 12345}
+    entries, touched = entries_of(spark, sets), frame(spark, zip(names), "id long")
+    near = {pair: terms for pair, terms in overlaps_of(sets).items() if names & set(pair)}
+    similar = exact_join(entries, Jaccard(0.25), touched=touched)
+    assert by_pair(similar, "n_shared") == {p: c for p, (c, a, b) in near.items() if 5 * c >= a + b}
+    counted = oriented(common_members(entries, 3, touched)).groupBy("id_a", "id_b").count()
+    expected = {pair: c for pair, (c, _, _) in near.items() if c >= 3}
+    assert by_pair(counted.where("count >= 3"), "count") == expected
+
+
 def test_cosine_on_the_threshold_is_decided_exactly_for_huge_sets(spark):
     n = 4_000_000_001
     cases = frame(spark, [(n, 2 * n, 2 * n), (n, 2 * n, 2 * n + 1)], "c long, a long, b long")
