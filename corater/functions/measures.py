@@ -43,6 +43,10 @@ class Similarity(ABC):
     def percent(shared: Column, size_a: Column, size_b: Column) -> Column:
         """The similarity of two non-empty sets in whole percent, rounded down exactly."""
 
+    def within_reach(self, bound: Column, size_a: Column, size_b: Column) -> Column:
+        """A cheap test for filters: true at least whenever an overlap of ``bound`` is enough."""
+        return self.met(bound, size_a, size_b)
+
     @abstractmethod
     def met(self, shared: Column, size_a: Column, size_b: Column) -> Column:
         """Whether the threshold is reached, in whole numbers so that pairs exactly on it count."""
@@ -85,6 +89,10 @@ class Cosine(Similarity):
         product = size_a.cast(WIDE_INTEGER) * size_b.cast(WIDE_INTEGER)
         return F.floor(F.sqrt(F.call_function("div", scaled * scaled, product)))
 
+    def within_reach(self, bound: Column, size_a: Column, size_b: Column) -> Column:
+        above, below = self.ratio
+        return bound >= F.sqrt(size_a.cast("double") * size_b) * (above / below - 1e-12)
+
     def met(self, shared: Column, size_a: Column, size_b: Column) -> Column:
         above, below = self.ratio
 

@@ -12,15 +12,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corater.functions.bitmaps import overlap_bound
+from corater.functions.bitmaps import WORDS, overlap_bound
 from corater.functions.measures import Cosine, Similarity
 from corater.operators.overlap import summary_aggregates
-from corater.operators.pairs import as_end, swapped_if
+from corater.operators.pairs import swapped_if
 from corater.operators.similarity import verified
 from corater.plans.numbering import with_position
 from corater.plans.scratch import materialize
 
 SEED = 1
+BEAMS_PER_BLOCK = 8
 
 
 @dataclass(frozen=True)
@@ -50,28 +51,27 @@ def beam_candidates(
 ) -> DataFrame:
     """The distinct pairs, with their sizes, that lie within one beam.
 
-    Given a ``similarity``, pairs that sizes and bitmaps already rule out are dropped in the join.
-    Each order is numbered across the cluster and cut into blocks of one beam, which meet only
-    themselves and the next block, however many sets have equal bits.
+    Given a ``similarity``, pairs that sizes and bitmaps already rule out are never shuffled.
+    Each order is numbered across the cluster and cut into overlapping blocks of a fixed length,
+    however many sets have equal bits, and the beam slides along each block.
     """
-    table = ", ".join(f"array({', '.join(map(str, places))})" for places in beam.permutations())
-    key = " | ".join(f"shiftleft(shiftright(bits, {n}) & 1, places[{n}])" for n in range(beam.n_bits))
-    orders = (
-        materialize(signatures(entries, beam.n_bits))
-        .selectExpr("*", f"posexplode(array({table})) AS (order, places)")
-        .withColumn("key", F.expr(key))
-        .drop("bits", "places")
-    )
-    placed = with_position(orders, ["order", "key", "id"])
-    block = F.expr(f"position div {beam.width}")
-    left = as_end(placed, "a").withColumn("block", F.expr(f"position_a div {beam.width}"))
-    right = placed.withColumn("block", F.explode(F.sequence(block - 1, block)))
-    pairs = left.join(as_end(right, "b", ["block"]), "block").where(
-        (F.col("position_b") - F.col("position_a")).between(1, beam.width - 1)
-        & (F.col("order_a") == F.col("order_b"))
+    fields = ["id", "size", *WORDS]
+    length = BEAMS_PER_BLOCK * beam.width
+    blocks = f"sequence((position - {beam.width - 1}) div {length}, position div {length})"
+    ahead = f"slice(sequence(a, least(a + {beam.width}, size(ids)) - 1), 2, {beam.width})"
+    pairs = (
+        with_position(_orders(entries, beam), ["order", "key", "id"])
+        .withColumn("block", F.explode(F.expr(blocks)))
+        .groupBy("order", "block")
+        .agg(F.sort_array(F.collect_list(F.struct("position", *fields))).alias("sets"))
+        .selectExpr("block", *(f"sets.{name} AS {name}s" for name in ["position", *fields]))
+        .selectExpr("*", "posexplode(positions) AS (a, position)")
+        .where(f"position div {length} = block")
+        .selectExpr("*", f"explode({ahead}) AS b")
+        .selectExpr(*(f"{name}s[{end}] AS {name}_{end}" for name in fields for end in "ab"))
     )
     if similarity:
-        pairs = pairs.where(similarity.met(overlap_bound(), F.col("size_a"), F.col("size_b")))
+        pairs = pairs.where(similarity.within_reach(overlap_bound(), F.col("size_a"), F.col("size_b")))
     return swapped_if(pairs, "id_b < id_a", ["id", "size"]).distinct()
 
 
@@ -82,6 +82,18 @@ def beam_join(
     return verified(beam_candidates(entries, similarity, beam), entries, similarity)
 
 
+def _orders(entries: DataFrame, beam: Beam) -> DataFrame:
+    """Every set once for each ``order``, with its permuted bits as ``key``."""
+    table = ", ".join(f"array({', '.join(map(str, places))})" for places in beam.permutations())
+    moved = (f"shiftleft(shiftright(bits, {n}) & 1, places[{n}])" for n in range(beam.n_bits))
+    return (
+        materialize(signatures(entries, beam.n_bits))
+        .selectExpr("*", f"posexplode(array({table})) AS (order, places)")
+        .withColumn("key", F.expr(" | ".join(moved)))
+        .drop("bits", "places")
+    )
+
+
 def _component(seed: int, plane: int) -> str:
     """SQL for a plane's nearly Gaussian component at ``member``, derived from a hash.
 

@@ -6,12 +6,13 @@ in a bucket (Leskovec, Rajaraman and Ullman, *Mining of Massive Datasets*, chapt
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corater.functions.measures import Jaccard, Similarity
@@ -23,9 +24,15 @@ from corater.plans.scratch import materialize
 from corater.plans.skew import spread_join, tiled_join, with_shards
 
 SEED = 5
-# The join pairs up the sets of a bucket up to this size; an exact search covers larger buckets.
+# A bucket is never larger than the number of sets with one member, so buckets are measured only
+# around the members of more sets than this.
+POPULAR_MEMBER = 2_000
+# A bucket that is measured to hold more sets than this is crowded.
 MAX_BUCKET = 200
 
+# Turns entries into rows with an ``id`` and a ``bucket``.
+Buckets = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Banding:
@@ -50,6 +57,11 @@ class Banding:
         """The number of bands."""
         return math.ceil(self.n_hashes / self.band_rows)
 
+    def buckets(self, entries: DataFrame) -> DataFrame:
+        """The bands of all sets, each with ``bucket``, a 64-bit hash of its number and values."""
+        rows = bands(signatures(entries, self.n_hashes), self)
+        return rows.withColumn("bucket", F.xxhash64("band", "band_key"))
+
     def chance_of_meeting(self, jaccard: Column) -> Column:
         """The probability that a pair with this similarity agrees in at least one band."""
         whole, rest = divmod(self.n_hashes, self.band_rows)
@@ -88,22 +100,20 @@ def bands(signed: DataFrame, banding: Banding) -> DataFrame:
 
 def bucket_index(entries: DataFrame, banding: Banding = Banding()) -> DataFrame:
     """The bands of all sets, each with ``bucket_size``, the number of sets that have it."""
-    rows = bands(signatures(entries, banding.n_hashes), banding)
-    shared = materialize(
-        rows.groupBy("band", "band_key")
-        .agg(F.count("*").alias("bucket_size"))
-        .where("bucket_size > 1")
-    )
-    indexed = spread_join(rows, shared, ["band", "band_key"], "left").fillna(1, ["bucket_size"])
-    return indexed.select(*rows.columns, "bucket_size")
+    ordinary, crowded = _split_buckets(entries, banding.buckets)
+    key = ["bucket", "band", "band_key"]
+    rows = ordinary.withColumn("bucket_size", F.count("*").over(Window.partitionBy(*key)))
+    if crowded is not None:
+        sizes = crowded.groupBy(*key).agg(F.count("*").alias("bucket_size"))
+        rows = rows.unionByName(spread_join(crowded.drop("crowd"), sizes, key))
+    return rows.drop("bucket")
 
 
 def candidates(entries: DataFrame, banding: Banding = Banding()) -> DataFrame:
     """``(id_a, id_b, n_bands)`` for every pair of sets that agrees in at least one band."""
     copies = Copies.find(entries)
-    signed = signatures(copies.reduce(entries), banding.n_hashes)
     between = (
-        _meetings(_in_company(_buckets(signed, banding)))
+        _all_meetings(copies.reduce(entries), banding.buckets)
         .groupBy(*PAIR)
         .agg(F.count("*").cast("int").alias("n_bands"))
     )
@@ -122,11 +132,11 @@ def minhash_join(
     ``banding`` gives. A member of very many sets can fill a bucket with sets that are not similar.
     Such a bucket is not paired up: its sets go through the exact search, which loses none of them.
     """
-    rows = _in_company(_buckets(signatures(entries, banding.n_hashes), banding))
-    met = _meetings(rows.where(F.col("crowd") <= MAX_BUCKET)).select(*PAIR)
-    crowded = rows.where(F.col("crowd") > MAX_BUCKET).select("id")
-    if crowded.count():
-        their_entries = materialize(spread_join(entries, crowded.distinct(), "id", "left_semi"))
+    ordinary, crowded = _split_buckets(entries, banding.buckets)
+    met = _meetings(ordinary)
+    if crowded is not None:
+        ids = crowded.select("id").distinct()
+        their_entries = materialize(spread_join(entries, ids, "id", "left_semi"))
         met = met.unionByName(oriented(similar_candidates(their_entries, similarity).drop(*SIZES)))
     return verified(plausible(met.distinct(), entries, similarity), entries, similarity)
 
@@ -152,9 +162,8 @@ def banding_sweep(
     """
     copies = Copies.find(entries)
     reduced = copies.reduce(entries)
-    signed = signatures(reduced, max(banding.n_hashes for banding in bandings))
     found_by = (
-        _meetings(_in_company(_shared_buckets(signed, bandings)), keep=["bandings"])
+        _all_meetings(reduced, partial(_shared_buckets, bandings), "bandings")
         .groupBy(*PAIR)
         .agg(F.bit_or("bandings").alias("bandings"))
     )
@@ -190,7 +199,7 @@ def _banding_report(banding: Banding, bit: int) -> Column:
     )
 
 
-def _shared_buckets(signed: DataFrame, bandings: Sequence[Banding]) -> DataFrame:
+def _shared_buckets(bandings: Sequence[Banding], entries: DataFrame) -> DataFrame:
     """The buckets of several bandings; ``bandings`` has a bit set for each that uses the bucket."""
     users: dict[tuple[int, int], int] = {}
     for bit, banding in enumerate(bandings):
@@ -198,28 +207,55 @@ def _shared_buckets(signed: DataFrame, bandings: Sequence[Banding]) -> DataFrame
             band = (start + 1, min(banding.band_rows, banding.n_hashes - start))
             users[band] = users.get(band, 0) | 1 << bit
     table = ", ".join(f"({start}, {length}, {bits}L)" for (start, length), bits in users.items())
-    return signed.selectExpr("*", f"inline(array({table})) AS (start, length, bandings)").selectExpr(
-        "id", "bandings", "xxhash64(start, slice(signature, start, length)) AS bucket"
+    return (
+        signatures(entries, max(banding.n_hashes for banding in bandings))
+        .selectExpr("*", f"inline(array({table})) AS (start, length, bandings)")
+        .selectExpr("id", "bandings", "xxhash64(start, slice(signature, start, length)) AS bucket")
     )
 
 
-def _buckets(signed: DataFrame, banding: Banding) -> DataFrame:
-    bucket = F.xxhash64("band", "band_key").alias("bucket")
-    return bands(signed, banding).select("id", bucket)
+def _split_buckets(entries: DataFrame, buckets: Buckets) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the ordinary buckets and, if there are any, those of the crowded ones.
 
+    The latter are stored, with ``crowd``, the number of sets that were counted in the bucket.
+    """
+    rows = buckets(entries)
+    popular = entries.groupBy("member").count().where(F.col("count") > POPULAR_MEMBER)
+    if popular.count() == 0:
+        return rows, None
+    exposed = spread_join(entries, popular, "member", "left_semi").select("id").distinct()
+    crowds = materialize(
+        buckets(materialize(spread_join(entries, exposed, "id", "left_semi")))
+        .groupBy("bucket")
+        .agg(F.count("*").alias("crowd"))
+        .where(F.col("crowd") > MAX_BUCKET)
+    )
+    if crowds.count() == 0:
+        return rows, None
+    crowded = materialize(spread_join(rows, crowds, "bucket"))
+    return spread_join(rows, crowds, "bucket", "left_anti"), crowded
 
-def _in_company(rows: DataFrame) -> DataFrame:
-    """The stored rows that are not alone in their bucket, with its size as ``crowd``."""
-    rows = materialize(rows)
-    crowds = rows.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    return materialize(spread_join(rows, crowds, "bucket"))
 
+def _meetings(ordinary: DataFrame, *keep: str) -> DataFrame:
+    """One row for each ordinary bucket and pair in it.
 
-def _meetings(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row for each bucket and pair in it, with large buckets spread over many tasks."""
-    left = as_end(rows, "a", ["bucket", "crowd", *keep])
-    right = as_end(rows, "b", ["bucket", "crowd"])
-    return tiled_join(left, right, "bucket", "id_a").where("id_a < id_b")
+    The optimizer takes band rows to be as small as the entries that they come from. The hint keeps
+    it from broadcasting them, and lets both sides read one shuffle.
+    """
+    key = ["bucket", *keep]
+    left, right = (as_end(ordinary.select("id", *key), end, key) for end in "ab")
+    return left.hint("merge").join(right, key).where("id_a < id_b").select(*PAIR, *keep)
+
+
+def _all_meetings(entries: DataFrame, buckets: Buckets, *keep: str) -> DataFrame:
+    """One row for each bucket and pair in it, with crowded buckets spread over many tasks."""
+    ordinary, crowded = _split_buckets(entries, buckets)
+    met = _meetings(ordinary, *keep)
+    if crowded is None:
+        return met
+    left = as_end(crowded, "a", ["bucket", "crowd", *keep])
+    tiled = tiled_join(left, as_end(crowded, "b", ["bucket", "crowd"]), "bucket", "id_a")
+    return met.union(tiled.where("id_a < id_b").select(*met.columns))
 
 
 def _sign_shards(sharded: DataFrame, n_hashes: int, seed: int) -> DataFrame:

@@ -59,15 +59,15 @@ def similar_candidates(
     """
     size, reach = F.col("size"), F.col("reach")
     # At best a smaller partner lies wholly within the reach, and a larger one is equal in size.
-    as_larger = similarity.met(reach, reach, size) & (reach >= min_shared)
-    as_smaller = similarity.met(reach, size, size)
+    as_larger = similarity.within_reach(reach, reach, size) & (reach >= min_shared)
+    as_smaller = similarity.within_reach(reach, size, size)
     entries = _around(entries.select("id", "member"), touched, min_shared, similarity.lowest_jaccard)
     index = _index(entries, min_shared, touched).where(as_larger).drop("cutoff", "holds_back")
     index = materialize(index)
     possible = F.least("reach_a", "reach_b", overlap_bound())
     return (
         _meetings(index.where(as_smaller), index, "size")
-        .where(similarity.met(possible, F.col("size_a"), F.col("size_b")))
+        .where(similarity.within_reach(possible, F.col("size_a"), F.col("size_b")))
         .select(*PAIR, *SIZES)
         .distinct()
     )
@@ -155,7 +155,7 @@ def plausible(pairs: DataFrame, entries: DataFrame, similarity: Similarity) -> D
     summaries = entries.groupBy("id").agg(*summary_aggregates())
     return (
         with_ends(pairs, summaries)
-        .where(similarity.met(overlap_bound(), F.col("size_a"), F.col("size_b")))
+        .where(similarity.within_reach(overlap_bound(), F.col("size_a"), F.col("size_b")))
         .select(*PAIR, *SIZES)
     )
 

@@ -8,6 +8,7 @@ result is exact; the choice of centres affects only the amount of work.
 """
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -23,9 +24,10 @@ from corater.plans.branches import union
 from corater.plans.scratch import materialize
 from corater.plans.skew import spread_join, top_k
 
-N_CENTRES = 1_024
-# The centres are spread over the directions of this many users.
-SCOUTED_USERS = 32_768
+N_CENTRES = 1_536
+# Centres are chosen among this many directions at a time.
+SCOUTED = 16_384
+GRID_STEPS = 8
 # The centre of users whose vector is zero, for whom all items tie.
 ORIGIN = 0
 # So few users are cheaper to score against every item than to shortlist for.
@@ -89,15 +91,24 @@ def _shortlisted_scores(users: DataFrame, items: DataFrame, rank: int, depth: in
 
 
 def _centres(users: DataFrame, rank: int) -> np.ndarray:
-    """The origin, then user directions of which each is the farthest from all that came before."""
-    scouted = users.orderBy(F.xxhash64("user_id")).limit(SCOUTED_USERS).toArrow()["u"]
-    vectors = np.vstack([np.ones(rank), *scouted.to_numpy()])
-    lengths = np.linalg.norm(vectors, axis=1)
-    directions = vectors[lengths > 0] / lengths[lengths > 0, None]
-    centres, nearness = [np.zeros(rank)], np.full(len(directions), -np.inf)
-    for _ in range(min(N_CENTRES, len(directions))):
-        centres.append(directions[nearness.argmin()])
-        nearness = np.maximum(nearness, directions @ centres[-1])
+    """The origin, then user directions of which each is the farthest from all that came before.
+
+    Half are chosen among users picked by hash, and so lie where most users are. The rest are chosen
+    among the occupied cells of a grid, and so reach users in unusual directions.
+    """
+    length = F.sqrt(dot("u", "u", rank))
+    steps = (F.rint(F.try_divide(F.col("u")[n] * GRID_STEPS, length)) for n in range(rank))
+    cells = users.select(F.array(*map(F.zeroifnull, steps)).alias("u")).distinct()
+    centres = [np.zeros(rank), np.eye(rank)[0]]
+    for source in (users.select("u"), cells):
+        scouted = source.orderBy(F.xxhash64("u")).limit(SCOUTED).toArrow()["u"]
+        vectors = np.vstack([centres[1], *scouted.to_numpy()])
+        lengths = np.linalg.norm(vectors, axis=1)
+        directions = vectors[lengths > 0] / lengths[lengths > 0, None]
+        nearness = reduce(np.maximum, (directions @ centre for centre in centres[1:]))
+        for _ in range(min(N_CENTRES // 2, len(directions))):
+            centres.append(directions[nearness.argmin()])
+            nearness = np.maximum(nearness, directions @ centres[-1])
     return np.array(centres)
 
 
