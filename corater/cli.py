@@ -107,7 +107,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _parameters(function: Callable) -> list[inspect.Parameter]:
-    return [each for each in inspect.signature(function).parameters.values() if each.name != "spark"]
+    parameters = inspect.signature(function).parameters.values()
+    return [each for each in parameters if each.name != "spark"]
 
 
 def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

@@ -56,7 +56,9 @@ def load_training(inputs: Inputs, ratings: str, holdout: str | None) -> DataFram
     return training_split(rows, inputs.ratings(holdout, "holdout")) if holdout else usable(rows)
 
 
-def conclude(table: DataFrame, output: str, inputs: Inputs, report: Report | None = None) -> Outcome:
+def conclude(
+    table: DataFrame, output: str, inputs: Inputs, report: Report | None = None
+) -> Outcome:
     """Add the lines set aside and the report to a freshly written ``output`` folder.
 
     They are named ``_rejected`` and ``_report.json``, which Spark skips when it reads the folder.

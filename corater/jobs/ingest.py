@@ -14,10 +14,19 @@ from corater.sources.sinks import write_table
 
 
 @job
-def load_ratings(spark: SparkSession, ratings: str, output: str, header: str = "token") -> Outcome:
-    """Load rating text files into a typed table, dropping headers and setting bad lines aside."""
+def load_ratings(
+    spark: SparkSession, ratings: str, output: str, header: str = "token", strict: bool = False
+) -> Outcome:
+    """Load rating text files into a typed table, dropping headers and setting bad lines aside.
+
+    With ``strict``, a bad line fails the job before anything is written.
+    """
     inputs = Inputs(spark)
-    table = write_table(inputs.ratings(ratings, header=header), output)
+    rows = inputs.ratings(ratings, header=header)
+    if strict and inputs.report().get("lines_set_aside"):
+        bad = inputs.rejected.orderBy("line_id").first()
+        raise ValueError(f"line {bad.line_id} of the input, in {bad.file_name}: {bad.status}")
+    table = write_table(rows, output)
     return conclude(table, output, inputs, {"ratings": table.count()})
 
 

@@ -20,7 +20,7 @@ def augment_training(
     holdout: str | None = None,
     min_correlation: float = DONOR_CORRELATION,
 ) -> Outcome:
-    """Store a denser training table: the real cells plus those lent by strongly correlated users."""
+    """Store a denser training table: real cells plus those lent by strongly correlated users."""
     inputs = Inputs(spark)
     cells = rating_cells(load_training(inputs, ratings, holdout))
     lent = impute_ratings(cells, correlate(cells, "user"), min_correlation)

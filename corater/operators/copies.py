@@ -64,4 +64,5 @@ class Copies:
         rows = spread_join(rows, crowds, "stand_in_b")
         rows = spread_join(rows, as_end(groups.drop("crowd"), "a"), "stand_in_a")
         rows = tiled_join(rows, as_end(groups, "b", ["crowd"]), "stand_in_b", "id_a")
-        return oriented(rows.where("stand_in_a != stand_in_b OR id_a < id_b")).select(*PAIR, *others)
+        once = rows.where("stand_in_a != stand_in_b OR id_a < id_b")
+        return oriented(once).select(*PAIR, *others)

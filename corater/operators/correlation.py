@@ -37,7 +37,7 @@ def correlate_pairs(
     return oriented(pearson(co_ratings, min_overlap))
 
 
-def pearson(co_ratings: DataFrame, min_overlap: int, keys: Sequence[str] = tuple(PAIR)) -> DataFrame:
+def pearson(co_ratings: DataFrame, min_overlap: int, keys: Sequence[str] = PAIR) -> DataFrame:
     """Correlate ``rating_a`` and ``rating_b`` within each group of ``keys``.
 
     Spark's ``corr`` fails on a constant side in ANSI mode, so the score is put together from the

@@ -108,8 +108,9 @@ def judge_measures(entries: DataFrame, listed: DataFrame, percent: int = 50) ->
     ``distinct_recall`` divides by the list's distinct pairs of different ids, not by its rows.
     """
     n_truth = listed.select(*PAIR).dropna().count()
+    overlaps = F.col("n_shared") > 0
     hits = [
-        F.count_if((F.col("n_shared") > 0) & measure(percent / 100).met(*overlap_terms())).alias(name)
+        F.count_if(overlaps & measure(percent / 100).met(*overlap_terms())).alias(name)
         for name, measure in MEASURES.items()
     ]
     confirmed = (

@@ -7,15 +7,18 @@ and Hovy, 2005). The work per set is constant, so recall falls as the number of
 """
 
 import random
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corater.functions.bitmaps import WORDS, overlap_bound
+from corater.functions.bitmaps import WORDS
 from corater.functions.measures import Cosine, Similarity
-from corater.operators.overlap import summary_aggregates
-from corater.operators.pairs import swapped_if
+from corater.operators.overlap import SIZES, summary_aggregates
+from corater.operators.pairs import PAIR, swapped_if
 from corater.operators.similarity import verified
 from corater.plans.numbering import with_position
 from corater.plans.scratch import materialize
@@ -55,30 +58,25 @@ def beam_candidates(
     Each order is numbered across the cluster and cut into overlapping blocks of a fixed length,
     however many sets have equal bits, and the beam slides along each block.
     """
-    fields = ["id", "size", *WORDS]
     length = BEAMS_PER_BLOCK * beam.width
-    blocks = f"sequence((position - {beam.width - 1}) div {length}, position div {length})"
-    ahead = f"slice(sequence(a, least(a + {beam.width}, size(ids)) - 1), 2, {beam.width})"
-    pairs = (
+    homes = f"sequence((position - {beam.width - 1}) div {length}, position div {length})"
+    is_own = F.expr(f"position div {length} = block").alias("is_own")
+    described = F.struct("position", is_own, "id", "size", *WORDS)
+    blocks = (
         with_position(_orders(entries, beam), ["order", "key", "id"])
-        .withColumn("block", F.explode(F.expr(blocks)))
+        .withColumn("block", F.explode(F.expr(homes)))
         .groupBy("order", "block")
-        .agg(F.sort_array(F.collect_list(F.struct("position", *fields))).alias("sets"))
-        .selectExpr("block", *(f"sets.{name} AS {name}s" for name in ["position", *fields]))
-        .selectExpr("*", "posexplode(positions) AS (a, position)")
-        .where(f"position div {length} = block")
-        .selectExpr("*", f"explode({ahead}) AS b")
-        .selectExpr(*(f"{name}s[{end}] AS {name}_{end}" for name in fields for end in "ab"))
+        .agg(F.sort_array(F.collect_list(described)).alias("sets"))
     )
-    if similarity:
-        pairs = pairs.where(similarity.within_reach(overlap_bound(), F.col("size_a"), F.col("size_b")))
-    return swapped_if(pairs, "id_b < id_a", ["id", "size"]).distinct()
+    # Cosine is never below Jaccard, so its test admits every pair that either measure accepts.
+    pairs = _slide(blocks, beam.width, similarity.threshold if similarity else 0.0)
+    return materialize(swapped_if(pairs, "id_b < id_a", ["id", "size"]).distinct())
 
 
 def beam_join(
     entries: DataFrame, similarity: Similarity = Cosine(), beam: Beam = Beam()
 ) -> DataFrame:
-    """``(id_a, id_b, n_shared, score)`` for the qualifying pairs within the budget, scored exactly."""
+    """``(id_a, id_b, n_shared, score)`` for the qualifying pairs within the budget."""
     return verified(beam_candidates(entries, similarity, beam), entries, similarity)
 
 
@@ -94,6 +92,26 @@ def _orders(entries: DataFrame, beam: Beam) -> DataFrame:
     )
 
 
+def _slide(blocks: DataFrame, width: int, min_cosine: float) -> DataFrame:
+    """Pair each block's own sets with those that follow within ``width``, if bitmaps allow it."""
+
+    def slide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (block for batch in batches for block in batch["sets"]):
+            _, is_own, ids, sizes, *words = map(np.asarray, block.values.flatten())
+            words, roots = np.array(words).view(np.uint64), np.sqrt(sizes)
+            spare = sizes - np.bitwise_count(words).sum(axis=0, dtype=np.int64)
+            passed = np.zeros((width, len(ids)), dtype=bool)
+            for step in range(1, min(width, len(ids))):
+                common = np.bitwise_count(words[:, :-step] & words[:, step:]).sum(axis=0)
+                bound = common + np.minimum(spare[:-step], spare[step:])
+                passed[step, :-step] = bound >= (min_cosine - 1e-12) * roots[:-step] * roots[step:]
+            steps, a = np.nonzero(passed & is_own)
+            b = a + steps
+            yield pa.record_batch([ids[a], ids[b], sizes[a], sizes[b]], [*PAIR, *SIZES])
+
+    return blocks.mapInArrow(slide, "id_a long, id_b long, size_a long, size_b long")
+
+
 def _component(seed: int, plane: int) -> str:
     """SQL for a plane's nearly Gaussian component at ``member``, derived from a hash.
 

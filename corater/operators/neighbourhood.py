@@ -7,7 +7,6 @@ centred, so negative weights can make it negative. Without neighbours a predicti
 the mean of the user or item, and a target that has no such mean gets no row.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -102,7 +101,7 @@ class NeighbourModel:
         return blend(targets.select(*CELL), self.votes(targets), means, self.side, combine)
 
     def predict_few(self, targets: DataFrame) -> DataFrame:
-        """``predict`` for a stored micro-batch, shuffling only the part of the model that it needs."""
+        """``predict`` for a stored micro-batch, shuffling only the model rows that it needs."""
         own = id_columns(self.side)[0]
         ids = targets.select(own).distinct()
         graph = materialize(touching(self.graph, ids.toDF("id")))
@@ -114,7 +113,9 @@ class NeighbourModel:
         return NeighbourModel(self.side, cells, graph).predict(targets, means=means)
 
 
-def rated_neighbours(targets: DataFrame, cells: DataFrame, graph: DataFrame, side: str) -> DataFrame:
+def rated_neighbours(
+    targets: DataFrame, cells: DataFrame, graph: DataFrame, side: str
+) -> DataFrame:
     """Each distinct target's neighbours: ``neighbour_id``, ``rating``, ``weight``, ``n_shared``.
 
     These are the correlated users who rated the item, or the correlated items that the user rated.
@@ -185,7 +186,7 @@ def correct_range(raw: Column, mean: Column) -> Column:
 
 
 def corrections(predictions: DataFrame) -> DataFrame:
-    """The predictions that the range correction changed, and whether they are still off the scale."""
+    """The predictions that the range correction changed, and whether they remain off the scale."""
     raw = rounded("raw_prediction")
     return predictions.where(~raw.between(CORRECT_BELOW, CORRECT_ABOVE)).select(
         *CELL,
@@ -222,7 +223,8 @@ def predict_with_fallback(model: NeighbourModel, targets: DataFrame) -> DataFram
     rows = targets.select(*CELL).distinct()
     rows = rows.join(informed.select(*CELL, F.col("prediction").alias("neighbours")), CELL, "left")
     for side in ("item", "user"):
-        rows = spread_join(rows, side_means(model.cells, side, f"{side}_mean"), f"{side}_id", "left")
+        means = side_means(model.cells, side, f"{side}_mean")
+        rows = spread_join(rows, means, f"{side}_id", "left")
     global_mean = F.lit(model.cells.agg(row_mean()).first()[0])
     sources = ["neighbours", "item_mean", "user_mean"]
     available = [F.when(F.col(source).isNotNull(), source) for source in sources]

@@ -61,7 +61,8 @@ def similar_candidates(
     # At best a smaller partner lies wholly within the reach, and a larger one is equal in size.
     as_larger = similarity.within_reach(reach, reach, size) & (reach >= min_shared)
     as_smaller = similarity.within_reach(reach, size, size)
-    entries = _around(entries.select("id", "member"), touched, min_shared, similarity.lowest_jaccard)
+    entries = entries.select("id", "member")
+    entries = _around(entries, touched, min_shared, similarity.lowest_jaccard)
     index = _index(entries, min_shared, touched).where(as_larger).drop("cutoff", "holds_back")
     index = materialize(index)
     possible = F.least("reach_a", "reach_b", overlap_bound())
@@ -130,7 +131,8 @@ def intersect_across(pairs: DataFrame, sets_a: DataFrame, sets_b: DataFrame) ->
     The sets of the first family are walked as long as they are short. If it has longer ones,
     each of their pairs is walked from whichever end is smaller.
     """
-    sets = {"a": sets_a.withColumnRenamed("id", "id_a"), "b": sets_b.withColumnRenamed("id", "id_b")}
+    families = {"a": sets_a, "b": sets_b}
+    sets = {end: family.withColumnRenamed("id", f"id_{end}") for end, family in families.items()}
     long_sets = as_end(set_sizes(sets_a), "a").where(F.col("size_a") > SHORT)
     if long_sets.count() == 0:
         return _walk(pairs, sets, "a", "b")
@@ -178,7 +180,8 @@ def _index(
     share more than that. ``cutoff`` is the crowd at place ``min_shared``. A set too large for one
     task is ranked in shards and gets bounds that rule nothing out.
     """
-    crowds = (entries if among is None else among).groupBy("member").agg(F.count("*").alias("crowd"))
+    among = entries if among is None else among
+    crowds = among.groupBy("member").agg(F.count("*").alias("crowd"))
     rows = with_shards(entries, "id", "member")
     rows = spread_join(rows, crowds.where(F.col("crowd") > RARE), "member", "left")
     if touched is not None:
@@ -212,7 +215,8 @@ def _around(
     if touched is None or touched.count() * ENTRIES_AROUND_A_SET > entries.count():
         return entries
     own = materialize(spread_join(entries, touched, "id", "left_semi"))
-    related = materialize(spread_join(entries, own.select("member").distinct(), "member", "left_semi"))
+    members = own.select("member").distinct()
+    related = materialize(spread_join(entries, members, "member", "left_semi"))
     need = F.greatest(F.lit(min_shared), F.floor(F.col("size") * min_share))
     needs = (
         _index(own, min_shared, among=related)

@@ -22,7 +22,7 @@ SELECTIVE = 0.3
 def threshold_sweep(
     entries: DataFrame, percents: Sequence[int] = range(10, 101, 10), count_sets: bool = True
 ) -> DataFrame:
-    """For each measure and ``threshold_pct``, the qualifying ``n_pairs`` and the ``n_sets`` in them.
+    """For each measure and ``threshold_pct``, the ``n_pairs`` kept and the ``n_sets`` in them.
 
     Only the pairs of different sets that share two members or more are listed. Copies are counted
     from the size of their group, and pairs with one shared member from that member's histogram of
@@ -96,8 +96,8 @@ def _best_overlaps(reduced: DataFrame, close: DataFrame, alike: DataFrame) -> Da
     smallest = (
         top_k(reduced, ["member"], ["size"], 2)
         .groupBy("member")
-        .agg(F.min("size").alias("first"), F.max(F.expr("if(place = 2, size, NULL)")).alias("second"))
-        .where("second IS NOT NULL")
+        .agg(F.min("size").alias("first"), F.max("size").alias("second"), F.count("*").alias("n"))
+        .where("n = 2")
     )
     loose = (
         spread_join(reduced, smallest, "member")
@@ -105,12 +105,14 @@ def _best_overlaps(reduced: DataFrame, close: DataFrame, alike: DataFrame) -> Da
         .agg(F.min(F.expr("if(size = first, second, first)")).alias("size_b"))
         .withColumn("n_shared", F.lit(1))
     )
-    ends = [close.selectExpr(f"id_{end} AS id", f"copies_{end} AS copies", *OVERLAP) for end in "ab"]
+    ends = [
+        close.selectExpr(f"id_{end} AS id", f"copies_{end} AS copies", *OVERLAP) for end in "ab"
+    ]
     return union([alike, loose, *ends])
 
 
 def _graded(overlaps: DataFrame, *columns: str) -> DataFrame:
-    """Each overlap once per ``measure``, with the whole ``percent`` of similarity that it reaches."""
+    """Each overlap once per ``measure``, with its similarity in whole ``percent``."""
     percents = (measure.percent(*overlap_terms()).alias(name) for name, measure in MEASURES.items())
     graded = overlaps.select(*columns, *percents)
     return graded.unpivot(list(columns), list(MEASURES), "measure", "percent")

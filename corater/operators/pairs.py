@@ -65,7 +65,7 @@ def touching(pairs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def threshold_pairs(scored: DataFrame, threshold: float, strict: bool = False) -> DataFrame:
-    """The pairs whose ``score``, at nine decimals, reaches ``threshold`` or, if strict, passes it."""
+    """The pairs whose rounded ``score`` reaches ``threshold`` or, if ``strict``, passes it."""
     score = rounded("score")
     return scored.where(score > threshold if strict else score >= threshold)
 

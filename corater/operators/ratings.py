@@ -42,7 +42,7 @@ def usable(ratings: DataFrame) -> DataFrame:
 
 
 def by_side(rows: DataFrame, *columns: str) -> DataFrame:
-    """Each row twice, as ``(side, id)`` for its user and for its item, to group both in one pass."""
+    """Each row twice, as ``(side, id)`` for its user and its item, to group both in one pass."""
     return rows.selectExpr("stack(2, 'user', user_id, 'item', item_id) AS (side, id)", *columns)
 
 

@@ -81,8 +81,8 @@ def _deciding_votes(links: DataFrame, opinions: DataFrame, seen: DataFrame, k: i
     runs = numbered.groupBy(*opinion).agg(
         F.min("position").alias("first"), F.max("position").alias("last")
     )
-    on_seen = spread_join(spread_join(seen, links, "user_id"), numbered, ["item_id", "neighbour_id"])
-    on_seen = materialize(on_seen.select(*VOTE))
+    asked = spread_join(seen, links, "user_id")
+    on_seen = materialize(asked.join(numbered, ["item_id", "neighbour_id"]).select(*VOTE))
     n_seen = on_seen.groupBy("user_id", "rating").agg(F.count("*").alias("n_seen"))
     reach = F.least("last", F.col("first") + F.zeroifnull("n_seen") + k - 1)
     leading = (

@@ -97,7 +97,7 @@ def _nearest(pairs: DataFrame, k: int) -> DataFrame:
 
 
 def _smallest_sets(sized: DataFrame, count: int) -> DataFrame:
-    """For each member its ``count`` smallest sets, and any that could tie with them once rounded."""
+    """For each member its ``count`` smallest sets, and any that rounding could tie with them."""
     lowest_ids = top_k(sized, ["member", "size"], ["id"], count)
     sets = (
         Window.partitionBy("member")

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from corater.functions.linear import dot
@@ -35,11 +35,11 @@ FEW_USERS = 16
 # How much deeper the search goes for users who have rated most of their first items.
 DEEPENING = 8
 # Users within 2 ** INNERMOST_RING of their centre share one shortlist; each further ring doubles.
-INNERMOST_RING = -12
+INNERMOST_RING = -4
 # Every bound is loosened by this much, so that rounding errors can only lengthen a shortlist.
 MARGIN = 1e-9
-# Rows are compared with all centres this many at a time.
-CHUNK_ROWS = 512
+# How many rows are compared with all centres at a time: few stay in the cache, many select better.
+CHUNK_ROWS, SELECTION_ROWS = 64, 4_096
 
 
 class Fronts(NamedTuple):
@@ -66,7 +66,8 @@ def recommend(model: FactorModel, rated: DataFrame, k: int = 10) -> DataFrame:
         users = materialize(users.join(served, "user_id", "left_anti"))
         depth *= DEEPENING
     remaining = F.array(*(F.struct(F.lit(user), F.lit(vector)) for user, vector in few))
-    pairs = items.select("*", F.inline(remaining.cast("array<struct<user_id long, u array<double>>>")))
+    remaining = remaining.cast("array<struct<user_id long, u array<double>>>")
+    pairs = items.select("*", F.inline(remaining))
     scores = pairs.select(*CELL, dot("u", "v", model.rank).alias("score"))
     return union([*lists, best_items(scores.join(rated, CELL, "left_anti"), k)])
 
@@ -78,11 +79,9 @@ def _shortlisted_scores(users: DataFrame, items: DataFrame, rank: int, depth: in
     centres = _centres(users, rank)
     fronts = _fronts(items, centres, depth)
     placed = materialize(_place_users(users, fronts))
-    rings = placed.groupBy("centre", "ring").agg(F.max("distance")).collect()
-    tied = items.orderBy("item_id").limit(depth)
-    shortlists = _within_reach(items, fronts, [ring for ring in rings if ring.centre != ORIGIN]).union(
-        tied.select("*", F.lit(ORIGIN), F.lit(INNERMOST_RING))
-    )
+    rings = placed.where(F.col("centre") != ORIGIN).groupBy("centre", "ring").agg(F.max("distance"))
+    tied = items.orderBy("item_id").limit(depth).select("*", F.lit(ORIGIN), F.lit(INNERMOST_RING))
+    shortlists = _within_reach(items, fronts, rings.collect()).union(tied)
     return (
         spread_join(placed, materialize(shortlists), ["centre", "ring"])
         .withColumn("score", dot("u", "v", rank))
@@ -123,7 +122,7 @@ def _fronts(items: DataFrame, centres: np.ndarray, depth: int) -> Fronts:
         centre, row = np.nonzero(scores >= to_beat[:, None])
         return row, centre, scores[centre, row]
 
-    local = _extend(items, "v", lead, "centre long, score double", chunk_rows=8 * CHUNK_ROWS)
+    local = _extend(items, "v", lead, "centre long, score double", SELECTION_ROWS)
     coordinates = [F.col("v")[n] for n in range(centres.shape[1])]
     per_centre = (
         top_k(local, ["centre"], [F.desc("score"), "item_id"], depth)
@@ -135,7 +134,7 @@ def _fronts(items: DataFrame, centres: np.ndarray, depth: int) -> Fronts:
 
 
 def _place_users(users: DataFrame, fronts: Fronts) -> DataFrame:
-    """Add each user's ``centre``, ``distance``, ``ring``, and a ``floor`` under its leaders' scores."""
+    """Add each user's ``centre``, ``distance``, ``ring`` and a ``floor`` that all leaders reach."""
     centres, lowest, middle, half_width = fronts
 
     def place(vectors: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -151,7 +150,7 @@ def _place_users(users: DataFrame, fronts: Fronts) -> DataFrame:
     return placed.withColumn("ring", F.greatest(F.ceil(F.log2("distance")), F.lit(INNERMOST_RING)))
 
 
-def _within_reach(items: DataFrame, fronts: Fronts, rings: list[tuple[int, int, float]]) -> DataFrame:
+def _within_reach(items: DataFrame, fronts: Fronts, rings: list[Row]) -> DataFrame:
     """The items that could draw level with a leader in each ``(centre, ring, radius)``.
 
     Moving a distance d from the centre changes the gap between an item v and a leader s by at most
@@ -179,7 +178,7 @@ def _extend(
     added: str,
     chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
-    """Add columns computed from a matrix of vectors; ``compute`` first names the rows they go to."""
+    """Add columns computed from a matrix of vectors; ``compute`` first names their rows."""
     schema = f"{table.schema.toDDL()}, {added}"
     names = [*table.columns, *(field.split()[0] for field in added.split(","))]
 

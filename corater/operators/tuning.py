@@ -101,7 +101,9 @@ def cross_validate_users(
         return rows.withColumn("fold", each(range(n_folds))).where(~F.col("fold").isin(held_out_in))
 
     cells = rating_cells(ratings)
-    co_ratings = materialize(common_members(entries_by(cells, "user", "rating"), min_overlap))
+    co_ratings = common_members(entries_by(cells, "user", "rating"), min_overlap)
+    # With a pair's rows stored together, each task can reduce them before the folds multiply them.
+    co_ratings = materialize(co_ratings.hint("rebalance", *PAIR))
     graphs = pearson(in_training(co_ratings, "member", *PAIR), min_overlap, [*PAIR, "fold"])
     profiles = materialize(
         in_training(cells, "item_id", "user_id")

@@ -19,7 +19,7 @@ MAX_BRANCHES = 4
 def concurrently(
     spark: SparkSession, build: Callable[[Key], Result], keys: Iterable[Key]
 ) -> dict[Key, Result]:
-    """Call ``build`` for several keys at once, so one's Spark jobs use slots another leaves idle."""
+    """Call ``build`` for several keys at once, so that their Spark jobs fill idle slots."""
     with ThreadPoolExecutor(MAX_BRANCHES) as pool:
         running = {
             key: pool.submit(copy_context().run, inheritable_thread_target(spark)(build), key)

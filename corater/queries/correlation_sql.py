@@ -22,7 +22,9 @@ USER_PEARSON = statement(TYPED_SPLIT, BY_USERS, select=f"{_SHOWN} by_user_graph"
 ITEM_PEARSON_ALL = statement(TYPED_SPLIT, BY_ITEMS, select=f"{_SHOWN} by_item_graph")
 
 # What ``item_pearson_lsh`` returns when its search misses no pair.
-SIMILAR_ITEM_PEARSON = statement(TYPED_SPLIT, SIMILAR_ITEM_VOTES, select=f"{_SHOWN} by_similar_graph")
+SIMILAR_ITEM_PEARSON = statement(
+    TYPED_SPLIT, SIMILAR_ITEM_VOTES, select=f"{_SHOWN} by_similar_graph"
+)
 
 _DONORS = "donors AS (SELECT * FROM by_user_graph WHERE round(score, 9) > 0.9)"
 

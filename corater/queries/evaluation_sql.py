@@ -16,7 +16,8 @@ _SIDES = ("user", "item")
 _OVERLAPS = (3, 4, 6, 8, 10)
 _ERROR = "round(abs(rating - prediction), 9)"
 _RMSE = "sqrt(avg((rating - prediction) ** 2)) AS rmse"
-_COVERAGE = f"count(prediction) AS n_scored, count(*) FILTER (n_neighbours = 0) AS n_fallback, {_RMSE}"
+_FALLBACKS = "count(*) FILTER (n_neighbours = 0) AS n_fallback"
+_COVERAGE = f"count(prediction) AS n_scored, {_FALLBACKS}, {_RMSE}"
 _ALL = "\nUNION ALL\n".join
 
 PREDICTION_ERRORS = statement(

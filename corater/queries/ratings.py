@@ -73,7 +73,8 @@ def activity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def dense_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users and items numbered from 0 without gaps."""
     tables = Tables(spark, data_dir)
-    return ingest.renumber_ids(spark, tables.path("ratings"), tables.output(), tables.output()).table
+    outputs = tables.output(), tables.output()
+    return ingest.renumber_ids(spark, tables.path("ratings"), *outputs).table
 
 
 def member_sets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ neighbours AS (
     UNION ALL SELECT id_b, id_a, n_b, n_a, n_shared FROM pairs)"""
 
 EXACT_JACCARD_PAIRS = statement(
-    _PAIRS, select=f"SELECT id_a, id_b, n_shared, {JACCARD} AS score FROM pairs WHERE {HALF_JACCARD}"
+    _PAIRS,
+    select=f"SELECT id_a, id_b, n_shared, {JACCARD} AS score FROM pairs WHERE {HALF_JACCARD}",
 )
 
 EXACT_COSINE_PAIRS = statement(

@@ -127,7 +127,7 @@ def predictions(
 
 
 def predictor(name: str, targets: str, rows: str, side: str, min_overlap: int) -> str:
-    """Predictions from all correlated neighbours, by way of ``<name>_graph`` and ``<name>_votes``."""
+    """Predictions from all neighbours, by way of ``<name>_graph`` and ``<name>_votes``."""
     steps = [
         cells(f"{name}_cells", rows),
         graph(f"{name}_graph", f"{name}_cells", side, min_overlap),
@@ -140,9 +140,10 @@ def predictor(name: str, targets: str, rows: str, side: str, min_overlap: int) -
 def recommendations(name: str, rows: str, side: str) -> str:
     """Each user's ten best unrated items, from correlated users or from similar items."""
     source, pairs = f"{name}_cells", f"{name}_graph"
+    of_items = similar_item_graph(pairs, source, rows)
     steps = [
         cells(source, rows),
-        graph(pairs, source, side, 6) if side == "user" else similar_item_graph(pairs, source, rows),
+        graph(pairs, source, side, 6) if side == "user" else of_items,
         votes(f"{name}_votes", source, pairs, side),
         f"""{name}_unrated AS (
             SELECT * FROM {name}_votes ANTI JOIN {source} USING (user_id, item_id)
@@ -179,7 +180,8 @@ training AS (SELECT * FROM rated ANTI JOIN held USING (user_id, item_id, rating)
 
 TYPED_SPLIT = f"{TYPED_RATINGS}, {SPLIT}"
 
-TEXT_SPLIT = f"""{fields("rating_fields", "rating_lines")}, {fields("held_fields", "holdout_lines")},
+TEXT_SPLIT = f"""{fields("rating_fields", "rating_lines")},
+{fields("held_fields", "holdout_lines")},
 rated AS (SELECT user_id, item_id, rating FROM rating_fields WHERE NOT has_token AND {USABLE}),
 held AS (SELECT user_id, item_id, rating FROM held_fields WHERE NOT has_token AND {USABLE}),
 {SPLIT}"""

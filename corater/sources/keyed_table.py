@@ -111,7 +111,7 @@ class KeyedTable:
         return [version for version in versions if version.number >= last]
 
     def _clear_own_versions(self, before: int) -> None:
-        """Remove what this writer made before the previous snapshot, which readers may still use."""
+        """Remove what this writer made before the previous snapshot; readers may still use that."""
         for number in [number for number in self._written if number < before]:
             system, location = files.resolve(self._spark, self._written.pop(number))
             system.delete(location, True)

@@ -56,7 +56,7 @@ class ParsedLines:
 
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is named like a Parquet table or holds Parquet files, maybe in partitions."""
+    """Whether ``path`` is named like a Parquet table or holds Parquet files or partitions."""
     path = path.rstrip("/")
     patterns = (f"{path}{'/*=*' * depth}/*.parquet" for depth in range(4))
     return path.endswith(".parquet") or any(files.count_matches(spark, p) for p in patterns)
@@ -108,7 +108,7 @@ def classify(lines: DataFrame, fields: Sequence[str], header: str = "token") ->
 def parse_lines(
     spark: SparkSession, path: str, fields: Sequence[str], header: str = "token"
 ) -> ParsedLines:
-    """Read and classify the text files or the table of lines at ``path``, parsing each line once."""
+    """Read and classify the text files or the table of lines at ``path``, in one pass."""
     if is_parquet(spark, path):
         lines = spark.read.schema(LINE_SCHEMA).parquet(path)
         return ParsedLines(materialize(classify(lines, fields, header)))

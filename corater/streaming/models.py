@@ -15,6 +15,7 @@ from corater.operators import als
 from corater.operators.correlation import correlate
 from corater.operators.evaluation import ERROR_LABELS, error_counts, prediction_errors
 from corater.operators.neighbourhood import NeighbourModel
+from corater.operators.pairs import PAIR
 from corater.operators.ratings import CELL, TRIPLE, has_ids, is_usable, rating_cells, usable
 from corater.plans.scratch import materialize, scratch_scope
 from corater.plans.skew import spread_join
@@ -23,6 +24,7 @@ from corater.sources.keyed_table import KeyedTable
 from corater.sources.sinks import append_batch, read_batches
 from corater.streaming.runner import Pace, consume, once_each, read_deliveries
 
+CELL_SCHEMA = f"{RATING_SCHEMA}, n_ratings long, total double"
 DAILY_SCHEMA = (
     "rated_on date, n_events long, n_scored long, rmse double, error_counts array<long>,"
     " squared_error double"
@@ -59,7 +61,7 @@ def stream_daily_error(
     side: str = "user",
     pace: Pace = Pace(),
 ) -> Outcome:
-    """Watch a predictor's error for each UTC day of rating, revising a day when late events come."""
+    """Watch a predictor's error by UTC day of rating, revising a day when late events come."""
     model = stored_neighbour_model(spark, ratings, f"{store}/model", side)
     days = KeyedTable(spark, f"{store}/days", DAILY_SCHEMA, ["rated_on"])
 
@@ -109,10 +111,12 @@ def stream_factors(
     return Outcome(factors.read())
 
 
-def stored_neighbour_model(spark: SparkSession, ratings: str, path: str, side: str) -> NeighbourModel:
+def stored_neighbour_model(
+    spark: SparkSession, ratings: str, path: str, side: str
+) -> NeighbourModel:
     """The model at ``path``, trained on all of ``ratings`` first if it is not there yet."""
-    cells = KeyedTable(spark, f"{path}/cells", f"{RATING_SCHEMA}, n_ratings long, total double", CELL)
-    graph = KeyedTable(spark, f"{path}/{side}-graph", f"{SCORE_SCHEMA}, n_shared long", keys=[])
+    cells = KeyedTable(spark, f"{path}/cells", CELL_SCHEMA, CELL)
+    graph = KeyedTable(spark, f"{path}/{side}-graph", f"{SCORE_SCHEMA}, n_shared long", PAIR)
     if not graph.exists():
         with scratch_scope(spark):
             cells.replace(rating_cells(usable(Inputs(spark).ratings(ratings))))

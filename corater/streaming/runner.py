@@ -29,8 +29,8 @@ class Pace:
 
 def stream_reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
     """A file stream reader that keeps to the pace."""
-    reader = spark.readStream
-    return reader.option("maxFilesPerTrigger", pace.files_per_batch) if pace.files_per_batch else reader
+    options = {"maxFilesPerTrigger": pace.files_per_batch} if pace.files_per_batch else {}
+    return spark.readStream.options(**options)
 
 
 def watched(spark: SparkSession, path: str) -> str:
@@ -44,7 +44,7 @@ def read_deliveries(spark: SparkSession, feed: str, pace: Pace) -> DataFrame:
 
 
 def once_each(deliveries: DataFrame) -> DataFrame:
-    """Each event once. There is no watermark, because neither events nor repeats have a deadline."""
+    """Each event once. There is no watermark, as neither events nor repeats have a deadline."""
     return deliveries.dropDuplicates(["event_id"])
 
 

@@ -148,7 +148,8 @@ def by_pair(table: DataFrame, value: str = "score") -> dict[tuple[int, int], flo
 
 def lines_in(folder: Path) -> list[str]:
     """The lines of a text output, over its part files in name order."""
-    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+    parts = sorted(folder.glob("part-*"))
+    return [line for part in parts for line in part.read_text().splitlines()]
 
 
 def _tuples(table: pa.Table) -> list[tuple]:
@@ -156,7 +157,7 @@ def _tuples(table: pa.Table) -> list[tuple]:
 
 
 def _order(row: tuple) -> list[tuple]:
-    return [(value is None, round(value, 6) if isinstance(value, float) else value) for value in row]
+    return [(cell is None, round(cell, 6) if isinstance(cell, float) else cell) for cell in row]
 
 
 def _close(got: object, wanted: object) -> bool:

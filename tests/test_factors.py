@@ -85,7 +85,8 @@ def test_the_whole_job_stretches_its_predictions(spark, larger_dir):
     rows = rows_of(predict_model_based(spark, larger_dir))
     predicted = {(user, item): value for user, item, value in rows}
     path = Tables(spark, larger_dir).path("holdout_lines")
-    held = [r for r in rows_of(usable(Inputs(spark).ratings(path, header="first"))) if r[:2] in predicted]
+    triples = rows_of(usable(Inputs(spark).ratings(path, header="first")))
+    held = [triple for triple in triples if triple[:2] in predicted]
     assert rows == [(user, item, predicted[user, item]) for user, item, _ in held]
     assert (min(predicted.values()), max(predicted.values())) == (1, 5)
     assert np.corrcoef([row[2] for row in held], [row[2] for row in rows])[0, 1] > 0.5
@@ -131,12 +132,13 @@ def test_resumed_training_equals_an_unbroken_run(spark, awkward_dir, tmp_path, m
 
 def test_folding_in_adds_users_and_changes_nothing_else(spark, awkward_dir, tmp_path):
     ratings, feed = Tables(spark, awkward_dir).paths("ratings", "rating_feed")
-    users, items = vectors_of(factors.fit_model(spark, ratings, str(tmp_path), settings=BRIEF).table)
+    model = str(tmp_path)
+    users, items = vectors_of(factors.fit_model(spark, ratings, model, settings=BRIEF).table)
     events = [row for row in rows_of(usable(read_feed(spark, feed))) if row[0] not in users]
     expected = best_fit(events, items)
-    assert factors.fold_in_users(spark, str(tmp_path), feed).report == {"users_added": len(expected)}
-    assert factors.fold_in_users(spark, str(tmp_path), feed).report == {"users_added": 0}
-    later_users, later_items = vectors_of(factors.load_model(spark, str(tmp_path)).factors)
+    assert factors.fold_in_users(spark, model, feed).report == {"users_added": len(expected)}
+    assert factors.fold_in_users(spark, model, feed).report == {"users_added": 0}
+    later_users, later_items = vectors_of(factors.load_model(spark, model).factors)
     assert_same_vectors(later_users, users | expected, 1e-9)
     assert_same_vectors(later_items, items, 1e-15)
 

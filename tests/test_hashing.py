@@ -126,7 +126,8 @@ def test_estimates_of_listed_pairs(spark, awkward_dir):
     signatures = signatures_in(spark, awkward_dir)
     listed = sets_in(awkward_dir, "SELECT * FROM related_pairs WHERE item_a <> item_b")
     pairs = {(min(a, b), max(a, b)) for a, others in listed.items() for b in others}
-    expected = {pair: agreement(signatures, pair) for pair in pairs if signatures.keys() >= set(pair)}
+    rated = [pair for pair in pairs if signatures.keys() >= set(pair)]
+    expected = {pair: agreement(signatures, pair) for pair in rated}
     assert by_pair(hashing.estimate_listed_pairs(spark, awkward_dir), "estimate") == expected
 
 
@@ -205,6 +206,7 @@ def test_beam_join(spark, larger_dir):
 
 def test_beam_candidate_scores(spark, sample_dir, sets):
     truth = cosines_of(sets)
-    expected = {pair: truth.get(pair, 0) for pair in rows_of(hashing.beam_candidates(spark, sample_dir))}
+    candidates = rows_of(hashing.beam_candidates(spark, sample_dir))
+    expected = {pair: truth.get(pair, 0) for pair in candidates}
     assert by_pair(hashing.cosine_scores(spark, sample_dir)) == expected
     assert expected.keys() >= from_half(truth).keys()

@@ -95,6 +95,13 @@ def test_a_loaded_table_feeds_later_jobs(spark, run, files, tmp_path):
     assert (report["cells_scored"], report["cells_unknown"]) == (3, 1)
 
 
+def test_a_strict_load_stops_at_a_bad_line(run, files):
+    ratings, _, output = files
+    with pytest.raises(ValueError, match="line 24 .* bad_id"):
+        run("load-ratings", ratings, output, "--strict")
+    assert not output.exists()
+
+
 def test_renumbering_twice_changes_nothing(spark, run, awkward_dir, tmp_path):
     once, twice = str(tmp_path / "once"), str(tmp_path / "twice")
     run("renumber-ids", Tables(spark, awkward_dir).path("ratings"), tmp_path / "ids", once)
@@ -150,5 +157,5 @@ class TestRefresh:
         store = refresh.UserGraphStore(spark, apply_feeds(refresh.refresh_user_graph, 2))
         rows = f"(FROM rated UNION ALL SELECT user_id, item_id, rating FROM events WHERE {USABLE})"
         tables = TYPED_RATINGS, EVENTS, cells("cells", rows), graph("pairs", "cells", "user", 6)
-        expected = run_sql(statement(*tables, select="SELECT id_a, id_b, score FROM pairs"), awkward_dir)
-        assert_same_table(store.pairs.read(), expected)
+        sql = statement(*tables, select="SELECT id_a, id_b, score FROM pairs")
+        assert_same_table(store.pairs.read(), run_sql(sql, awkward_dir))

@@ -87,7 +87,8 @@ def test_a_long_chain_is_one_component(spark):
 
 def test_sets_are_cut_into_pieces(spark):
     pieces = member_sets(entries_of(spark, {1: {9, -3, 4, 7, 5}, 2: {8, 6}}), piece_size=2)
-    assert rows_of(pieces) == [(1, 0, 5, [-3, 4]), (1, 1, 5, [5, 7]), (1, 2, 5, [9]), (2, 0, 2, [6, 8])]
+    expected = [(1, 0, 5, [-3, 4]), (1, 1, 5, [5, 7]), (1, 2, 5, [9]), (2, 0, 2, [6, 8])]
+    assert rows_of(pieces) == expected
 
 
 class TestHotKeys:

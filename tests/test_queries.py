@@ -1,6 +1,7 @@
 """Every query with a fixed result against its brute-force statement in DuckDB."""
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
@@ -39,7 +40,7 @@ REPORT_ROWS = {
 }
 
 
-def check_against_statement(spark, name, folder):
+def check_against_statement(spark, folder, name):
     expected = run_sql(STATEMENTS[name], folder)
     assert_same_table(QUERIES[name](spark, folder), expected)
     return expected.num_rows
@@ -47,7 +48,8 @@ def check_against_statement(spark, name, folder):
 
 def check_selected(request, check):
     """Run a check for all selected tests of a class side by side; small queries mostly wait."""
-    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    selected = [item for item in request.session.items if item.cls is request.cls]
+    names = [item.callspec.params["name"] for item in selected]
     with ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(check, name) for name in names}
 
@@ -56,7 +58,7 @@ class TestSampleTables:
     @pytest.fixture(scope="class")
     @classmethod
     def checks(cls, request, spark, sample_dir):
-        return check_selected(request, lambda name: check_against_statement(spark, name, sample_dir))
+        return check_selected(request, partial(check_against_statement, spark, sample_dir))
 
     @pytest.mark.parametrize("name", STATEMENTS)
     def test_matches_statement(self, checks, name):
@@ -68,9 +70,7 @@ class TestAwkwardTables:
     @classmethod
     def checks(cls, request, spark, awkward_dir):
         with lowered_limits():
-            return check_selected(
-                request, lambda name: check_against_statement(spark, name, awkward_dir)
-            )
+            return check_selected(request, partial(check_against_statement, spark, awkward_dir))
 
     @pytest.mark.parametrize("name", STATEMENTS)
     def test_matches_statement(self, checks, name):
@@ -83,7 +83,7 @@ class TestEmptyTables:
     def checks(cls, request, spark, empty_dir):
         def check(name):
             if name in STATEMENTS:
-                check_against_statement(spark, name, empty_dir)
+                check_against_statement(spark, empty_dir, name)
             else:
                 assert len(QUERIES[name](spark, empty_dir).collect()) == REPORT_ROWS.get(name, 0)
 

@@ -104,8 +104,9 @@ class TestKeyedTable:
     def test_a_failed_write_leaves_the_earlier_table(self, spark, tmp_path):
         table = self.open(spark, tmp_path)
         table.replace(frame(spark, [(1, "a")], self.SCHEMA))
+        failing = spark.range(9).selectExpr("id AS key", "string(raise_error('stop')) AS value")
         with pytest.raises(PySparkException):
-            table.replace(spark.range(9).selectExpr("id AS key", "string(raise_error('stop')) AS value"))
+            table.replace(failing)
         assert rows_of(table.read()) == [(1, "a")]
         table.apply(frame(spark, [(2, "b")], self.SCHEMA))
         assert rows_of(table.read()) == [(1, "a"), (2, "b")]

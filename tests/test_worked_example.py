@@ -67,7 +67,8 @@ def test_a_constant_user_has_no_correlations(models):
 
 
 def test_the_audience_filter_prunes_item_correlations(models):
-    similar = {(0, 1): 0.581675, (0, 2): 0.970725, (0, 3): -0.5, (1, 2): 0.755929, (1, 3): -0.254824}
+    similar = {(0, 1): 0.581675, (0, 2): 0.970725, (0, 3): -0.5}
+    similar |= {(1, 2): 0.755929, (1, 3): -0.254824}
     assert by_pair(models["item"].graph) == near(similar)
     unfiltered = NeighbourModel.fit(models["item"].cells, "item")
     assert by_pair(unfiltered.graph) == near(similar | {(1, 4): 1, (3, 4): 1})
