@@ -40,7 +40,7 @@ def load_pairs(spark: SparkSession, pairs: str, output: str) -> Outcome:
 @job
 def validate_files(spark: SparkSession, ratings: str, holdout: str, output: str) -> Outcome:
     """Tell for each rating and test file whether a strict read would pass, and what is wrong."""
-    sources = {"rating_lines": ratings, "holdout_lines": holdout}
+    sources = {"ratings": ratings, "holdout": holdout}
     checks = {name: parse_lines(spark, path, TRIPLE).by_file() for name, path in sources.items()}
     table = write_table(labelled("source", checks), output)
     n_files, n_failing = table.agg(F.count("*"), F.count_if(~F.col("passes"))).first()

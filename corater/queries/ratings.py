@@ -6,7 +6,7 @@ from corater.functions.numeric import rounded
 from corater.jobs import ingest, refresh
 from corater.operators import matrix, ratings
 from corater.operators.overlap import entries_by
-from corater.plans.branches import labelled
+from corater.plans.branches import concurrently, labelled
 from corater.plans.scratch import materialize
 from corater.queries.tables import Tables
 
@@ -27,8 +27,9 @@ def read_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each rating and test file, whether a strict read would pass and what is wrong with it."""
     tables = Tables(spark, data_dir)
-    sources = tables.paths("rating_lines", "holdout_lines")
-    return ingest.validate_files(spark, *sources, tables.output()).table
+    sources = {"ratings": "rating_lines", "holdout": "holdout_lines"}
+    checked = ingest.validate_files(spark, *tables.paths(*sources.values()), tables.output())
+    return checked.table.replace(sources, subset="source")
 
 
 def training_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +81,11 @@ def dense_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def member_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items of each user and the raters of each item, sorted and in pieces of limited size."""
     cells = materialize(interactions(spark, data_dir))
-    sets = {side: matrix.member_sets(entries_by(cells, side)) for side in ratings.SIDES}
-    return labelled("side", sets)
+
+    def sets_of(side: str) -> DataFrame:
+        return matrix.member_sets(entries_by(cells, side))
+
+    return labelled("side", concurrently(spark, sets_of, ratings.SIDES))
 
 
 def item_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

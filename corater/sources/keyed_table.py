@@ -30,6 +30,8 @@ class KeyedTable:
     Every write goes to a new folder that counts only once its marker exists, so an update costs as
     much as its changes and a stop midway leaves the earlier table as it was. There is one writer
     at a time. It clears away outdated folders that it wrote itself; those of earlier runs stay.
+
+    A table without ``keys`` may hold repeated rows and can only be replaced.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:

@@ -53,7 +53,7 @@ ODD_LINES = [
     "104,207,-4.5e0",
     "105,207,3,1609459200,mentions userID",
     "userid,productid,rating",
-    "﻿" + HEADER,
+    "\N{BYTE ORDER MARK}" + HEADER,
     HEADER + ",timestamp",
     HEADER,
 ]

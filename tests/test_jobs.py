@@ -12,6 +12,7 @@ from corater.queries.tables_sql import EVENTS, TYPED_RATINGS, USABLE, cells, gra
 from corater.sources.inputs import FEED_SCHEMA
 from corater.sources.keyed_table import KeyedTable
 from tests import awkward
+from tests.example import HELD_OUT, MATRIX
 from tests.support import (
     assert_same_table,
     by_pair,
@@ -23,7 +24,6 @@ from tests.support import (
     sets_in,
     write_rows,
 )
-from tests.test_worked_example import HELD_OUT, MATRIX
 
 
 @pytest.fixture

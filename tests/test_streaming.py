@@ -12,8 +12,8 @@ from corater.sources.inputs import read_feed
 from corater.streaming import models, ratings, runner
 from corater.streaming.runner import Pace
 from tests import awkward
+from tests.dense import assert_same_vectors, best_fit, vectors_of
 from tests.support import assert_same_table, rows_of, run_sql, write_rows
-from tests.test_factors import assert_same_vectors, best_fit, vectors_of
 
 
 @pytest.fixture

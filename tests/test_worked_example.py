@@ -1,4 +1,4 @@
-"""A matrix small enough to follow by hand: six users, five items and four held-out ratings."""
+"""Every stage on the example matrix, against values that can be checked by hand."""
 
 import pytest
 
@@ -10,18 +10,9 @@ from corater.operators.neighbourhood import NeighbourModel, corrections, rescale
 from corater.operators.ratings import rating_cells, training_split
 from corater.operators.search import METHODS, similar_pairs
 from corater.sources.inputs import RATING_SCHEMA
+from tests.example import HELD_OUT, MATRIX
 from tests.support import by_pair, frame, rows_of
 
-MATRIX = [
-    [5, 4, 5, 4, None],
-    [2, 1, 2, 5, None],
-    [1, 3, 2, 4, None],
-    [3, 3, 3, 3, 3],
-    [4, 2, None, 1, 2],
-    [None, None, None, None, 5],
-]
-HELD_OUT = [(0, 3, 4.0), (3, 2, 3.0), (4, 0, 4.0), (5, 4, 5.0)]
-
 
 def near(expected):
     return pytest.approx(expected, abs=1e-6)
