@@ -60,5 +60,5 @@ def renumber_ids(spark: SparkSession, ratings: str, mapping: str, output: str) -
     inputs = Inputs(spark)
     rows = inputs.ratings(ratings)
     numbers = write_table(matrix.dense_ids(rows), mapping)
-    write_table(matrix.renumber(rows.select(*TRIPLE), numbers), output)
+    write_table(matrix.renumber(rows, numbers), output)
     return conclude(numbers, output, inputs)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from corater.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+DICTIONARIES = "parquet.enable.dictionary"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 _application_folders: dict[tuple[str, str], str] = {}
@@ -42,8 +43,9 @@ def materialize(table: DataFrame) -> DataFrame:
     spark = table.sparkSession
     path = scratch_path(spark, "step")
     # Dictionaries are slow to build for ids, and shrink files until their size says little about
-    # what a broadcast would take in memory.
-    table.write.option("parquet.enable.dictionary", False).parquet(path)
+    # what a broadcast would take in memory. Text columns, which repeat a few values, keep theirs.
+    texts = {f"{DICTIONARIES}#{name}": True for name, kind in table.dtypes if kind == "string"}
+    table.write.option(DICTIONARIES, False).options(**texts).parquet(path)
     return spark.read.schema(table.schema).parquet(path)
 
 

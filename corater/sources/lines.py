@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,7 +123,17 @@ def _is_header(lines: DataFrame, rule: str) -> Column:
         return F.lit(False)
     if rule != "first":
         raise ValueError(f"a header rule is one of {HEADER_RULES}, not {rule!r}")
-    if "line_id" not in lines.columns:
-        order = F.struct("file_name", "split", F.monotonically_increasing_id())
-        lines = lines.withColumn("line_id", order)
-    return F.col("line") == lines.orderBy("line_id").limit(1).agg(F.first("line")).first()[0]
+    return F.col("line") == _first_line(lines)
+
+
+def _first_line(lines: DataFrame) -> str | None:
+    """The first line in reading order, found without reading the text of all the others."""
+    if "line_id" in lines.columns:
+        lowest = lines.select("line_id").orderBy("line_id").first()
+        return lowest and lines.where(F.col("line_id") == lowest.line_id).first().line
+    for name in sorted(lines.inputFiles()):
+        of_file = lines.where(F.col("file_name").endswith(urlparse(name).path))
+        serial = F.monotonically_increasing_id().alias("serial")
+        if first := of_file.select("split", serial, "line").orderBy("split", "serial").first():
+            return first.line
+    return None

@@ -40,7 +40,8 @@ def write_sorted_lines(table: DataFrame, path: str, separator: str = SEPARATOR)
     input twice to sort it, so an expensive ``table`` should be stored first.
     """
     fields = (F.coalesce(F.col(name).cast("string"), F.lit(MISSING)) for name in table.columns)
-    ordered = table.orderBy(*table.columns[:2])
+    # Ordering equal lines by the task that they come from lets a long run of them span files.
+    ordered = table.withColumn("_task", F.spark_partition_id()).orderBy(*table.columns[:2], "_task")
     _replacing(ordered.select(F.concat_ws(separator, *fields)), path).text(path)
 
 

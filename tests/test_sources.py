@@ -50,7 +50,8 @@ def test_each_line_gets_its_status(spark, tmp_path):
 
 def test_lines_are_numbered_in_reading_order_over_files_and_splits(spark, tmp_path):
     lines = [f"{n},{n},3" for n in range(1, 501)]
-    (tmp_path / "a.csv").write_text("\n".join(lines[:3]))
+    (tmp_path / "0.csv").touch()
+    (tmp_path / "a 1#%.csv").write_text("\n".join(lines[:3]))
     (tmp_path / "b.csv").write_text("\r\n".join(lines[3:450]))
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress("\n".join([*lines[450:], lines[0]]).encode()))
     with configured(spark, SMALL_SPLITS):
