@@ -17,10 +17,10 @@ from corater.operators.overlap import entries_by
 from corater.operators.pairs import PAIR, pair_changes, touching
 from corater.operators.ratings import (
     CELL,
-    TRIPLE,
+    add_ratings,
+    cells_of,
     is_usable,
     latest_ratings,
-    rating_cells,
     recency,
     usable,
 )
@@ -29,6 +29,7 @@ from corater.plans.scratch import materialize
 from corater.sources.inputs import RATING_SCHEMA, Inputs, read_feed
 from corater.sources.keyed_table import KeyedTable
 
+CELL_SCHEMA = f"{RATING_SCHEMA}, n_ratings long, total double"
 SCORE_SCHEMA = "id_a long, id_b long, score double"
 # Correlations closer than this differ only through the order in which their terms were added.
 SUMMATION_NOISE = 1e-14
@@ -68,17 +69,17 @@ class SimilarItemStore:
 
 
 class UserGraphStore:
-    """The rating history, the events received since, and the user correlation graph over both."""
+    """The cells of the history, the events received since, and the user graph over both."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.history = KeyedTable(spark, f"{path}/history", RATING_SCHEMA, keys=[])
+        self.history = KeyedTable(spark, f"{path}/history", CELL_SCHEMA, CELL)
         self.events = event_table(spark, f"{path}/events")
         self.pairs = KeyedTable(spark, f"{path}/pairs", SCORE_SCHEMA, PAIR)
 
     def build(self, ratings: DataFrame) -> None:
         """Start from the history."""
-        self.history.replace(usable(ratings))
-        self.pairs.replace(correlate(rating_cells(self.history.read()), "user"))
+        self.history.replace(cells_of(usable(ratings)))
+        self.pairs.replace(correlate(self.history.read(), "user"))
 
     def absorb(self, feed: DataFrame) -> DataFrame:
         """Take in distinct events and return the pairs that changed.
@@ -90,7 +91,7 @@ class UserGraphStore:
         arrived = materialize(feed.where(is_usable()).select(*known.columns))
         new = materialize(self.events.lacking(arrived))
         touched = new.select(F.col("user_id").alias("id")).distinct()
-        cells = rating_cells(self.history.read().unionByName(known.union(new).select(*TRIPLE)))
+        cells = add_ratings(self.history.read(), known.unionByName(new))
         old = touching(self.pairs.read(), touched)
         current = correlate(cells, "user", touched=touched)
         moved = F.abs(F.col("old_score") - F.col("new_score")) > SUMMATION_NOISE

@@ -24,7 +24,7 @@ from corater.plans.numbering import with_position
 from corater.plans.scratch import materialize
 
 SEED = 1
-BEAMS_PER_BLOCK = 8
+BEAMS_PER_BLOCK = 20
 
 
 @dataclass(frozen=True)
@@ -93,7 +93,10 @@ def _orders(entries: DataFrame, beam: Beam) -> DataFrame:
 
 
 def _slide(blocks: DataFrame, width: int, min_cosine: float) -> DataFrame:
-    """Pair each block's own sets with those that follow within ``width``, if bitmaps allow it."""
+    """Pair each block's own sets with those that follow within ``width``, if bitmaps allow it.
+
+    Two sets share at most their common bits plus the members that have no bit of their own.
+    """
 
     def slide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for batch in batches for block in batch["sets"]):

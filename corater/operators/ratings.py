@@ -57,13 +57,21 @@ def training_split(ratings: DataFrame, holdout: DataFrame) -> DataFrame:
     )
 
 
+def cells_of(ratings: DataFrame) -> DataFrame:
+    """The cells table of usable ``ratings``."""
+    return _added_up(ratings.selectExpr(*CELL, "1L AS n_ratings", "rating AS total"))
+
+
 def rating_cells(ratings: DataFrame) -> DataFrame:
-    """The stored cells table of usable ``ratings``."""
-    return materialize(
-        ratings.groupBy(*CELL)
-        .agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("total"))
-        .withColumn("rating", F.col("total") / F.col("n_ratings"))
-    )
+    """``cells_of``, stored for the operators that read it several times."""
+    return materialize(cells_of(ratings))
+
+
+def add_ratings(cells: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Stored ``cells`` with more usable ``ratings`` taken in; only their cells are regrouped."""
+    added = rating_cells(ratings)
+    changed = materialize(_added_up(cells.join(added, CELL, "left_semi").unionByName(added)))
+    return cells.join(changed, CELL, "left_anti").unionByName(changed)
 
 
 def row_mean() -> Column:
@@ -168,3 +176,11 @@ def holdout_audit(ratings: DataFrame, holdout: DataFrame) -> DataFrame:
     )
     statuses = listing(ratings.sparkSession, "status", HOLDOUT_STATUSES)
     return statuses.join(counts, "status", "left").fillna(0)
+
+
+def _added_up(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*CELL).agg(
+        row_mean().alias("rating"),
+        F.sum("n_ratings").alias("n_ratings"),
+        F.sum("total").alias("total"),
+    )

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from corater.functions.numeric import utc_day
 from corater.jobs.base import Outcome
 from corater.jobs.factors import factor_table, load_model
-from corater.jobs.refresh import SCORE_SCHEMA, event_table
+from corater.jobs.refresh import CELL_SCHEMA, SCORE_SCHEMA, event_table
 from corater.operators import als
 from corater.operators.correlation import correlate
 from corater.operators.evaluation import ERROR_LABELS, error_counts, prediction_errors
 from corater.operators.neighbourhood import NeighbourModel
 from corater.operators.pairs import PAIR
-from corater.operators.ratings import CELL, TRIPLE, has_ids, is_usable, rating_cells, usable
+from corater.operators.ratings import CELL, TRIPLE, cells_of, has_ids, is_usable, usable
 from corater.plans.scratch import materialize, scratch_scope
 from corater.plans.skew import spread_join
 from corater.sources.inputs import RATING_SCHEMA, Inputs
@@ -24,7 +24,6 @@ from corater.sources.keyed_table import KeyedTable
 from corater.sources.sinks import append_batch, read_batches
 from corater.streaming.runner import Pace, consume, once_each, read_deliveries
 
-CELL_SCHEMA = f"{RATING_SCHEMA}, n_ratings long, total double"
 DAILY_SCHEMA = (
     "rated_on date, n_events long, n_scored long, rmse double, error_counts array<long>,"
     " squared_error double"
@@ -119,7 +118,7 @@ def stored_neighbour_model(
     graph = KeyedTable(spark, f"{path}/{side}-graph", f"{SCORE_SCHEMA}, n_shared long", PAIR)
     if not graph.exists():
         with scratch_scope(spark):
-            cells.replace(rating_cells(usable(Inputs(spark).ratings(ratings))))
+            cells.replace(cells_of(usable(Inputs(spark).ratings(ratings))))
             graph.replace(correlate(cells.read(), side))
     return NeighbourModel(side, cells.read(), graph.read())
 
