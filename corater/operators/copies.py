@@ -6,10 +6,10 @@ than that work on a few stand-ins for each group and hand the outcome back to th
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corater.operators.pairs import PAIR, as_end, oriented
+from corater.operators.pairs import PAIR, as_end, oriented, with_ends
 from corater.plans.scratch import materialize
 from corater.plans.skew import spread_join, tiled_join, top_k
 
@@ -52,6 +52,19 @@ class Copies:
         """The stored entries of the stand-ins, each with its set's ``size`` and ``copies``."""
         return materialize(spread_join(entries.select("id", "member"), self.stand_ins, "id"))
 
+    def weigh(self, pairs: DataFrame, **of_copies: object) -> DataFrame:
+        """Give pairs of stand-ins a ``weight``: the number of pairs that each stands for.
+
+        Adds a row for the pairs within each group. ``of_copies`` names the columns to keep, with
+        the value that each has for two copies.
+        """
+        weight = F.expr("copies_a * copies_b AS weight")
+        between = with_ends(pairs, self.stand_ins).select(weight, *of_copies)
+        within = self.stand_ins.where("copies > 1").select(
+            F.expr("copies * (copies - 1) div 2"), *map(F.lit, of_copies.values())
+        )
+        return between.union(within)
+
     def expand(self, pairs: DataFrame) -> DataFrame:
         """Turn pairs of stand-ins into the pairs of all the sets that they stand for.
 
@@ -66,3 +79,8 @@ class Copies:
         rows = tiled_join(rows, as_end(groups, "b", ["crowd"]), "stand_in_b", "id_a")
         once = rows.where("stand_in_a != stand_in_b OR id_a < id_b")
         return oriented(once).select(*PAIR, *others)
+
+
+def total_weight(condition: Column) -> Column:
+    """Aggregate over weighed pairs: how many pairs meet ``condition``."""
+    return F.zeroifnull(F.sum(F.when(condition, F.col("weight"))))

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corater.functions.measures import Jaccard, Similarity
-from corater.operators.copies import Copies
-from corater.operators.overlap import SIZES, plausible, similar_candidates
+from corater.operators.copies import Copies, total_weight
+from corater.operators.overlap import plausible, similar_candidates
 from corater.operators.pairs import PAIR, as_end, oriented, with_ends
 from corater.operators.similarity import exact_join, verified
 from corater.plans.scratch import materialize
@@ -124,7 +124,10 @@ def candidates(entries: DataFrame, banding: Banding = Banding()) -> DataFrame:
 
 
 def minhash_join(
-    entries: DataFrame, similarity: Similarity = Jaccard(), banding: Banding = Banding()
+    entries: DataFrame,
+    similarity: Similarity = Jaccard(),
+    banding: Banding = Banding(),
+    min_shared: int = 1,
 ) -> DataFrame:
     """``(id_a, id_b, n_shared, score)`` for the qualifying pairs that meet in a bucket.
 
@@ -137,8 +140,9 @@ def minhash_join(
     if crowded is not None:
         ids = crowded.select("id").distinct()
         their_entries = materialize(spread_join(entries, ids, "id", "left_semi"))
-        met = met.unionByName(oriented(similar_candidates(their_entries, similarity).drop(*SIZES)))
-    return verified(plausible(met.distinct(), entries, similarity), entries, similarity)
+        exact = similar_candidates(their_entries, similarity, min_shared)
+        met = met.unionByName(oriented(exact.select(*PAIR)))
+    return verified(plausible(met.distinct(), entries, similarity), entries, similarity, min_shared)
 
 
 def estimate_pairs(
@@ -168,34 +172,25 @@ def banding_sweep(
         .agg(F.bit_or("bandings").alias("bandings"))
     )
     pairs = found_by.join(exact_join(reduced, similarity), PAIR, "full")
-    between = with_ends(pairs, copies.stand_ins).selectExpr(
-        "bandings", "score", "copies_a * copies_b AS weight"
-    )
-    within = copies.stand_ins.where("copies > 1").selectExpr(
-        "-1L AS bandings", "1D AS score", "copies * (copies - 1) div 2 AS weight"
-    )
     reports = [_banding_report(banding, bit) for bit, banding in enumerate(bandings)]
-    totals = between.unionByName(within).agg(F.array(*reports).alias("reports"))
+    totals = copies.weigh(pairs, bandings=-1, score=1.0).agg(F.array(*reports).alias("reports"))
     return totals.select(F.inline("reports"))
 
 
 def _banding_report(banding: Banding, bit: int) -> Column:
     """Aggregate over weighted pairs; ``score`` is null for a pair that does not qualify."""
-
-    def count(condition: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(condition, F.col("weight"))))
-
     is_found, is_true = F.bit_get("bandings", F.lit(bit)) == 1, F.col("score").isNotNull()
+    n_truth, n_found = total_weight(is_true), total_weight(is_found & is_true)
     expected = F.sum(F.col("weight") * banding.chance_of_meeting(F.col("score")))
     return F.struct(
         F.lit(banding.n_hashes).alias("n_hashes"),
         F.lit(banding.band_rows).alias("band_rows"),
         F.lit(banding.n_bands).alias("n_bands"),
-        count(is_found).alias("n_candidates"),
-        count(is_true).alias("n_truth"),
-        count(is_found & is_true).alias("n_found"),
-        F.try_divide(count(is_found & is_true), count(is_true)).alias("recall"),
-        F.try_divide(expected, count(is_true)).alias("expected_recall"),
+        total_weight(is_found).alias("n_candidates"),
+        n_truth.alias("n_truth"),
+        n_found.alias("n_found"),
+        F.try_divide(n_found, n_truth).alias("recall"),
+        F.try_divide(expected, n_truth).alias("expected_recall"),
     )
 
 

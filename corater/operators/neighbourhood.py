@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from corater.functions.measures import Jaccard
 from corater.functions.numeric import rounded
-from corater.operators.correlation import correlate, correlate_pairs
+from corater.operators.correlation import MIN_OVERLAP, correlate, correlate_pairs
 from corater.operators.matrix import audiences
 from corater.operators.minhash import Banding
 from corater.operators.overlap import entries_by, intersect_across
@@ -63,7 +63,7 @@ class NeighbourModel:
         are compared by the search called ``method``.
         """
         entries = entries_by(cells, "item") if ratings is None else audiences(ratings)
-        similar = similar_pairs(entries, Jaccard(), method, ITEM_BANDING)
+        similar = similar_pairs(entries, Jaccard(), method, ITEM_BANDING, MIN_OVERLAP["item"])
         return cls("item", cells, materialize(correlate_pairs(cells, similar, "item")))
 
     @property

@@ -1,11 +1,19 @@
-"""The similarity searches under the names that jobs and the command line use."""
+"""The similarity searches under the names that jobs use, and a check of their recall."""
+
+from itertools import product
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from corater.functions.measures import Jaccard, Similarity
+from corater.functions.measures import MEASURES, Jaccard, Similarity
+from corater.operators.copies import Copies, total_weight
+from corater.operators.evaluation import with_precision_recall
 from corater.operators.hyperplanes import beam_join
 from corater.operators.minhash import Banding, minhash_join
+from corater.operators.pairs import PAIR
 from corater.operators.similarity import exact_join
+from corater.plans.branches import concurrently, labelled
+from corater.plans.scratch import materialize
 
 METHODS = ("minhash", "beam", "exact")
 
@@ -15,6 +23,7 @@ def similar_pairs(
     similarity: Similarity,
     method: str = "minhash",
     banding: Banding | None = None,
+    min_shared: int = 1,
 ) -> DataFrame:
     """``(id_a, id_b, n_shared, score)`` for pairs that meet ``similarity``, all scored exactly.
 
@@ -24,11 +33,11 @@ def similar_pairs(
     in number.
     """
     if method == "exact":
-        return exact_join(entries, similarity)
+        return exact_join(entries, similarity, min_shared)
     if method == "beam":
-        return beam_join(entries, similarity)
+        return beam_join(entries, similarity).where(F.col("n_shared") >= min_shared)
     if method == "minhash":
-        return minhash_join(entries, similarity, banding or banding_for(similarity))
+        return minhash_join(entries, similarity, banding or banding_for(similarity), min_shared)
     raise ValueError(f"a method is one of {METHODS}, not {method!r}")
 
 
@@ -37,3 +46,28 @@ def banding_for(similarity: Similarity) -> Banding:
     if similarity.lowest_jaccard >= Jaccard.threshold:
         return Banding()
     return Banding.for_recall(similarity, recall=0.99, band_rows=2)
+
+
+def audit_recall(entries: DataFrame) -> DataFrame:
+    """Precision and recall of each measure's MinHash search against its exact search.
+
+    Copies have equal signatures, so the searches run on stand-ins and count for whole groups.
+    """
+    copies = Copies.find(entries)
+    reduced = copies.reduce(entries)
+
+    def search(key: tuple[str, str]) -> DataFrame:
+        measure, method = key
+        pairs = similar_pairs(reduced, MEASURES[measure](), method)
+        return materialize(pairs.select(*PAIR, F.lit(True).alias(method)))
+
+    found = concurrently(entries.sparkSession, search, product(MEASURES, ["minhash", "exact"]))
+    audits = {}
+    for measure in MEASURES:
+        pairs = found[measure, "minhash"].join(found[measure, "exact"], PAIR, "full")
+        audits[measure] = copies.weigh(pairs, minhash=True, exact=True).agg(
+            total_weight(F.col("exact")).alias("n_truth"),
+            total_weight(F.col("minhash")).alias("n_found"),
+            total_weight(F.col("exact") & F.col("minhash")).alias("tp"),
+        )
+    return with_precision_recall(labelled("measure", audits), "tp", "n_found", "n_truth")

@@ -23,11 +23,13 @@ def overlap_terms() -> list[Column]:
     return [F.col(name) for name in ("n_shared", *SIZES)]
 
 
-def verified(candidates: DataFrame, entries: DataFrame, similarity: Similarity) -> DataFrame:
+def verified(
+    candidates: DataFrame, entries: DataFrame, similarity: Similarity, min_shared: int = 1
+) -> DataFrame:
     """``(id_a, id_b, n_shared, score)`` for the distinct sized candidates that truly qualify."""
     return oriented(
         count_shared(candidates, entries)
-        .where(similarity.met(*overlap_terms()))
+        .where(similarity.met(*overlap_terms()) & (F.col("n_shared") >= min_shared))
         .select(*PAIR, "n_shared", similarity.score(*overlap_terms()).alias("score"))
     )
 
@@ -43,7 +45,7 @@ def exact_join(
     With ``touched``, a table of distinct ids, only the pairs that have an end in it.
     """
     candidates = similar_candidates(entries, similarity, min_shared, touched)
-    return verified(candidates, entries, similarity).where(F.col("n_shared") >= min_shared)
+    return verified(candidates, entries, similarity, min_shared)
 
 
 def score_pairs(pairs: DataFrame, entries: DataFrame) -> DataFrame:

@@ -10,9 +10,12 @@ from corater.functions.measures import Cosine, Jaccard
 from corater.operators.components import connected_components, similar_groups
 from corater.operators.correlation import correlate
 from corater.operators.matrix import member_sets
+from corater.operators.neighbourhood import NeighbourModel
 from corater.operators.overlap import common_members, overlapping_pairs, similar_candidates
 from corater.operators.pair_counts import threshold_sweep
 from corater.operators.pairs import oriented
+from corater.operators.ratings import rating_cells
+from corater.operators.search import audit_recall
 from corater.operators.similarity import exact_join, most_similar
 from corater.plans.scratch import materialize
 from corater.sources.inputs import RATING_SCHEMA
@@ -134,3 +137,16 @@ class TestHotKeys:
     def test_families(self, hub_and_copies):
         groups = similar_groups(hub_and_copies, Cosine()).drop("id").distinct()
         assert rows_of(groups) == [(0, self.N), (self.N, self.N)]
+
+    def test_recall_audit(self, spark):
+        copies = spark.range(self.N).selectExpr("id", "-1L AS member")
+        pairs = self.N * (self.N - 1) // 2
+        assert rows_of(audit_recall(copies), "n_truth", "n_found", "tp") == [(pairs,) * 3] * 2
+
+    @pytest.mark.parametrize("method", ["exact", "minhash"])
+    def test_predictions_for_the_only_rater_of_most_items(self, spark, method):
+        alone = spark.range(self.N).selectExpr("7L AS user_id", "id AS item_id", "5D AS rating")
+        cells = rating_cells(alone.union(frame(spark, [(8, 0, 1.0), (8, 1, 2.0)], RATING_SCHEMA)))
+        model = NeighbourModel.fit_similar_items(cells, method=method)
+        informed = model.predict(alone).where("n_neighbours > 0")
+        assert rows_of(informed, "item_id", "prediction") == [(0, 5.0), (1, 5.0)]
