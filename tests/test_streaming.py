@@ -1,5 +1,8 @@
 """Streams fed in several batches, stopped after a batch's writes, and started again."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -88,6 +91,19 @@ def test_text_files_are_ingested_as_they_arrive(spark, tmp_path):
     assert len({row[0] for row in rows}) == 4
 
 
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, awkward_dir, tmp_path):
+    feed, pace = Tables(spark, awkward_dir).path("rating_feed"), Pace(interval="1 second")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(ratings.stream_means, spark, feed, str(tmp_path), pace)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            assert not running.done()
+            query.stop()
+    assert_same_table(running.result().table, run_sql(streams_sql.STREAM_MEAN_RATINGS, awkward_dir))
+
+
 def test_factors_follow_the_feed(spark, deliver, awkward_dir):
     tables = Tables(spark, awkward_dir)
     settings = als.Settings(iterations=3)
