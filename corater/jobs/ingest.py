@@ -56,9 +56,9 @@ def split_training(spark: SparkSession, ratings: str, holdout: str, output: str)
 
 @job
 def renumber_ids(spark: SparkSession, ratings: str, mapping: str, output: str) -> Outcome:
-    """Number users and items from 0 without gaps; store the mapping and the renumbered ratings."""
+    """Number users and items from 0 without gaps; store the mapping and the renumbered triples."""
     inputs = Inputs(spark)
     rows = inputs.ratings(ratings)
     numbers = write_table(matrix.dense_ids(rows), mapping)
-    write_table(matrix.renumber(rows, numbers), output)
+    write_table(matrix.renumber(rows.select(*TRIPLE), numbers), output)
     return conclude(numbers, output, inputs)
