@@ -10,6 +10,7 @@ from itertools import permutations
 from typing import Any, Concatenate, ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from corater.operators.ratings import training_split, usable
 from corater.plans.scratch import scratch_scope
@@ -41,7 +42,7 @@ def job(
 
     @functools.wraps(run)
     def scoped(spark: SparkSession, *args: Arguments.args, **kwargs: Arguments.kwargs) -> Outcome:
-        _check_outputs(inspect.signature(run).bind(spark, *args, **kwargs).arguments)
+        _check_outputs(spark, inspect.signature(run).bind(spark, *args, **kwargs).arguments)
         with scratch_scope(spark):
             outcome = run(spark, *args, **kwargs)
         log.info("%s finished: %s", run.__name__, json.dumps(outcome.report))
@@ -71,11 +72,20 @@ def conclude(
     return Outcome(table, report)
 
 
-def _check_outputs(arguments: dict[str, Any]) -> None:
-    """Refuse an output folder that is, or holds, another of the job's paths."""
-    folders = {
-        name: arguments[name].rstrip("/") + "/" for name in OUTPUTS + INPUTS if arguments.get(name)
+def checksum(rows: DataFrame) -> str:
+    """A name for the contents of a table, whatever the order of its rows."""
+    total = rows.agg(F.sum(F.xxhash64(*rows.columns).cast("decimal(38, 0)"))).first()[0]
+    return f"{int(total or 0) % 2**64:016x}"
+
+
+def _check_outputs(spark: SparkSession, arguments: dict[str, Any]) -> None:
+    """Refuse an output folder that is, holds or lies in another of the job's paths or patterns."""
+    paths = {
+        name: files.canonical(spark, arguments[name]).split("/")
+        for name in OUTPUTS + INPUTS
+        if arguments.get(name)
     }
-    for output, other in permutations(folders, 2):
-        if output in OUTPUTS and folders[other].startswith(folders[output]):
+    for output, other in permutations(paths, 2):
+        steps = zip(paths[output], paths[other])
+        if output in OUTPUTS and all(files.name_matches(spark, *step) for step in steps):
             raise ValueError(f"writing {output} to {arguments[output]} would replace {other}")

@@ -3,6 +3,8 @@
 They go through Hadoop, so a path may be local, on HDFS or in an object store.
 """
 
+import os
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -25,6 +27,27 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in the file or folder at ``path``."""
+    system, location = resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def canonical(spark: SparkSession, path: str) -> str:
+    """One spelling for each place: absolute, with its file system, and without local links."""
+    system, location = resolve(spark, path)
+    qualified = system.makeQualified(location).toUri()
+    is_local = qualified.getScheme() == "file"
+    within = os.path.realpath(qualified.getPath()) if is_local else qualified.getPath()
+    return f"{qualified.getScheme()}://{qualified.getHost() or ''}{within}".rstrip("/")
+
+
+def name_matches(spark: SparkSession, name: str, pattern: str) -> bool:
+    """Whether one step of a path is, or is matched by, one step of a glob pattern."""
+    glob = getattr(spark._jvm, "org.apache.hadoop.fs.GlobPattern")
+    return name == pattern or glob(pattern).matches(name)
+
+
 def count_matches(spark: SparkSession, pattern: str) -> int:
     """How many paths match a glob pattern."""
     system, location = resolve(spark, pattern)
