@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corater.functions.linear import dot
@@ -21,8 +21,9 @@ from corater.operators.als import FactorModel
 from corater.operators.ratings import CELL
 from corater.operators.recommend import best_items
 from corater.plans.branches import union
+from corater.plans.numbering import with_position
 from corater.plans.scratch import materialize
-from corater.plans.skew import spread_join, top_k
+from corater.plans.skew import tiled_join, top_k
 
 N_CENTRES = 1_536
 # Centres are chosen among this many directions at a time.
@@ -79,11 +80,17 @@ def _shortlisted_scores(users: DataFrame, items: DataFrame, rank: int, depth: in
     centres = _centres(users, rank)
     fronts = _fronts(items, centres, depth)
     placed = materialize(_place_users(users, fronts))
-    rings = placed.where(F.col("centre") != ORIGIN).groupBy("centre", "ring").agg(F.max("distance"))
-    tied = items.orderBy("item_id").limit(depth).select("*", F.lit(ORIGIN), F.lit(INNERMOST_RING))
-    shortlists = _within_reach(items, fronts, rings.collect()).union(tied)
+    rings = placed.groupBy("centre", "ring").agg(F.max("distance"), F.count("*").alias("crowd"))
+    rings = materialize(rings.withColumn("list", F.monotonically_increasing_id()))
+    found = [ring[:3] for ring in rings.collect()]
+    shortlists = _within_reach(items, fronts, [ring for ring in found if ring[0] != ORIGIN])
+    if any(ring[0] == ORIGIN for ring in found):
+        tied = with_position(items, ["item_id"]).where(F.col("position") < depth).drop("position")
+        shortlists = shortlists.union(tied.select("*", F.lit(ORIGIN), F.lit(INNERMOST_RING)))
+    askers, offers = (rows.join(rings, ["centre", "ring"]) for rows in (placed, shortlists))
+    offers = materialize(offers.select("list", "crowd", *items.columns))
     return (
-        spread_join(placed, materialize(shortlists), ["centre", "ring"])
+        tiled_join(askers, offers, "list", "user_id")
         .withColumn("score", dot("u", "v", rank))
         .where("score >= floor")
     )
@@ -150,7 +157,7 @@ def _place_users(users: DataFrame, fronts: Fronts) -> DataFrame:
     return placed.withColumn("ring", F.greatest(F.ceil(F.log2("distance")), F.lit(INNERMOST_RING)))
 
 
-def _within_reach(items: DataFrame, fronts: Fronts, rings: list[Row]) -> DataFrame:
+def _within_reach(items: DataFrame, fronts: Fronts, rings: list[tuple]) -> DataFrame:
     """The items that could draw level with a leader in each ``(centre, ring, radius)``.
 
     Moving a distance d from the centre changes the gap between an item v and a leader s by at most

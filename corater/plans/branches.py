@@ -33,7 +33,7 @@ def union(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def labelled(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+def labelled(label: str, tables: Mapping[Key, DataFrame]) -> DataFrame:
     """Stack tables, with each one's key in a new first column named ``label``."""
     return union(table.select(F.lit(key).alias(label), "*") for key, table in tables.items())
 

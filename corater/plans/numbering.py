@@ -1,37 +1,54 @@
 """Gapless row numbers over a whole table, without moving it to a single task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corater.plans.scratch import materialize
 
+# The bits of ``monotonically_increasing_id`` that count the rows of a partition.
+SERIAL_MASK = 2**33 - 1
+
 
 def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``position``: the row's place, counted from 0, when the table is sorted by ``order``."""
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    segmented = ranges.withColumn("_range", F.spark_partition_id())
-    return number_segments(segmented, ["_range"]).drop("_range")
+    ranges = _sorted_ranges(rows, order)
+    position = _total_before(ranges, F.lit(1)) + F.col("_serial")
+    return ranges.select(*rows.columns, position.alias("position"))
 
 
 def number_segments(rows: DataFrame, segment: Sequence[str]) -> DataFrame:
     """Add ``position``, from 0, to rows that already lie in order within their segments.
 
-    A segment is a run of rows that one task reads in one go, such as a sorted partition or a file
-    split. Segments follow each other in the order of the ``segment`` columns. Only one count per
-    segment is collected and broadcast, so that table is no larger than the job's list of splits.
+    A segment is a run of rows that one task reads in one go, such as a file split. Segments follow
+    each other in the order of the ``segment`` columns. They are added up on the cluster, and Spark
+    drops the join to them from any query that does not use ``position``.
     """
     stored = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()))
-    spans = (
-        stored.groupBy(*segment)
-        .agg(F.max("_serial").alias("last"), F.count("*").alias("length"))
-        .toArrow()
-        .sort_by([(name, "ascending") for name in segment])
+    spans = stored.groupBy(*segment).agg(F.max("_serial").alias("last"), F.count("*").alias("n"))
+    spans = _sorted_ranges(spans, segment)
+    within = F.sum("n").over(Window.partitionBy("_range").orderBy("_serial"))
+    shifts = (
+        spans.withColumn("_shift", _total_before(spans, F.col("n")) + within - 1 - F.col("last"))
+        .groupBy(*segment)
+        .agg(F.max("_shift").alias("_shift"))
     )
-    shift = pc.subtract(pc.subtract(pc.cumulative_sum(spans["length"]), 1), spans["last"])
-    shifts = rows.sparkSession.createDataFrame(spans.select(segment).append_column("_shift", shift))
-    return stored.join(F.broadcast(shifts), list(segment)).select(
+    return stored.join(shifts, list(segment), "left").select(
         *rows.columns, (F.col("_serial") + F.col("_shift")).alias("position")
     )
+
+
+def _sorted_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The stored rows, each with the number of its sorted ``_range`` and its ``_serial`` there."""
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    serial = F.monotonically_increasing_id().bitwiseAND(SERIAL_MASK)
+    return materialize(ranges.withColumns({"_range": F.spark_partition_id(), "_serial": serial}))
+
+
+def _total_before(ranges: DataFrame, amount: Column) -> Column:
+    """The sum of ``amount`` in all earlier ranges. One number per shuffle partition is collected."""
+    totals = dict(ranges.groupBy("_range").agg(F.sum(amount)).collect())
+    before = accumulate((totals.get(n, 0) for n in range(max(totals, default=0))), initial=0)
+    return F.split(F.lit(",".join(map(str, before))), ",").cast("array<long>")[F.col("_range")]

@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corater.plans.scratch import materialize
+from corater.session import apply_defaults
+
+EARLY_LIMITS = {"spark.sql.optimizer.windowGroupLimitThreshold": str(2**31 - 1)}
 SHARD_ROWS = 10_000
-MAX_HEAVY_KEYS = 100_000
 TILE_ROWS = 1_000
 MAX_TILES = 1_024
 
@@ -32,18 +35,12 @@ def with_shards(rows: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Salt the heavy keys, so that grouping by ``(key, shard)`` gives groups of limited size.
 
     Adds ``shard``, which is 0 for ordinary keys, and ``heavy_rows``, the row count of a heavy key
-    and null otherwise. The broadcast list holds the ``MAX_HEAVY_KEYS`` heaviest keys at most. A
-    key beyond it has less than that fraction of all rows and is processed unsplit.
+    and null otherwise. The list of heavy keys is stored, so Spark broadcasts it only if it is small.
     """
-    heavy = (
-        rows.groupBy(key)
-        .agg(F.count("*").alias("heavy_rows"))
-        .where(F.col("heavy_rows") > SHARD_ROWS)
-        .orderBy(F.desc("heavy_rows"), key)
-        .limit(MAX_HEAVY_KEYS)
-    )
+    counts = rows.groupBy(key).agg(F.count("*").alias("heavy_rows"))
+    heavy = materialize(counts.where(F.col("heavy_rows") > SHARD_ROWS))
     shard = F.pmod(F.xxhash64(spread_by), F.ceil(F.col("heavy_rows") / SHARD_ROWS))
-    return rows.join(F.broadcast(heavy), key, "left").withColumn("shard", F.zeroifnull(shard))
+    return spread_join(rows, heavy, key, "left").withColumn("shard", F.zeroifnull(shard))
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: str, spread_by: str) -> DataFrame:
@@ -63,8 +60,9 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str, spread_by: str) -> Da
 def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], k: int) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in ``place``.
 
-    For ``k`` up to 1,000 Spark applies the limit in every task before the shuffle, so a large
-    group never meets in one place.
+    Spark applies the limit in every task before the shuffle, so a large group never meets in one
+    place. By default it would do so only for a ``k`` of up to 1,000.
     """
+    apply_defaults(rows.sparkSession, EARLY_LIMITS)
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= k)

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
-from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,12 +76,11 @@ def number_lines(splits: DataFrame, first_id: int = 1) -> DataFrame:
     return numbered.select((F.col("position") + first_id).alias("line_id"), *others)
 
 
-def classify(lines: DataFrame, fields: Sequence[str], header: str = "token") -> DataFrame:
+def classify(lines: DataFrame, fields: Sequence[str], is_header: Column) -> DataFrame:
     """Add the typed leading ``fields`` and a ``status``; only faulty lines keep their text.
 
     A field called ``rating`` is a number and any other is an id. The status is the first that fits
-    of ``header``, ``short``, ``bad_id``, ``bad_rating`` and ``good``. Headers are the lines that
-    contain ``HEADER_TOKEN`` ("token"), those equal to the very first line ("first"), or "none".
+    of ``header``, ``short``, ``bad_id``, ``bad_rating`` and ``good``.
     """
     parts = F.split("line", ",", len(fields) + 1)
     typed = {
@@ -91,7 +89,7 @@ def classify(lines: DataFrame, fields: Sequence[str], header: str = "token") ->
     }
     bad_id = reduce(or_, (F.col(name).isNull() for name in fields if name != "rating"))
     status = (
-        F.when(_is_header(lines, header), "header")
+        F.when(is_header, "header")
         .when(F.size("parts") < len(fields), "short")
         .when(bad_id, "bad_id")
         .when(F.col("rating").isNull() if "rating" in fields else F.lit(False), "bad_rating")
@@ -109,31 +107,37 @@ def classify(lines: DataFrame, fields: Sequence[str], header: str = "token") ->
 def parse_lines(
     spark: SparkSession, path: str, fields: Sequence[str], header: str = "token"
 ) -> ParsedLines:
-    """Read and classify the text files or the table of lines at ``path``, in one pass."""
+    """Read and classify the text files or the table of lines at ``path``, in one pass.
+
+    Headers are the lines that contain ``HEADER_TOKEN`` ("token"), those equal to the very first
+    line ("first"), or "none".
+    """
+    if header not in HEADER_RULES:
+        raise ValueError(f"a header rule is one of {HEADER_RULES}, not {header!r}")
     if is_parquet(spark, path):
-        lines = spark.read.schema(LINE_SCHEMA).parquet(path)
-        return ParsedLines(materialize(classify(lines, fields, header)))
-    return ParsedLines(number_lines(classify(text_splits(spark.read.text(path)), fields, header)))
+        lines, store = spark.read.schema(LINE_SCHEMA).parquet(path), materialize
+    else:
+        lines, store = text_splits(spark.read.text(path)), number_lines
+    is_header = has_token() if header == "token" else F.lit(False)
+    if header == "first":
+        is_header = F.col("line") == _first_line(lines, path)
+    return ParsedLines(store(classify(lines, fields, is_header)))
 
 
-def _is_header(lines: DataFrame, rule: str) -> Column:
-    if rule == "token":
-        return F.col("line").contains(HEADER_TOKEN)
-    if rule == "none":
-        return F.lit(False)
-    if rule != "first":
-        raise ValueError(f"a header rule is one of {HEADER_RULES}, not {rule!r}")
-    return F.col("line") == _first_line(lines)
+def has_token() -> Column:
+    """Whether a line contains ``HEADER_TOKEN``."""
+    return F.col("line").contains(HEADER_TOKEN)
 
 
-def _first_line(lines: DataFrame) -> str | None:
+def _first_line(lines: DataFrame, path: str) -> str | None:
     """The first line in reading order, found without reading the text of all the others."""
     if "line_id" in lines.columns:
         lowest = lines.select("line_id").orderBy("line_id").first()
         return lowest and lines.where(F.col("line_id") == lowest.line_id).first().line
-    for name in sorted(lines.inputFiles()):
-        of_file = lines.where(F.col("file_name").endswith(urlparse(name).path))
-        serial = F.monotonically_increasing_id().alias("serial")
-        if first := of_file.select("split", serial, "line").orderBy("split", "serial").first():
+    listing = lines.sparkSession.read.format("binaryFile").load(path)
+    names, name = listing.selectExpr("_metadata.file_path AS name"), ""
+    while name := names.where(F.col("name") > name).agg(F.min("name")).first()[0]:
+        start = lines.where((F.col("file_name") == name) & (F.col("split") == 0))
+        if first := start.first():
             return first.line
     return None

@@ -43,7 +43,7 @@ def stream_ingest(spark: SparkSession, ratings: str, store: str, pace: Pace = Pa
         append_batch(parsed.rows, f"{store}/ratings", batch_id)
         append_batch(parsed.rejected, f"{store}/rejected", batch_id)
 
-    consume(lines.classify(arriving, TRIPLE), store, pace, load)
+    consume(lines.classify(arriving, TRIPLE, lines.has_token()), store, pace, load)
     schema = f"line_id long, file_name string, {RATING_SCHEMA}"
     return Outcome(read_batches(spark, f"{store}/ratings", schema))
 

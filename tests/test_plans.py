@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from corater.plans import scratch
+from corater.plans import scratch, skew
 from corater.plans.branches import concurrently
-from corater.plans.numbering import with_position
+from corater.plans.numbering import number_segments, with_position
 from corater.plans.skew import spread_join, tiled_join, top_k, with_shards
 from corater.queries.catalog import catalog
 from tests.support import configured, rows_of
@@ -55,8 +55,22 @@ def test_tiles_make_every_match_once(spark):
     assert rows_of(joined, "id", "other") == expected
 
 
-def test_top_k_is_applied_before_the_shuffle(skewed):
-    assert "3, Partial" in plan_of(top_k(skewed, ["key"], ["value"], 3))
+@pytest.mark.parametrize("k", [3, 5_000])
+def test_top_k_is_applied_before_the_shuffle(skewed, k):
+    assert f"{k}, Partial" in plan_of(top_k(skewed, ["key"], ["value"], k))
+
+
+def test_every_heavy_key_is_sharded_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(skew, "SHARD_ROWS", 1)
+    rows = spark.range(300_000).selectExpr("id div 2 AS key", "id")
+    assert with_shards(rows, "key", "id").where("heavy_rows IS NULL").isEmpty()
+
+
+def test_line_numbers_force_no_broadcast_and_no_join_where_unused(spark):
+    numbered = number_segments(spark.range(0, 90, 1, 1).selectExpr("id", "id div 7 AS file"), ["file"])
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Broadcast" not in plan_of(numbered) and "Join" not in plan_of(numbered.select("id"))
+        assert rows_of(numbered, "id", "position") == [(n, n) for n in range(90)]
 
 
 def test_positions_span_many_partitions(spark):
