@@ -12,45 +12,55 @@ def dot(left: str, right: str, rank: int) -> Column:
     return F.expr(" + ".join(f"{left}[{n}] * {right}[{n}]" for n in range(rank)))
 
 
-def ridge_regression(rows: DataFrame, key: str, rank: int, penalty: float) -> DataFrame:
-    """For each ``key``, the vector x that minimises its rows' regularised squared error.
+def normal_sums(rows: DataFrame, key: str, rank: int, weight: str = "1") -> DataFrame:
+    """For each ``key``, its ``n_ratings`` and the ``sums`` of its normal equations.
 
-    A row has a ``rating`` and ``features`` f, and costs (rating - x.f)^2 + penalty * |x|^2. The
-    result has ``n_ratings``, x as ``features``, the rows' ``squared_error``, and their
-    ``squared_norms`` |x|^2 + |f|^2. Each task reduces its rows to the sums of the normal equations
-    before the shuffle, so a key may have any number of rows.
+    A row has a ``rating`` and ``features``, and counts as often as the SQL in ``weight`` says. Each
+    task adds up its rows before the shuffle, so a key may have any number of them.
+    """
+    values = [*(f"features[{n}]" for n in range(rank)), "rating"]
+    sums = ", ".join(f"sum({weight} * {values[i]} * {values[j]})" for i, j in _triangle(rank))
+    return rows.groupBy(key).agg(
+        F.expr(f"sum({weight}) AS n_ratings"), F.expr(f"array({sums}) AS sums")
+    )
+
+
+def ridge_regression(systems: DataFrame, rank: int, penalty: float) -> DataFrame:
+    """Add to ``normal_sums`` the vector x that minimises its rows' regularised squared error.
+
+    A row with the features f costs (rating - x.f)^2 + penalty * |x|^2. The result has x as
+    ``features``, the rows' ``squared_error``, and their ``squared_norms`` |x|^2 + |f|^2.
     """
     if penalty <= 0:
         raise ValueError(f"a unique solution needs a positive penalty, not {penalty}")
     axes = range(rank)
-    # The lower triangle of the Gram matrix of (f, rating); its last row is the right-hand side.
-    values = [*(f"features[{n}]" for n in axes), "rating"]
-    triangle = [(i, j) for i in range(rank + 1) for j in range(i + 1)]
-    sums = [F.expr(f"sum({values[i]} * {values[j]}) AS g{i}_{j}") for i, j in triangle]
-    system = rows.groupBy(key).agg(F.count("*").alias("n_ratings"), *sums)
-
-    steps = [
-        {"trace": " + ".join(f"g{n}_{n}" for n in axes)},
-        {f"g{n}_{n}": f"g{n}_{n} + {penalty}D * n_ratings" for n in axes},
-    ]
+    gram = {cell: f"sums[{n}]" for n, cell in enumerate(_triangle(rank))}
+    trace = " + ".join(gram[n, n] for n in axes)
+    gram |= {(n, n): f"({gram[n, n]} + {penalty}D * n_ratings)" for n in axes}
     # Symmetric elimination needs no pivoting, as the matrix is positive definite. It leaves the
     # minimum of the cost in the last diagonal entry.
+    solved = systems
     for p in axes:
-        remaining = [(i, j) for i, j in triangle if j > p]
-        steps.append(
-            {f"g{i}_{j}": f"g{i}_{j} - g{i}_{p} * g{j}_{p} / g{p}_{p}" for i, j in remaining}
+        remaining = [(i, j) for i, j in gram if j > p]
+        step = (
+            f"{gram[i, j]} - {gram[i, p]} * {gram[j, p]} / {gram[p, p]} AS g{p}_{i}_{j}"
+            for i, j in remaining
         )
+        solved = solved.selectExpr("*", *step)
+        gram |= {(i, j): f"g{p}_{i}_{j}" for i, j in remaining}
     for p in reversed(axes):
-        known = "".join(f" - g{i}_{p} * x{i}" for i in range(p + 1, rank))
-        steps.append({f"x{p}": f"(g{rank}_{p}{known}) / g{p}_{p}"})
-    for step in steps:
-        system = system.withColumns({name: F.expr(sql) for name, sql in step.items()})
+        known = "".join(f" - {gram[i, p]} * x{i}" for i in range(p + 1, rank))
+        solved = solved.selectExpr("*", f"({gram[rank, p]}{known}) / {gram[p, p]} AS x{p}")
 
     own_norms = f"n_ratings * ({' + '.join(f'x{n} * x{n}' for n in axes)})"
-    return system.selectExpr(
-        key,
-        "n_ratings",
+    return solved.selectExpr(
+        *systems.columns,
         f"array({', '.join(f'x{n}' for n in axes)}) AS features",
-        f"greatest(g{rank}_{rank} - {penalty}D * {own_norms}, 0D) AS squared_error",
-        f"trace + {own_norms} AS squared_norms",
+        f"greatest({gram[rank, rank]} - {penalty}D * {own_norms}, 0D) AS squared_error",
+        f"{trace} + {own_norms} AS squared_norms",
     )
+
+
+def _triangle(rank: int) -> list[tuple[int, int]]:
+    """The lower triangle of the Gram matrix of (features, rating), which ends in the right side."""
+    return [(i, j) for i in range(rank + 1) for j in range(i + 1)]

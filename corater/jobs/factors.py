@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corater.jobs.base import Outcome, conclude, job, load_training
+from corater.jobs.base import Outcome, checksum, conclude, job, load_training
 from corater.operators import als, top_scores
-from corater.operators.ratings import CELL, TRIPLE, usable
+from corater.operators.ratings import CELL, usable
 from corater.plans.branches import union
 from corater.plans.scratch import materialize
 from corater.sources.inputs import Inputs, read_feed
@@ -16,9 +16,9 @@ FACTOR_SCHEMA = "side string, id long, n_ratings long, features array<double>"
 ITERATION_SCHEMA = f"{FACTOR_SCHEMA}, squared_error double, squared_norms double"
 
 
-def factor_table(spark: SparkSession, path: str) -> KeyedTable:
+def factor_table(spark: SparkSession, path: str, schema: str = FACTOR_SCHEMA) -> KeyedTable:
     """The stored factors at ``path``."""
-    return KeyedTable(spark, path, FACTOR_SCHEMA, ["side", "id"])
+    return KeyedTable(spark, path, schema, ["id", "side"])
 
 
 def load_model(spark: SparkSession, path: str) -> als.FactorModel:
@@ -41,7 +41,7 @@ def fit_model(
 ) -> Outcome:
     """Learn latent factors for every user and item and store them, replacing any earlier model."""
     inputs, table = Inputs(spark), factor_table(spark, model)
-    table.replace(als.fit(load_training(inputs, ratings, holdout), settings).factors)
+    table.replace(als.fit(materialize(load_training(inputs, ratings, holdout)), settings).factors)
     return Outcome(table.read(), inputs.report())
 
 
@@ -95,7 +95,7 @@ def train_resumably(
     model, curve = als.initial_model(training, settings), []
     for iteration in range(1, settings.iterations + 1):
         path = f"{folder}/iteration-{iteration:03d}"
-        table = KeyedTable(spark, path, ITERATION_SCHEMA, ["side", "id"])
+        table = factor_table(spark, path, ITERATION_SCHEMA)
         if not table.exists():
             table.replace(als.iterate(training, model, settings.reg))
         model = als.FactorModel(table.read(), settings.rank)
@@ -106,5 +106,4 @@ def train_resumably(
 
 def _run_name(training: DataFrame, settings: als.Settings) -> str:
     """Differs whenever the ratings or settings do, so that a run never resumes from another's."""
-    checksum = training.agg(F.sum(F.xxhash64(*TRIPLE).cast("decimal(38, 0)"))).first()[0] or 0
-    return f"rank{settings.rank}-reg{settings.reg}-seed{settings.seed}-{int(checksum) % 2**64:016x}"
+    return f"rank{settings.rank}-reg{settings.reg}-seed{settings.seed}-{checksum(training)}"

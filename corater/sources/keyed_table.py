@@ -4,34 +4,38 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corater.plans.branches import union
 from corater.sources import files
 
 MARKER = "_COMMITTED"
-# After this many sets of changes the table is written anew, which keeps reading cheap.
-MAX_CHANGE_SETS = 8
+# With this many versions to read, the latest are merged into one.
+MAX_VERSIONS = 8
 
 
 class Version(NamedTuple):
-    """A committed folder, named ``number-kind-batch-suffix``."""
+    """A committed folder that stands for all from ``since`` up to its ``number``."""
 
     path: str
     number: int
-    kind: str
+    since: int
+    n_parts: int
     batch: str
 
 
 class KeyedTable:
     """A table with one row per key, held as a snapshot followed by sets of changes.
 
-    Every write goes to a new folder that counts only once its marker exists, so an update costs as
-    much as its changes and a stop midway leaves the earlier table as it was. There is one writer
-    at a time. It clears away outdated folders that it wrote itself; those of earlier runs stay.
+    Every write goes to a new folder that counts only once its marker exists, so a stop midway
+    leaves the earlier table as it was. Folders are partitioned by a hash of the first key, into as
+    many parts as there were shuffle partitions when the table began, and a lookup reads only its
+    parts. Versions are merged with others of their size, so the snapshot is not written again
+    until the changes rival it. There is one writer at a time. It clears away outdated folders that
+    it wrote itself; those of earlier runs stay.
 
-    A table without ``keys`` may hold repeated rows and can only be replaced.
+    A table that is only ever replaced may hold several rows for a key.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
@@ -43,29 +47,27 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._versions())
+        return bool(self._live_versions())
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether a stream's latest micro-batch is in the table already and is being replayed."""
-        return any(version.batch == str(batch_id) for version in self._versions())
+    def has_batch(self, batch: int | str) -> bool:
+        """Whether ``batch`` is the one applied last, which is now being replayed."""
+        return any(version.batch == str(batch) for version in self._live_versions()[-1:])
+
+    def last_changes(self, schema: str) -> DataFrame:
+        """Any columns of the changes that were applied last."""
+        return self._scan(self._live_versions()[-1:], schema).drop("_part")
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing has been committed."""
-        live = self._live_versions()
-        rows = self._spark.read.schema(self._schema).parquet(*(v.path for v in live[:1]))
-        if len(live) < 2:
-            return rows
-        reader = self._spark.read.schema(f"{self._schema}, removed boolean")
-        changes = union(reader.parquet(v.path).withColumn("_n", F.lit(v.number)) for v in live[1:])
-        if len(live) > 2:
-            latest = F.max_by(F.struct(*changes.columns), "_n").alias("latest")
-            changes = changes.groupBy(*self._keys).agg(latest).select("latest.*")
-        present = changes.where("removed IS NOT TRUE").select(*rows.columns)
-        return present.unionByName(rows.join(changes.select(*self._keys), self._keys, "left_anti"))
+        return self._current(F.lit(True))
 
     def lookup(self, rows: DataFrame) -> DataFrame:
-        """The current rows with the keys of ``rows``; no shuffle if those are stored and few."""
-        return self.read().join(rows.select(*self._keys), self._keys, "left_semi")
+        """The current rows that agree with one of ``rows`` in its keys, the first at least."""
+        keys = [key for key in self._keys if key in rows.columns]
+        wanted = rows.select(self._part(self._n_parts())).distinct().collect()
+        among = F.expr(f"_part IN ({', '.join(str(part) for (part,) in wanted) or 'NULL'})")
+        found = self._current(among)
+        return found.join(rows.select(*keys).distinct(), keys, "left_semi").select(*found.columns)
 
     def lacking(self, rows: DataFrame) -> DataFrame:
         """Those of the stored ``rows`` whose keys are not in the table."""
@@ -73,47 +75,74 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows, "snapshot", None)
+        self._commit(rows, since=1)
 
-    def apply(self, changes: DataFrame, batch_id: int | None = None) -> DataFrame:
+    def apply(self, changes: DataFrame, batch: int | str = "job") -> DataFrame:
         """Upsert ``changes``, one row per key, and return them as stored, with all their columns.
 
         Rows in which an optional column ``removed`` is true delete their key.
         """
-        live = self._live_versions()
-        if not live and "removed" in changes.columns:
-            changes = changes.where("removed IS NOT TRUE")
-        path = self._commit(changes, "changes" if live else "snapshot", batch_id)
-        if len(live) >= MAX_CHANGE_SETS:
-            self.replace(self.read())
-            self._clear_own_versions(before=live[0].number)
-        return self._spark.read.schema(changes.schema).parquet(path)
-
-    def _commit(self, rows: DataFrame, kind: str, batch_id: int | None) -> str:
-        number = max((version.number for version in self._versions()), default=0) + 1
-        batch = "job" if batch_id is None else batch_id
-        path = f"{self._path}/{number:010d}-{kind}-{batch}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(path)
-        files.write_text(self._spark, f"{path}/{MARKER}", "")
-        self._written[number] = path
-        return path
-
-    def _versions(self) -> list[Version]:
-        versions = []
-        for marker in files.matches(self._spark, f"{self._path}/[0-9]*/{MARKER}"):
-            path = marker.removesuffix(f"/{MARKER}")
-            number, kind, batch, _ = path.rpartition("/")[2].split("-")
-            versions.append(Version(path, int(number), kind, batch))
-        return versions
+        if len(live := self._live_versions()) >= MAX_VERSIONS:
+            self._compact(live)
+        self._commit(changes, batch=batch)
+        return self.last_changes(changes.schema.toNullable().toDDL())
 
-    def _live_versions(self) -> list[Version]:
-        """The last snapshot and the changes after it."""
-        versions = self._versions()
-        last = max((v.number for v in versions if v.kind == "snapshot"), default=0)
-        return [version for version in versions if version.number >= last]
-
-    def _clear_own_versions(self, before: int) -> None:
-        """Remove what this writer made before the previous snapshot; readers may still use that."""
-        for number in [number for number in self._written if number < before]:
+    def _current(self, parts: Column) -> DataFrame:
+        merged = self._merged(self._live_versions(), parts)
+        return merged.where("removed IS NOT TRUE").drop("removed")
+
+    def _merged(self, versions: list[Version], parts: Column) -> DataFrame:
+        """The latest row of each key. The first version, which is the largest, is not grouped."""
+
+        def scan(some: list[Version]) -> DataFrame:
+            return self._scan(some, f"{self._schema}, removed boolean").where(parts).drop("_part")
+
+        rows = scan(versions[:1])
+        if len(versions) < 2:
+            return rows
+        changes = union(scan([v]).withColumn("_n", F.lit(v.number)) for v in versions[1:])
+        if len(versions) > 2:
+            latest = F.max_by(F.struct(*rows.columns), "_n").alias("latest")
+            changes = changes.groupBy(*self._keys).agg(latest).select("latest.*")
+        unchanged = rows.join(changes.select(*self._keys), self._keys, "left_anti")
+        return changes.select(*rows.columns).unionByName(unchanged)
+
+    def _compact(self, live: list[Version]) -> None:
+        """Merge the latest versions. What they replace stays until next time, for its readers."""
+        for number in self._written.keys() - {version.number for version in live}:
             system, location = files.resolve(self._spark, self._written.pop(number))
             system.delete(location, True)
+        sizes, first = [files.size(self._spark, version.path) for version in live], len(live) - 2
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        merged = self._merged(live[first:], F.lit(True)) if first else self.read()
+        self._commit(merged, since=live[first].since)
+
+    def _commit(self, rows: DataFrame, since: int | None = None, batch: int | str = "job") -> None:
+        number = max((version.number for version in self._live_versions()), default=0) + 1
+        n_parts = self._n_parts()
+        name = f"{number:010d}-{since or number}-{n_parts}-{batch}-{uuid.uuid4().hex[:8]}"
+        parted = rows.withColumn("_part", self._part(n_parts)).hint("rebalance", "_part")
+        parted.write.partitionBy("_part").parquet(f"{self._path}/{name}")
+        files.write_text(self._spark, f"{self._path}/{name}/{MARKER}", "")
+        self._written[number] = f"{self._path}/{name}"
+
+    def _scan(self, versions: list[Version], schema: str) -> DataFrame:
+        return self._spark.read.schema(f"{schema}, _part int").parquet(*(v.path for v in versions))
+
+    def _part(self, n_parts: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self._keys[0]).cast("string")), F.lit(n_parts))
+
+    def _n_parts(self) -> int:
+        live = self._live_versions()
+        return live[0].n_parts if live else int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def _live_versions(self) -> list[Version]:
+        """The committed versions that no later one stands for, oldest first."""
+        live: list[Version] = []
+        for marker in files.matches(self._spark, f"{self._path}/[0-9]*/{MARKER}"):
+            path = marker.removesuffix(f"/{MARKER}")
+            *numbers, batch, _ = path.rpartition("/")[2].split("-")
+            version = Version(path, *map(int, numbers), batch)
+            live = [*(earlier for earlier in live if earlier.number < version.since), version]
+        return live

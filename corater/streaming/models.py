@@ -9,14 +9,24 @@ from pyspark.sql import functions as F
 
 from corater.functions.numeric import utc_day
 from corater.jobs.base import Outcome
-from corater.jobs.factors import factor_table, load_model
-from corater.jobs.refresh import CELL_SCHEMA, SCORE_SCHEMA, event_table
+from corater.jobs.factors import FACTOR_SCHEMA, factor_table
+from corater.jobs.refresh import CELL_SCHEMA, event_table
 from corater.operators import als
 from corater.operators.correlation import correlate
 from corater.operators.evaluation import ERROR_LABELS, error_counts, prediction_errors
 from corater.operators.neighbourhood import NeighbourModel
-from corater.operators.pairs import PAIR
-from corater.operators.ratings import CELL, TRIPLE, cells_of, has_ids, is_usable, usable
+from corater.operators.pairs import PAIR, both_directions, oriented
+from corater.operators.ratings import (
+    CELL,
+    TRIPLE,
+    cells_of,
+    has_ids,
+    id_columns,
+    is_usable,
+    side_means,
+    usable,
+)
+from corater.plans.branches import labelled
 from corater.plans.scratch import materialize, scratch_scope
 from corater.plans.skew import spread_join
 from corater.sources.inputs import RATING_SCHEMA, Inputs
@@ -24,12 +34,40 @@ from corater.sources.keyed_table import KeyedTable
 from corater.sources.sinks import append_batch, read_batches
 from corater.streaming.runner import Pace, consume, once_each, read_deliveries
 
+LINK_SCHEMA = "id long, member long, n_shared long, score double"
 DAILY_SCHEMA = (
     "rated_on date, n_events long, n_scored long, rmse double, error_counts array<long>,"
     " squared_error double"
 )
 
 
+class StoredNeighbours:
+    """A neighbourhood model in keyed tables, of which a micro-batch reads only its own part."""
+
+    def __init__(self, spark: SparkSession, ratings: str, path: str, side: str) -> None:
+        """Open the model at ``path``, training it on all of ``ratings`` if it is not there yet."""
+        self._side, self._key = side, id_columns(side)[0]
+        self._cells = KeyedTable(spark, f"{path}/cells", CELL_SCHEMA, CELL)
+        means = f"{self._key} long, target_mean double"
+        self._means = KeyedTable(spark, f"{path}/{side}-means", means, [self._key])
+        self._links = KeyedTable(spark, f"{path}/{side}-links", LINK_SCHEMA, ["id"])
+        if not self._links.exists():
+            with scratch_scope(spark):
+                self._cells.replace(cells_of(usable(Inputs(spark).ratings(ratings))))
+                cells = self._cells.read()
+                self._means.replace(side_means(cells, side))
+                self._links.replace(both_directions(correlate(cells, side), "n_shared", "score"))
+
+    def predict(self, targets: DataFrame) -> DataFrame:
+        """``NeighbourModel.predict`` for stored targets."""
+        links = materialize(self._links.lookup(targets.select(F.col(self._key).alias("id"))))
+        graph = oriented(links.toDF(*PAIR, "n_shared", "score")).distinct()
+        voters = links.select("member") if self._side == "user" else targets.select("user_id")
+        cells = materialize(self._cells.lookup(voters.toDF("user_id")))
+        model = NeighbourModel(self._side, cells, graph)
+        return model.predict(targets, means=self._means.lookup(targets))
+
+
 def stream_predictions(
     spark: SparkSession,
     ratings: str,
@@ -39,11 +77,11 @@ def stream_predictions(
     pace: Pace = Pace(),
 ) -> Outcome:
     """Predict a rating for each arriving event's user and item; null if the model lacks a mean."""
-    model = stored_neighbour_model(spark, ratings, f"{store}/model", side)
+    model = StoredNeighbours(spark, ratings, f"{store}/model", side)
 
     def predict(batch: DataFrame, batch_id: int) -> None:
         events = materialize(batch)
-        predicted = model.predict_few(events).select(*CELL, "prediction")
+        predicted = model.predict(events).select(*CELL, "prediction")
         append_batch(spread_join(events, predicted, CELL, "left"), f"{store}/predictions", batch_id)
 
     deliveries = read_deliveries(spark, feed, pace).where(has_ids()).select("event_id", *CELL)
@@ -61,13 +99,13 @@ def stream_daily_error(
     pace: Pace = Pace(),
 ) -> Outcome:
     """Watch a predictor's error by UTC day of rating, revising a day when late events come."""
-    model = stored_neighbour_model(spark, ratings, f"{store}/model", side)
+    model = StoredNeighbours(spark, ratings, f"{store}/model", side)
     days = KeyedTable(spark, f"{store}/days", DAILY_SCHEMA, ["rated_on"])
 
     def score(batch: DataFrame, batch_id: int) -> None:
         events = materialize(batch)
         if not days.has_batch(batch_id):
-            scored = prediction_errors(model.predict_few(events), events, "left")
+            scored = prediction_errors(model.predict(events), events, "left")
             days.apply(_revised_days(days.read(), scored), batch_id)
 
     deliveries = read_deliveries(spark, feed, pace).where(is_usable()).dropna(subset="rated_at")
@@ -83,44 +121,33 @@ def stream_factors(
     settings: als.Settings = als.Settings(),
     pace: Pace = Pace(),
 ) -> Outcome:
-    """Keep a factor model current by solving again the users and items of each micro-batch.
+    """Keep a factor model current by solving again each micro-batch's users and their items.
 
-    A new user who has rated only new items waits until a rating links them to the model. The model
+    A batch reads the ratings of its own users only, however popular their items are. The model
     lies at ``model`` in the store, where the batch jobs can load it at any time.
     """
-    history = KeyedTable(spark, f"{store}/history", RATING_SCHEMA, keys=[])
+    history = KeyedTable(spark, f"{store}/history", RATING_SCHEMA, ["user_id"])
     received = event_table(spark, f"{store}/events")
-    factors = factor_table(spark, f"{store}/model")
+    factors = factor_table(spark, f"{store}/model", f"{FACTOR_SCHEMA}, sums array<double>")
     if not factors.exists():
         with scratch_scope(spark):
             history.replace(usable(Inputs(spark).ratings(ratings)))
-            factors.replace(als.fit(history.read(), settings).factors)
+            model = als.fit(history.read(), settings)
+            sums = labelled("side", {"item": als.side_sums(history.read(), model, "item")})
+            factors.replace(model.factors.join(sums.drop("n_ratings"), ["side", "id"], "left"))
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         arrived = received.apply(batch)
         if not factors.has_batch(batch_id):
-            events, model = received.read().select(*TRIPLE), load_model(spark, f"{store}/model")
-            waiting = model.predict(events, "left").where("prediction IS NULL")
-            due = materialize(arrived.select(*CELL).union(waiting.select(*CELL)))
-            everything = history.read().unionByName(events)
-            factors.apply(als.refresh(everything, due, model, settings.reg), batch_id)
+            users = arrived.select("user_id")
+            events = received.lookup(users).join(arrived, "event_id", "left_anti")
+            earlier = materialize(history.lookup(users).union(events.select(*TRIPLE)))
+            fresh = als.refresh(earlier, arrived.select(*TRIPLE), factors.lookup, settings)
+            factors.apply(fresh, batch_id)
 
     deliveries = read_deliveries(spark, feed, pace).where(is_usable()).select("event_id", *TRIPLE)
     consume(once_each(deliveries), store, pace, refresh)
-    return Outcome(factors.read())
-
-
-def stored_neighbour_model(
-    spark: SparkSession, ratings: str, path: str, side: str
-) -> NeighbourModel:
-    """The model at ``path``, trained on all of ``ratings`` first if it is not there yet."""
-    cells = KeyedTable(spark, f"{path}/cells", CELL_SCHEMA, CELL)
-    graph = KeyedTable(spark, f"{path}/{side}-graph", f"{SCORE_SCHEMA}, n_shared long", PAIR)
-    if not graph.exists():
-        with scratch_scope(spark):
-            cells.replace(cells_of(usable(Inputs(spark).ratings(ratings))))
-            graph.replace(correlate(cells.read(), side))
-    return NeighbourModel(side, cells.read(), graph.read())
+    return Outcome(factors.read().drop("sums"))
 
 
 def _revised_days(days: DataFrame, scored: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from corater.plans.scratch import scratch_scope
+from corater.session import STATE_TUNING, apply_defaults
 from corater.sources import files
 from corater.sources.inputs import FEED_SCHEMA
 
@@ -57,6 +58,7 @@ def consume(
         with scratch_scope(batch.sparkSession):
             handle(batch, batch_id)
 
+    apply_defaults(stream.sparkSession, STATE_TUNING)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         stream.writeStream.outputMode("update")

@@ -113,7 +113,7 @@ class TestKeyedTable:
         assert rows_of(table.read()) == [(1, "a"), (2, "b")]
 
     def test_compaction_clears_only_the_writers_own_folders(self, spark, tmp_path, monkeypatch):
-        monkeypatch.setattr(keyed_table, "MAX_CHANGE_SETS", 2)
+        monkeypatch.setattr(keyed_table, "MAX_VERSIONS", 3)
         self.open(spark, tmp_path).replace(frame(spark, [(-1, "earlier run")], self.SCHEMA))
         (earlier,) = tmp_path.iterdir()
         table = self.open(spark, tmp_path)
@@ -121,4 +121,20 @@ class TestKeyedTable:
             table.apply(frame(spark, [(batch % 3, str(batch))], self.SCHEMA), batch)
             assert table.has_batch(batch) and not table.has_batch(batch + 1)
         assert rows_of(table.read()) == [(-1, "earlier run"), (0, "6"), (1, "7"), (2, "5")]
-        assert earlier.exists() and len(list(tmp_path.iterdir())) == 5
+        assert earlier.exists() and len(list(tmp_path.iterdir())) <= 8
+
+    def test_a_small_batch_reads_and_rewrites_little(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(keyed_table, "MAX_VERSIONS", 3)
+        table = self.open(spark, tmp_path)
+        table.replace(spark.range(20_000).selectExpr("id AS key", "md5(string(id)) AS value"))
+        (snapshot,) = tmp_path.iterdir()
+        for batch in range(5):
+            table.apply(self.changes(spark, (batch, None, True), (7, str(batch), False)))
+        assert table.read().count() == 19_995
+        assert any(snapshot.name in name for name in table.read().inputFiles())
+        # All other parts are corrupted on purpose, so that reading one would fail.
+        home = spark.read.parquet(str(snapshot)).where("key = 7").first()["_part"]
+        others = [path for path in snapshot.glob("*/part-*") if path.parent.name != f"_part={home}"]
+        for path in others:
+            path.write_bytes(b"corrupted")
+        assert others and rows_of(table.lookup(frame(spark, [(7,)], "key long"))) == [(7, "4")]

@@ -1,15 +1,15 @@
 """Streams fed in several batches, stopped after a batch's writes, and started again."""
 
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
-import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from corater.operators import als
 from corater.operators.ratings import usable
-from corater.queries import streams_sql
+from corater.queries import streams, streams_sql
 from corater.queries.tables import Tables
 from corater.sources.inputs import read_feed
 from corater.streaming import models, ratings, runner
@@ -104,17 +104,30 @@ def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, awkward_dir,
     assert_same_table(running.result().table, run_sql(streams_sql.STREAM_MEAN_RATINGS, awkward_dir))
 
 
+def assert_factors_are_current(stored, tables):
+    """Everyone has factors and a true count, and the feed's items fit their raters exactly."""
+    users, items = vectors_of(stored)
+    events = rows_of(usable(read_feed(tables.spark, tables.path("rating_feed"))))
+    triples = rows_of(usable(tables.ratings())) + events
+    counts = Counter(key for user, item, _ in triples for key in (("user", user), ("item", item)))
+    assert {row[:2]: row[2] for row in rows_of(stored, "side", "id", "n_ratings")} == counts
+    solved = best_fit([(item, user, rating) for user, item, rating in triples], users)
+    due = [item for _, item, _ in events]
+    assert_same_vectors({n: items[n] for n in due}, {n: solved[n] for n in due}, 1e-9)
+
+
 def test_factors_follow_the_feed(spark, deliver, awkward_dir):
-    tables = Tables(spark, awkward_dir)
-    settings = als.Settings(iterations=3)
+    tables, settings = Tables(spark, awkward_dir), als.Settings(iterations=3)
     stored = deliver(models.stream_factors, tables.path("ratings"), settings=settings)
-    users, items = vectors_of(stored)
-    events = usable(read_feed(spark, tables.path("rating_feed")))
-    triples = rows_of(usable(tables.ratings()).union(events))
-    # User 903 rated only item 951, which nobody else did, so nothing links them to the model.
-    linked = [triple for triple in triples if triple[0] != 903]
-    assert (users.keys(), items.keys()) == ({t[0] for t in linked}, {t[1] for t in linked})
-    assert rows_of(stored.where("side = 'item'").groupBy().sum("n_ratings")) == [(len(linked),)]
-    solved = best_fit([(item, user, rating) for user, item, rating in linked], users)
-    assert_same_vectors({950: items[950]}, {950: solved[950]}, 1e-9)
-    assert all(np.isfinite(vector).all() for vector in users.values())
+    assert_factors_are_current(stored, tables)
+
+
+def test_factors_follow_the_sample_feed(spark, sample_dir):
+    assert_factors_are_current(streams.stream_als_refresh(spark, sample_dir), Tables(spark, sample_dir))
+
+
+def test_state_is_kept_off_the_heap_in_any_session(spark, awkward_dir, tmp_path):
+    plain = spark.newSession()
+    ratings.stream_means(plain, Tables(plain, awkward_dir).path("rating_feed"), str(tmp_path))
+    suffixes = {path.suffix for path in (tmp_path / "checkpoint" / "state").rglob("*")}
+    assert ".changelog" in suffixes and ".delta" not in suffixes
