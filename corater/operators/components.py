@@ -5,18 +5,23 @@ from pyspark.sql import functions as F
 
 from corater.functions.measures import Similarity
 from corater.operators.copies import Copies
+from corater.operators.kinds import Kinds
 from corater.operators.pairs import PAIR, both_directions, canonical_pairs, with_ends
-from corater.operators.similarity import exact_join
+from corater.operators.similarity import exact_join, overlap_terms
+from corater.plans.branches import union
 from corater.plans.scratch import materialize
 from corater.plans.skew import spread_join
 
+PASSES_PER_ORDER = 4
+
 
 def similar_groups(entries: DataFrame, similarity: Similarity) -> DataFrame:
     """``(id, group_id, group_size)`` for every set; ``group_id`` is the lowest id in its family.
 
     Connectivity needs far fewer links than there are similar pairs. Copies follow their stand-in.
     Two sets that qualify on a single shared member both qualify with that member's smallest set,
-    so a star around it replaces all the pairs among them.
+    so a star around it replaces all the pairs among them. The sets of two similar kinds are
+    linked in the same way.
     """
     copies = Copies.find(entries)
     reduced = copies.reduce(entries)
@@ -28,7 +33,11 @@ def similar_groups(entries: DataFrame, similarity: Similarity) -> DataFrame:
         .where(similarity.met(one, F.col("size"), F.col("hub.size")))
         .selectExpr("id AS id_a", "hub.id AS id_b")
     )
-    links = exact_join(reduced, similarity, min_shared=2).select(*PAIR).unionByName(stars)
+    kinds = Kinds.find(reduced)
+    akin = kinds.pairs.where(similarity.met(*overlap_terms())).select("kind_a", "kind_b").toDF(*PAIR)
+    followers = spread_join(kinds.sets.select("kind", "id").toDF(*PAIR), akin, "id_a", "left_semi")
+    close = exact_join(reduced, similarity, min_shared=2, ordinary=True)
+    links = union([close.select(*PAIR), stars, akin, followers])
     components = connected_components(links).withColumnRenamed("id", "stand_in")
     labelled = materialize(
         spread_join(copies.sets, components, "stand_in", "left").select(
@@ -44,15 +53,15 @@ def similar_groups(entries: DataFrame, similarity: Similarity) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """``(id, label)`` for every end of a link; the label is one id of the same component.
 
-    Each pass orders the nodes by a fresh hash and renames every node to the first among itself and
-    its neighbours. That shrinks any graph, long chains included, by an expected constant factor,
-    so the number of passes is logarithmic (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", 2020).
+    Each pass orders the nodes by a hash and renames every node to the first among itself and its
+    neighbours. A fresh order shrinks any graph, long chains included, by an expected constant
+    factor, so the number of passes is logarithmic (Bögeholz, Brand and Todor, "In-database
+    connected component analysis", 2020). Keeping an order for a few passes also finishes stars.
     """
     links = materialize(links)
     renamings = []
     while not renamings or not links.isEmpty():
-        renaming = materialize(_first_neighbours(links, seed=len(renamings)))
+        renaming = materialize(_first_neighbours(links, seed=len(renamings) // PASSES_PER_ORDER))
         renamings.append(renaming)
         renamed = with_ends(links, renaming).selectExpr("label_a AS id_a", "label_b AS id_b")
         links = materialize(canonical_pairs(renamed).select(*PAIR))

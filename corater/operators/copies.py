@@ -26,8 +26,7 @@ class Copies:
     @classmethod
     def find(cls, entries: DataFrame, keep: int = 1) -> "Copies":
         """The ``keep`` lowest ids of a group stand for themselves, and the last for the others."""
-        hashes = [F.bit_xor(F.xxhash64(F.lit(n), "member")).alias(f"hash{n}") for n in (0, 1)]
-        sets = entries.groupBy("id").agg(F.count("*").alias("size"), *hashes)
+        sets = entries.groupBy("id").agg(F.count("*").alias("size"), *set_hashes("member"))
         groups = sets.groupBy(*FINGERPRINT).agg(
             F.count("*").alias("copies"), F.min("id").alias("last_kept")
         )
@@ -81,6 +80,11 @@ class Copies:
         return oriented(once).select(*PAIR, *others)
 
 
+def set_hashes(*columns: str) -> list[Column]:
+    """Aggregates: the two hashes of a set of distinct rows."""
+    return [F.bit_xor(F.xxhash64(F.lit(n), *columns)).alias(f"hash{n}") for n in (0, 1)]
+
+
 def total_weight(condition: Column) -> Column:
     """Aggregate over weighed pairs: how many pairs meet ``condition``."""
     return F.zeroifnull(F.sum(F.when(condition, F.col("weight"))))

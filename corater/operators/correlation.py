@@ -19,11 +19,15 @@ MIN_OVERLAP = {"user": 6, "item": 2}
 
 
 def correlate(
-    cells: DataFrame, side: str, min_overlap: int | None = None, touched: DataFrame | None = None
+    cells: DataFrame,
+    side: str,
+    min_overlap: int | None = None,
+    touched: DataFrame | None = None,
+    ordinary: bool = False,
 ) -> DataFrame:
-    """The graph of all users or all items, or its part with an end in the ``touched`` ids."""
+    """The graph of all users or all items, or the part of it that ``common_members`` selects."""
     min_overlap = MIN_OVERLAP[side] if min_overlap is None else min_overlap
-    co_ratings = common_members(entries_by(cells, side, "rating"), min_overlap, touched)
+    co_ratings = common_members(entries_by(cells, side, "rating"), min_overlap, touched, ordinary)
     return oriented(pearson(co_ratings, min_overlap))
 
 

@@ -17,8 +17,8 @@ from corater.functions.numeric import rounded
 from corater.operators.correlation import MIN_OVERLAP, correlate, correlate_pairs
 from corater.operators.matrix import audiences
 from corater.operators.minhash import Banding
-from corater.operators.overlap import entries_by, intersect_across
-from corater.operators.pairs import PAIR, both_directions, touching
+from corater.operators.overlap import entries_by, intersect_across, popular_entries, set_sizes
+from corater.operators.pairs import PAIR, as_end, both_directions, canonical_pairs
 from corater.operators.ratings import (
     CELL,
     id_columns,
@@ -53,9 +53,36 @@ class NeighbourModel:
         """Correlate all users, or all items, that share enough ratings."""
         return cls(side, cells, materialize(correlate(cells, side, min_overlap)))
 
+    @classmethod
+    def fit_for(
+        cls, targets: DataFrame, cells: DataFrame, side: str, min_overlap: int | None = None
+    ) -> "NeighbourModel":
+        """A model that predicts the ``targets`` as that of ``fit`` does.
+
+        A few users who rate everything would correlate all items with each other. Pairs that have
+        nothing else in common are therefore correlated only where a target asks for them.
+        """
+        min_overlap = MIN_OVERLAP[side] if min_overlap is None else min_overlap
+        graph = materialize(correlate(cells, side, min_overlap, ordinary=True))
+        exposed = set_sizes(popular_entries(entries_by(cells, side)))
+        exposed = exposed.where(F.col("size") >= min_overlap)
+        if exposed.isEmpty():
+            return cls(side, cells, graph)
+        asking, voting = (
+            as_end(spread_join(entries_by(rows, side), exposed, "id", "left_semi"), end, ["member"])
+            for end, rows in zip("ab", (targets.select(*CELL).distinct(), cells))
+        )
+        asked = canonical_pairs(spread_join(asking, voting, "member")).join(graph, PAIR, "left_anti")
+        more = materialize(correlate_pairs(cells, asked, side, min_overlap))
+        return cls(side, cells, graph.unionByName(more))
+
     @classmethod
     def fit_similar_items(
-        cls, cells: DataFrame, ratings: DataFrame | None = None, method: str = "exact"
+        cls,
+        cells: DataFrame,
+        ratings: DataFrame | None = None,
+        method: str = "exact",
+        min_overlap: int = MIN_OVERLAP["item"],
     ) -> "NeighbourModel":
         """Correlate only the items whose audiences have a Jaccard similarity of 0.5 or more.
 
@@ -63,8 +90,8 @@ class NeighbourModel:
         are compared by the search called ``method``.
         """
         entries = entries_by(cells, "item") if ratings is None else audiences(ratings)
-        similar = similar_pairs(entries, Jaccard(), method, ITEM_BANDING, MIN_OVERLAP["item"])
-        return cls("item", cells, materialize(correlate_pairs(cells, similar, "item")))
+        similar = similar_pairs(entries, Jaccard(), method, ITEM_BANDING, min_overlap)
+        return cls("item", cells, materialize(correlate_pairs(cells, similar, "item", min_overlap)))
 
     @property
     def opinions(self) -> DataFrame:
@@ -100,18 +127,6 @@ class NeighbourModel:
         means = self.means if means is None else means
         return blend(targets.select(*CELL), self.votes(targets), means, self.side, combine)
 
-    def predict_few(self, targets: DataFrame) -> DataFrame:
-        """``predict`` for a stored micro-batch, shuffling only the model rows that it needs."""
-        own = id_columns(self.side)[0]
-        ids = targets.select(own).distinct()
-        graph = materialize(touching(self.graph, ids.toDF("id")))
-        users = targets.select("user_id")
-        if self.side == "user":
-            users = users.union(both_directions(graph).select("id"))
-        cells = materialize(spread_join(self.cells, users.distinct(), "user_id", "left_semi"))
-        means = side_means(spread_join(self.cells, ids, own, "left_semi"), self.side)
-        return NeighbourModel(self.side, cells, graph).predict(targets, means=means)
-
 
 def rated_neighbours(
     targets: DataFrame, cells: DataFrame, graph: DataFrame, side: str

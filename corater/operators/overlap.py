@@ -22,11 +22,14 @@ from corater.plans.skew import spread_join, tiled_join, with_shards
 
 # Members of at most this many sets count as equally rare; joining on them is cheap anyway.
 RARE = 64
+# Pairing all the sets that have a member is avoided, where possible, from this many on.
+POPULAR = 2_000
 # Walking a set of at most this size costs less than finding out whether its partner is smaller.
 SHORT = 5_000
 # About how many entries the possible partners of one set have together.
 ENTRIES_AROUND_A_SET = 1_000
 SIZES = ["size_a", "size_b"]
+OVERLAP = ["n_shared", *SIZES]
 
 
 def entries_by(cells: DataFrame, side: str, *columns: str) -> DataFrame:
@@ -40,6 +43,14 @@ def set_sizes(entries: DataFrame) -> DataFrame:
     return entries.groupBy("id").agg(F.count("*").alias("size"))
 
 
+def popular_entries(entries: DataFrame) -> DataFrame:
+    """The stored entries whose member is in more than ``POPULAR`` sets; the others are ordinary."""
+    members = materialize(entries.groupBy("member").count().where(F.col("count") > POPULAR))
+    if members.isEmpty():
+        return entries.limit(0)
+    return materialize(spread_join(entries, members, "member", "left_semi"))
+
+
 def summary_aggregates() -> list[Column]:
     """Aggregates over a set's entries: its ``size`` and its bitmap words."""
     words = [word.alias(name) for name, word in bitmap_aggregates("member").items()]
@@ -51,11 +62,13 @@ def similar_candidates(
     similarity: Similarity,
     min_shared: int = 1,
     touched: DataFrame | None = None,
+    ordinary: bool = False,
 ) -> DataFrame:
     """Distinct pairs, with their sizes, that include every pair meeting ``similarity``.
 
     The smaller set comes first. Pairs that share fewer than ``min_shared`` members may be left
-    out, and so are pairs without an end in ``touched``, if that table of ids is given.
+    out, and so are pairs without an end in ``touched``, if that table of ids is given. With
+    ``ordinary``, so are the pairs that share popular members only.
     """
     size, reach = F.col("size"), F.col("reach")
     # At best a smaller partner lies wholly within the reach, and a larger one is equal in size.
@@ -63,11 +76,11 @@ def similar_candidates(
     as_smaller = similarity.within_reach(reach, size, size)
     entries = entries.select("id", "member")
     entries = _around(entries, touched, min_shared, similarity.lowest_jaccard)
-    index = _index(entries, min_shared, touched).where(as_larger).drop("cutoff", "holds_back")
+    index = _index(entries, min_shared, touched).where(as_larger).drop("cutoff", "top_crowd")
     index = materialize(index)
     possible = F.least("reach_a", "reach_b", overlap_bound())
     return (
-        _meetings(index.where(as_smaller), index, "size")
+        _meetings(index.where(as_smaller), index, "size", ordinary)
         .where(similarity.within_reach(possible, F.col("size_a"), F.col("size_b")))
         .select(*PAIR, *SIZES)
         .distinct()
@@ -75,13 +88,14 @@ def similar_candidates(
 
 
 def common_members(
-    entries: DataFrame, min_shared: int, touched: DataFrame | None = None
+    entries: DataFrame, min_shared: int, touched: DataFrame | None = None, ordinary: bool = False
 ) -> DataFrame:
     """``(id_a, id_b, member)`` for all members of all pairs that share ``min_shared`` or more.
 
     Ratings come along as ``rating_a`` and ``rating_b``. A pair appears in one orientation only,
     not necessarily with the smaller id first. Some pairs with a smaller overlap appear too, also
-    with all their members, so callers filter after counting.
+    with all their members, so callers filter after counting. With ``ordinary``, the pairs that
+    share popular members only are left out.
 
     Each set holds its ``min_shared - 1`` most popular members back from the join. Of two sets that
     meet, ``a`` is the one that starts holding back at the lower popularity: the join has then seen
@@ -92,22 +106,26 @@ def common_members(
     values = [name for name in entries.columns if name not in ("id", "member")]
     columns = [*PAIR, "member", *(f"{name}_{end}" for name in values for end in "ab")]
     index = _index(_around(entries, touched, min_shared), min_shared, touched)
+    if ordinary:
+        index = index.withColumn("cutoff", F.least("cutoff", F.lit(POPULAR)))
     index = materialize(index.where(F.col("size") >= min_shared).drop("reach"))
     is_held = F.col("crowd") > F.col("cutoff")
     offered = index.where(~is_held)
-    joined = _meetings(offered, offered, "cutoff").where(overlap_bound() >= min_shared)
+    joined = _meetings(offered, offered, "cutoff")
+    if min_shared > 1:
+        joined = joined.where(overlap_bound() >= min_shared)
 
     held = as_end(index.where(is_held).select(*entries.columns), "a", ["member"])
     popular = as_end(index.where(F.col("crowd") > 0).select(*entries.columns), "b", ["member"])
-    pairs = joined.where(F.col("holds_back_a")).select(*PAIR).distinct()
+    pairs = joined.where("top_crowd_a > cutoff_a").select(*PAIR).distinct()
     looked_up = spread_join(pairs, held, "id_a").join(popular, ["id_b", "member"])
     return joined.select(*columns).unionByName(looked_up.select(*columns))
 
 
-def overlapping_pairs(entries: DataFrame, min_shared: int) -> DataFrame:
+def overlapping_pairs(entries: DataFrame, min_shared: int, ordinary: bool = False) -> DataFrame:
     """``(id_a, id_b, n_shared)``, in either orientation, for every overlap of ``min_shared`` up."""
     return (
-        common_members(entries.select("id", "member"), min_shared)
+        common_members(entries.select("id", "member"), min_shared, ordinary=ordinary)
         .groupBy(*PAIR)
         .agg(F.count("*").alias("n_shared"))
         .where(F.col("n_shared") >= min_shared)
@@ -195,7 +213,7 @@ def _index(
         F.coalesce("heavy_rows", F.count("*").over(whole)).alias("size"),
         F.coalesce("heavy_rows", F.row_number().over(ranked)).alias("reach"),
         cutoff.alias("cutoff"),
-        (F.max("crowd").over(whole) > cutoff).alias("holds_back"),
+        F.max("crowd").over(whole).alias("top_crowd"),
         *(
             F.when(is_whole, word.over(whole)).alias(name)
             for name, word in bitmap_aggregates("member").items()
@@ -233,10 +251,21 @@ def _around(
     return materialize(spread_join(entries, materialize(partners), "id", "left_semi"))
 
 
-def _meetings(left: DataFrame, right: DataFrame, order: str) -> DataFrame:
-    """Join index rows on their member, with ``a`` before ``b`` by ``order`` and then by id."""
-    shared = ["member", "crowd"]
-    joined = tiled_join(as_end(left, "a", shared), as_end(right, "b", shared), "member", "id_a")
+def _meetings(left: DataFrame, right: DataFrame, order: str, ordinary: bool = False) -> DataFrame:
+    """Join index rows on their member, with ``a`` before ``b`` by ``order`` and then by id.
+
+    If some are marked as touched, only those are joined to the rest.
+    """
+
+    def join(rows_a: DataFrame, rows_b: DataFrame) -> DataFrame:
+        shared = ["member", "crowd"]
+        return tiled_join(as_end(rows_a, "a", shared), as_end(rows_b, "b", shared), "member", "id_a")
+
+    if ordinary:
+        left, right = (rows.where(F.col("crowd") <= POPULAR) for rows in (left, right))
     if "touched" in left.columns:
-        joined = joined.where("touched_a OR touched_b")
+        from_untouched = join(left.where("touched IS NULL"), right.where("touched"))
+        joined = join(left.where("touched"), right).union(from_untouched)
+    else:
+        joined = join(left, right)
     return joined.where(f"{order}_a < {order}_b OR ({order}_a = {order}_b AND id_a < id_b)")

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from corater.functions.measures import MEASURES, Cosine
 from corater.operators.copies import Copies
-from corater.operators.overlap import overlapping_pairs
+from corater.operators.kinds import Kinds
+from corater.operators.overlap import OVERLAP, overlapping_pairs
 from corater.operators.pairs import as_end, with_ends
 from corater.operators.similarity import exact_join, overlap_terms
 from corater.plans.branches import each, listing, union
 from corater.plans.scratch import materialize
 from corater.plans.skew import spread_join, top_k
 
-OVERLAP = ["n_shared", "size_a", "size_b"]
 # A threshold below this rules out so few pairs that counting all overlaps in the join is cheaper.
 SELECTIVE = 0.3
 
@@ -24,18 +24,19 @@ def threshold_sweep(
 ) -> DataFrame:
     """For each measure and ``threshold_pct``, the ``n_pairs`` kept and the ``n_sets`` in them.
 
-    Only the pairs of different sets that share two members or more are listed. Copies are counted
-    from the size of their group, and pairs with one shared member from that member's histogram of
-    set sizes, so neither a group of copies nor a member of every set makes the work quadratic.
+    Only the pairs of different sets that share two members or more, an ordinary one among them,
+    are listed. Copies are counted from the size of their group, pairs with one shared member from
+    that member's histogram of set sizes, and the rest by kind. So neither a group of copies nor a
+    few members of every set make the work quadratic.
     """
     # Cosine is never below Jaccard, so this admits every pair that either measure counts.
     loosest = Cosine(min(percents) / 100)
     copies = Copies.find(entries)
     reduced = copies.reduce(entries)
     if loosest.threshold < SELECTIVE:
-        close = overlapping_pairs(reduced, 2)
+        close = overlapping_pairs(reduced, 2, ordinary=True)
     else:
-        close = exact_join(reduced, loosest, min_shared=2)
+        close = exact_join(reduced, loosest, min_shared=2, ordinary=True)
     close = materialize(with_ends(close, copies.stand_ins))
     alike = copies.stand_ins.where("copies > 1").select(
         "id", "copies", *(F.col("size").alias(name) for name in OVERLAP)
@@ -43,11 +44,18 @@ def threshold_sweep(
     report = listing(entries.sparkSession, "measure", MEASURES).select(
         "measure", each(percents).alias("threshold_pct")
     )
-    pairs = _graded(_weighted_overlaps(reduced, close, alike, loosest), "weight")
-    counted = {"n_pairs": pairs}
+    kinds = Kinds.find(reduced)
+    weighted = kinds.all_overlaps(close.withColumn("weight", F.expr("copies_a * copies_b")))
+    counted = {"n_pairs": _graded(_weighted_overlaps(reduced, weighted, alike, loosest), "weight")}
     if count_sets:
+        best_of_kind = (
+            _graded(kinds.pairs, "kind_a")
+            .groupBy(F.col("kind_a").alias("kind"), "measure")
+            .agg(F.max("percent").alias("percent"))
+        )
         counted["n_sets"] = (
             _graded(_best_overlaps(reduced, close, alike), "id", "copies")
+            .unionByName(spread_join(kinds.sets, best_of_kind, "kind").drop("kind", "size"))
             .groupBy("measure", "id", F.col("copies").alias("weight"))
             .agg(F.max("percent").alias("percent"))
         )
@@ -57,7 +65,7 @@ def threshold_sweep(
 
 
 def _weighted_overlaps(
-    reduced: DataFrame, close: DataFrame, alike: DataFrame, loosest: Cosine
+    reduced: DataFrame, weighted: DataFrame, alike: DataFrame, loosest: Cosine
 ) -> DataFrame:
     """Each kind of overlap with ``weight``, the number of pairs that have it."""
     one = F.lit(1).cast("long")
@@ -78,7 +86,6 @@ def _weighted_overlaps(
             "if(size_a < size_b, n_a * n_b, (n_a * n_a - n_alike_a) div 2) AS weight",
         )
     )
-    weighted = close.withColumn("weight", F.col("copies_a") * F.col("copies_b"))
     # The histograms count a close pair once for each member it shares, as if it shared only that.
     overcounted = weighted.selectExpr(
         "1L AS n_shared", "size_a", "size_b", "-n_shared * weight AS weight"

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from corater.functions.measures import MEASURES, Cosine, Similarity
 from corater.functions.numeric import DECIMALS, rounded
 from corater.operators.copies import Copies
+from corater.operators.kinds import Kinds
 from corater.operators.overlap import (
+    OVERLAP,
     SIZES,
     count_shared,
     overlapping_pairs,
@@ -20,7 +22,7 @@ from corater.plans.skew import spread_join, top_k
 
 def overlap_terms() -> list[Column]:
     """The arguments of a measure, taken from a pair's ``n_shared`` and sizes."""
-    return [F.col(name) for name in ("n_shared", *SIZES)]
+    return [F.col(name) for name in OVERLAP]
 
 
 def verified(
@@ -39,12 +41,14 @@ def exact_join(
     similarity: Similarity,
     min_shared: int = 1,
     touched: DataFrame | None = None,
+    ordinary: bool = False,
 ) -> DataFrame:
     """Every pair of sets that meets ``similarity`` and shares at least ``min_shared`` members.
 
-    With ``touched``, a table of distinct ids, only the pairs that have an end in it.
+    With ``touched``, a table of distinct ids, only the pairs that have an end in it. With
+    ``ordinary``, only those that share a member which is not popular.
     """
-    candidates = similar_candidates(entries, similarity, min_shared, touched)
+    candidates = similar_candidates(entries, similarity, min_shared, touched, ordinary)
     return verified(candidates, entries, similarity, min_shared)
 
 
@@ -66,13 +70,15 @@ def most_similar(entries: DataFrame, k: int = 10) -> DataFrame:
     """``(id, place, neighbour_id, n_shared, score)``: each set's ``k`` nearest sets by cosine.
 
     There is no threshold, and ties go to the lower id. Pairs that share two members or more come
-    from the overlap join. Among partners that share a single member the smallest score highest,
-    so each member has to introduce only its few smallest sets to the others.
+    from the overlap join, or kind by kind if those are all popular. Among partners that share a
+    single member the smallest score highest, so each member has to introduce only its few smallest
+    sets to the others.
     """
     copies = Copies.find(entries, keep=k + 1)
     reduced = copies.reduce(entries)
-    close = both_directions(overlapping_pairs(reduced, 2), "n_shared").toDF(*PAIR, "n_shared")
-    close = materialize(_nearest(with_ends(close, copies.stand_ins.drop("copies")), k))
+    close = both_directions(overlapping_pairs(reduced, 2, ordinary=True), "n_shared")
+    close = with_ends(close.toDF(*PAIR, "n_shared"), copies.stand_ins.drop("copies"))
+    close = materialize(_nearest(close, k))
     floors = close.where(F.col("place") == k).select("id_a", rounded("score").alias("floor"))
     sized = reduced.drop("copies")
     seekers = spread_join(as_end(sized, "a", ["member"]), floors, "id_a", "left")
@@ -84,6 +90,7 @@ def most_similar(entries: DataFrame, k: int = 10) -> DataFrame:
     )
     contenders = (
         close.unionByName(loose, allowMissingColumns=True)
+        .unionByName(_nearest_by_kind(Kinds.find(reduced), k), allowMissingColumns=True)
         .groupBy(*PAIR, *SIZES)
         .agg(F.max("n_shared").alias("n_shared"))
     )
@@ -98,6 +105,15 @@ def _nearest(pairs: DataFrame, k: int) -> DataFrame:
     return top_k(scored, ["id_a"], [rounded("score").desc(), "id_b"], k)
 
 
+def _nearest_by_kind(kinds: Kinds, k: int) -> DataFrame:
+    """Each set's ``k`` nearest as far as popular members tell; no other can overtake them."""
+    leaders = top_k(kinds.sets, ["kind"], ["id"], k + 1).selectExpr("kind AS kind_b", "id AS id_b")
+    offers = spread_join(kinds.pairs, leaders, "kind_b").withColumnRenamed("kind_a", "id_a")
+    nearest = _nearest(offers, k + 1).selectExpr("id_a AS kind", "id_b", *OVERLAP)
+    seekers = kinds.sets.selectExpr("id AS id_a", "kind")
+    return spread_join(seekers, nearest, "kind").where("id_a != id_b")
+
+
 def _smallest_sets(sized: DataFrame, count: int) -> DataFrame:
     """For each member its ``count`` smallest sets, and any that rounding could tie with them."""
     lowest_ids = top_k(sized, ["member", "size"], ["id"], count)
