@@ -1,20 +1,34 @@
 """Jobs that find items rated by similar sets of users."""
 
+from collections.abc import Callable
+from dataclasses import asdict
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from corater.functions.measures import MEASURES, Cosine, Jaccard, Similarity
 from corater.jobs.base import Outcome, conclude, job
-from corater.operators import minhash
 from corater.operators.evaluation import pair_precision_recall
+from corater.operators.hyperplanes import Beam
 from corater.operators.matrix import audiences
+from corater.operators.minhash import Banding, bucket_index
 from corater.operators.overlap import overlapping_pairs, set_sizes
 from corater.operators.pairs import PAIR, oriented, with_ends
-from corater.operators.search import similar_pairs
+from corater.operators.search import similar_pairs, tune_budget
 from corater.operators.similarity import exact_join, overlap_terms
+from corater.plans.branches import labelled
 from corater.plans.scratch import materialize
 from corater.sources.inputs import Inputs
 from corater.sources.sinks import PAIR_FIELDS, read_scored_lines, write_sorted_lines, write_table
 
+# The budgets that ``tune_search`` tries, from the cheapest to the most thorough.
+BUDGETS = {
+    "jaccard": [Banding(300, 7), Banding(300, 5), Banding(60, 3), Banding(186, 3), Banding(300, 3)],
+    "cosine": [Beam(12, 6, 20), Beam(20, 6, 50), Beam(20, 18, 150), Beam(40, 36, 150)],
+}
+
+Search = Callable[[DataFrame], DataFrame]
+
 
 @job
 def jaccard_join(
@@ -25,13 +39,18 @@ def jaccard_join(
     threshold: float = 0.5,
     method: str = "minhash",
     header: str = "first",
+    n_hashes: int | None = None,
+    band_rows: int | None = None,
+    beam: Beam = Beam(),
 ) -> Outcome:
     """Write the item pairs that are rated by mostly the same users, by Jaccard similarity.
 
     Lines are ``id_a, id_b, score`` in numeric order. Given a file of ``listed`` pairs, the report
-    has true positives, precision and recall against it.
+    has true positives, precision and recall against it. ``n_hashes`` and ``band_rows`` set the
+    budget of the MinHash method, and ``n_bits``, ``n_permutations`` and ``width`` that of the beam.
     """
-    return _join(spark, ratings, listed, output, Jaccard(threshold), method, header)
+    search = _search(Jaccard(threshold), method, n_hashes, band_rows, beam)
+    return _join(spark, ratings, listed, output, search, header)
 
 
 @job
@@ -43,13 +62,41 @@ def cosine_join(
     threshold: float = 0.5,
     method: str = "minhash",
     header: str = "token",
+    n_hashes: int | None = None,
+    band_rows: int | None = None,
+    beam: Beam = Beam(),
 ) -> Outcome:
     """Write the item pairs with similar audiences by cosine, and judge them by the listed pairs.
 
     Lines are ``id_a, id_b, score`` in numeric order. The report has true positives, precision and
-    recall.
+    recall. The search budget is set as for the Jaccard join.
     """
-    return _join(spark, ratings, listed, output, Cosine(threshold), method, header)
+    search = _search(Cosine(threshold), method, n_hashes, band_rows, beam)
+    return _join(spark, ratings, listed, output, search, header)
+
+
+@job
+def tune_search(
+    spark: SparkSession,
+    ratings: str,
+    output: str,
+    jaccard_recall: float = 0.99,
+    cosine_recall: float = 0.9,
+) -> Outcome:
+    """Find for each measure the first search budget that reaches a recall, and write its pairs.
+
+    The pairs go to the folders ``jaccard`` and ``cosine`` in the output, as sorted lines. The
+    report names the chosen settings, which the two join jobs take as options.
+    """
+    inputs, targets = Inputs(spark), {"jaccard": jaccard_recall, "cosine": cosine_recall}
+    entries, trials, report = audiences(inputs.interactions(ratings)), {}, {}
+    for measure, budgets in BUDGETS.items():
+        trials[measure], pairs = tune_budget(entries, MEASURES[measure](), budgets, targets[measure])
+        chosen = trials[measure].where("is_chosen").first()
+        report[measure] = asdict(budgets[chosen.trial - 1]) | {"recall": chosen.recall}
+        folder = f"{output}/{measure}"
+        conclude(_write_pairs(pairs, folder), folder, inputs, report[measure])
+    return Outcome(labelled("measure", trials), report | inputs.report())
 
 
 @job
@@ -87,28 +134,30 @@ def build_bucket_index(
     spark: SparkSession,
     ratings: str,
     output: str,
-    n_hashes: int = minhash.Banding.n_hashes,
-    band_rows: int = minhash.Banding.band_rows,
+    n_hashes: int = Banding.n_hashes,
+    band_rows: int = Banding.band_rows,
 ) -> Outcome:
     """Store the MinHash bucket index, in which items with similar audiences meet."""
     inputs = Inputs(spark)
     entries = audiences(inputs.interactions(ratings))
-    index = minhash.bucket_index(entries, minhash.Banding(n_hashes, band_rows))
+    index = bucket_index(entries, Banding(n_hashes, band_rows))
     return conclude(write_table(index.withColumnRenamed("id", "item_id"), output), output, inputs)
 
 
+def _search(
+    similarity: Similarity, method: str, n_hashes: int | None, band_rows: int | None, beam: Beam
+) -> Search:
+    given = n_hashes or band_rows
+    banding = given and Banding(n_hashes or Banding.n_hashes, band_rows or Banding.band_rows)
+    return partial(similar_pairs, similarity=similarity, method=method, banding=banding, beam=beam)
+
+
 def _join(
-    spark: SparkSession,
-    ratings: str,
-    listed: str | None,
-    output: str,
-    similarity: Similarity,
-    method: str,
-    header: str,
+    spark: SparkSession, ratings: str, listed: str | None, output: str, search: Search, header: str
 ) -> Outcome:
     inputs = Inputs(spark)
     entries = audiences(inputs.interactions(ratings, header))
-    pairs = _write_pairs(similar_pairs(entries, similarity, method), output)
+    pairs = _write_pairs(search(entries), output)
     if listed:
         report = pair_precision_recall(pairs, inputs.pairs(listed)).first().asDict()
     else:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from corater.functions.bitmaps import WORDS
 from corater.functions.measures import Cosine, Similarity
 from corater.operators.overlap import SIZES, summary_aggregates
-from corater.operators.pairs import PAIR, swapped_if
+from corater.operators.pairs import PAIR, swapped_if, with_ends
 from corater.operators.similarity import verified
 from corater.plans.numbering import with_position
 from corater.plans.scratch import materialize
@@ -35,6 +35,10 @@ class Beam:
     n_permutations: int = 18
     width: int = 150
 
+    def __post_init__(self) -> None:
+        if self.n_permutations < 1 or self.width < 2:
+            raise ValueError(f"a beam needs an order and room for two sets: {self}")
+
     def permutations(self, seed: int = SEED) -> list[list[int]]:
         """For each order, the place that every bit moves to."""
         draw = random.Random(seed)
@@ -80,6 +84,14 @@ def beam_join(
     return verified(beam_candidates(entries, similarity, beam), entries, similarity)
 
 
+def within_beam(pairs: DataFrame, entries: DataFrame, beam: Beam) -> DataFrame:
+    """Those of the ``pairs`` that are among the ``beam_candidates``, without listing the others."""
+    numbered = with_position(_orders(entries, beam).drop("size", *WORDS), ["order", "key", "id"])
+    places = numbered.groupBy("id").agg(F.sort_array(F.collect_list("position")).alias("places"))
+    distances = F.zip_with("places_a", "places_b", lambda a, b: F.abs(a - b))
+    return with_ends(pairs, places).where(F.array_min(distances) < beam.width).select(pairs.columns)
+
+
 def _orders(entries: DataFrame, beam: Beam) -> DataFrame:
     """Every set once for each ``order``, with its permuted bits as ``key``."""
     table = ", ".join(f"array({', '.join(map(str, places))})" for places in beam.permutations())

@@ -17,20 +17,17 @@ from pyspark.sql import functions as F
 
 from corater.functions.measures import Jaccard, Similarity
 from corater.operators.copies import Copies, total_weight
-from corater.operators.overlap import plausible, similar_candidates
+from corater.operators.overlap import SIZES, plausible, popular_entries, similar_candidates
 from corater.operators.pairs import PAIR, as_end, oriented, with_ends
 from corater.operators.similarity import exact_join, verified
 from corater.plans.scratch import materialize
 from corater.plans.skew import spread_join, tiled_join, with_shards
 
 SEED = 5
-# A bucket is never larger than the number of sets with one member, so buckets are measured only
-# around the members of more sets than this.
-POPULAR_MEMBER = 2_000
 # A bucket that is measured to hold more sets than this is crowded.
 MAX_BUCKET = 200
 
-# Turns entries into rows with an ``id`` and a ``bucket``.
+# Turns signatures into rows with an ``id`` and a ``bucket``.
 Buckets = Callable[[DataFrame], DataFrame]
 
 
@@ -57,10 +54,15 @@ class Banding:
         """The number of bands."""
         return math.ceil(self.n_hashes / self.band_rows)
 
-    def buckets(self, entries: DataFrame) -> DataFrame:
+    def buckets(self, signed: DataFrame) -> DataFrame:
         """The bands of all sets, each with ``bucket``, a 64-bit hash of its number and values."""
-        rows = bands(signatures(entries, self.n_hashes), self)
-        return rows.withColumn("bucket", F.xxhash64("band", "band_key"))
+        return bands(signed, self).withColumn("bucket", F.xxhash64("band", "band_key"))
+
+    def meets(self, agreement: Column) -> Column:
+        """Whether two signatures share a band, given the positions at which they agree."""
+        starts = F.sequence(F.lit(1), F.lit(self.n_hashes), F.lit(self.band_rows))
+        used = F.slice(agreement, 1, self.n_hashes)
+        return F.exists(starts, lambda start: F.array_min(F.slice(used, start, self.band_rows)))
 
     def chance_of_meeting(self, jaccard: Column) -> Column:
         """The probability that a pair with this similarity agrees in at least one band."""
@@ -89,31 +91,31 @@ def signatures(entries: DataFrame, n_hashes: int = Banding.n_hashes, seed: int =
 
 
 def bands(signed: DataFrame, banding: Banding) -> DataFrame:
-    """``(id, band, band_key)``: each signature cut into consecutive slices, numbered from 0."""
+    """``(id, size, band, band_key)``: each signature in consecutive slices, numbered from 0."""
     band = F.explode(F.sequence(F.lit(0), F.lit(banding.n_bands - 1)))
     start = F.col("band") * banding.band_rows
     length = F.least(F.lit(banding.band_rows), banding.n_hashes - start)
     return signed.withColumn("band", band).select(
-        "id", "band", F.slice("signature", start + 1, length).alias("band_key")
+        "id", "size", "band", F.slice("signature", start + 1, length).alias("band_key")
     )
 
 
 def bucket_index(entries: DataFrame, banding: Banding = Banding()) -> DataFrame:
     """The bands of all sets, each with ``bucket_size``, the number of sets that have it."""
-    ordinary, crowded = _split_buckets(entries, banding.buckets)
+    ordinary, crowded = _split_buckets(entries, banding.n_hashes, banding.buckets)
     key = ["bucket", "band", "band_key"]
     rows = ordinary.withColumn("bucket_size", F.count("*").over(Window.partitionBy(*key)))
     if crowded is not None:
         sizes = crowded.groupBy(*key).agg(F.count("*").alias("bucket_size"))
         rows = rows.unionByName(spread_join(crowded.drop("crowd"), sizes, key))
-    return rows.drop("bucket")
+    return rows.drop("bucket", "size")
 
 
 def candidates(entries: DataFrame, banding: Banding = Banding()) -> DataFrame:
     """``(id_a, id_b, n_bands)`` for every pair of sets that agrees in at least one band."""
     copies = Copies.find(entries)
     between = (
-        _all_meetings(copies.reduce(entries), banding.buckets)
+        _all_meetings(copies.reduce(entries), banding.n_hashes, banding.buckets)
         .groupBy(*PAIR)
         .agg(F.count("*").cast("int").alias("n_bands"))
     )
@@ -132,17 +134,23 @@ def minhash_join(
     """``(id_a, id_b, n_shared, score)`` for the qualifying pairs that meet in a bucket.
 
     Scores are exact and no false pair appears, but a pair can be missed with the chance that
-    ``banding`` gives. A member of very many sets can fill a bucket with sets that are not similar.
-    Such a bucket is not paired up: its sets go through the exact search, which loses none of them.
+    ``banding`` gives. Copies take part through a stand-in. A member of very many sets can fill a
+    bucket with sets that are not similar. Such a bucket is not paired up: the exact search finds
+    the similar pairs among its sets, and those that meet are kept, which comes to the same.
     """
-    ordinary, crowded = _split_buckets(entries, banding.buckets)
-    met = _meetings(ordinary)
+    copies = Copies.find(entries)
+    reduced = copies.reduce(entries).select("id", "member")
+    ordinary, crowded = _split_buckets(reduced, banding.n_hashes, banding.buckets)
+    sizes = [F.col(name) for name in SIZES]
+    met = _meetings(ordinary).where(similarity.within_reach(F.least(*sizes), *sizes)).select(*PAIR)
     if crowded is not None:
-        ids = crowded.select("id").distinct()
-        their_entries = materialize(spread_join(entries, ids, "id", "left_semi"))
-        exact = similar_candidates(their_entries, similarity, min_shared)
-        met = met.unionByName(oriented(exact.select(*PAIR)))
-    return verified(plausible(met.distinct(), entries, similarity), entries, similarity, min_shared)
+        homes = materialize(crowded.groupBy("id").agg(F.collect_list("bucket").alias("buckets")))
+        theirs = materialize(spread_join(reduced, homes, "id", "left_semi"))
+        exact = with_ends(similar_candidates(theirs, similarity, min_shared), homes)
+        met = met.union(oriented(exact.where("arrays_overlap(buckets_a, buckets_b)").select(*PAIR)))
+    between = verified(plausible(met.distinct(), reduced, similarity), reduced, similarity)
+    within = copies.stand_ins.where("copies > 1").selectExpr("id", "id", "size", "1D")
+    return copies.expand(between.union(within).where(F.col("n_shared") >= min_shared))
 
 
 def estimate_pairs(
@@ -151,9 +159,15 @@ def estimate_pairs(
     """``estimate``, the share of equal signature positions, for pairs of two non-empty sets."""
     ids = pairs.select(F.explode(F.array(*PAIR)).alias("id")).distinct()
     listed = materialize(spread_join(entries, ids, "id", "left_semi"))
-    equal = F.size(F.array_remove(F.zip_with("signature_a", "signature_b", F.equal_null), False))
-    signed = materialize(signatures(listed, n_hashes))
-    return with_ends(pairs, signed).select(*PAIR, (equal / n_hashes).alias("estimate"))
+    equal = F.size(F.array_remove("agreement", False))
+    return with_agreement(pairs, listed, n_hashes).select(*PAIR, (equal / n_hashes).alias("estimate"))
+
+
+def with_agreement(pairs: DataFrame, entries: DataFrame, n_hashes: int) -> DataFrame:
+    """Add ``agreement``: for each position, whether the pair's signatures are equal there."""
+    signed = with_ends(pairs, materialize(signatures(entries, n_hashes).drop("size")))
+    agreement = F.zip_with("signature_a", "signature_b", F.equal_null)
+    return signed.select(*pairs.columns, agreement.alias("agreement"))
 
 
 def banding_sweep(
@@ -166,8 +180,9 @@ def banding_sweep(
     """
     copies = Copies.find(entries)
     reduced = copies.reduce(entries)
+    longest = max(banding.n_hashes for banding in bandings)
     found_by = (
-        _all_meetings(reduced, partial(_shared_buckets, bandings), "bandings")
+        _all_meetings(reduced, longest, partial(_shared_buckets, bandings), "bandings")
         .groupBy(*PAIR)
         .agg(F.bit_or("bandings").alias("bandings"))
     )
@@ -194,7 +209,7 @@ def _banding_report(banding: Banding, bit: int) -> Column:
     )
 
 
-def _shared_buckets(bandings: Sequence[Banding], entries: DataFrame) -> DataFrame:
+def _shared_buckets(bandings: Sequence[Banding], signed: DataFrame) -> DataFrame:
     """The buckets of several bandings; ``bandings`` has a bit set for each that uses the bucket."""
     users: dict[tuple[int, int], int] = {}
     for bit, banding in enumerate(bandings):
@@ -202,30 +217,26 @@ def _shared_buckets(bandings: Sequence[Banding], entries: DataFrame) -> DataFram
             band = (start + 1, min(banding.band_rows, banding.n_hashes - start))
             users[band] = users.get(band, 0) | 1 << bit
     table = ", ".join(f"({start}, {length}, {bits}L)" for (start, length), bits in users.items())
-    return (
-        signatures(entries, max(banding.n_hashes for banding in bandings))
-        .selectExpr("*", f"inline(array({table})) AS (start, length, bandings)")
-        .selectExpr("id", "bandings", "xxhash64(start, slice(signature, start, length)) AS bucket")
-    )
+    bucket = "xxhash64(start, slice(signature, start, length)) AS bucket"
+    sliced = signed.selectExpr("*", f"inline(array({table})) AS (start, length, bandings)")
+    return sliced.selectExpr("id", "size", "bandings", bucket)
 
 
-def _split_buckets(entries: DataFrame, buckets: Buckets) -> tuple[DataFrame, DataFrame | None]:
+def _split_buckets(
+    entries: DataFrame, n_hashes: int, buckets: Buckets
+) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the ordinary buckets and, if there are any, those of the crowded ones.
 
-    The latter are stored, with ``crowd``, the number of sets that were counted in the bucket.
+    The latter are stored, with ``crowd``, the number of sets in the bucket. All sets in a bucket
+    have a member in common, so buckets are measured only if some member is popular.
     """
-    rows = buckets(entries)
-    popular = entries.groupBy("member").count().where(F.col("count") > POPULAR_MEMBER)
-    if popular.count() == 0:
-        return rows, None
-    exposed = spread_join(entries, popular, "member", "left_semi").select("id").distinct()
-    crowds = materialize(
-        buckets(materialize(spread_join(entries, exposed, "id", "left_semi")))
-        .groupBy("bucket")
-        .agg(F.count("*").alias("crowd"))
-        .where(F.col("crowd") > MAX_BUCKET)
-    )
-    if crowds.count() == 0:
+    signed = signatures(entries, n_hashes)
+    if popular_entries(entries).isEmpty():
+        return buckets(signed), None
+    rows = buckets(materialize(signed))
+    sizes = rows.groupBy("bucket").agg(F.count("*").alias("crowd"))
+    crowds = materialize(sizes.where(F.col("crowd") > MAX_BUCKET))
+    if crowds.isEmpty():
         return rows, None
     crowded = materialize(spread_join(rows, crowds, "bucket"))
     return spread_join(rows, crowds, "bucket", "left_anti"), crowded
@@ -238,13 +249,13 @@ def _meetings(ordinary: DataFrame, *keep: str) -> DataFrame:
     it from broadcasting them, and lets both sides read one shuffle.
     """
     key = ["bucket", *keep]
-    left, right = (as_end(ordinary.select("id", *key), end, key) for end in "ab")
-    return left.hint("merge").join(right, key).where("id_a < id_b").select(*PAIR, *keep)
+    left, right = (as_end(ordinary.select("id", "size", *key), end, key) for end in "ab")
+    return left.hint("merge").join(right, key).where("id_a < id_b").select(*PAIR, *SIZES, *keep)
 
 
-def _all_meetings(entries: DataFrame, buckets: Buckets, *keep: str) -> DataFrame:
+def _all_meetings(entries: DataFrame, n_hashes: int, buckets: Buckets, *keep: str) -> DataFrame:
     """One row for each bucket and pair in it, with crowded buckets spread over many tasks."""
-    ordinary, crowded = _split_buckets(entries, buckets)
+    ordinary, crowded = _split_buckets(entries, n_hashes, buckets)
     met = _meetings(ordinary, *keep)
     if crowded is None:
         return met

@@ -1,6 +1,7 @@
 """The similarity searches under the names that jobs use, and a check of their recall."""
 
-from itertools import product
+from collections.abc import Sequence
+from dataclasses import astuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,14 +9,21 @@ from pyspark.sql import functions as F
 from corater.functions.measures import MEASURES, Jaccard, Similarity
 from corater.operators.copies import Copies, total_weight
 from corater.operators.evaluation import with_precision_recall
-from corater.operators.hyperplanes import beam_join
-from corater.operators.minhash import Banding, minhash_join
-from corater.operators.pairs import PAIR
-from corater.operators.similarity import exact_join
+from corater.operators.hyperplanes import Beam, beam_join, within_beam
+from corater.operators.kinds import Kinds
+from corater.operators.minhash import Banding, minhash_join, with_agreement
+from corater.operators.overlap import overlapping_pairs
+from corater.operators.pairs import PAIR, oriented, with_ends
+from corater.operators.similarity import exact_join, overlap_terms
 from corater.plans.branches import concurrently, labelled
 from corater.plans.scratch import materialize
 
 METHODS = ("minhash", "beam", "exact")
+# The longest signature that is chosen unasked.
+MAX_HASHES = 2_000
+TRIAL_SCHEMA = (
+    "trial int, budget array<int>, n_truth long, n_found long, recall double, is_chosen boolean"
+)
 
 
 def similar_pairs(
@@ -24,18 +32,19 @@ def similar_pairs(
     method: str = "minhash",
     banding: Banding | None = None,
     min_shared: int = 1,
+    beam: Beam = Beam(),
 ) -> DataFrame:
     """``(id_a, id_b, n_shared, score)`` for pairs that meet ``similarity``, all scored exactly.
 
     ``exact`` misses no pair. ``minhash`` finds each with a chance of at least 99% at any input
-    size; it serves cosine too, since a cosine of t between 0/1 vectors implies a Jaccard
-    similarity of t squared. ``beam`` spends a fixed budget per set and misses more as sets grow
-    in number.
+    size, unless given a weaker ``banding``; it serves cosine too, since a cosine of t between 0/1
+    vectors implies a Jaccard similarity of t squared. ``beam`` spends a fixed budget per set and
+    misses more as sets grow in number.
     """
     if method == "exact":
         return exact_join(entries, similarity, min_shared)
     if method == "beam":
-        return beam_join(entries, similarity).where(F.col("n_shared") >= min_shared)
+        return beam_join(entries, similarity, beam).where(F.col("n_shared") >= min_shared)
     if method == "minhash":
         return minhash_join(entries, similarity, banding or banding_for(similarity), min_shared)
     raise ValueError(f"a method is one of {METHODS}, not {method!r}")
@@ -45,29 +54,69 @@ def banding_for(similarity: Similarity) -> Banding:
     """100 bands of three from a Jaccard similarity of 0.5 up, and bands of two below it."""
     if similarity.lowest_jaccard >= Jaccard.threshold:
         return Banding()
-    return Banding.for_recall(similarity, recall=0.99, band_rows=2)
+    banding = Banding.for_recall(similarity, recall=0.99, band_rows=2)
+    if banding.n_hashes > MAX_HASHES:
+        raise ValueError(
+            f"a threshold of {similarity.threshold} would take {banding.n_hashes} hashes for each"
+            " set; use --method exact, or choose a budget with --n-hashes"
+        )
+    return banding
+
+
+def tune_budget(
+    entries: DataFrame,
+    similarity: Similarity,
+    budgets: Sequence[Banding] | Sequence[Beam],
+    target: float,
+) -> tuple[DataFrame, DataFrame]:
+    """A row of ``TRIAL_SCHEMA`` for each budget, and the pairs that the chosen one finds.
+
+    That is the first whose recall reaches ``target``, or else the first that finds most. Only the
+    true pairs are tested for being candidates, so no budget's candidates are listed.
+    """
+    spark, truth = entries.sparkSession, materialize(exact_join(entries, similarity))
+    if isinstance(budgets[0], Banding):
+        longest = max(banding.n_hashes for banding in budgets)
+        compared = materialize(with_agreement(truth, entries, longest))
+        found = {banding: compared.where(banding.meets(F.col("agreement"))) for banding in budgets}
+    else:
+        found = concurrently(spark, lambda b: materialize(within_beam(truth, entries, b)), budgets)
+    n_truth, counts = truth.count(), {budget: pairs.count() for budget, pairs in found.items()}
+    recalls = {budget: count / n_truth for budget, count in counts.items() if n_truth}
+    enough = (budget for budget, recall in recalls.items() if recall >= target)
+    chosen = next(enough, max(counts, key=counts.get))
+    trials = [
+        (n, astuple(budget), n_truth, counts[budget], recalls.get(budget), budget == chosen)
+        for n, budget in enumerate(counts, 1)
+    ]
+    return spark.createDataFrame(trials, TRIAL_SCHEMA), found[chosen].select(truth.columns)
 
 
 def audit_recall(entries: DataFrame) -> DataFrame:
-    """Precision and recall of each measure's MinHash search against its exact search.
+    """Precision and recall of each measure's MinHash search.
 
-    Copies have equal signatures, so the searches run on stand-ins and count for whole groups.
+    The truth comes from a plain count of shared members, without the filters and the verification
+    that the search relies on. Copies have equal signatures, so both run on stand-ins and count for
+    whole groups.
     """
     copies = Copies.find(entries)
     reduced = copies.reduce(entries)
+    kinds = Kinds.find(reduced, min_shared=1)
+    listed = with_ends(oriented(overlapping_pairs(reduced, 1, ordinary=True)), copies.stand_ins)
+    listed = materialize(listed.withColumn("weight", F.expr("copies_a * copies_b")))
 
-    def search(key: tuple[str, str]) -> DataFrame:
-        measure, method = key
-        pairs = similar_pairs(reduced, MEASURES[measure](), method)
-        return materialize(pairs.select(*PAIR, F.lit(True).alias(method)))
-
-    found = concurrently(entries.sparkSession, search, product(MEASURES, ["minhash", "exact"]))
-    audits = {}
-    for measure in MEASURES:
-        pairs = found[measure, "minhash"].join(found[measure, "exact"], PAIR, "full")
-        audits[measure] = copies.weigh(pairs, minhash=True, exact=True).agg(
-            total_weight(F.col("exact")).alias("n_truth"),
-            total_weight(F.col("minhash")).alias("n_found"),
-            total_weight(F.col("exact") & F.col("minhash")).alias("tp"),
+    def audit(measure: str) -> DataFrame:
+        is_true = MEASURES[measure]().met(*overlap_terms())
+        n_true = kinds.all_overlaps(listed).agg(total_weight(is_true)).first()[0]
+        found = materialize(similar_pairs(reduced, MEASURES[measure]()).select(*PAIR))
+        known = listed.unionByName(kinds.popular_overlaps(found), allowMissingColumns=True)
+        confirmed = known.where(is_true).select(*PAIR, F.lit(True).alias("right")).distinct()
+        judged = found.join(confirmed, PAIR, "left").withColumn("equal", F.lit(False))
+        return copies.weigh(judged, right=True, equal=True).agg(
+            (n_true + total_weight(F.col("equal"))).alias("n_truth"),
+            total_weight(F.lit(True)).alias("n_found"),
+            total_weight(F.col("right")).alias("tp"),
         )
+
+    audits = concurrently(entries.sparkSession, audit, MEASURES)
     return with_precision_recall(labelled("measure", audits), "tp", "n_found", "n_truth")

@@ -100,7 +100,7 @@ def lowered_limits() -> Iterator[None]:
         patch.setattr(overlap, "RARE", 3)
         patch.setattr(overlap, "SHORT", 8)
         patch.setattr(overlap, "ENTRIES_AROUND_A_SET", 0)
-        patch.setattr(minhash, "POPULAR_MEMBER", 20)
+        patch.setattr(overlap, "POPULAR", 12)
         patch.setattr(minhash, "MAX_BUCKET", 4)
         patch.setattr(recommend, "PROLIFIC", 12)
         yield

@@ -2,14 +2,18 @@
 
 import math
 from collections import Counter, defaultdict
+from contextlib import nullcontext
+from functools import partial
 from itertools import combinations
 from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from corater.functions.measures import Cosine
-from corater.operators import hyperplanes, minhash
+from corater.jobs.similar_items import BUDGETS, tune_search
+from corater.operators import hyperplanes, minhash, overlap
 from corater.operators.hyperplanes import Beam
 from corater.operators.minhash import Banding
 from corater.operators.search import banding_for
@@ -22,6 +26,7 @@ from tests.support import (
     entries_of,
     from_half,
     jaccards_of,
+    lines_in,
     lowered_limits,
     rows_of,
     run_sql,
@@ -57,6 +62,17 @@ def meetings_of(signatures, banding=Banding()):
     return Counter(pair for names in buckets for pair in combinations(names, 2))
 
 
+def beam_of(spark, sets, beam=Beam()):
+    bits = dict(rows_of(hyperplanes.signatures(entries_of(spark, sets), beam.n_bits), "id", "bits"))
+    pairs = set()
+    for places in beam.permutations():
+        keys = {n: sum((bits[n] >> bit & 1) << to for bit, to in enumerate(places)) for n in bits}
+        order = sorted(sorted(bits), key=keys.get)
+        for at, a in enumerate(order):
+            pairs |= {(min(a, b), max(a, b)) for b in order[at + 1 : at + beam.width]}
+    return pairs
+
+
 def agreement(signatures, pair):
     return np.mean(np.equal(signatures[pair[0]], signatures[pair[1]]))
 
@@ -152,6 +168,48 @@ class TestJoins:
         self.check(spark, awkward_dir, query, kept, scores_of, recall)
 
 
+def test_a_weak_banding_finds_the_same_pairs_in_crowded_buckets(spark, sets, signatures):
+    weak, truth = Banding(4, 2), from_half(cosines_of(sets))
+    expected = {pair: truth[pair] for pair in meetings_of(signatures, weak).keys() & truth.keys()}
+    entries = entries_of(spark, sets)
+    assert by_pair(minhash.minhash_join(entries, Cosine(), weak)) == expected != truth
+    with lowered_limits():
+        assert by_pair(minhash.minhash_join(entries, Cosine(), weak)) == expected
+
+
+def test_copies_are_not_paired_in_every_band(spark, monkeypatch):
+    counts, meetings = [], minhash._meetings
+
+    def counting(rows):
+        counts.append(meetings(rows).count())
+        return meetings(rows)
+
+    monkeypatch.setattr(minhash, "_meetings", counting)
+    entries = entries_of(spark, {n: {7} for n in range(1_000)} | {1_000: {7, 8}})
+    assert minhash.minhash_join(entries).count() == 1_001 * 1_000 // 2
+    assert 0 < sum(counts) <= Banding().n_bands
+
+
+def test_a_threshold_too_low_for_hashing_names_the_exact_method():
+    with pytest.raises(ValueError, match="--method exact"):
+        banding_for(Cosine(0.1))
+
+
+def test_each_budget_is_judged_by_its_own_candidates(spark, sample_dir, sets, signatures, tmp_path):
+    outcome = tune_search(spark, f"{sample_dir}/ratings.parquet", str(tmp_path))
+    truths = {"jaccard": from_half(jaccards_of(sets)), "cosine": from_half(cosines_of(sets))}
+    for (measure, truth), target in zip(truths.items(), (0.99, 0.9)):
+        met = partial(meetings_of, signatures) if target == 0.99 else partial(beam_of, spark, sets)
+        found = [sorted(truth.keys() & met(budget)) for budget in BUDGETS[measure]]
+        chosen = next(pairs for pairs in found if len(pairs) >= target * len(truth))
+        rows = outcome.table.where(f"measure = '{measure}'").drop("measure", "budget")
+        assert rows_of(rows) == [
+            (n, len(truth), len(pairs), len(pairs) / len(truth), pairs is chosen)
+            for n, pairs in enumerate(found, 1)
+        ]
+        assert lines_in(tmp_path / measure) == [f"{a}, {b}, {truth[a, b]}" for a, b in chosen]
+
+
 def test_the_banding_for_cosine_covers_its_least_similar_pair():
     banding = banding_for(Cosine())
     assert 1 - (1 - 0.25**banding.band_rows) ** banding.n_bands >= 0.99
@@ -163,13 +221,20 @@ def test_correlations_of_similar_items(spark, awkward_dir):
     assert_same_table(correlation.item_pearson_lsh(spark, awkward_dir), expected)
 
 
-def test_recall_audit(spark, sample_dir, sets):
+@pytest.mark.parametrize("limits", [nullcontext, lowered_limits])
+def test_recall_audit(spark, sample_dir, sets, limits):
     truths = {"jaccard": from_half(jaccards_of(sets)), "cosine": from_half(cosines_of(sets))}
-    rows = hashing.similarity_recall_audit(spark, sample_dir).collect()
+    with limits():
+        rows = hashing.similarity_recall_audit(spark, sample_dir).collect()
     assert {row.measure: row.n_truth for row in rows} == {m: len(t) for m, t in truths.items()}
     assert all(row.precision == 1 and row.recall >= 0.99 for row in rows)
 
 
+def test_the_recall_audit_sees_a_fault_in_the_search(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(overlap, "overlap_bound", lambda: F.lit(2))
+    assert all(row.recall < 0.9 for row in hashing.similarity_recall_audit(spark, sample_dir).collect())
+
+
 def test_differing_bits_reflect_the_angle(spark, sample_dir, sets):
     rows = rows_of(hashing.hyperplane_signatures(spark, sample_dir))
     assert [row[:2] for row in rows] == [(name, len(sets[name])) for name in sorted(sets)]
@@ -186,17 +251,9 @@ def test_differing_bits_reflect_the_angle(spark, sample_dir, sets):
 
 
 def test_the_beam_holds_exactly_the_nearby_sets(spark, awkward_dir):
-    entries = entries_of(spark, sets_in(awkward_dir))
-    beam = Beam(n_bits=6, n_permutations=3, width=7)
-    bits = dict(rows_of(hyperplanes.signatures(entries, beam.n_bits), "id", "bits"))
-    expected = set()
-    for places in beam.permutations():
-        keys = {n: sum((bits[n] >> bit & 1) << to for bit, to in enumerate(places)) for n in bits}
-        order = sorted(sorted(bits), key=keys.get)
-        for at, a in enumerate(order):
-            expected |= {(min(a, b), max(a, b)) for b in order[at + 1 : at + beam.width]}
-    found = hyperplanes.beam_candidates(entries, beam=beam)
-    assert rows_of(found, "id_a", "id_b") == sorted(expected)
+    sets, beam = sets_in(awkward_dir), Beam(n_bits=6, n_permutations=3, width=7)
+    found = hyperplanes.beam_candidates(entries_of(spark, sets), beam=beam)
+    assert rows_of(found, "id_a", "id_b") == sorted(beam_of(spark, sets, beam))
 
 
 def test_beam_join(spark, larger_dir):
@@ -207,6 +264,7 @@ def test_beam_join(spark, larger_dir):
 def test_beam_candidate_scores(spark, sample_dir, sets):
     truth = cosines_of(sets)
     candidates = rows_of(hashing.beam_candidates(spark, sample_dir))
+    assert candidates == sorted(beam_of(spark, sets))
     expected = {pair: truth.get(pair, 0) for pair in candidates}
     assert by_pair(hashing.cosine_scores(spark, sample_dir)) == expected
     assert expected.keys() >= from_half(truth).keys()
