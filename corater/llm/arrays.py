@@ -7,8 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 4 << 20
+# Token ids travel as binary, which Spark moves in one piece, where it would copy an array element
+# by element. It is also what a training job maps into memory.
+ID_TYPE = np.dtype("<u4")
 
+# The odd integer nearest to 2 ** 64 over the golden ratio, for multiplicative hashing.
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 # The shifts and multipliers of the SplitMix64 finaliser.
 MIXING_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
 
@@ -38,10 +43,17 @@ def regrouped(lists: pa.ListArray, bounds: np.ndarray | pa.Array) -> pa.ListArra
     return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
 
 
-def sliced(batches: Iterable[pa.Array], n_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Batches of texts or bytes in slices of about ``n_bytes``, with null read as empty."""
+def id_bytes(ids: pa.ListArray) -> pa.BinaryArray:
+    """Lists of token ids in their stored form, ``ID_TYPE`` after ``ID_TYPE``."""
+    offsets = pc.multiply_checked(ids.offsets, pa.scalar(ID_TYPE.itemsize, pa.int32()))
+    values = pa.py_buffer(ids.values.to_numpy().astype(ID_TYPE))
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, offsets.buffers()[1], values])
+
+
+def sliced(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """Batches of texts or bytes in slices of about ``SLICE_BYTES``, with null read as empty."""
     for batch in batches:
         batch = batch.fill_null("")
         ends = np.cumsum(pc.binary_length(batch).to_numpy())
-        for start, end in pairwise(run_bounds(ends // n_bytes)):
+        for start, end in pairwise(run_bounds(ends // SLICE_BYTES)):
             yield batch[start:end]

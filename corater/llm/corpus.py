@@ -14,7 +14,7 @@ from corater.sources import files
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 # Texts are long, so batches for Python are limited by their size and not only by their rows.
-BATCH_TUNING = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+BATCH_TUNING = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 # Spark gives a task no less of a table than this.
 MIN_SPLIT_BYTES = 4 << 20
 
@@ -28,8 +28,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents, spread over all cores even if their files are too small to be."""
     docs, cores = read_table(spark, folder, "documents"), spark.sparkContext.defaultParallelism
-    system, location = files.resolve(spark, _path(folder, "documents"))
-    small = system.getContentSummary(location).getLength() < cores * MIN_SPLIT_BYTES
+    small = files.size(spark, _path(folder, "documents")) < cores * MIN_SPLIT_BYTES
     return docs.repartition(cores) if small else docs
 
 

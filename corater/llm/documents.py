@@ -12,3 +12,8 @@ def whole_text() -> Column:
 def row_key() -> Column:
     """A key that is never null and tells rows apart even where an id is missing or used twice."""
     return F.concat_ws(":", F.col("doc_id").cast("string"), F.hex(F.xxhash64(whole_text())))
+
+
+def joined_bytes(parts: Column) -> Column:
+    """An array of binary values as one. The casts to and from text change no byte."""
+    return F.concat_ws("", parts.cast("array<string>")).cast("binary")

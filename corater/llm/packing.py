@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from corater.llm.arrays import ID_TYPE
+from corater.llm.documents import joined_bytes
 from corater.plans.scratch import materialize
 
 # Each pool leaves about one sequence unfilled, and costs the square of its size to pack.
@@ -37,22 +39,22 @@ class Limits:
 
 
 def cut_examples(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """Cut rows of ``doc_id`` and token ``ids`` into pieces that each fit an empty sequence.
+    """Cut rows of ``doc_id`` and binary ``ids`` into pieces that each fit an empty sequence.
 
     The first ``prompt_tokens`` of an example bear no loss; without that column, or where it is
     null, all do. The result has ``doc_id``, the example's ``doc_tokens``, the number of ids before
     the piece as ``start``, its ``length``, its ``loss_tokens``, which are its last ones, and its
-    ``ids``. Null and empty lists give no piece, and other columns are ignored.
+    ``ids``. Null and empty ids give no piece, and other columns are ignored.
     """
     size, start = min(limits.tokens, limits.loss_tokens), F.col("start")
     prompt = F.col("prompt_tokens") if "prompt_tokens" in examples.columns else F.lit(0)
-    total, unscored = F.col("doc_tokens"), F.col("unscored")
+    total, unscored, width = F.col("doc_tokens"), F.col("unscored"), ID_TYPE.itemsize
     fits = (total <= limits.tokens) & (total - unscored <= limits.loss_tokens)
     step = F.when(fits, total).otherwise(size)
     length = F.least(step, total - start)
     return (
         examples.select("doc_id", "ids", F.zeroifnull(prompt).alias("unscored"))
-        .withColumn("doc_tokens", F.size("ids").cast("long"))
+        .withColumn("doc_tokens", F.floor(F.length("ids") / width))
         .withColumn("start", F.explode(F.when(total > 0, F.sequence(F.lit(0), total - 1, step))))
         .select(
             "doc_id",
@@ -60,7 +62,7 @@ def cut_examples(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
             "start",
             length.alias("length"),
             F.greatest(F.least(length, start + length - unscored), F.lit(0)).alias("loss_tokens"),
-            F.when(fits, F.col("ids")).otherwise(F.slice("ids", start + 1, size)).alias("ids"),
+            F.substring("ids", start * width + 1, length * width).alias("ids"),
         )
     )
 
@@ -105,7 +107,7 @@ def padded_sequences(placed: DataFrame, length: int, pad_id: int = 0) -> DataFra
     pieces, used = F.col("pieces"), F.col("used")
     padding = F.when(F.bit_count(used) == 1, 0).otherwise(length - used)
 
-    def repeated(value: Column | int | bool, times: Column) -> Column:
+    def repeated(value: Column | int | bytes, times: Column) -> Column:
         return F.array_repeat(F.lit(value), times.cast("int"))
 
     def mask(piece: Column) -> Column:
@@ -113,17 +115,17 @@ def padded_sequences(placed: DataFrame, length: int, pad_id: int = 0) -> DataFra
         return F.concat(repeated(False, piece["length"] - scored), repeated(True, scored))
 
     segments = F.transform(pieces, lambda piece, index: repeated(index + 1, piece["length"]))
+    ids = F.concat(pieces["ids"], repeated(np.array(pad_id, ID_TYPE).tobytes(), padding))
+    masks = F.transform(pieces, mask)
     piece = F.struct("offset", "length", "loss_tokens", "ids")
     return (
         placed.groupBy("sequence_id")
         .agg(F.sort_array(F.collect_list(piece)).alias("pieces"), F.sum("length").alias("used"))
         .select(
             "sequence_id",
-            F.concat(F.flatten(pieces["ids"]), repeated(pad_id, padding)).alias("ids"),
+            joined_bytes(ids).alias("ids"),
             F.concat(F.flatten(segments), repeated(0, padding)).alias("segment_ids"),
-            F.concat(F.flatten(F.transform(pieces, mask)), repeated(False, padding)).alias(
-                "loss_mask"
-            ),
+            F.concat(F.flatten(masks), repeated(False, padding)).alias("loss_mask"),
         )
     )
 

@@ -131,7 +131,7 @@ def _shingle_sets(texts: pa.Array, n_words: int) -> list[np.ndarray]:
     present = pc.binary_length(split.values).to_numpy() > 0
     bounds = offsets_of(present)[split.offsets.to_numpy()]
     words = split.values.dictionary_encode()
-    vocabulary = words.dictionary.cast("binary").to_pylist()
+    vocabulary = words.dictionary.cast("binary").to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64)
     # The n-th array holds the hashes of all runs of n + 1 words.
     runs = [hashes[words.indices.to_numpy()[present]]]

@@ -53,7 +53,7 @@ def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens, with its checksum."""
     docs = read_documents(spark, data_dir)
     pieces = cut_examples(document_examples(docs, tokenizer_file(WORD_TOKENIZER), END_OF_DOCUMENT))
-    checked = pieces.withColumn("ids_crc32", F.crc32(id_bytes(F.col("ids")))).drop("ids")
+    checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return pack(checked).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )

@@ -1,29 +1,30 @@
-"""Token ids from a file of the tokenizers library, and ids in their usual binary form."""
+"""Token ids from a file of the tokenizers library."""
 
+import os
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from corater.llm.arrays import regrouped, sliced
+from corater.llm.arrays import ID_TYPE, id_bytes as stored, regrouped, sliced
 from corater.llm.documents import whole_text
 
-# About 40 bytes each. A worker that has seen more words keeps the half that it met first.
-CACHED_WORDS = 1_500_000
-SLICE_BYTES = 8 << 20
-WORDS_PER_CALL = 4_096
+# About 40 bytes each. A worker that has seen more words starts afresh.
+CACHED_WORDS = 2_000_000
+WORDS_PER_CALL = 256
 # A text in which a tokenizer would show that it keeps white space or looks across it.
 PROBE = " It's a\ttest,  of the\n\n12 words \x0b\x0c\r in it. "
 
 
 def token_ids(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
-    """The ids of a whole text by a local tokenizer file, without added special tokens.
+    """The binary ids of a whole text by a local tokenizer file, without added special tokens.
 
     A null text is empty. A tokenizer that drops white space gives a word the same ids wherever it
     stands, so each worker encodes a word once. Any other tokenizer is given the whole texts.
@@ -34,13 +35,15 @@ def token_ids(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
     # A worker keeps its copy of a broadcast between tasks, and with it the words that it knows.
     shared = spark.sparkContext.broadcast({"definition": definition})
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("binary")
     def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         if "cache" not in shared.value:
+            # Spark gives a task one core, so the library's own threads would only compete.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             shared.value["cache"] = _WordCache(_loaded(shared.value["definition"]))
         cache = shared.value["cache"]
-        for texts in sliced(batches, SLICE_BYTES):
-            yield cache.encode(texts) if by_word else _encoded(cache.tokenizer, texts)
+        for texts in sliced(batches):
+            yield stored(cache.encode(texts) if by_word else _encoded(cache.tokenizer, texts))
 
     return tokenize(text)
 
@@ -48,7 +51,8 @@ def token_ids(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
 def document_examples(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     """``(doc_id, ids)`` for every row: the ``token_ids`` of its text, followed by ``end_id``."""
     ids = token_ids(docs.sparkSession, whole_text(), tokenizer_file)
-    return docs.select("doc_id", F.concat(ids, F.array(F.lit(end_id))).alias("ids"))
+    end = np.array(end_id, ID_TYPE).tobytes()
+    return docs.select("doc_id", F.concat(ids, F.lit(end)).alias("ids"))
 
 
 def id_bytes(ids: Column) -> Column:
@@ -65,24 +69,33 @@ def id_bytes(ids: Column) -> Column:
 
 
 class _WordCache:
-    """The ids of the words seen so far."""
+    """The ids of the words seen so far, found in a sorted array of their 64-bit hashes."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer, self.words = tokenizer, pa.array([], pa.string())
-        self.ids = _encoded(tokenizer, self.words)
+        self.tokenizer = tokenizer
+        self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        if len(self.ids) > CACHED_WORDS:
+            self._forget()
+        split = pc.ascii_split_whitespace(texts)
         words = split.values.dictionary_encode()
-        met = pc.index_in(self.words, words.dictionary).fill_null(-1).to_numpy()
-        places = np.full(len(words.dictionary), -1)
-        places[met[met >= 0]] = np.flatnonzero(met >= 0)
-        new = words.dictionary.filter(places < 0)
-        places[places < 0] = len(self.words) + np.arange(len(new))
-        ids = pa.concat_arrays([self.ids, _encoded(self.tokenizer, new)])
-        kept = len(ids) if len(ids) <= CACHED_WORDS else CACHED_WORDS // 2
-        self.words, self.ids = pa.concat_arrays([self.words, new])[:kept], ids[:kept]
-        return regrouped(ids.take(places).take(words.indices), split.offsets)
+        spellings = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
+        order = np.argsort(hashes)
+        slots = np.searchsorted(self.hashes, hashes[order])
+        new = self.hashes[slots] != hashes[order]
+        rows = np.empty_like(order)
+        rows[order] = np.where(new, len(self.ids) + np.cumsum(new) - 1, self.rows[slots])
+        self.hashes = np.insert(self.hashes, slots[new], hashes[order[new]])
+        self.rows = np.insert(self.rows, slots[new], rows[order[new]])
+        added = _encoded(self.tokenizer, words.dictionary.take(order[new]))
+        self.ids = pa.concat_arrays([self.ids, added])
+        return regrouped(self.ids.take(rows).take(words.indices), split.offsets)
+
+    def _forget(self) -> None:
+        self.hashes, self.rows = np.array([np.iinfo(np.uint64).max]), np.zeros(1, np.int32)
+        self.ids = _encoded(self.tokenizer, pa.array([""]))
 
 
 def _loaded(definition: str) -> Tokenizer:
@@ -93,9 +106,9 @@ def _loaded(definition: str) -> Tokenizer:
 
 
 def _encoded(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    parts = [pa.array([], pa.list_(pa.int32()))]
-    for start in range(0, len(texts), WORDS_PER_CALL):
-        batch = texts[start : start + WORDS_PER_CALL].to_pylist()
-        encodings = tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-        parts.append(pa.array([encoding.ids for encoding in encodings], parts[0].type))
-    return pa.concat_arrays(parts)
+    ids = [
+        encoding.ids
+        for batch in batched(texts.to_numpy(zero_copy_only=False), WORDS_PER_CALL)
+        for encoding in tokenizer.encode_batch_fast(batch, add_special_tokens=False)
+    ]
+    return pa.array(ids, pa.list_(pa.int32()))

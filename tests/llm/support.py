@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from itertools import combinations, groupby
 
+import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,6 +102,16 @@ def shingle_components(texts: Sequence[str | None], n_words: int, percent: int)
     return components(len(sets), linked)
 
 
+def as_bytes(ids: Sequence[int]) -> bytes:
+    """Token ids in their binary form."""
+    return np.array(ids, "<u4").tobytes()
+
+
+def as_ids(data: bytes) -> list[int]:
+    """The inverse of ``as_bytes``."""
+    return np.frombuffer(data, "<u4").tolist()
+
+
 def physical_plan(table: DataFrame) -> str:
     """The plan that Spark would run."""
     return table._jdf.queryExecution().executedPlan().toString()

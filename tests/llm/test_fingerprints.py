@@ -48,7 +48,9 @@ def test_likeness_falls_with_the_number_of_edits(spark):
     pairs = frame(spark, rows, "n int, a string, b string").select("n", *prints)
     means = pairs.groupBy("n").agg(F.avg(embedding.likeness(F.col("a"), F.col("b"))))
     same, one, few, many, unrelated = (mean for _, mean in rows_of(means))
-    assert same == 1 > one > 0.9 > few > many > unrelated and unrelated < 0.15
+    assert same == 1 > one > 0.9 > few > many > unrelated
+    # These texts have eleven characters, and two walks that agree by chance also wait together.
+    assert unrelated < 2 / 11
 
 
 def test_fingerprints_depend_on_the_whole_text_and_nothing_else(spark):

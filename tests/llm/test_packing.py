@@ -10,13 +10,13 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from corater.llm import packing, queries, tokenizing
+from corater.llm import arrays, packing, queries, tokenizing
 from corater.llm.corpus import tokenizer_file
 from corater.llm.packing import Limits, cut_examples, dot_product_placement, pack, padded_sequences
-from tests.llm.support import ODD_TEXTS, cluttered, documents, prose, sample_texts
+from tests.llm.support import ODD_TEXTS, as_bytes, as_ids, cluttered, documents, prose, sample_texts
 from tests.support import frame, rows_of
 
-EXAMPLES = "doc_id long, ids array<int>, prompt_tokens long"
+EXAMPLES = "doc_id long, ids binary, prompt_tokens long"
 
 
 def sequences_of(pieces):
@@ -31,13 +31,14 @@ def sequences_of(pieces):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_are_those_of_the_library(spark, monkeypatch, name):
     monkeypatch.setattr(tokenizing, "CACHED_WORDS", 50)
-    monkeypatch.setattr(tokenizing, "SLICE_BYTES", 100)
+    monkeypatch.setattr(arrays, "SLICE_BYTES", 100)
     tricky = ["a<|endoftext|> b", "e ́x ΟΔΟΣ ΟΔΟΣ.", "no break \x1c\x85 it 's"]
     texts = [*ODD_TEXTS, *tricky, *(prose(n, 30, 90) for n in range(40)), prose(1, 100_000, 500)]
     ids = tokenizing.token_ids(spark, F.col("text"), tokenizer_file(name))
     library = Tokenizer.from_file(tokenizer_file(name))
     assert rows_of(documents(spark, texts).select("doc_id", ids)) == [
-        (n, library.encode(text or "", add_special_tokens=False).ids) for n, text in enumerate(texts)
+        (n, as_bytes(library.encode(text or "", add_special_tokens=False).ids))
+        for n, text in enumerate(texts)
     ]
 
 
@@ -53,23 +54,25 @@ def test_instruction_examples_keep_all_three_limits_and_every_token(spark, monke
     draw, limits = random.Random(1), Limits(tokens=60, segments=4, loss_tokens=30)
     lengths = [draw.choice([1, 2, 9, 20, 35, 60, 61, 200]) for _ in range(200)]
     rows = [(n, [1_000 * n + at for at in range(size)], size // 2) for n, size in enumerate(lengths)]
-    pieces = cut_examples(cluttered(frame(spark, rows, EXAMPLES)), limits)
+    examples = frame(spark, [(n, as_bytes(ids), prompt) for n, ids, prompt in rows], EXAMPLES)
+    pieces = cut_examples(cluttered(examples), limits)
     placed = pack(pieces, limits)
     assert rows_of(placed) == rows_of(pack(pieces.repartition(5), limits))
     scored = {}
-    sequences = padded_sequences(placed, limits.tokens, pad_id=-1).collect()
+    sequences = padded_sequences(placed, limits.tokens, pad_id=999).collect()
     for sequence in sequences:
-        used = sum(segment > 0 for segment in sequence.segment_ids)
-        assert len(sequence.ids) == (used if used.bit_count() == 1 else limits.tokens)
+        ids, used = as_ids(sequence.ids), sum(segment > 0 for segment in sequence.segment_ids)
+        assert set(ids[used:]) <= {999}
+        assert len(ids) == (used if used.bit_count() == 1 else limits.tokens)
         assert max(sequence.segment_ids) <= 4 and sum(sequence.loss_mask) <= 30
-        assert not scored.keys() & sequence.ids[:used] and not any(sequence.loss_mask[used:])
-        scored |= dict(zip(sequence.ids[:used], sequence.loss_mask))
+        assert not scored.keys() & ids[:used] and not any(sequence.loss_mask[used:])
+        scored |= dict(zip(ids[:used], sequence.loss_mask))
     assert scored == {token: at >= prompt for _, ids, prompt in rows for at, token in enumerate(ids)}
     assert len(sequences) <= 1.2 * sum(scored.values()) / limits.loss_tokens
 
 
 def test_odd_examples_and_columns(spark):
-    rows = [(1, None, 0), (2, [], 0), (None, [5], None), (3, [6, 7], 9), (3, [6, 7], 9)]
+    rows = [(1, None, 0), (2, b"", 0), (None, as_bytes([5]), None), *[(3, as_bytes([6, 7]), 9)] * 2]
     pieces = cluttered(cut_examples(frame(spark, rows, EXAMPLES))).withColumn("offset", F.lit("x"))
     placed = pack(pieces)
     assert rows_of(placed, "doc_id", "loss_tokens", "pool") == [(3, 0, "pool")] * 2 + [

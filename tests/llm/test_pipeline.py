@@ -13,6 +13,7 @@ from corater.llm.workspace import SHUFFLE_CLEANUP, workspace
 from corater.plans.scratch import materialize
 from tests.llm.support import (
     ODD_TEXTS,
+    as_ids,
     cluttered,
     outside,
     repeated_spans,
@@ -81,7 +82,7 @@ def test_repeated_passages_go_and_other_texts_are_untouched(tables):
 def test_the_packed_pieces_spell_the_kept_texts(tables):
     library, ids = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER)), defaultdict(list)
     for doc_id, _, piece in rows_of(tables[4], "doc_id", "start", "ids"):
-        ids[doc_id] += piece
+        ids[doc_id] += as_ids(piece)
     assert ids == {
         doc_id: [*library.encode(text or "", add_special_tokens=False).ids, 2]
         for doc_id, text in texts_of(tables[3])
