@@ -42,16 +42,20 @@ COMMANDS: dict[str, Callable[..., Outcome]] = {
         ingest.renumber_ids,
         similar_items.jaccard_join,
         similar_items.cosine_join,
+        similar_items.tune_search,
         similar_items.ground_truth,
         similar_items.export_overlaps,
         similar_items.build_bucket_index,
         predict.predict_user_based,
         predict.predict_item_based,
+        predict.tune_item_overlap,
         predict.predict_user_imputed,
         predict.predict_model_based,
+        predict.predict_blended,
         predict.predict_baseline,
         neighbours.augment_training,
         neighbours.recommend_by_neighbours,
+        neighbours.recommend_for_all,
         factors.fit_model,
         factors.train_resumably,
         factors.score_with_model,
@@ -60,6 +64,7 @@ COMMANDS: dict[str, Callable[..., Outcome]] = {
         refresh.merge_feed,
         refresh.refresh_similar_items,
         refresh.refresh_user_graph,
+        refresh.refresh_recommendations,
         ratings.stream_ingest,
         ratings.stream_latest,
         ratings.stream_means,

@@ -6,8 +6,9 @@ from corater.jobs.base import Outcome, conclude, job, load_training
 from corater.operators.correlation import correlate
 from corater.operators.imputation import DONOR_CORRELATION, augment_ratings, impute_ratings
 from corater.operators.neighbourhood import NeighbourModel
-from corater.operators.ratings import rating_cells
-from corater.operators.recommend import recommend
+from corater.operators.ratings import rating_cells, usable
+from corater.operators.recommend import fill_with_popular, recommend
+from corater.plans.scratch import materialize
 from corater.sources.inputs import Inputs
 from corater.sources.sinks import write_table
 
@@ -37,6 +38,18 @@ def recommend_by_neighbours(
     return conclude(write_table(recommend(model, k), output), output, inputs)
 
 
+@job
+def recommend_for_all(
+    spark: SparkSession, ratings: str, output: str, side: str = "user", k: int = 10
+) -> Outcome:
+    """Store unrated items for every user: those that neighbours suggest, then the most popular."""
+    inputs = Inputs(spark)
+    rows = inputs.ratings(ratings)
+    cells, users = rating_cells(usable(rows)), rows.select("user_id").dropna().distinct()
+    lists = fill_with_popular(materialize(recommend(recommender(cells, side), k)), users, cells, k)
+    return conclude(write_table(lists, output), output, inputs)
+
+
 def recommender(cells: DataFrame, side: str) -> NeighbourModel:
     """The model to recommend from: all correlated users, or items with similar audiences."""
     if side == "item":

@@ -2,19 +2,21 @@
 
 Each builds its store from the history on first use, and afterwards takes any number of feeds. Only
 what a feed can affect is computed again, and only changes are written. Applying a feed twice, also
-after a stop, leaves the same store.
+after a stop, leaves the same store. What a feed adds is recorded last and names its changes, so a
+run that is resumed after a stop finds them again and reports what an unbroken one would.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corater.functions.measures import Jaccard, Similarity
 from corater.functions.numeric import rounded
-from corater.jobs.base import Outcome, Report, job
-from corater.operators.correlation import correlate
+from corater.jobs.base import Outcome, Report, checksum, job
+from corater.operators.correlation import MIN_OVERLAP, correlate, correlate_pairs
 from corater.operators.matrix import interactions
+from corater.operators.neighbourhood import NeighbourModel
 from corater.operators.overlap import entries_by
-from corater.operators.pairs import PAIR, pair_changes, touching
+from corater.operators.pairs import PAIR, both_directions, pair_changes, touching
 from corater.operators.ratings import (
     CELL,
     add_ratings,
@@ -24,13 +26,21 @@ from corater.operators.ratings import (
     recency,
     usable,
 )
+from corater.operators.recommend import recommend
 from corater.operators.similarity import exact_join
 from corater.plans.scratch import materialize
+from corater.plans.skew import spread_join
 from corater.sources.inputs import RATING_SCHEMA, Inputs, read_feed
 from corater.sources.keyed_table import KeyedTable
 
 CELL_SCHEMA = f"{RATING_SCHEMA}, n_ratings long, total double"
 SCORE_SCHEMA = "id_a long, id_b long, score double"
+PAIR_CHANGES = "id_a long, id_b long, outcome string, old_score double, new_score double"
+LIST_SCHEMA = "user_id long, item_id long, place int, score double"
+LIST_CHANGES = (
+    "user_id long, item_id long, outcome string, old_place int, new_place int, old_score double,"
+    " new_score double"
+)
 # Correlations closer than this differ only through the order in which their terms were added.
 SUMMATION_NOISE = 1e-14
 
@@ -53,8 +63,7 @@ class SimilarItemStore:
     def absorb(self, ratings: DataFrame) -> DataFrame:
         """Take in more ratings and return the pairs that changed.
 
-        Only the pairs of items with a new rater can change. The audiences are written last, so a
-        repeat after a stop finds the same raters new.
+        Only the pairs of items with a new rater can change.
         """
         arrived = materialize(entries_by(interactions(ratings), "item"))
         new = materialize(self.audiences.lacking(arrived))
@@ -63,47 +72,97 @@ class SimilarItemStore:
         current = exact_join(entries, self._similarity, touched=touched)
         differs = F.col("old_score") != F.col("new_score")
         changes = pair_changes(touching(self.pairs.read(), touched), current, differs)
-        changes = _apply_scores(self.pairs, changes)
+        changes = _apply_scores(self.pairs, changes, new)
         self.audiences.apply(new)
         return changes
 
 
-class UserGraphStore:
-    """The cells of the history, the events received since, and the user graph over both."""
+class RatingLog:
+    """The cells of the history and the events received since."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.history = KeyedTable(spark, f"{path}/history", CELL_SCHEMA, CELL)
         self.events = event_table(spark, f"{path}/events")
+
+    def start(self, ratings: DataFrame) -> DataFrame:
+        """Store the history and return its cells."""
+        self.history.replace(cells_of(usable(ratings)))
+        return self.history.read()
+
+    def preview(self, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Those of the distinct events that are new, and all cells with them taken in."""
+        known = self.events.read()
+        arrived = materialize(feed.where(is_usable()).select(*known.columns))
+        new = materialize(self.events.lacking(arrived))
+        return new, add_ratings(self.history.read(), known.unionByName(new))
+
+
+class UserGraphStore:
+    """The ratings so far, and the user graph over them."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.log = RatingLog(spark, path)
         self.pairs = KeyedTable(spark, f"{path}/pairs", SCORE_SCHEMA, PAIR)
 
     def build(self, ratings: DataFrame) -> None:
         """Start from the history."""
-        self.history.replace(cells_of(usable(ratings)))
-        self.pairs.replace(correlate(self.history.read(), "user"))
+        self.pairs.replace(correlate(self.log.start(ratings), "user"))
 
     def absorb(self, feed: DataFrame) -> DataFrame:
         """Take in distinct events and return the pairs that changed.
 
-        Only the pairs of users with a new event can change. The events are written last, so a
-        repeat after a stop finds the same ones new.
+        Only the pairs of users with a new event can change.
         """
-        known = self.events.read()
-        arrived = materialize(feed.where(is_usable()).select(*known.columns))
-        new = materialize(self.events.lacking(arrived))
+        new, cells = self.log.preview(feed)
         touched = new.select(F.col("user_id").alias("id")).distinct()
-        cells = add_ratings(self.history.read(), known.unionByName(new))
         old = touching(self.pairs.read(), touched)
         current = correlate(cells, "user", touched=touched)
-        moved = F.abs(F.col("old_score") - F.col("new_score")) > SUMMATION_NOISE
-        differs = moved & (rounded("old_score") != rounded("new_score"))
-        changes = _apply_scores(self.pairs, pair_changes(old, current, differs))
-        self.events.apply(new)
+        differs = _moved() & (rounded("old_score") != rounded("new_score"))
+        changes = _apply_scores(self.pairs, pair_changes(old, current, differs), new)
+        self.log.events.apply(new)
         return changes.withColumns({name: rounded(name) for name in ("old_score", "new_score")})
 
 
+class RecommendationStore:
+    """The ratings so far, the correlations of similar items, and each user's list from them."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.log = RatingLog(spark, path)
+        self.lists = KeyedTable(spark, f"{path}/lists", LIST_SCHEMA, CELL)
+        self.pairs = KeyedTable(spark, f"{path}/pairs", SCORE_SCHEMA, PAIR)
+
+    def build(self, ratings: DataFrame) -> None:
+        """Start from the history."""
+        model = NeighbourModel.fit_similar_items(self.log.start(ratings))
+        self.lists.replace(recommend(model))
+        self.pairs.replace(model.graph)
+
+    def absorb(self, feed: DataFrame) -> DataFrame:
+        """Take in distinct events and return the entries of the lists that changed.
+
+        Only the weights and means of items with a new event can change. That concerns the users
+        with an event and the raters of both ends of such an item's pairs, old or new.
+        """
+        new, cells = self.log.preview(feed)
+        touched, graph = new.select(F.col("item_id").alias("id")).distinct(), self.pairs.read()
+        similar = exact_join(entries_by(cells, "item"), Jaccard(), MIN_OVERLAP["item"], touched)
+        current = materialize(correlate_pairs(cells, similar, "item").select(graph.columns))
+        old = materialize(touching(graph, touched))
+        if not self.lists.has_batch(batch := checksum(new)):
+            items = both_directions(old.union(current)).select(F.col("id").alias("item_id"))
+            raters = spread_join(cells, items.distinct(), "item_id", "left_semi")
+            users = materialize(raters.select("user_id").union(new.select("user_id")).distinct())
+            model = NeighbourModel("item", cells, graph.join(old, PAIR, "left_anti").union(current))
+            changes = _list_changes(self.lists.lookup(users), recommend(model, users=users))
+            self.lists.apply(changes, batch)
+        _apply_scores(self.pairs, pair_changes(old, current, _moved()), new)
+        self.log.events.apply(new)
+        return self.lists.last_changes(LIST_CHANGES)
+
+
 def event_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The usable events that a store has taken in."""
-    return KeyedTable(spark, path, f"event_id long, {RATING_SCHEMA}", ["event_id"])
+    """The usable events that a store has taken in, which can be looked up by user."""
+    return KeyedTable(spark, path, f"event_id long, {RATING_SCHEMA}", ["user_id", "event_id"])
 
 
 def current_ratings(spark: SparkSession, store: str) -> KeyedTable:
@@ -144,8 +203,18 @@ def refresh_user_graph(spark: SparkSession, ratings: str, feed: str, store: str)
     return _refresh(UserGraphStore(spark, store), Inputs(spark), ratings, read_feed(spark, feed))
 
 
+@job
+def refresh_recommendations(spark: SparkSession, ratings: str, feed: str, store: str) -> Outcome:
+    """Bring each user's stored top ten from similar items up to date; list the changes."""
+    lists = RecommendationStore(spark, store)
+    return _refresh(lists, Inputs(spark), ratings, read_feed(spark, feed))
+
+
 def _refresh(
-    store: SimilarItemStore | UserGraphStore, inputs: Inputs, ratings: str, feed: DataFrame
+    store: SimilarItemStore | UserGraphStore | RecommendationStore,
+    inputs: Inputs,
+    ratings: str,
+    feed: DataFrame,
 ) -> Outcome:
     if not store.pairs.exists():
         store.build(inputs.ratings(ratings))
@@ -153,9 +222,30 @@ def _refresh(
     return Outcome(changes, _count_outcomes(changes) | inputs.report())
 
 
-def _apply_scores(pairs: KeyedTable, changes: DataFrame) -> DataFrame:
-    rows = changes.selectExpr("*", "new_score AS score", "new_score IS NULL AS removed")
-    return pairs.apply(rows).select(*changes.columns)
+def _apply_scores(pairs: KeyedTable, changes: DataFrame, cause: DataFrame) -> DataFrame:
+    """Store the changes that some new rows cause, unless a stopped run has, and return them."""
+    if not pairs.has_batch(batch := checksum(cause)):
+        rows = changes.selectExpr("*", "new_score AS score", "new_score IS NULL AS removed")
+        pairs.apply(rows, batch)
+    return pairs.last_changes(PAIR_CHANGES)
+
+
+def _moved() -> Column:
+    return F.abs(F.col("old_score") - F.col("new_score")) > SUMMATION_NOISE
+
+
+def _list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    outcome = (
+        F.when(F.isnull("old_place"), "added")
+        .when(F.isnull("place"), "removed")
+        .when(F.expr("old_place != place OR old_score != score"), "changed")
+    )
+    return (
+        old.selectExpr(*CELL, "place AS old_place", "score AS old_score")
+        .join(new.selectExpr("*", "place AS new_place", "score AS new_score"), CELL, "full")
+        .withColumns({"outcome": outcome, "removed": F.isnull("place")})
+        .where("outcome IS NOT NULL")
+    )
 
 
 def _count_outcomes(changes: DataFrame) -> Report:

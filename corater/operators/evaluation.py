@@ -49,7 +49,7 @@ def prediction_errors(predictions: DataFrame, actual: DataFrame, how: str = "inn
 
     With ``how="left"`` the ratings that got no prediction stay too.
     """
-    return spread_join(actual, predictions, CELL, how).withColumn("abs_error", abs_error())
+    return actual.join(predictions, CELL, how).withColumn("abs_error", abs_error())
 
 
 def accuracy_figures() -> list[Column]:

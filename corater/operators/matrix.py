@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from corater.functions.numeric import power_of_two_floor, successor
 from corater.operators.overlap import entries_by
-from corater.operators.ratings import CELL, SIDES, by_side, has_ids
+from corater.operators.ratings import CELL, SIDES, TRIPLE, by_side, has_ids
 from corater.plans.numbering import with_position
 from corater.plans.scratch import materialize
 from corater.plans.skew import spread_join
@@ -31,6 +31,22 @@ def degrees(ratings: DataFrame) -> DataFrame:
     return by_side(interactions(ratings)).groupBy("side", "id").agg(F.count("*").alias("degree"))
 
 
+def dense_core(cells: DataFrame, min_items: int, min_raters: int) -> DataFrame:
+    """The most ``cells`` in which each user has ``min_items`` and each item ``min_raters``.
+
+    Those who fall short are peeled off until nobody does. The cells that are left get the counts
+    of their user and item as ``n_items`` and ``n_raters``.
+    """
+    cells, n_cells, before = materialize(cells.select(*TRIPLE)), None, -1
+    while n_cells != before:
+        rows = cells.select(*TRIPLE)
+        for key, name in zip(CELL, ("n_items", "n_raters")):
+            rows = spread_join(rows, cells.groupBy(key).agg(F.count("*").alias(name)), key)
+        cells = materialize(rows.where(f"n_items >= {min_items} AND n_raters >= {min_raters}"))
+        n_cells, before = cells.count(), n_cells
+    return cells
+
+
 def matrix_shape(ratings: DataFrame) -> DataFrame:
     """One row: users, items, filled cells, the width of an item vector, and the density."""
     is_user = F.col("side") == "user"

@@ -57,6 +57,12 @@ def training_split(ratings: DataFrame, holdout: DataFrame) -> DataFrame:
     )
 
 
+def fold_of(user: str, item: str, n_folds: int) -> Column:
+    """The fold of a cell: the sum of its ids modulo ``n_folds``, which cannot overflow."""
+    folds = F.lit(n_folds)
+    return F.pmod(F.pmod(user, folds) + F.pmod(item, folds), folds).cast("int")
+
+
 def cells_of(ratings: DataFrame) -> DataFrame:
     """The cells table of usable ``ratings``."""
     return _added_up(ratings.selectExpr(*CELL, "1L AS n_ratings", "rating AS total"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corater.functions.numeric import rounded
+from corater.operators.copies import Copies, set_hashes
 from corater.operators.neighbourhood import (
     NeighbourModel,
     consensus,
@@ -21,18 +22,25 @@ PROLIFIC = 5_000
 VOTE = [*CELL, "weight", "rating"]
 
 
-def recommend(model: NeighbourModel, k: int = 10) -> DataFrame:
+def recommend(model: NeighbourModel, k: int = 10, users: DataFrame | None = None) -> DataFrame:
     """``(user_id, place, item_id, score)``: each user's ``k`` best predicted unrated items.
 
     Only items with at least one neighbour's vote are candidates. Ties go to the lower item id.
+    Given a table of ``users``, only their lists are made.
     """
     own = id_columns(model.side)[0]
     links = both_directions(model.weights, "score").toDF(own, "neighbour_id", "weight")
     opinions = model.opinions.withColumnRenamed(own, "neighbour_id")
+
+    def wanted(rows: DataFrame) -> DataFrame:
+        if users is None:
+            return rows
+        return spread_join(rows, users.select("user_id").distinct(), "user_id", "left_semi")
+
     if model.side == "user":
-        votes = _user_votes(links, opinions, model.cells, k)
+        votes = _user_votes(wanted(links), opinions, model.cells, k)
     else:
-        votes = spread_join(opinions, links, "neighbour_id")
+        votes = spread_join(wanted(opinions), links, "neighbour_id")
     unrated = (
         votes.groupBy(*CELL)
         .agg(consensus().alias("consensus"))
@@ -49,45 +57,84 @@ def best_items(scored: DataFrame, k: int) -> DataFrame:
     return best.select("user_id", "place", "item_id", "score")
 
 
+def fill_with_popular(lists: DataFrame, users: DataFrame, cells: DataFrame, k: int) -> DataFrame:
+    """Stored ``lists`` filled up to ``k`` for all distinct ``users`` with the most rated items.
+
+    Rows get their ``basis`` and their item's ``n_raters``. A user's free places in the ranking
+    start at its top or right after an item that they have, so it is never unrolled for them.
+    """
+    audiences = cells.groupBy("item_id").agg(F.count("*").alias("n_raters"))
+    ranking = with_position(audiences.withColumn("few", -F.col("n_raters")), ["few", "item_id"])
+    spot, position = ["user_id", "position"], F.col("position")
+    had = spread_join(cells.select(*CELL).union(lists.select(*CELL)), ranking, "item_id")
+    taken = materialize(had.select(*spot).union(users.select("user_id", F.lit(-1))))
+    gaps = taken.withColumn("position", position + 1).join(taken, spot, "left_anti")
+    free = (
+        top_k(gaps, ["user_id"], ["position"], k)
+        .select("user_id", F.explode(F.sequence(position, position + k - F.col("place"))))
+        .toDF(*spot)
+        .subtract(taken)
+    )
+    popular = spread_join(free, ranking, "position").withColumn("basis", F.lit("popular"))
+    own = spread_join(lists, ranking.drop("position"), "item_id").selectExpr(
+        *CELL, "'neighbours' AS basis", "score", "n_raters", "place AS position"
+    )
+    both = own.unionByName(popular, allowMissingColumns=True)
+    return top_k(both, ["user_id"], ["basis", "position"], k).select(
+        "user_id", "place", "item_id", "basis", "score", "n_raters"
+    )
+
+
 def _user_votes(links: DataFrame, opinions: DataFrame, cells: DataFrame, k: int) -> DataFrame:
     """All votes for every item that can reach a user's first ``k`` places.
 
-    Someone who rated most of the catalogue is everyone's neighbour, and unrolling them would give
-    users times items rows. Each user's most prolific neighbour is therefore handled apart.
+    Those who rated most of the catalogue are everyone's neighbours, and unrolling them would give
+    users times items rows. They vote only on the cells that ``_contenders`` selects.
     """
     counts = cells.groupBy(F.col("user_id").alias("neighbour_id")).count()
-    large = counts.where(F.col("count") > PROLIFIC)
-    if large.count() == 0:
+    prolific = materialize(counts.where(F.col("count") > PROLIFIC))
+    if prolific.isEmpty():
         return spread_join(opinions, links, "neighbour_id").select(*VOTE)
-    order = [F.desc("count"), "neighbour_id"]
-    apart = top_k(spread_join(links, large, "neighbour_id"), ["user_id"], order, 1)
-    apart = materialize(apart.select(*links.columns))
-    ordinary = links.join(apart, ["user_id", "neighbour_id"], "left_anti")
+    ordinary = spread_join(links, prolific, "neighbour_id", "left_anti")
     votes = spread_join(opinions, ordinary, "neighbour_id").select(*VOTE)
+    apart, theirs = (
+        materialize(spread_join(rows, prolific, "neighbour_id", "left_semi"))
+        for rows in (links, opinions)
+    )
     seen = votes.select(*CELL).unionByName(cells.select(*CELL)).distinct()
-    their_opinions = spread_join(opinions, large, "neighbour_id", "left_semi")
-    return votes.unionByName(_deciding_votes(apart, their_opinions, seen, k))
+    asked = spread_join(_contenders(apart, theirs, seen, k), apart, "user_id")
+    return votes.union(spread_join(asked, theirs, ["item_id", "neighbour_id"]).select(*VOTE))
 
 
-def _deciding_votes(links: DataFrame, opinions: DataFrame, seen: DataFrame, k: int) -> DataFrame:
-    """The votes of each user's one linked neighbour that can matter.
+def _contenders(links: DataFrame, opinions: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+    """The cells already ``seen`` that a user's linked neighbours rated, and the best of the rest.
 
-    Those are the votes on cells already ``seen``, and the best of the rest. An item known through
-    this neighbour alone scores the same as all others that they rated equally, so of each distinct
-    opinion only the ``k`` lowest unseen item ids can be placed.
+    Users with the same linked neighbours share a *panel*. Items known through the panel alone
+    score the same if all its members think alike of them, so of each such run only the ``k`` lowest
+    unseen item ids can be placed.
     """
-    opinion = ["neighbour_id", "rating"]
-    numbered = with_position(opinions, [*opinion, "item_id"])
-    runs = numbered.groupBy(*opinion).agg(
+    seats = links.selectExpr("user_id AS id", "neighbour_id AS member")
+    copies = Copies.find(seats)
+    panels = copies.sets.selectExpr("id AS user_id", "stand_in AS panel")
+    members = copies.reduce(seats).selectExpr("id AS panel", "member AS neighbour_id")
+    run = ["panel", "hash0", "hash1"]
+    verdicts = (
+        spread_join(opinions, members, "neighbour_id")
+        .groupBy("panel", "item_id")
+        .agg(*set_hashes("neighbour_id", "rating"))
+    )
+    numbered = with_position(verdicts, [*run, "item_id"])
+    runs = numbered.groupBy(*run).agg(
         F.min("position").alias("first"), F.max("position").alias("last")
     )
-    asked = spread_join(seen, links, "user_id")
-    on_seen = materialize(asked.join(numbered, ["item_id", "neighbour_id"]).select(*VOTE))
-    n_seen = on_seen.groupBy("user_id", "rating").agg(F.count("*").alias("n_seen"))
+    asked = spread_join(seen, panels, "user_id")
+    on_seen = materialize(spread_join(asked, numbered, ["item_id", "panel"]))
+    n_seen = on_seen.groupBy("user_id", *run).agg(F.count("*").alias("n_seen"))
     reach = F.least("last", F.col("first") + F.zeroifnull("n_seen") + k - 1)
     leading = (
-        spread_join(links, runs, "neighbour_id")
-        .join(n_seen, ["user_id", "rating"], "left")
-        .select("user_id", "weight", F.explode(F.sequence("first", reach)).alias("position"))
+        spread_join(panels, runs, "panel")
+        .join(n_seen, ["user_id", *run], "left")
+        .select("user_id", F.explode(F.sequence("first", reach)).alias("position"))
     )
-    return spread_join(leading, numbered, "position").select(*VOTE).union(on_seen).distinct()
+    best = spread_join(leading, numbered, "position")
+    return best.select(*CELL).union(on_seen.select(*CELL)).distinct()

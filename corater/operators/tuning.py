@@ -1,8 +1,9 @@
 """Experiments that compare neighbourhood predictors and their settings."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corater.functions.numeric import power_of_two_floor, rounded
@@ -13,6 +14,7 @@ from corater.operators.overlap import common_members, entries_by
 from corater.operators.pairs import PAIR
 from corater.operators.ratings import (
     CELL,
+    fold_of,
     mean_of_others,
     profile_totals,
     rating_cells,
@@ -62,17 +64,14 @@ def error_by_activity(model: NeighbourModel, holdout: DataFrame) -> DataFrame:
     )
 
 
-def overlap_sweep(
-    cells: DataFrame, holdout: DataFrame, side: str, overlaps: Sequence[int]
-) -> DataFrame:
-    """Graph size, coverage and error for each minimum overlap, from one graph at the lowest."""
+def overlap_sweep(model: NeighbourModel, holdout: DataFrame, overlaps: Sequence[int]) -> DataFrame:
+    """Graph size, coverage and error for each minimum overlap, from a model fitted at the lowest."""
 
     def per_overlap(rows: DataFrame) -> DataFrame:
         return rows.withColumn("min_overlap", each(overlaps))
 
-    model = NeighbourModel.fit(cells, side, min(overlaps))
     votes = per_overlap(model.votes(holdout)).where("n_shared >= min_overlap")
-    predictions = blend(per_overlap(holdout.select(*CELL)), votes, model.means, side)
+    predictions = blend(per_overlap(holdout.select(*CELL)), votes, model.means, model.side)
     scores = prediction_errors(predictions, holdout).groupBy("min_overlap").agg(*coverage())
     sizes = (
         per_overlap(model.graph)
@@ -91,13 +90,10 @@ def cross_validate_users(
     found once. They give the graph of every fold, and they are also its votes: a held-out cell's
     neighbours are the other raters of its item.
     """
-
-    def fold_of(user: str, item: str) -> Column:
-        folds = F.lit(n_folds)
-        return F.pmod(F.pmod(user, folds) + F.pmod(item, folds), folds).cast("int")
+    fold = partial(fold_of, n_folds=n_folds)
 
     def in_training(rows: DataFrame, item: str, *users: str) -> DataFrame:
-        held_out_in = [fold_of(user, item) for user in users]
+        held_out_in = [fold(user, item) for user in users]
         return rows.withColumn("fold", each(range(n_folds))).where(~F.col("fold").isin(held_out_in))
 
     cells = rating_cells(ratings)
@@ -115,8 +111,8 @@ def cross_validate_users(
         co_ratings.selectExpr(
             *PAIR, "member AS item_id", f"{both_ways} AS (user_id, neighbour_id, rating)"
         )
-        .withColumn("fold", fold_of(*CELL))
-        .where(F.col("fold") != fold_of("neighbour_id", "item_id"))
+        .withColumn("fold", fold(*CELL))
+        .where(F.col("fold") != fold("neighbour_id", "item_id"))
     )
     weighted = spread_join(offers, graphs.where(rounded("score") != 0), [*PAIR, "fold"])
     neighbours = profiles.withColumnRenamed("user_id", "neighbour_id")
@@ -124,10 +120,10 @@ def cross_validate_users(
     votes = spread_join(weighted, neighbours, ["neighbour_id", "fold"]).select(
         *CELL, "fold", F.col("score").alias("weight"), deviation.alias("rating")
     )
-    targets = cells.select(*CELL, fold_of(*CELL).alias("fold"))
+    targets = cells.select(*CELL, fold(*CELL).alias("fold"))
     scores = (
         prediction_errors(blend(targets, votes, profiles, "user").drop("fold"), ratings, "left")
-        .groupBy(fold_of(*CELL).alias("fold"))
+        .groupBy(fold(*CELL).alias("fold"))
         .agg(F.count("*").alias("n_test"), *coverage())
     )
     return _complete("fold", range(n_folds), scores)

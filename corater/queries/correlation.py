@@ -79,6 +79,6 @@ def _shown(graph: DataFrame) -> DataFrame:
 
 
 def _explained(tables: Tables, cells: DataFrame, side: str) -> DataFrame:
-    graph = NeighbourModel.fit(cells, side).graph
+    graph = NeighbourModel.fit_for(tables.holdout(), cells, side).graph
     rows = neighbourhood.rated_neighbours(tables.holdout(), cells, graph, side)
     return rows.withColumn("weight", rounded("weight")).drop("n_shared")

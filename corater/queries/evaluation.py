@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from corater.jobs import predict
 from corater.jobs.neighbours import recommender
 from corater.operators import evaluation, tuning
 from corater.operators.neighbourhood import NeighbourModel
@@ -42,7 +43,8 @@ def rmse_by_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = tables.training_cells()
 
     def compare(side: str) -> DataFrame:
-        return tuning.compare_combiners(NeighbourModel.fit(cells, side), tables.holdout())
+        holdout = tables.holdout()
+        return tuning.compare_combiners(NeighbourModel.fit_for(holdout, cells, side), holdout)
 
     user, item = concurrently(spark, compare, SIDES).values()
     return user.unionByName(item).select("predictor", "n_scored", "n_dropped", "rmse")
@@ -58,7 +60,15 @@ def error_by_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def min_overlap_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Graph size, coverage and error by how many items two users must share to be correlated."""
     tables = Tables(spark, data_dir)
-    return tuning.overlap_sweep(tables.training_cells(), tables.holdout(), "user", SWEPT_OVERLAPS)
+    model = NeighbourModel.fit(tables.training_cells(), "user", min(SWEPT_OVERLAPS))
+    return tuning.overlap_sweep(model, tables.holdout(), SWEPT_OVERLAPS)
+
+
+def tune_item_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Graph size, coverage and error by how many raters two items must share, and the best."""
+    tables = Tables(spark, data_dir)
+    sources = tables.paths("ratings", "holdout_ratings")
+    return predict.tune_item_overlap(spark, *sources, tables.output()).table
 
 
 def item_pruning_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +97,7 @@ def recommendation_precision_recall(spark: SparkSession, data_dir: str) -> DataF
     cells = tables.training_cells()
 
     def judge(side: str) -> DataFrame:
-        lists = recommend(recommender(cells, side))
+        lists = recommend(recommender(cells, side), users=tables.holdout())
         return evaluation.ranking_precision_recall(lists, tables.holdout())
 
     return labelled("recommender", concurrently(spark, judge, SIDES))
@@ -95,4 +105,5 @@ def recommendation_precision_recall(spark: SparkSession, data_dir: str) -> DataF
 
 def _scored(tables: Tables, cells: DataFrame, side: str) -> DataFrame:
     holdout = tables.holdout()
-    return evaluation.prediction_errors(NeighbourModel.fit(cells, side).predict(holdout), holdout)
+    model = NeighbourModel.fit_for(holdout, cells, side)
+    return evaluation.prediction_errors(model.predict(holdout), holdout)

@@ -10,10 +10,12 @@ from corater.queries.tables_sql import (
     predictor,
     recommendations,
     statement,
+    votes,
 )
 
 _SIDES = ("user", "item")
 _OVERLAPS = (3, 4, 6, 8, 10)
+_ITEM_OVERLAPS = (2, 3, 4, 6, 10)
 _ERROR = "round(abs(rating - prediction), 9)"
 _RMSE = "sqrt(avg((rating - prediction) ** 2)) AS rmse"
 _FALLBACKS = "count(*) FILTER (n_neighbours = 0) AS n_fallback"
@@ -90,6 +92,26 @@ MIN_OVERLAP_SWEEP = statement(
     ),
 )
 
+_ITEM_TRIALS = _ALL(
+    f"""SELECT {n} AS min_overlap, (SELECT count(*) FROM graph{n}) AS n_pairs, {_COVERAGE}
+    FROM held JOIN from{n} USING (user_id, item_id)"""
+    for n in _ITEM_OVERLAPS
+)
+
+TUNE_ITEM_OVERLAP = statement(
+    TYPED_SPLIT,
+    SIMILAR_ITEM_VOTES,
+    *(
+        f"""graph{n} AS (SELECT * FROM by_similar_graph WHERE n_shared >= {n}),
+        {votes(f"votes{n}", "cells", f"graph{n}", "item")},
+        {predictions(f"from{n}", "held", "training", f"votes{n}", "item")}"""
+        for n in _ITEM_OVERLAPS
+    ),
+    select=f"""
+    SELECT *, row_number() OVER (ORDER BY round(rmse, 9), min_overlap) = 1 AS is_best
+    FROM ({_ITEM_TRIALS})""",
+)
+
 ITEM_PRUNING_EFFECT = statement(
     TYPED_SPLIT,
     BY_ITEMS,

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corater.jobs import neighbours, predict
+from corater.jobs import neighbours, predict, refresh
 from corater.jobs.base import Outcome
 from corater.operators import neighbourhood
 from corater.operators.neighbourhood import NeighbourModel
@@ -72,7 +72,8 @@ def correct_range(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = tables.training_cells()
 
     def corrected(side: str) -> DataFrame:
-        return neighbourhood.corrections(NeighbourModel.fit(cells, side).predict(tables.holdout()))
+        model = NeighbourModel.fit_for(tables.holdout(), cells, side)
+        return neighbourhood.corrections(model.predict(tables.holdout()))
 
     return labelled("predictor", concurrently(spark, corrected, SIDES))
 
@@ -80,8 +81,8 @@ def correct_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def rescale_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions from all correlated items, negative ones included, stretched from 1 to 5."""
     tables = Tables(spark, data_dir)
-    predictions = NeighbourModel.fit(tables.training_cells(), "item").predict(tables.holdout())
-    return neighbourhood.rescale(predictions.select(*PREDICTION_FIELDS))
+    model = NeighbourModel.fit_for(tables.holdout(), tables.training_cells(), "item")
+    return neighbourhood.rescale(model.predict(tables.holdout()).select(*PREDICTION_FIELDS))
 
 
 def recommend_user_based(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +95,25 @@ def recommend_item_based(spark: SparkSession, data_dir: str) -> DataFrame:
     return _recommended(Tables(spark, data_dir), "item")
 
 
+def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unrated items for every user: from correlated users, and then the most popular."""
+    tables = Tables(spark, data_dir)
+    return neighbours.recommend_for_all(spark, tables.path("ratings"), tables.output()).table
+
+
+def refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the feed changes the stored top-ten lists from similar items."""
+    tables = Tables(spark, data_dir)
+    sources = tables.paths("ratings", "rating_feed")
+    return refresh.refresh_recommendations(spark, *sources, tables.output()).table
+
+
+def blend_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test cell's user-based, item-based and factor predictions, and their learned blend."""
+    details = Tables(spark, data_dir).output()
+    return predict.predict_blended(spark, *_typed(spark, data_dir), details=details).table
+
+
 def _with_support(job: Callable[..., Outcome], spark: SparkSession, data_dir: str) -> DataFrame:
     """A job's predictions on the typed tables, each with the number of neighbours behind it."""
     outcome = job(spark, *_typed(spark, data_dir), details=Tables(spark, data_dir).output())

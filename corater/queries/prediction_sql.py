@@ -4,10 +4,12 @@ from corater.queries.correlation_sql import AUGMENTED
 from corater.queries.tables_sql import (
     BY_ITEMS,
     BY_USERS,
+    EVENTS,
     SIMILAR_ITEM_VOTES,
     TEXT_SPLIT,
     TYPED_RATINGS,
     TYPED_SPLIT,
+    USABLE,
     graph,
     predictions,
     recommendations,
@@ -104,3 +106,33 @@ RECOMMEND_USER_BASED = statement(
 RECOMMEND_ITEM_BASED = statement(
     TYPED_RATINGS, recommendations("lists", "rated", "item"), select="SELECT * FROM lists"
 )
+
+RECOMMEND_WITH_FALLBACK = statement(
+    TYPED_RATINGS,
+    recommendations("lists", "rated", "user"),
+    "items AS (SELECT item_id, count(*) AS n_raters FROM lists_cells GROUP BY ALL)",
+    select="""
+    SELECT user_id,
+           row_number() OVER (PARTITION BY user_id ORDER BY own, n_raters DESC, item_id)::INT
+               AS place,
+           item_id, if(own IS NULL, 'popular', 'neighbours') AS basis, score, n_raters
+    FROM (SELECT DISTINCT user_id FROM ratings WHERE user_id IS NOT NULL) CROSS JOIN items
+    ANTI JOIN rated USING (user_id, item_id)
+    LEFT JOIN (SELECT user_id, item_id, score, place AS own FROM lists) USING (user_id, item_id)
+    QUALIFY place <= 10""",
+)
+
+REFRESH_RECOMMENDATIONS = statement(
+    TYPED_RATINGS,
+    EVENTS,
+    f"later AS (FROM rated UNION ALL SELECT user_id, item_id, rating FROM events WHERE {USABLE})",
+    recommendations("old_lists", "rated", "item"),
+    recommendations("new_lists", "later", "item"),
+    select="""
+    SELECT user_id, item_id,
+           CASE WHEN o.place IS NULL THEN 'added' WHEN n.place IS NULL THEN 'removed'
+                ELSE 'changed' END AS outcome,
+           o.place AS old_place, n.place AS new_place, o.score AS old_score, n.score AS new_score
+    FROM old_lists o FULL JOIN new_lists n USING (user_id, item_id)
+    WHERE o.place IS DISTINCT FROM n.place OR o.score <> n.score""",
+)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from corater.functions.numeric import rounded
 from corater.jobs import ingest, refresh
 from corater.operators import matrix, ratings
+from corater.operators.correlation import MIN_OVERLAP
 from corater.operators.overlap import entries_by
 from corater.plans.branches import concurrently, labelled
 from corater.plans.scratch import materialize
@@ -71,6 +72,12 @@ def activity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.activity_distribution(Tables(spark, data_dir).ratings())
 
 
+def rating_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dense core of the matrix, where all have as many ratings as a correlation needs."""
+    cells = ratings.cells_of(ratings.usable(Tables(spark, data_dir).ratings()))
+    return matrix.dense_core(cells, MIN_OVERLAP["user"], MIN_OVERLAP["item"])
+
+
 def dense_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users and items numbered from 0 without gaps."""
     tables = Tables(spark, data_dir)

@@ -7,9 +7,10 @@ import pytest
 
 from corater.jobs import factors
 from corater.operators import als, top_scores
+from corater.operators.blending import blend_out_of_fold
 from corater.operators.ratings import usable
 from corater.queries import factors as queries
-from corater.queries.prediction import predict_model_based
+from corater.queries.prediction import blend_predictors, predict_model_based
 from corater.queries.tables import Tables
 from corater.sources.inputs import Inputs, read_feed
 from tests.dense import assert_same_vectors, best_fit, vectors_of
@@ -27,19 +28,20 @@ def test_fit_keeps_extreme_ids_apart_and_solves_users_last(spark, awkward_dir):
     table = queries.als_fit(spark, awkward_dir)
     users, items = vectors_of(table)
     assert items.keys() == {item for _, item, _ in triples}
-    assert_same_vectors(users, best_fit(triples, items), 1e-4)
+    assert_same_vectors(users, best_fit(triples, items), 1e-9)
     totals = rows_of(table.groupBy("side").sum("n_ratings"))
     assert totals == [("item", len(triples)), ("user", len(triples))]
 
 
-@pytest.mark.parametrize("limit", ["BLOCK_ROWS", "MAX_SOLVER_IDS"])
-def test_fit_beyond_the_limits_of_the_block_solver(spark, sample_dir, monkeypatch, limit):
-    monkeypatch.setattr(als, limit, 200)
-    training = Tables(spark, sample_dir).training()
-    users, items = vectors_of(als.fit(training, als.Settings(iterations=5)).factors)
-    triples = rows_of(training)
-    assert_same_vectors(users, best_fit(triples, items), 1e-9)
-    assert errors_of(triples, users, items).std() < np.std([rating for *_, rating in triples])
+def test_the_loss_curve_ends_at_the_fitted_model(spark, sample_dir):
+    triples = rows_of(Tables(spark, sample_dir).training())
+    users, items = vectors_of(queries.als_fit(spark, sample_dir))
+    error = np.mean(errors_of(triples, users, items) ** 2)
+    norms = np.mean([users[u] @ users[u] + items[i] @ items[i] for u, i, _ in triples])
+    curve = rows_of(queries.als_loss_curve(spark, sample_dir))
+    assert curve[-1] == pytest.approx((10, len(triples), error + 0.5 * norms, error**0.5), rel=1e-9)
+    assert all(later[2] <= earlier[2] for earlier, later in pairwise(curve))
+    assert error**0.5 < np.std([rating for *_, rating in triples])
 
 
 def test_predictions_beat_the_mean(spark, larger_dir):
@@ -58,20 +60,48 @@ def test_predictions_beat_the_mean(spark, larger_dir):
 def test_the_whole_job_stretches_its_predictions(spark, larger_dir):
     rows = rows_of(predict_model_based(spark, larger_dir))
     predicted = {(user, item): value for user, item, value in rows}
-    path = Tables(spark, larger_dir).path("holdout_lines")
-    triples = rows_of(usable(Inputs(spark).ratings(path, header="first")))
-    held = [triple for triple in triples if triple[:2] in predicted]
+    rated, tested = Tables(spark, larger_dir).paths("rating_lines", "holdout_lines")
+    triples = rows_of(usable(Inputs(spark).ratings(tested, header="first")))
+    users, items, _ = map(set, zip(*set(rows_of(usable(Inputs(spark).ratings(rated)))) - set(triples)))
+    held = [triple for triple in triples if triple[0] in users and triple[1] in items]
     assert rows == [(user, item, predicted[user, item]) for user, item, _ in held]
     assert (min(predicted.values()), max(predicted.values())) == (1, 5)
     assert np.corrcoef([row[2] for row in held], [row[2] for row in rows])[0, 1] > 0.5
 
 
-def test_tuning_marks_the_lowest_held_out_error(spark, sample_dir):
-    rows = queries.als_tune(spark, sample_dir).collect()
+def test_tuning_marks_the_lowest_held_out_error(spark, larger_dir):
+    rows = queries.als_tune(spark, larger_dir).collect()
     assert sorted(row[:2] for row in rows) == [(4, 1), (4, 50), (8, 1), (8, 50)]
     assert len({row.n_scored for row in rows}) == 1
     assert [row for row in rows if row.is_best] == [min(rows, key=lambda row: row.holdout_rmse)]
     assert all(row.train_rmse < row.holdout_rmse for row in rows)
+    tables = Tables(spark, larger_dir)
+    users, items, ratings = zip(*rows_of(tables.training()))
+    users, items = set(users), set(items)
+    held = np.array([r for user, item, r in rows_of(tables.holdout()) if user in users and item in items])
+    assert rows[0].n_scored == len(held)
+    assert min(row.holdout_rmse for row in rows) < np.mean((held - np.mean(ratings)) ** 2) ** 0.5
+
+
+def test_the_blend_is_fitted_on_other_folds_and_beats_each_predictor(spark, larger_dir):
+    cells = {row[:2]: row[2:] for row in rows_of(blend_predictors(spark, larger_dir))}
+    assert all(fold == sum(cell) % 5 for cell, (fold, *_) in cells.items())
+    held = rows_of(Tables(spark, larger_dir).holdout())
+    rows = np.array([(*cells[user, item], r) for user, item, r in held if (user, item) in cells])
+    folds, blended, ratings = rows[:, 0], rows[:, 4], rows[:, 5]
+    terms = np.column_stack([np.ones(len(rows)), rows[:, 1:4]])
+    for fold in range(5):
+        weights = np.linalg.lstsq(terms[folds != fold], ratings[folds != fold])[0]
+        assert blended[folds == fold] == pytest.approx(terms[folds == fold] @ weights)
+    *single, together = np.mean((rows[:, 1:5] - ratings[:, None]) ** 2, axis=0)
+    assert together < min(single)
+
+
+def test_a_blend_from_too_few_rows_takes_the_shortest_weights(spark):
+    cells = frame(spark, [(0, 0, 2.0), (0, 1, 3.0)], "user_id long, item_id long, guess double")
+    held = frame(spark, [(0, 0, 5.0)] * 2, "user_id long, item_id long, rating double")
+    blended = rows_of(blend_out_of_fold(cells, held, ["guess"]), "fold", "prediction")
+    assert_same_rows(blended, [(0, None), (1, 7.0)])
 
 
 def test_resumed_training_equals_an_unbroken_run(spark, awkward_dir, tmp_path, monkeypatch):
@@ -145,9 +175,25 @@ def test_top_scores_equal_a_full_ranking(spark, monkeypatch, rank, n_centres):
     assert_same_rows(rows_of(lists), expected)
 
 
-def test_every_user_gets_ten_unrated_items(spark, sample_dir):
+@pytest.fixture(scope="module")
+def fitted_on_all(spark, sample_dir):
+    return vectors_of(als.fit(usable(Tables(spark, sample_dir).ratings())).factors)
+
+
+def test_every_user_gets_the_ten_best_unrated_items(spark, sample_dir, fitted_on_all):
+    users, items = fitted_on_all
     rated = set(rows_of(usable(Tables(spark, sample_dir).ratings()), "user_id", "item_id"))
     rows = rows_of(queries.als_recommend(spark, sample_dir))
-    users = sorted({user for user, _ in rated})
     assert [row[:2] for row in rows] == [(user, place) for user in users for place in range(1, 11)]
     assert not rated & {(user, item) for user, _, item, _ in rows}
+    scores = pytest.approx([score for *_, score in rows])
+    assert [users[user] @ items[item] for user, _, item, _ in rows] == scores
+    unrated = ([u @ v for item, v in items.items() if (user, item) not in rated] for user, u in users.items())
+    assert [score for own in unrated for score in sorted(own, reverse=True)[:10]] == scores
+
+
+def test_the_users_of_the_feed_are_folded_in(spark, sample_dir, fitted_on_all):
+    users, items = fitted_on_all
+    events = rows_of(usable(read_feed(spark, Tables(spark, sample_dir).path("rating_feed"))))
+    found = dict(rows_of(queries.als_fold_in(spark, sample_dir), "user_id", "features"))
+    assert_same_vectors(found, best_fit([row for row in events if row[0] not in users], items), 1e-9)

@@ -1,6 +1,9 @@
 """Whole jobs on text files through the command line, reruns, and refreshes after a stop."""
 
 import json
+import os
+import shutil
+from itertools import product
 
 import pytest
 
@@ -8,12 +11,21 @@ from corater import cli
 from corater.jobs import refresh
 from corater.queries.ratings_sql import MERGE_RATING_FEED
 from corater.queries.tables import Tables
-from corater.queries.tables_sql import EVENTS, TYPED_RATINGS, USABLE, cells, graph, statement
+from corater.queries.tables_sql import (
+    EVENTS,
+    TYPED_RATINGS,
+    USABLE,
+    cells,
+    graph,
+    recommendations,
+    statement,
+)
 from corater.sources.inputs import FEED_SCHEMA
 from corater.sources.keyed_table import KeyedTable
 from tests import awkward
 from tests.example import HELD_OUT, MATRIX
 from tests.support import (
+    assert_same_rows,
     assert_same_table,
     by_pair,
     from_half,
@@ -25,6 +37,8 @@ from tests.support import (
     write_rows,
 )
 
+ALL_ROWS = f"(FROM rated UNION ALL SELECT user_id, item_id, rating FROM events WHERE {USABLE})"
+
 
 @pytest.fixture
 def run(spark, capsys):
@@ -64,9 +78,42 @@ def test_a_rerun_replaces_the_output_whole(spark, run, files):
     assert rows_of(rejected, "source", "line_id", "line") == [("ratings", 24, "x,1,1")]
 
 
-def test_a_job_never_writes_over_its_input(run, files, tmp_path):
-    with pytest.raises(ValueError, match="would replace ratings"):
-        run("jaccard-join", files[0], tmp_path)
+def test_a_job_never_writes_over_its_input(spark, run, files, tmp_path):
+    table = tmp_path / "data" / "in"
+    run("load-ratings", files[0], table)
+    (tmp_path / "link").symlink_to(table)
+    relative = os.path.relpath(table, spark._jvm.System.getProperty("user.dir"))
+    spellings = [table, relative, f"{table}/../in/", f"file:{table}", table.as_uri(), tmp_path / "link"]
+    attempts = [*product(spellings, spellings), (table, table.parent), (table, table / "year=2024")]
+    for ratings, output in [*attempts, (f"{tmp_path}/d*/{{in,other}}", table)]:
+        with pytest.raises(ValueError, match="would replace ratings"):
+            run("jaccard-join", ratings, output)
+    assert spark.read.parquet(str(table)).count() == 22
+
+
+def test_the_search_budget_is_an_option(run, files):
+    ratings, _, output = files
+    assert run("jaccard-join", ratings, output, "--n-hashes", 90, "--band-rows", 90)["n_found"] == 3
+    narrow = ["--method", "beam", "--n-bits", 8, "--n-permutations", 1, "--width", 2]
+    assert 0 < run("jaccard-join", ratings, output, *narrow)["n_found"] <= 4
+
+
+def test_the_item_overlap_is_an_option_and_can_be_tuned(run, files):
+    lines = {}
+    for overlap in (2, 10):
+        assert run("predict-item-based", *files, "--min-overlap", overlap)["lines_set_aside"] == 1
+        lines[overlap] = lines_in(files[2])
+    assert lines[2] != lines[10] and len(lines[2]) == len(lines[10]) > 0
+    best = run("tune-item-overlap", *files)["min_overlap"]
+    tuned = lines_in(files[2])
+    run("predict-item-based", *files, "--min-overlap", best)
+    assert lines_in(files[2]) == tuned
+
+
+def test_the_factor_model_predicts_from_text_files(run, files):
+    report = run("predict-model-based", *files, "--iterations", 2)
+    values = [float(line.rpartition(" ")[2]) for line in lines_in(files[2])]
+    assert (report["n_scored"], len(values), min(values), max(values)) == (6, 6, 1, 5)
 
 
 def test_ground_truth_serves_as_listed_pairs(run, files, tmp_path):
@@ -115,7 +162,7 @@ def test_a_query_can_be_stored(run, sample_dir, tmp_path):
 
 
 class TestRefresh:
-    """Two overlapping feeds, the second stopped at its last write and then applied twice."""
+    """Two overlapping feeds. The second is stopped before each of its writes, and then repeated."""
 
     @pytest.fixture
     def apply_feeds(self, spark, awkward_dir, tmp_path, monkeypatch):
@@ -126,23 +173,33 @@ class TestRefresh:
 
         def apply(job, n_writes):
             job(spark, ratings, first, store)
-            writes, commit = [], KeyedTable.apply
+            unbroken = job(spark, ratings, second, shutil.copytree(store, f"{store}-unbroken"))
+            stopped, commit = set(), KeyedTable.apply
 
-            def stopping(table, changes):
-                writes.append(table)
-                if len(writes) == n_writes:
+            def stopping(table, *arguments):
+                if table._path not in stopped:
+                    stopped.add(table._path)
                     raise InterruptedError
-                return commit(table, changes)
-
-            with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-                patch.setattr(KeyedTable, "apply", stopping)
-                job(spark, ratings, second, store)
-            job(spark, ratings, second, store)
+                return commit(table, *arguments)
+
+            monkeypatch.setattr(KeyedTable, "apply", stopping)
+            for _ in range(n_writes):
+                with pytest.raises(InterruptedError):
+                    job(spark, ratings, second, store)
+            resumed = job(spark, ratings, second, store)
+            assert resumed.report == unbroken.report != {}
+            assert_same_rows(rows_of(resumed.table), rows_of(unbroken.table))
             assert job(spark, ratings, second, store).report == {}
             return store
 
         return apply
 
+    def test_recommendations(self, spark, awkward_dir, apply_feeds):
+        store = refresh.RecommendationStore(spark, apply_feeds(refresh.refresh_recommendations, 3))
+        tables = TYPED_RATINGS, EVENTS, recommendations("lists", ALL_ROWS, "item")
+        sql = statement(*tables, select="SELECT user_id, item_id, place, score FROM lists")
+        assert_same_table(store.lists.read(), run_sql(sql, awkward_dir))
+
     def test_current_ratings(self, spark, awkward_dir, apply_feeds):
         stored = refresh.current_ratings(spark, apply_feeds(refresh.merge_feed, 1)).read()
         expected = run_sql(MERGE_RATING_FEED, awkward_dir).drop_columns("outcome")
@@ -155,7 +212,6 @@ class TestRefresh:
 
     def test_user_graph(self, spark, awkward_dir, apply_feeds):
         store = refresh.UserGraphStore(spark, apply_feeds(refresh.refresh_user_graph, 2))
-        rows = f"(FROM rated UNION ALL SELECT user_id, item_id, rating FROM events WHERE {USABLE})"
-        tables = TYPED_RATINGS, EVENTS, cells("cells", rows), graph("pairs", "cells", "user", 6)
+        tables = TYPED_RATINGS, EVENTS, cells("cells", ALL_ROWS), graph("pairs", "cells", "user", 6)
         sql = statement(*tables, select="SELECT id_a, id_b, score FROM pairs")
         assert_same_table(store.pairs.read(), run_sql(sql, awkward_dir))

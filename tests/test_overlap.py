@@ -1,6 +1,7 @@
 """The exact searches against brute force, and their work in the presence of hot keys."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 
 import pytest
@@ -9,15 +10,24 @@ from pyspark.sql import functions as F
 from corater.functions.measures import Cosine, Jaccard
 from corater.operators.components import connected_components, similar_groups
 from corater.operators.correlation import correlate
+from corater.operators.evaluation import judge_measures
 from corater.operators.matrix import member_sets
 from corater.operators.neighbourhood import NeighbourModel
-from corater.operators.overlap import common_members, overlapping_pairs, similar_candidates
+from corater.operators.overlap import (
+    common_members,
+    entries_by,
+    overlapping_pairs,
+    similar_candidates,
+)
 from corater.operators.pair_counts import threshold_sweep
 from corater.operators.pairs import oriented
-from corater.operators.ratings import rating_cells
+from corater.operators.ratings import TRIPLE, cells_of, rating_cells, usable
+from corater.operators.recommend import recommend
 from corater.operators.search import audit_recall
 from corater.operators.similarity import exact_join, most_similar
 from corater.plans.scratch import materialize
+from corater.queries.ratings import rating_core
+from corater.queries.tables import Tables
 from corater.sources.inputs import RATING_SCHEMA
 from tests.support import by_pair, configured, entries_of, frame, overlaps_of, rows_of
 
@@ -94,6 +104,69 @@ def test_sets_are_cut_into_pieces(spark):
     assert rows_of(pieces) == expected
 
 
+def test_the_dense_core_is_what_peeling_leaves(spark, sample_dir):
+    cells = rows_of(cells_of(usable(Tables(spark, sample_dir).ratings())), *TRIPLE)
+    rounds = []
+    while cells not in rounds:
+        rounds.append(cells)
+        users, items, _ = map(Counter, zip(*cells))
+        cells = [cell for cell in cells if users[cell[0]] >= 6 and items[cell[1]] >= 2]
+    expected = [(user, item, rating, users[user], items[item]) for user, item, rating in cells]
+    assert rows_of(rating_core(spark, sample_dir)) == expected and len(rounds) > 2
+
+
+class TestUsersWhoRateEverything:
+    """Three users rate every item, and so does one more of its own. All item pairs then overlap."""
+
+    N = 60_000
+    PAIRS = N * (N - 1) // 2
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def cells(cls, spark):
+        rows = spark.range(cls.N).selectExpr("explode(array(-1L, -2L, -3L, id)) AS user_id", "id")
+        return rating_cells(rows.selectExpr("user_id", "id AS item_id", "1D + id % 5 AS rating"))
+
+    @pytest.fixture
+    def entries(self, cells):
+        return entries_by(cells, "item")
+
+    def test_nearest_sets(self, entries):
+        nearest = most_similar(entries, k=2).where("id IN (1, 77)").drop("place")
+        assert rows_of(nearest) == [(*pair, 3, 0.75) for pair in [(1, 0), (1, 2), (77, 0), (77, 1)]]
+
+    def test_pair_counts(self, entries):
+        assert rows_of(threshold_sweep(entries, [10, 70])) == [
+            ("cosine", 10, self.PAIRS, self.N),
+            ("cosine", 70, self.PAIRS, self.N),
+            ("jaccard", 10, self.PAIRS, self.N),
+            ("jaccard", 70, 0, 0),
+        ]
+
+    def test_families(self, entries):
+        assert rows_of(similar_groups(entries, Cosine()).drop("id").distinct()) == [(0, self.N)]
+
+    def test_precision_and_recall(self, spark, entries):
+        judged = judge_measures(entries, frame(spark, [(5, 3), (5, -1)], "id_a long, id_b long"))
+        assert rows_of(judged, "tp", "n_found") == [(1, self.PAIRS)] * 2
+
+    def test_predictions_from_all_items(self, spark, cells):
+        varied = cells.withColumn("rating", F.col("rating") + F.least("user_id", F.lit(0)))
+        targets = spark.range(1_000).selectExpr("id AS user_id", "id + 1 AS item_id")
+        predicted = NeighbourModel.fit_for(targets, varied, "item").predict(targets)
+        assert rows_of(predicted, "user_id", "prediction") == [(n, 1 + n % 5) for n in range(1_000)]
+
+    def test_recommendations_for_their_followers(self, spark, cells):
+        followers = spark.range(self.N, self.N + 5_000).selectExpr(
+            "id AS user_id", f"explode(sequence(6 * (id - {self.N}), 6 * (id - {self.N}) + 5)) AS item_id"
+        )
+        more = rating_cells(followers.withColumn("rating", F.expr("1D + item_id % 5")))
+        lists = recommend(NeighbourModel.fit(cells.union(more), "user"), k=2, users=followers)
+        counts = rows_of(lists.groupBy("item_id").count())
+        # For three followers in five the top-rated items score above 5 and are pulled back.
+        assert counts == [(3, 3_000), (4, 1_999), (8, 3_000), (9, 1_999), (14, 2)]
+
+
 class TestHotKeys:
     """Inputs with billions of co-occurring pairs, which finish only if those are never listed."""
 

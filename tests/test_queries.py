@@ -1,9 +1,11 @@
-"""Every query with a fixed result against its brute-force statement in DuckDB."""
+"""The plans of every query, and each fixed result against its brute-force statement in DuckDB."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from corater.queries import (
     correlation_sql,
@@ -37,12 +39,25 @@ REPORT_ROWS = {
     "als_tune": 4,
     "lsh_banding_sweep": 5,
     "similarity_recall_audit": 2,
+    "tune_similarity_search": 9,
 }
+# Crossing tables, Python row by row, reading the review texts, and sending rows to a single task
+# that have not been aggregated or limited first.
+UNWANTED = re.compile(
+    r"Cartesian|NestedLoop|BatchEvalPython|review#"
+    r"|Exchange SinglePartition.*\n(?!.*(partial_|Limit|functions=\[\]|Range))"
+)
+
+
+def assert_plan_scales(table):
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert not (found := UNWANTED.search(plan)), plan[found.start() :]
+    return table
 
 
 def check_against_statement(spark, folder, name):
     expected = run_sql(STATEMENTS[name], folder)
-    assert_same_table(QUERIES[name](spark, folder), expected)
+    assert_same_table(assert_plan_scales(QUERIES[name](spark, folder)), expected)
     return expected.num_rows
 
 
@@ -58,10 +73,23 @@ class TestSampleTables:
     @pytest.fixture(scope="class")
     @classmethod
     def checks(cls, request, spark, sample_dir):
-        return check_selected(request, partial(check_against_statement, spark, sample_dir))
+        create_writer = DataFrameWriter.__init__
 
-    @pytest.mark.parametrize("name", STATEMENTS)
-    def test_matches_statement(self, checks, name):
+        def checking(writer, table):
+            assert_plan_scales(table)
+            create_writer(writer, table)
+
+        def check(name):
+            if name in STATEMENTS:
+                return check_against_statement(spark, sample_dir, name)
+            return assert_plan_scales(QUERIES[name](spark, sample_dir)).count()
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(DataFrameWriter, "__init__", checking)
+            return check_selected(request, check)
+
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_every_step_scales_and_any_statement_is_matched(self, checks, name):
         assert checks[name].result() > 0
 
 
