@@ -18,6 +18,9 @@ from corater.llm.suffix_dedup import without_repeats
 from corater.llm.tokenizing import document_examples
 from corater.plans.scratch import materialize
 
+# Fifty short words, which is longer than the stock lines that sound documents have in common.
+PASSAGE_BYTES = 240
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier rejects that trusts the documents labelled good, if there are any."""
@@ -31,8 +34,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeats of 400 bytes or more, drop what they empty, and recount ``n_chars``."""
-    return without_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut out repeated passages, drop the documents that this empties, and recount ``n_chars``."""
+    return without_repeats(docs, PASSAGE_BYTES).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
