@@ -3,20 +3,22 @@
 A *window* is a string of the length that counts as a repeat. Texts are cut into *phrases* at their
 minimisers (Schleimer, Wilkerson and Aiken, "Winnowing", 2003), so equal windows are cut alike
 wherever they stand. The consecutive windows that share their first cut form a *stretch*. The whole
-phrases that follow that cut in all of them are its *core*, and the few bytes on either side its
+phrases that follow that cut in all of them are its *core*, and the bytes on either side its
 *flanks*. Two windows are equal exactly if their cores are equal and their flanks are equal, so
 only the suffixes that begin at a cut need a rank.
 """
 
+import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import batched, chain, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 
-from corater.llm.arrays import mixed, offsets_of, run_bounds
+from corater.llm.arrays import GOLDEN, offsets_of, run_bounds
 
 # A position is a block number, a region in the block and a phrase in the region, in one integer.
 REGION_BITS = 23
@@ -28,9 +30,9 @@ SCAN_BYTES = 1 << 16
 WITNESSES = 2
 
 # A region is a run of ``n_windows`` windows from byte ``start`` of a document. Its ``content`` is
-# cut at ``cuts``. The n-th stretch has ``needs[n]`` phrases in its core, the windows from
-# ``bounds[n]`` up to ``bounds[n + 1]``, and flanks with the digest ``shapes[n]``. A region that
-# has enough witnesses in its block is not ranked, and has nulls in these five columns.
+# cut at ``cuts`` into phrases with the hashes ``symbols``. The n-th stretch has ``needs[n]``
+# phrases in its core, the windows from ``bounds[n]`` up to ``bounds[n + 1]``, and flanks with the
+# digest ``shapes[n]``. A region with enough witnesses in its block has nulls in these six columns.
 REGIONS = pa.schema(
     {
         "region": pa.int64(),
@@ -39,11 +41,18 @@ REGIONS = pa.schema(
         "n_windows": pa.int32(),
         "content": pa.binary(),
         "cuts": pa.list_(pa.int32()),
+        "symbols": pa.list_(pa.int64()),
         "needs": pa.list_(pa.int32()),
         "bounds": pa.list_(pa.int32()),
         "shapes": pa.list_(pa.binary()),
     }
 )
+# The windows of a region from ``at`` up to ``end``, each standing for ``n`` equal ones. They have
+# the core ``rank``, and the flanks of the first have the ``digest``.
+WINDOW_RUNS = pa.schema(
+    {"digest": pa.binary()} | dict.fromkeys(["rank", "n", "region", "at", "end"], pa.int64())
+)
+RUNS_PER_BATCH = 10_000
 
 
 class PhraseBlock:
@@ -52,9 +61,8 @@ class PhraseBlock:
     def __init__(self, texts: pa.Table, window: int) -> None:
         self.keys = texts["key"].to_pylist()
         self.texts = [CutText(data, window) for data in texts["text"].cast("binary").to_pylist()]
-        hashes = [text.phrase_hashes() for text in self.texts]
-        self.tokens = np.concatenate(hashes)
-        self.bounds = offsets_of([len(part) for part in hashes])
+        self.tokens = np.concatenate([text.symbols for text in self.texts])
+        self.bounds = offsets_of([len(text.symbols) for text in self.texts])
 
     def rows(self, number: int, magnitudes: np.ndarray) -> pa.Table:
         """The regions of windows in which no phrase is unique in the corpus."""
@@ -74,26 +82,24 @@ class CutText:
 
     def __init__(self, data: bytes, window: int) -> None:
         self.data, self.window = data, window
-        gram, self.span = min(max(window // 4, 1), 8), min(max(window // 6, 1), 64)
+        self.span = max(window // 4, 1)
+        gram = min(self.span, 8)
         # How far into a window its last run of ``span`` grams begins.
         self.last_run = window - gram - self.span + 1
         self.cuts, self.since = _minimisers(data if len(data) >= window else b"", gram, self.span)
-
-    def phrase_hashes(self) -> np.ndarray:
-        """A hash of the bytes between each two cuts."""
-        phrases = (self.data[start:end] for start, end in pairwise(self.cuts.tolist()))
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, phrases), np.uint64)
+        phrases = [data[start:end] for start, end in pairwise(self.cuts.tolist())]
+        self.symbols = np.fromiter(map(xxhash.xxh3_64_intdigest, phrases), np.uint64)
 
     def regions(self, unique: np.ndarray, seen: Counter[bytes]) -> Iterator[dict]:
         """The runs of windows that hold no ``unique`` phrase; ``seen`` counts their stretches."""
         since = np.append(self.since, len(self.data))
         stops = np.append(np.flatnonzero(unique), len(unique))
-        if len(stops) > len(unique):
-            return
         next_stop = stops[np.searchsorted(stops, np.arange(len(unique)))]
         until = np.minimum(since[1:-1], since[next_stop + 1] - self.last_run)
         until = np.minimum(until, len(self.data) - self.window + 1)
         stretches = np.flatnonzero(until > since[:-2])
+        if not len(stretches):
+            return
         starts, ends = since[stretches], until[stretches]
         ranked = np.empty(len(stretches), bool)
         for at, (start, end) in enumerate(zip(starts.tolist(), ends.tolist())):
@@ -124,6 +130,7 @@ class CutText:
         return {
             "content": content,
             "cuts": cuts.astype(np.int32),
+            "symbols": self.symbols[first:last].view(np.int64),
             "needs": (core_ends - np.arange(len(core_ends))).astype(np.int32),
             "bounds": bounds.astype(np.int32),
             "shapes": shapes,
@@ -134,13 +141,45 @@ class CutText:
         return np.searchsorted(self.since, cuts + self.last_run - self.span + 1, "right") - 1
 
 
+def unsettled_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``WINDOW_RUNS`` that are left open by comparing stretches of equal rank and salt.
+
+    A stretch has the ``head`` before its core and the ``tail`` after it. Without a salt a group is
+    complete, so only its unique windows are passed on, in runs. With one, every window is.
+    """
+    stretches = (stretch for batch in batches for stretch in batch.to_pylist())
+    groups = groupby(stretches, itemgetter("rank", "salt"))
+    runs = (run for _, group in groups for run in _open_runs(list(group)))
+    for rows in batched(runs, RUNS_PER_BATCH):
+        yield pa.record_batch(list(zip(*rows)), WINDOW_RUNS)
+
+
+def _open_runs(stretches: list[dict]) -> Iterator[tuple]:
+    flanks = [_flanks(row["head"], row["tail"], row["n_windows"]) for row in stretches]
+    counts = Counter(chain.from_iterable(flanks))
+    for row, own in zip(stretches, flanks):
+        runs = pairwise(range(len(own) + 1))
+        if row["salt"] is None:
+            unique = bytes(counts[pair] == 1 for pair in own) if row["n"] == 1 else b""
+            runs = [found.span() for found in re.finditer(b"\x01+", unique)]
+        for at, end in runs:
+            head, tail = own[at]
+            digest = xxhash.xxh3_128_digest(head + tail, len(head))
+            yield digest, row["rank"], row["n"], row["region"], row["at"] + at, row["at"] + end
+
+
+def _flanks(head: bytes, tail: bytes, n_windows: int) -> list[tuple[bytes, bytes]]:
+    shortest = len(tail) - n_windows + 1
+    return [(head[at:], tail[: shortest + at]) for at in range(n_windows)]
+
+
 def _minimisers(data: bytes, gram: int, span: int) -> tuple[np.ndarray, np.ndarray]:
     """The places whose gram has the lowest hash in a run of ``span``, and the first such run."""
     cuts, since = [np.full(1, -1)], [np.full(1, -1)]
     for start in range(0, len(data) - gram - span + 2, SCAN_BYTES):
         part = data[start : start + SCAN_BYTES + span + gram - 2]
         grams = np.ndarray(len(part) - gram + 1, "<u8", part + bytes(8), strides=1)
-        lowest = mixed(grams << (64 - 8 * gram)).view(np.int64) << 32
+        lowest = ((grams & (1 << 8 * gram) - 1) * GOLDEN).view(np.int64) & -1 << 32
         lowest |= np.arange(start, start + len(grams))
         covered = 1
         while step := min(covered, span - covered):

@@ -6,9 +6,9 @@ the pairs into new ranks. A suffix leaves as soon as its rank is unique or its p
 the threshold (Dementiev et al., "Better external memory suffix array construction", 2008).
 
 A row for every byte would shuffle the corpus some hundred times over. So the suffix array is
-sparse: its symbols are the phrases described in ``phrases``, and suffixes around a phrase that is
-unique from the start never enter. Ranks decide on the core of every window. The few flanking bytes
-are then compared by a 128-bit digest, which makes the result exact to the byte.
+sparse: its symbols are 64-bit hashes of the phrases described in ``phrases``, and suffixes around a
+phrase that is unique from the start never enter. Ranks decide on the core of every window. Where
+cores are equal the bytes on either side are compared, which makes the result exact to the byte.
 """
 
 from collections.abc import Iterator
@@ -18,9 +18,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from corater.llm.documents import row_key, whole_text
-from corater.llm.phrases import MAX_WINDOW_BYTES, PHRASE_BITS, REGIONS, PhraseBlock
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from corater.llm.documents import joined_bytes, row_key
+from corater.llm.phrases import (
+    MAX_WINDOW_BYTES,
+    PHRASE_BITS,
+    REGIONS,
+    WINDOW_RUNS,
+    PhraseBlock,
+    unsettled_windows,
+)
 from corater.llm.token_counts import map_with_counts
 from corater.llm.workspace import workspace
 from corater.plans.branches import union
@@ -28,6 +36,8 @@ from corater.plans.scratch import materialize
 from corater.plans.skew import spread_join
 
 MIN_BYTES = 400
+# A core with more different flanks than this is not left to one task.
+CROWDED_CORE = 1_000
 SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -75,24 +85,25 @@ def _beside_spans(docs: DataFrame, window: int) -> DataFrame:
         regions = materialize(map_with_counts(docs, partial(PhraseBlock, window=window), REGIONS))
         doubtful = _doubtful_stretches(regions, _core_ranks(regions))
         spans = keep(_spans(regions, _unique_windows(regions, doubtful, window), window))
-    rows = docs.select(
-        row_key().alias("key"), whole_text().cast("binary").alias("data"), F.struct("*").alias("row")
-    )
-    return rows.join(spans, "key", "left").withColumn(
-        "spans", F.coalesce("spans", F.array().cast(SPANS))
+    rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
+    return rows.join(spans, "key", "left").select(
+        "row",
+        F.coalesce("row.text", F.lit("")).cast("binary").alias("data"),
+        F.coalesce("spans", F.array().cast(SPANS)).alias("spans"),
     )
 
 
 def _core_ranks(regions: DataFrame) -> DataFrame:
     """``(position, rank)`` for the suffixes whose core is not unique; equal cores share a rank."""
-    cuts, index = F.col("cuts"), F.col("index")
-    phrases = regions.select("*", F.posexplode("needs").alias("index", "need")).select(
-        _position(),
-        "need",
-        F.lit(1).alias("length"),
-        _bytes(F.col("content"), cuts[index], cuts[index + 1]).alias("phrase"),
-    )
-    rounds = [materialize(_reranked(phrases, "phrase"))]
+    phrases = regions.select("region", F.posexplode(F.arrays_zip("needs", "symbols")))
+    rounds = [
+        phrases.select(
+            _position(),
+            F.col("col.needs").alias("need"),
+            F.lit(1).alias("length"),
+            F.col("col.symbols").alias("rank"),
+        )
+    ]
     while not (growing := rounds[-1].where("length < need")).isEmpty():
         # The last step overlaps the prefix that is already ranked, so as to end with the core.
         offset = F.least("length", F.col("need") - F.col("length"))
@@ -100,29 +111,29 @@ def _core_ranks(regions: DataFrame) -> DataFrame:
         pairs = growing.join(ahead, F.col("position") + offset == F.col("target")).select(
             "position", "need", (F.col("length") + offset).alias("length"), "rank", "next_rank"
         )
-        rounds.append(materialize(_reranked(pairs, "rank", "next_rank")))
+        rounds.append(materialize(_reranked(pairs)))
     return union(ranks.where("length = need").select("position", "rank") for ranks in rounds)
 
 
-def _reranked(suffixes: DataFrame, *symbols: str) -> DataFrame:
-    """Rank the suffixes that agree in ``symbols`` by their first position; drop the unique ones."""
-    prefix = ["length", *symbols]
+def _reranked(pairs: DataFrame) -> DataFrame:
+    """Rank the suffixes with equal pairs by the first position among them; drop the unique."""
+    prefix = ["rank", "next_rank", "length"]
     shared = (
-        suffixes.groupBy(*prefix)
+        pairs.groupBy(prefix)
         .agg(F.min("position").alias("first"), F.count("*").alias("n"))
         .where("n > 1")
     )
-    ranked = spread_join(suffixes, shared, prefix)
+    ranked = spread_join(pairs, shared, prefix)
     return ranked.selectExpr("position", "need", "length", "first AS rank")
 
 
 def _doubtful_stretches(regions: DataFrame, cores: DataFrame) -> DataFrame:
-    """``(rank, position, n)`` for one of every ``n`` equal stretches, where windows may differ.
+    """``(rank, position, n, n_shapes)`` for one of ``n`` equal stretches, where windows may differ.
 
     Inside a repeated passage all occurrences of a core have the same flanks, which settles their
     windows. That leaves the stretches at the ends of passages.
     """
-    stretches = regions.select("region", F.posexplode("shapes").alias("index", "shape"))
+    stretches = regions.select("region", F.posexplode("shapes").alias("pos", "shape"))
     shapes = materialize(
         stretches.select(_position(), "shape")
         .join(cores, "position", "left")
@@ -132,27 +143,42 @@ def _doubtful_stretches(regions: DataFrame, cores: DataFrame) -> DataFrame:
     )
     doubtful = (
         shapes.groupBy("rank")
-        .agg(((F.count("*") > 1) | (F.min("n") == 1)).alias("doubtful"))
-        .where("doubtful")
+        .agg(F.count("*").alias("n_shapes"), F.min("n").alias("fewest"))
+        .where("n_shapes > 1 OR fewest = 1")
     )
-    return spread_join(shapes, doubtful.select("rank"), "rank")
+    return spread_join(shapes, doubtful.drop("fewest"), "rank")
 
 
 def _unique_windows(regions: DataFrame, stretches: DataFrame, window: int) -> DataFrame:
-    """For each ``region``, the ``unique`` windows of the stretches: those with flanks of their own."""
-    content, cuts, bounds, at = F.col("content"), F.col("cuts"), F.col("bounds"), F.col("at")
+    """For each ``region``, the ``unique`` runs of windows: those with flanks of their own.
+
+    The stretches of a core are compared within one task. Those of a crowded core, such as the end
+    of a ubiquitous notice, are spread out and their windows counted one by one.
+    """
+    content, cuts, bounds = F.col("content"), F.col("cuts"), F.col("bounds")
     index = (F.col("position") % (1 << PHRASE_BITS)).cast("int")
-    head = _bytes(content, at, cuts[index])
-    tail = _bytes(content, cuts[index + F.col("needs")[index]], at + window)
+    core_end = cuts[index + F.col("needs")[index]]
     return (
         stretches.withColumn("region", F.shiftright("position", PHRASE_BITS))
         .join(regions, "region")
-        .withColumn("at", F.explode(F.sequence(bounds[index], bounds[index + 1] - 1)))
-        .groupBy("rank", *(F.xxhash64(F.lit(seed), F.length(head), head, tail) for seed in (1, 2)))
-        .agg(F.sum("n").alias("n"), F.min("region").alias("region"), F.min("at").alias("at"))
+        .select(
+            "rank",
+            F.when(F.col("n_shapes") > CROWDED_CORE, F.col("position")).alias("salt"),
+            "region",
+            "n",
+            bounds[index].alias("at"),
+            (bounds[index + 1] - bounds[index]).alias("n_windows"),
+            _bytes(content, bounds[index], cuts[index]).alias("head"),
+            _bytes(content, core_end, bounds[index + 1] - 1 + window).alias("tail"),
+        )
+        .repartition("rank", "salt")
+        .sortWithinPartitions("rank", "salt")
+        .mapInArrow(unsettled_windows, from_arrow_schema(WINDOW_RUNS))
+        .groupBy("rank", "digest")
+        .agg(F.sum("n").alias("n"), *(F.min(name).alias(name) for name in ("region", "at", "end")))
         .where("n = 1")
         .groupBy("region")
-        .agg(F.collect_list("at").alias("unique"))
+        .agg(F.collect_list(F.array("at", "end")).alias("unique"))
     )
 
 
@@ -174,10 +200,10 @@ def _spans(regions: DataFrame, unique: DataFrame, window: int) -> DataFrame:
 
 def _covered(regions: list[dict], window: int) -> Iterator[tuple[int, int]]:
     repeated = np.zeros(max(region["start"] + region["n_windows"] for region in regions), bool)
-    for region in regions:
-        windows = repeated[region["start"] : region["start"] + region["n_windows"]]
-        windows[:] = True
-        windows[region["unique"] or []] = False
+    for start, n_windows, unique in map(dict.values, regions):
+        repeated[start : start + n_windows] = True
+        for at, end in unique or []:
+            repeated[start + at : start + end] = False
     edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False))
     starts, ends = edges[::2], edges[1::2] - 1 + window
     joined = np.flatnonzero(starts[1:] <= ends[:-1])
@@ -185,7 +211,7 @@ def _covered(regions: list[dict], window: int) -> Iterator[tuple[int, int]]:
 
 
 def _position() -> Column:
-    return (F.shiftleft("region", PHRASE_BITS) + F.col("index")).alias("position")
+    return (F.shiftleft("region", PHRASE_BITS) + F.col("pos")).alias("position")
 
 
 def _bytes(data: Column, start: Column, end: Column) -> Column:
@@ -193,11 +219,10 @@ def _bytes(data: Column, start: Column, end: Column) -> Column:
 
 
 def _outside(data: Column, spans: Column) -> Column:
-    """The bytes before, between and after ordered spans. Casts to and from text change none."""
+    """The bytes before, between and after ordered spans."""
     starts = F.array_prepend(spans.getField("end"), 0)
     ends = F.array_append(spans.getField("start"), F.length(data))
-    parts = F.zip_with(starts, ends, lambda start, end: _bytes(data, start, end).cast("string"))
-    return F.concat_ws("", parts).cast("binary")
+    return joined_bytes(F.zip_with(starts, ends, lambda start, end: _bytes(data, start, end)))
 
 
 def _character_boundary(data: Column, at: Column, direction: int) -> Column:
@@ -213,5 +238,6 @@ def _character_boundary(data: Column, at: Column, direction: int) -> Column:
 def _with_columns(found: DataFrame, **columns: Column) -> DataFrame:
     """The columns of ``row``, with the given ones in place of or after them."""
     names = found.schema["row"].dataType.names
-    original = {name.lower(): F.col("row")[name].alias(name) for name in names}
-    return found.select(*(original | {name: new.alias(name) for name, new in columns.items()}).values())
+    ordered = {name.lower(): F.col("row")[name].alias(name) for name in names}
+    ordered |= {name: F.col(name) for name in columns}
+    return found.withColumns(columns).select(*ordered.values())

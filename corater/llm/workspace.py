@@ -7,6 +7,7 @@ from contextvars import copy_context
 from pyspark.sql import DataFrame, SparkSession
 
 from corater.plans.scratch import materialize, scratch_scope
+from corater.session import PLAN_TUNING, apply_defaults
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -19,6 +20,7 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
     the shared checkpoint folder, so Spark may drop the step's shuffle files at once instead of
     waiting for a garbage collection. The disk then holds one step at a time.
     """
+    apply_defaults(spark, PLAN_TUNING)
     outside, before = copy_context(), spark.conf.get(SHUFFLE_CLEANUP)
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
