@@ -144,7 +144,7 @@ def locate_turns(turns: Sequence[Turn], template: Template) -> tuple[str, list[d
 
 
 def _locate_in_final_output(turns: Sequence[Turn], template: Template) -> tuple[str, list[dict]]:
-    """Where history is rewritten, a turn runs from the end of the text before to that of its own."""
+    """With history rewritten, a turn runs from the end of the last text to that of its own."""
     output, spans, start = template(turns), [], 0
     for index in range(len(turns)):
         text = _text_span(turns, index, output, template) or _hidden(start)

@@ -119,7 +119,8 @@ def _matches(
     def in_place(word: Column, offset: Column) -> Column:
         place = start + offset - passage_start
         first = F.greatest(place - slack, F.lit(0))
-        nearby = F.slice("passage_words", first + 1, F.greatest(place + slack + 1 - first, F.lit(0)))
+        width = F.greatest(place + slack + 1 - first, F.lit(0))
+        nearby = F.slice("passage_words", first + 1, width)
         return F.array_contains(nearby, word)
 
     def present(phrase: Column) -> Column:
@@ -148,20 +149,21 @@ def _postings(library: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def _library(spark: SparkSession, templates: Sequence[Template], min_score: float) -> DataFrame:
-    rows = [
-        {
-            "template": number,
-            "label": template.label,
-            "exact": (exact := not template.key_phrases),
-            "slack": 0 if exact else SLACK,
-            "n_postings": VOTES + (0 if exact else math.ceil((1 - min_score) * len(template.words))),
-            "wording": template.words,
-            "key_phrases": [
-                f" {' '.join(words_of(phrase))} " for phrase in template.key_phrases or [template.text]
-            ],
-        }
-        for number, template in enumerate(templates)
-    ]
+    rows = []
+    for number, template in enumerate(templates):
+        exact, phrases = not template.key_phrases, template.key_phrases or [template.text]
+        n_missing = 0 if exact else math.ceil((1 - min_score) * len(template.words))
+        rows.append(
+            {
+                "template": number,
+                "label": template.label,
+                "exact": exact,
+                "slack": 0 if exact else SLACK,
+                "n_postings": n_missing + VOTES,
+                "wording": template.words,
+                "key_phrases": [f" {' '.join(words_of(phrase))} " for phrase in phrases],
+            }
+        )
     one_row = spark.range(1, numPartitions=1)
     return one_row.select(F.inline(F.from_json(F.lit(json.dumps(rows)), LIBRARY)))
 

@@ -52,7 +52,8 @@ def _spanning_pairs(entries: DataFrame) -> DataFrame:
     """Every entry outside its bucket's largest group beside every entry of that bucket."""
     entry = F.struct("traits", "id", "label")
     outsiders = entries.where("label != largest").select("bucket", "crowd", entry.alias("a"), "id")
-    return tiled_join(outsiders, entries.select("bucket", "crowd", entry.alias("b")), "bucket", "id")
+    members = entries.select("bucket", "crowd", entry.alias("b"))
+    return tiled_join(outsiders, members, "bucket", "id")
 
 
 def _distinct(pairs: DataFrame, compatible: Compatible) -> DataFrame:
@@ -92,4 +93,5 @@ def _still_open(entries: DataFrame, groups: DataFrame) -> tuple[DataFrame, int,
     )
     pairs = F.col("outsiders").cast("double") * F.col("crowd")
     n_pairs, n_entries = buckets.agg(F.sum(pairs), F.sum("crowd")).first()
-    return spread_join(labelled, buckets, "bucket").where("id != pivot"), n_pairs or 0, n_entries or 0
+    remaining = spread_join(labelled, buckets, "bucket").where("id != pivot")
+    return remaining, n_pairs or 0, n_entries or 0

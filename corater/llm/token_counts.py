@@ -53,7 +53,8 @@ def map_with_counts(
     n_blocks = max(math.ceil(size / BLOCK_BYTES), 2 * cores)
     n_buckets = math.ceil(n_blocks / BLOCKS_PER_BUCKET)
     blocks = (
-        docs.select(row_key().alias("key"), F.col("doc_id").cast("long"), whole_text().alias("text"))
+        docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+        .withColumn("key", row_key())
         .withColumn("block", F.pmod(F.xxhash64("key"), F.lit(n_blocks)))
         .repartition("block")
     )

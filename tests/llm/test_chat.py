@@ -38,7 +38,8 @@ def test_control_strings_in_roles_and_texts_survive():
 
 def test_a_template_with_a_preamble_that_trims_and_numbers_its_turns():
     def template(turns):
-        return "<s>" + "".join(f"[{n} {role}]{text.strip()}|" for n, (role, text) in enumerate(turns))
+        marked = (f"[{n} {role}]{text.strip()}|" for n, (role, text) in enumerate(turns))
+        return "<s>" + "".join(marked)
 
     output, spans, rewrites = locate_turns(TALK, template)
     assert texts_in(output, spans) == ["x?", "<think>hm</think> y", "ok"] and not rewrites

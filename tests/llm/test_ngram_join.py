@@ -23,6 +23,8 @@ from tests.llm.support import (
 )
 from tests.support import assert_same_table, frame, rows_of, run_sql
 
+FAMILY_SIZES = [3, 5, 17, 20, 66, 70, 260]
+
 
 def assert_exact(spark, texts, n_words, percent):
     found = similarity_components(documents(spark, texts), n_words, percent / 100)
@@ -38,7 +40,7 @@ def assert_exact(spark, texts, n_words, percent):
 def families(seed, vocabulary):
     """Texts of many sizes, each a few word edits away from an earlier one."""
     draw = random.Random(seed)
-    texts = [prose(seed + n, size, vocabulary) for n, size in enumerate([3, 5, 17, 20, 66, 70, 260])]
+    texts = [prose(seed + n, size, vocabulary) for n, size in enumerate(FAMILY_SIZES)]
     for _ in range(250):
         words = draw.choice(texts).split()
         for _ in range(draw.randint(1, 1 + len(words) // 10)):

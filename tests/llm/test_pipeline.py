@@ -69,7 +69,8 @@ def test_the_first_document_of_each_group_stays(tables):
 
 def test_repeated_passages_go_and_other_texts_are_untouched(tables):
     given, kept = texts_of(tables[2]), dict(texts_of(tables[3]))
-    for (doc_id, text), spans in zip(given, repeated_spans([text for _, text in given], 400)):
+    repeats = repeated_spans([text for _, text in given], corpus_pipeline.PASSAGE_BYTES)
+    for (doc_id, text), spans in zip(given, repeats):
         left = outside(text, spans)
         if not spans:
             assert kept[doc_id] == text

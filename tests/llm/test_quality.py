@@ -30,7 +30,8 @@ def scores(spark, larger_dir):
 
 def test_held_out_documents_of_both_classes_are_recognised(scores, larger_dir):
     labels = {row["doc_id"]: row["quality"] for row in table_rows(larger_dir, "labels")}
-    assert [row[:2] for row in scores] == [(n, held_out(n)) for n in sorted(sample_texts(larger_dir))]
+    ids = sorted(sample_texts(larger_dir))
+    assert [row[:2] for row in scores] == [(doc_id, held_out(doc_id)) for doc_id in ids]
     assert all(0 <= score <= 1 and verdict == (score >= 0.3) for *_, score, verdict in scores)
     for label in (0, 1):
         verdicts = [row[-1] for row in scores if row[1] and labels.get(row[0]) == label]
