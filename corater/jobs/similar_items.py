@@ -91,7 +91,8 @@ def tune_search(
     inputs, targets = Inputs(spark), {"jaccard": jaccard_recall, "cosine": cosine_recall}
     entries, trials, report = audiences(inputs.interactions(ratings)), {}, {}
     for measure, budgets in BUDGETS.items():
-        trials[measure], pairs = tune_budget(entries, MEASURES[measure](), budgets, targets[measure])
+        similarity = MEASURES[measure]()
+        trials[measure], pairs = tune_budget(entries, similarity, budgets, targets[measure])
         chosen = trials[measure].where("is_chosen").first()
         report[measure] = asdict(budgets[chosen.trial - 1]) | {"recall": chosen.recall}
         folder = f"{output}/{measure}"

@@ -34,7 +34,8 @@ def similar_groups(entries: DataFrame, similarity: Similarity) -> DataFrame:
         .selectExpr("id AS id_a", "hub.id AS id_b")
     )
     kinds = Kinds.find(reduced)
-    akin = kinds.pairs.where(similarity.met(*overlap_terms())).select("kind_a", "kind_b").toDF(*PAIR)
+    akin = kinds.pairs.where(similarity.met(*overlap_terms()))
+    akin = akin.selectExpr("kind_a AS id_a", "kind_b AS id_b")
     followers = spread_join(kinds.sets.select("kind", "id").toDF(*PAIR), akin, "id_a", "left_semi")
     close = exact_join(reduced, similarity, min_shared=2, ordinary=True)
     links = union([close.select(*PAIR), stars, akin, followers])

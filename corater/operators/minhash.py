@@ -160,7 +160,8 @@ def estimate_pairs(
     ids = pairs.select(F.explode(F.array(*PAIR)).alias("id")).distinct()
     listed = materialize(spread_join(entries, ids, "id", "left_semi"))
     equal = F.size(F.array_remove("agreement", False))
-    return with_agreement(pairs, listed, n_hashes).select(*PAIR, (equal / n_hashes).alias("estimate"))
+    estimate = (equal / n_hashes).alias("estimate")
+    return with_agreement(pairs, listed, n_hashes).select(*PAIR, estimate)
 
 
 def with_agreement(pairs: DataFrame, entries: DataFrame, n_hashes: int) -> DataFrame:

@@ -72,8 +72,9 @@ class NeighbourModel:
             as_end(spread_join(entries_by(rows, side), exposed, "id", "left_semi"), end, ["member"])
             for end, rows in zip("ab", (targets.select(*CELL).distinct(), cells))
         )
-        asked = canonical_pairs(spread_join(asking, voting, "member")).join(graph, PAIR, "left_anti")
-        more = materialize(correlate_pairs(cells, asked, side, min_overlap))
+        asked = canonical_pairs(spread_join(asking, voting, "member"))
+        missing = asked.join(graph, PAIR, "left_anti")
+        more = materialize(correlate_pairs(cells, missing, side, min_overlap))
         return cls(side, cells, graph.unionByName(more))
 
     @classmethod

@@ -259,7 +259,8 @@ def _meetings(left: DataFrame, right: DataFrame, order: str, ordinary: bool = Fa
 
     def join(rows_a: DataFrame, rows_b: DataFrame) -> DataFrame:
         shared = ["member", "crowd"]
-        return tiled_join(as_end(rows_a, "a", shared), as_end(rows_b, "b", shared), "member", "id_a")
+        ends = as_end(rows_a, "a", shared), as_end(rows_b, "b", shared)
+        return tiled_join(*ends, "member", "id_a")
 
     if ordinary:
         left, right = (rows.where(F.col("crowd") <= POPULAR) for rows in (left, right))

@@ -65,7 +65,7 @@ def error_by_activity(model: NeighbourModel, holdout: DataFrame) -> DataFrame:
 
 
 def overlap_sweep(model: NeighbourModel, holdout: DataFrame, overlaps: Sequence[int]) -> DataFrame:
-    """Graph size, coverage and error for each minimum overlap, from a model fitted at the lowest."""
+    """Graph size, coverage and error for each minimum overlap, from a model with the lowest."""
 
     def per_overlap(rows: DataFrame) -> DataFrame:
         return rows.withColumn("min_overlap", each(overlaps))

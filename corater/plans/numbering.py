@@ -48,7 +48,7 @@ def _sorted_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def _total_before(ranges: DataFrame, amount: Column) -> Column:
-    """The sum of ``amount`` in all earlier ranges. One number per shuffle partition is collected."""
+    """The sum of ``amount`` in all earlier ranges, from one number per shuffle partition."""
     totals = dict(ranges.groupBy("_range").agg(F.sum(amount)).collect())
     before = accumulate((totals.get(n, 0) for n in range(max(totals, default=0))), initial=0)
     return F.split(F.lit(",".join(map(str, before))), ",").cast("array<long>")[F.col("_range")]

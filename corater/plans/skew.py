@@ -35,7 +35,7 @@ def with_shards(rows: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Salt the heavy keys, so that grouping by ``(key, shard)`` gives groups of limited size.
 
     Adds ``shard``, which is 0 for ordinary keys, and ``heavy_rows``, the row count of a heavy key
-    and null otherwise. The list of heavy keys is stored, so Spark broadcasts it only if it is small.
+    and null otherwise. The heavy keys are stored, so Spark broadcasts them only if they are few.
     """
     counts = rows.groupBy(key).agg(F.count("*").alias("heavy_rows"))
     heavy = materialize(counts.where(F.col("heavy_rows") > SHARD_ROWS))

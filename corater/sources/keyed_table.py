@@ -11,6 +11,7 @@ from corater.plans.branches import union
 from corater.sources import files
 
 MARKER = "_COMMITTED"
+PARTS_SETTING = "spark.sql.shuffle.partitions"
 # With this many versions to read, the latest are merged into one.
 MAX_VERSIONS = 8
 
@@ -135,7 +136,7 @@ class KeyedTable:
 
     def _n_parts(self) -> int:
         live = self._live_versions()
-        return live[0].n_parts if live else int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        return live[0].n_parts if live else int(self._spark.conf.get(PARTS_SETTING))
 
     def _live_versions(self) -> list[Version]:
         """The committed versions that no later one stands for, oldest first."""

@@ -62,7 +62,8 @@ def test_the_whole_job_stretches_its_predictions(spark, larger_dir):
     predicted = {(user, item): value for user, item, value in rows}
     rated, tested = Tables(spark, larger_dir).paths("rating_lines", "holdout_lines")
     triples = rows_of(usable(Inputs(spark).ratings(tested, header="first")))
-    users, items, _ = map(set, zip(*set(rows_of(usable(Inputs(spark).ratings(rated)))) - set(triples)))
+    training = set(rows_of(usable(Inputs(spark).ratings(rated)))) - set(triples)
+    users, items, _ = map(set, zip(*training))
     held = [triple for triple in triples if triple[0] in users and triple[1] in items]
     assert rows == [(user, item, predicted[user, item]) for user, item, _ in held]
     assert (min(predicted.values()), max(predicted.values())) == (1, 5)
@@ -78,7 +79,7 @@ def test_tuning_marks_the_lowest_held_out_error(spark, larger_dir):
     tables = Tables(spark, larger_dir)
     users, items, ratings = zip(*rows_of(tables.training()))
     users, items = set(users), set(items)
-    held = np.array([r for user, item, r in rows_of(tables.holdout()) if user in users and item in items])
+    held = np.array([r for u, i, r in rows_of(tables.holdout()) if u in users and i in items])
     assert rows[0].n_scored == len(held)
     assert min(row.holdout_rmse for row in rows) < np.mean((held - np.mean(ratings)) ** 2) ** 0.5
 
@@ -188,7 +189,7 @@ def test_every_user_gets_the_ten_best_unrated_items(spark, sample_dir, fitted_on
     assert not rated & {(user, item) for user, _, item, _ in rows}
     scores = pytest.approx([score for *_, score in rows])
     assert [users[user] @ items[item] for user, _, item, _ in rows] == scores
-    unrated = ([u @ v for item, v in items.items() if (user, item) not in rated] for user, u in users.items())
+    unrated = ([users[u] @ items[i] for i in items if (u, i) not in rated] for u in users)
     assert [score for own in unrated for score in sorted(own, reverse=True)[:10]] == scores
 
 
@@ -196,4 +197,5 @@ def test_the_users_of_the_feed_are_folded_in(spark, sample_dir, fitted_on_all):
     users, items = fitted_on_all
     events = rows_of(usable(read_feed(spark, Tables(spark, sample_dir).path("rating_feed"))))
     found = dict(rows_of(queries.als_fold_in(spark, sample_dir), "user_id", "features"))
-    assert_same_vectors(found, best_fit([row for row in events if row[0] not in users], items), 1e-9)
+    newcomers = [row for row in events if row[0] not in users]
+    assert_same_vectors(found, best_fit(newcomers, items), 1e-9)

@@ -232,7 +232,8 @@ def test_recall_audit(spark, sample_dir, sets, limits):
 
 def test_the_recall_audit_sees_a_fault_in_the_search(spark, sample_dir, monkeypatch):
     monkeypatch.setattr(overlap, "overlap_bound", lambda: F.lit(2))
-    assert all(row.recall < 0.9 for row in hashing.similarity_recall_audit(spark, sample_dir).collect())
+    rows = hashing.similarity_recall_audit(spark, sample_dir).collect()
+    assert all(row.recall < 0.9 for row in rows)
 
 
 def test_differing_bits_reflect_the_angle(spark, sample_dir, sets):

@@ -9,11 +9,13 @@ import pytest
 
 from corater import cli
 from corater.jobs import refresh
+from corater.queries.correlation_sql import AUGMENTED
 from corater.queries.ratings_sql import MERGE_RATING_FEED
 from corater.queries.tables import Tables
 from corater.queries.tables_sql import (
     EVENTS,
     TYPED_RATINGS,
+    TYPED_SPLIT,
     USABLE,
     cells,
     graph,
@@ -83,7 +85,8 @@ def test_a_job_never_writes_over_its_input(spark, run, files, tmp_path):
     run("load-ratings", files[0], table)
     (tmp_path / "link").symlink_to(table)
     relative = os.path.relpath(table, spark._jvm.System.getProperty("user.dir"))
-    spellings = [table, relative, f"{table}/../in/", f"file:{table}", table.as_uri(), tmp_path / "link"]
+    uris = [f"file:{table}", table.as_uri()]
+    spellings = [table, relative, f"{table}/../in/", tmp_path / "link", *uris]
     attempts = [*product(spellings, spellings), (table, table.parent), (table, table / "year=2024")]
     for ratings, output in [*attempts, (f"{tmp_path}/d*/{{in,other}}", table)]:
         with pytest.raises(ValueError, match="would replace ratings"):
@@ -134,6 +137,16 @@ def test_predictions_are_written_and_scored(run, files):
     assert list(report["error_counts"].items())[:2] == [(">=0 and <1", 4), (">=1 and <2", 2)]
 
 
+def test_the_imputing_job_reports_both_graphs(run, sample_dir, tmp_path):
+    sources = (f"{sample_dir}/{name}.parquet" for name in ("ratings", "holdout_ratings"))
+    report = run("predict-user-imputed", *sources, tmp_path)
+    graphs = graph("plain", "cells", "user", 6), graph("filled", "augmented", "user", 3)
+    select = """SELECT (SELECT count(*) FROM plain) AS user_pairs_before,
+                       (SELECT count(*) FROM filled) AS user_pairs_after"""
+    counts = run_sql(statement(TYPED_SPLIT, AUGMENTED, *graphs, select=select), sample_dir)
+    assert counts.to_pylist()[0].items() <= report.items()
+
+
 def test_a_loaded_table_feeds_later_jobs(spark, run, files, tmp_path):
     ratings, test, output = files
     assert run("load-ratings", ratings, tmp_path / "typed") == {"ratings": 22, "lines_set_aside": 1}

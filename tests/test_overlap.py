@@ -158,7 +158,8 @@ class TestUsersWhoRateEverything:
 
     def test_recommendations_for_their_followers(self, spark, cells):
         followers = spark.range(self.N, self.N + 5_000).selectExpr(
-            "id AS user_id", f"explode(sequence(6 * (id - {self.N}), 6 * (id - {self.N}) + 5)) AS item_id"
+            "id AS user_id",
+            f"explode(sequence(6 * (id - {self.N}), 6 * (id - {self.N}) + 5)) AS item_id",
         )
         more = rating_cells(followers.withColumn("rating", F.expr("1D + item_id % 5")))
         lists = recommend(NeighbourModel.fit(cells.union(more), "user"), k=2, users=followers)

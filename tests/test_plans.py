@@ -67,7 +67,8 @@ def test_every_heavy_key_is_sharded_however_many_there_are(spark, monkeypatch):
 
 
 def test_line_numbers_force_no_broadcast_and_no_join_where_unused(spark):
-    numbered = number_segments(spark.range(0, 90, 1, 1).selectExpr("id", "id div 7 AS file"), ["file"])
+    lines = spark.range(0, 90, 1, 1).selectExpr("id", "id div 7 AS file")
+    numbered = number_segments(lines, ["file"])
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "Broadcast" not in plan_of(numbered) and "Join" not in plan_of(numbered.select("id"))
         assert rows_of(numbered, "id", "position") == [(n, n) for n in range(90)]

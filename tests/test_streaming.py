@@ -123,7 +123,8 @@ def test_factors_follow_the_feed(spark, deliver, awkward_dir):
 
 
 def test_factors_follow_the_sample_feed(spark, sample_dir):
-    assert_factors_are_current(streams.stream_als_refresh(spark, sample_dir), Tables(spark, sample_dir))
+    stored = streams.stream_als_refresh(spark, sample_dir)
+    assert_factors_are_current(stored, Tables(spark, sample_dir))
 
 
 def test_state_is_kept_off_the_heap_in_any_session(spark, awkward_dir, tmp_path):
