@@ -213,7 +213,7 @@ def _index(
         F.coalesce("heavy_rows", F.count("*").over(whole)).alias("size"),
         F.coalesce("heavy_rows", F.row_number().over(ranked)).alias("reach"),
         cutoff.alias("cutoff"),
-        F.max("crowd").over(whole).alias("top_crowd"),
+        F.when(is_whole, F.max("crowd").over(whole)).otherwise(MAX_LONG).alias("top_crowd"),
         *(
             F.when(is_whole, word.over(whole)).alias(name)
             for name, word in bitmap_aggregates("member").items()

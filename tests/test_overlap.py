@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corater.functions.measures import Cosine, Jaccard
+from corater.operators import overlap
 from corater.operators.components import connected_components, similar_groups
 from corater.operators.correlation import correlate
 from corater.operators.evaluation import judge_measures
@@ -66,6 +67,18 @@ def test_overlaps_without_any_broadcast(spark, sets, min_shared):
         assert by_pair(oriented(found), "n_shared") == expected
 
 
+@pytest.mark.usefixtures("low_limits")
+def test_overlaps_that_include_an_ordinary_member(spark, sets):
+    crowds = Counter(member for members in sets.values() for member in members)
+    expected = {
+        (a, b): c
+        for (a, b), (c, _, _) in overlaps_of(sets).items()
+        if c >= 2 and min(map(crowds.get, sets[a] & sets[b])) <= overlap.POPULAR
+    }
+    found = overlapping_pairs(entries_of(spark, sets), 2, ordinary=True)
+    assert by_pair(oriented(found), "n_shared") == expected
+
+
 @pytest.mark.usefixtures("low_limits")
 def test_searches_around_a_few_touched_sets(spark, sets):
     names = {-3, 1, 8, 30, max(sets, key=lambda name: len(sets[name])), 12345}
