@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from corater.llm.arrays import ID_TYPE
 from corater.llm.documents import joined_bytes
 from corater.plans.scratch import materialize
+from corater.plans.skew import with_shards
 
 # Each pool leaves about one sequence unfilled, and costs the square of its size to pack.
 POOL_EXAMPLES = 2_048
@@ -73,18 +74,22 @@ def pack(pieces: DataFrame, limits: Limits = Limits()) -> DataFrame:
     Pieces have a ``length`` and ``loss_tokens``, where null counts as 0. One that exceeds a limit
     is an error; ``cut_examples`` prevents it. Other columns pass through, but the two new ones
     replace any of their names. Each row is placed once, a repeated one each time. Ties are broken
-    by a hash of the row, so the result does not depend on partitioning. Sequence ids have gaps.
-    An empty table gives an empty table.
+    by a hash of the row. Sequence ids have gaps. An empty table gives an empty table.
     """
-    rows = materialize(pieces.drop("sequence_id", "offset"))
+    rows = materialize(
+        pieces.drop("sequence_id", "offset").select(
+            F.struct("*").alias("row"),
+            F.xxhash64("*").alias("order"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.zeroifnull("length").cast("long").alias("length"),
+            F.zeroifnull("loss_tokens").cast("long").alias("loss_tokens"),
+        )
+    )
     n_pools = max(math.ceil(rows.count() / POOL_EXAMPLES), 1)
     capacity = np.array(astuple(limits))
-    dealt = rows.select(
-        F.struct("*").alias("row"),
-        F.xxhash64("*").alias("order"),
-        F.zeroifnull("length").cast("long").alias("length"),
-        F.zeroifnull("loss_tokens").cast("long").alias("loss_tokens"),
-    ).withColumn("pool", F.pmod("order", F.lit(n_pools)))
+    # A very large group of equal rows would fill one pool, so it is dealt out row by row.
+    ticket = F.xxhash64("order", F.when(F.col("heavy_rows").isNotNull(), F.col("serial")))
+    dealt = with_shards(rows, "order", "serial").withColumn("pool", F.pmod(ticket, F.lit(n_pools)))
 
     def pack_pool(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by("order")
