@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from corater.llm.documents import whole_text
 from corater.llm.edit_embedding import EditEmbedding
-from corater.llm.linking import linked_groups
+from corater.llm.linking import linked_groups, with_contents
 from corater.llm.workspace import workspace
-from corater.operators.pairs import with_ends
 from corater.plans.scratch import materialize
 from corater.plans.skew import spread_join
 
@@ -48,7 +47,7 @@ def edit_classes(
         return F.abs(a - b) <= max_edits
 
     def verified(pairs: DataFrame) -> DataFrame:
-        with_texts = with_ends(pairs, distinct.select("id", "text"))
+        with_texts = with_contents(pairs, distinct.select("id", "text"))
         return with_texts.where(F.levenshtein("text_a", "text_b", max_edits) >= 0)
 
     with workspace(docs.sparkSession) as keep:

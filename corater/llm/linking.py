@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corater.operators.components import connected_components
+from corater.operators.pairs import as_end, both_directions, with_ends
 from corater.plans.scratch import materialize
 from corater.plans.skew import spread_join, tiled_join
 
@@ -41,6 +42,22 @@ def linked_groups(entries: DataFrame, compatible: Compatible, verify: Verify) ->
     return _united(groups, verify(_distinct(_spanning_pairs(entries), compatible)))
 
 
+def with_contents(pairs: DataFrame, contents: DataFrame) -> DataFrame:
+    """Attach bulky ``contents``, keyed by ``id``, to both ends of each pair as ``*_a`` and ``*_b``.
+
+    A pivot is in as many pairs as its group has members. Those rows are too small for adaptive
+    execution to split, so they are dealt into tiles, each with its own copy of the pivot's content.
+    """
+    pairs = materialize(pairs)
+    crowds = both_directions(pairs).groupBy("id").agg(F.count("*").alias("crowd"))
+    needed = materialize(contents.join(crowds, "id"))
+    rows = with_ends(pairs, needed.select("id", "crowd"))
+    for end, other in ("ab", "ba"):
+        asking = rows.withColumnRenamed(f"crowd_{end}", "crowd")
+        rows = tiled_join(asking, as_end(needed, end, ["crowd"]), f"id_{end}", f"id_{other}")
+    return rows
+
+
 def _pivot_pairs(entries: DataFrame) -> DataFrame:
     label = F.col("label" if "label" in entries.columns else "id").alias("label")
     members = entries.select("bucket", F.struct("traits", "id", label).alias("b"))

@@ -12,11 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corater.llm.documents import row_key
-from corater.llm.linking import linked_groups
+from corater.llm.linking import linked_groups, with_contents
 from corater.llm.prefixes import SETS, ShingleBlock
 from corater.llm.token_counts import map_with_counts
 from corater.llm.workspace import workspace
-from corater.operators.pairs import with_ends
 from corater.plans.scratch import materialize
 from corater.plans.skew import spread_join
 
@@ -113,7 +112,7 @@ def _can_link(ratio: Fraction, a: Column, b: Column) -> Column:
 
 def _links(sets: DataFrame, ratio: Fraction, pairs: DataFrame) -> DataFrame:
     overlap = F.size(F.array_intersect("shared_a", "shared_b")).cast("long")
-    return with_ends(pairs, sets.select("id", "size", "shared")).where(
+    return with_contents(pairs, sets.select("id", "size", "shared")).where(
         _similar(ratio, overlap, F.col("size_a"), F.col("size_b"))
     )
 
