@@ -8,7 +8,7 @@ library, as far as both know the same Unicode letters and digits.
 
 import base64
 import heapq
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from itertools import chain
 
 import numpy as np
@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from corater.llm.arrays import offsets_of, regrouped, sliced
+from corater.llm.arrays import GOLDEN, ID_TYPE, id_bytes, offsets_of, regrouped, sliced
 
 # The split pattern of the GPT-2 family of vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -27,15 +27,14 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 BUCKET_WIDTHS = (4, 6, 8, 10, 12, 16, 24, 32, 64, 128, 256)
 BUCKET_CELLS = 1 << 17
 NO_TOKEN = np.iinfo(np.int32).max
-# The odd integer nearest to 2 ** 64 over the golden ratio, for multiplicative hashing.
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 class BytePairCodec:
     """Column functions that encode texts and decode ids by a table of ``ranks``.
 
-    They work row by row without a shuffle, so repeated rows, other columns and empty tables need
-    no care. The table, whose size is that of the vocabulary, is broadcast.
+    Ids are binary, as little-endian unsigned 32-bit integers. The functions work row by row without
+    a shuffle, so repeated rows, other columns and empty tables need no care. The table, whose size
+    is that of the vocabulary, is broadcast.
     """
 
     def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int], pattern: str = PATTERN):
@@ -52,32 +51,29 @@ class BytePairCodec:
 
     def encode(self, text: Column) -> Column:
         """The ids of a whole text of any length, without special tokens; none if null or empty."""
-        ranks, pattern = self.ranks, self.pattern
+        return self._applied(MatrixCodec.encode, text, "binary")
 
-        @F.arrow_udf("array<int>")
-        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return map(MatrixEncoder(ranks.value, pattern).encode, sliced(batches))
+    def decode(self, ids: Column) -> Column:
+        """The bytes that ids stand for: none for null, and null if one is unknown or cut off."""
+        return self._applied(MatrixCodec.decode, ids, "binary")
 
-        return encode(text)
+    def round_trip(self, text: Column) -> Column:
+        """A text's ``ids`` and the bytes ``decoded`` from them, in one visit to Python."""
+        return self._applied(MatrixCodec.round_trip, text, "ids binary, decoded binary")
 
-    def decode(self, ids: Column) -> Column:
-        """The bytes that ids stand for; null if the list or an id is null or an id is unknown."""
-        ranks = self.ranks
+    def _applied(self, method: Callable, column: Column, result_type: str) -> Column:
+        ranks, pattern = self.ranks, self.pattern
 
-        @F.arrow_udf("binary")
-        def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokens = pa.array(list(ranks.value), pa.binary())
-            known = pa.array(list(ranks.value.values()), pa.int32())
-            for lists in batches:
-                spelled = tokens.take(pc.index_in(lists.values, known))
-                joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, spelled), b"")
-                yield pc.if_else(lists.is_valid(), joined, None)
+        @F.arrow_udf(result_type)
+        def byte_pairs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            codec = MatrixCodec(ranks.value, pattern)
+            return (method(codec, values) for values in sliced(batches))
 
-        return decode(ids.cast("array<int>"))
+        return byte_pairs(column)
 
 
-class MatrixEncoder:
-    """The encoder within one task."""
+class MatrixCodec:
+    """The encoder and decoder within one task."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str) -> None:
         self.ranks, self.pattern, self.pairs = ranks, regex.compile(pattern), _PairTable(ranks)
@@ -85,12 +81,25 @@ class MatrixEncoder:
         self.token_ids = np.fromiter(ranks.values(), np.int32)
         self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
+    def encode(self, texts: pa.Array) -> pa.BinaryArray:
         """The ids of each text."""
         split = [self.pattern.findall(text) for text in texts.to_pylist()]
         pieces = pa.array(list(chain.from_iterable(split)), pa.string()).dictionary_encode()
         ids = self._piece_ids(pieces.dictionary.cast(pa.binary())).take(pieces.indices)
-        return regrouped(ids, offsets_of([len(found) for found in split]))
+        return id_bytes(regrouped(ids, offsets_of([len(found) for found in split])))
+
+    def decode(self, encoded: pa.Array) -> pa.BinaryArray:
+        """The bytes of each row of ids."""
+        counts, rest = np.divmod(pc.binary_length(encoded).to_numpy(), ID_TYPE.itemsize)
+        ids = np.frombuffer(b"".join(encoded.filter(rest == 0).to_pylist()), ID_TYPE)
+        tokens = self.tokens.take(pc.index_in(ids, pa.array(self.token_ids.astype(ID_TYPE))))
+        rows = pa.ListArray.from_arrays(offsets_of(counts * (rest == 0)), tokens)
+        return pc.if_else(rest == 0, pc.binary_join(rows, b""), None)
+
+    def round_trip(self, texts: pa.Array) -> pa.StructArray:
+        """The ids of each text, and their bytes."""
+        ids = self.encode(texts)
+        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
 
     def _piece_ids(self, pieces: pa.BinaryArray) -> pa.ListArray:
         """Each piece starts as one id for each byte, and merges free the cells at its end."""
@@ -139,7 +148,8 @@ class MatrixEncoder:
         ends, starts = list(range(1, size + 2)), list(range(-1, size))
 
         def offer(start: int, end: int) -> None:
-            if start >= 0 and end <= size and (rank := self.ranks.get(piece[start:end])) is not None:
+            rank = self.ranks.get(piece[start:end])
+            if start >= 0 and end <= size and rank is not None:
                 heapq.heappush(queue, (rank, start, end))
 
         for start in range(size):

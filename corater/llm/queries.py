@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corater.llm.arrays import ID_TYPE
 from corater.llm.bpe import BytePairCodec
 from corater.llm.corpus import read_documents, read_table, tokenizer_file
 from corater.llm.documents import whole_text
@@ -12,7 +13,7 @@ from corater.llm.packing import cut_examples, pack
 from corater.llm.quality import THRESHOLD, QualityModel
 from corater.llm.sharding import assign_shards
 from corater.llm.suffix_dedup import with_repeated_spans
-from corater.llm.tokenizing import document_examples, id_bytes
+from corater.llm.tokenizing import document_examples
 from corater.llm.vector_search import nearest_vectors
 
 QUANTISATION_STEPS = 64
@@ -81,13 +82,13 @@ def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     codec = BytePairCodec.from_file(spark, tokenizer_file(BYTE_RANKS))
-    ids = F.col("ids")
-    encoded = read_documents(spark, data_dir).select("doc_id", codec.encode(whole_text()).alias("ids"))
-    return encoded.select(
+    both = codec.round_trip(whole_text()).alias("both")
+    coded = read_documents(spark, data_dir).select("doc_id", both)
+    return coded.select(
         "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(id_bytes(ids), 256).alias("ids_sha256"),
-        F.sha2(codec.decode(ids), 256).alias("decoded_sha256"),
+        F.floor(F.length("both.ids") / ID_TYPE.itemsize).alias("n_tokens"),
+        F.sha2("both.ids", 256).alias("ids_sha256"),
+        F.sha2("both.decoded", 256).alias("decoded_sha256"),
     )
 
 

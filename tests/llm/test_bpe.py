@@ -10,9 +10,9 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from corater.llm import queries
-from corater.llm.bpe import PATTERN, BytePairCodec, MatrixEncoder
+from corater.llm.bpe import PATTERN, BytePairCodec, MatrixCodec
 from corater.llm.corpus import tokenizer_file
-from tests.llm.support import ODD_TEXTS, documents, prose, sample_texts
+from tests.llm.support import ODD_TEXTS, as_bytes, as_ids, documents, prose, sample_texts
 from tests.support import frame, rows_of
 
 
@@ -29,7 +29,7 @@ def test_odd_long_and_random_texts(spark, name):
     ids = codec.encode(F.col("text"))
     encode = library(codec.ranks.value).encode_ordinary
     assert rows_of(documents(spark, texts).select("doc_id", ids, codec.decode(ids))) == [
-        (n, encode(text or ""), (text or "").encode()) for n, text in enumerate(texts)
+        (n, as_bytes(encode(text or "")), (text or "").encode()) for n, text in enumerate(texts)
     ]
 
 
@@ -39,15 +39,16 @@ def test_ranks_in_an_order_that_no_training_would_give():
     draw.shuffle(tokens)
     ranks = {token: n for n, token in enumerate([*(bytes([byte]) for byte in range(256)), *tokens])}
     texts = ["".join(draw.choices("ab", k=n % 400)) for n in range(1_200)]
-    found = MatrixEncoder(ranks, PATTERN).encode(pa.array(texts)).to_pylist()
-    assert found == list(map(library(ranks).encode_ordinary, texts))
+    found = MatrixCodec(ranks, PATTERN).encode(pa.array(texts)).to_pylist()
+    assert list(map(as_ids, found)) == list(map(library(ranks).encode_ordinary, texts))
 
 
 def test_undecodable_ids_an_empty_table_and_an_incomplete_vocabulary(spark):
     codec = BytePairCodec(spark, {bytes([byte]): byte for byte in range(256)})
-    lists = frame(spark, enumerate([[104, 255], [], None, [None], [256]]), "n int, ids array<int>")
+    rows = [b"cut short", as_bytes([104, 255]), b"", None, as_bytes([256])]
+    lists = frame(spark, enumerate(rows), "n int, ids binary").coalesce(1)
     decoded = rows_of(lists.select("n", codec.decode(F.col("ids"))))
-    assert [data for _, data in decoded] == [b"h\xff", b"", None, None, None]
+    assert [data for _, data in decoded] == [None, b"h\xff", b"", b"", None]
     assert documents(spark, []).select(codec.encode(F.col("text"))).collect() == []
     with pytest.raises(ValueError, match="256 bytes"):
         BytePairCodec(spark, {b"a": 0})
