@@ -1,8 +1,9 @@
 """Token ids from a file of the tokenizers library."""
 
 import os
+import string
 from collections.abc import Iterator
-from itertools import batched, pairwise
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -13,25 +14,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from corater.llm.arrays import ID_TYPE, id_bytes as stored, regrouped, sliced
+from corater.llm.arrays import ID_TYPE, id_bytes, offsets_of, regrouped, sliced
 from corater.llm.documents import whole_text
 
 # About 40 bytes each. A worker that has seen more words starts afresh.
 CACHED_WORDS = 2_000_000
 WORDS_PER_CALL = 256
-# A text in which a tokenizer would show that it keeps white space or looks across it.
-PROBE = " It's a\ttest,  of the\n\n12 words \x0b\x0c\r in it. "
+# A text in which a tokenizer would show that a word's ids depend on its case or surroundings.
+PROBE = " It's a\tTEST,  of the\n\n12 Wörds!?) \x0b\x0c\r in_ it. " + " a".join(string.punctuation)
 
 
 def token_ids(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
     """The binary ids of a whole text by a local tokenizer file, without added special tokens.
 
-    A null text is empty. A tokenizer that drops white space gives a word the same ids wherever it
-    stands, so each worker encodes a word once. Any other tokenizer is given the whole texts.
+    A null text is empty. A tokenizer that drops white space, ignores case and sets punctuation
+    apart gives a word the same ids wherever it stands, so each worker encodes a word once. Any
+    other tokenizer is given the whole texts.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    whole, *words = _encoded(_loaded(definition), pa.array([PROBE, *PROBE.split()])).to_pylist()
-    by_word = whole == [token for word in words for token in word]
+    tokenizer, probe = _loaded(definition), pa.array([PROBE])
+    by_word = _WordCache(tokenizer).encode(probe) == _encoded(tokenizer, probe)
     # A worker keeps its copy of a broadcast between tasks, and with it the words that it knows.
     shared = spark.sparkContext.broadcast({"definition": definition})
 
@@ -43,7 +45,7 @@ def token_ids(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
             shared.value["cache"] = _WordCache(_loaded(shared.value["definition"]))
         cache = shared.value["cache"]
         for texts in sliced(batches):
-            yield stored(cache.encode(texts) if by_word else _encoded(cache.tokenizer, texts))
+            yield id_bytes(cache.encode(texts) if by_word else _encoded(cache.tokenizer, texts))
 
     return tokenize(text)
 
@@ -55,19 +57,6 @@ def document_examples(docs: DataFrame, tokenizer_file: str, end_id: int) -> Data
     return docs.select("doc_id", F.concat(ids, F.lit(end)).alias("ids"))
 
 
-def id_bytes(ids: Column) -> Column:
-    """Ids as little-endian unsigned 32-bit integers; a null list gives no bytes."""
-
-    @F.arrow_udf("binary")
-    def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            values = lists.values.to_numpy().astype("<u4")
-            bounds = pairwise(lists.offsets.to_pylist())
-            yield pa.array([values[start:end].tobytes() for start, end in bounds], pa.binary())
-
-    return pack(ids)
-
-
 class _WordCache:
     """The ids of the words seen so far, found in a sorted array of their 64-bit hashes."""
 
@@ -76,11 +65,17 @@ class _WordCache:
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        if len(self.ids) > CACHED_WORDS:
-            self._forget()
         split = pc.ascii_split_whitespace(texts)
         words = split.values.dictionary_encode()
-        spellings = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        parts = _stems_and_endings(words.dictionary).dictionary_encode()
+        by_part = self._known(parts.dictionary).take(parts.indices)
+        by_word = regrouped(by_part, np.arange(0, len(parts) + 1, 2))
+        return regrouped(by_word.take(words.indices), split.offsets)
+
+    def _known(self, words: pa.Array) -> pa.ListArray:
+        if len(self.ids) > CACHED_WORDS:
+            self._forget()
+        spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
         order = np.argsort(hashes)
         slots = np.searchsorted(self.hashes, hashes[order])
@@ -89,15 +84,27 @@ class _WordCache:
         rows[order] = np.where(new, len(self.ids) + np.cumsum(new) - 1, self.rows[slots])
         self.hashes = np.insert(self.hashes, slots[new], hashes[order[new]])
         self.rows = np.insert(self.rows, slots[new], rows[order[new]])
-        added = _encoded(self.tokenizer, words.dictionary.take(order[new]))
+        added = _encoded(self.tokenizer, words.take(order[new]))
         self.ids = pa.concat_arrays([self.ids, added])
-        return regrouped(self.ids.take(rows).take(words.indices), split.offsets)
+        return self.ids.take(rows)
 
     def _forget(self) -> None:
         self.hashes, self.rows = np.array([np.iinfo(np.uint64).max]), np.zeros(1, np.int32)
         self.ids = _encoded(self.tokenizer, pa.array([""]))
 
 
+def _stems_and_endings(words: pa.Array) -> pa.StringArray:
+    """Two parts for each word: letters with A-Z lowered and their punctuation, or all and none."""
+    stems = pc.ascii_rtrim(words, string.punctuation)
+    # Some letters outside ASCII are normalised to end in a mark, which would join the punctuation.
+    plain = pc.and_(pc.utf8_is_alpha(stems), pc.ascii_is_alpha(pc.utf8_slice_codeunits(stems, -1)))
+    folded = pc.if_else(plain, pc.ascii_lower(words), words)
+    whole, first = (pc.binary_length(part) for part in (words, pc.if_else(plain, stems, words)))
+    bounds = offsets_of(np.column_stack([first, pc.subtract(whole, first)]).ravel())
+    offsets = pa.py_buffer(bounds.astype(np.int32))
+    return pa.StringArray.from_buffers(2 * len(words), offsets, folded.buffers()[2])
+
+
 def _loaded(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()

@@ -33,6 +33,7 @@ def test_ids_are_those_of_the_library(spark, monkeypatch, name):
     monkeypatch.setattr(tokenizing, "CACHED_WORDS", 50)
     monkeypatch.setattr(arrays, "SLICE_BYTES", 100)
     tricky = ["a<|endoftext|> b", "e ́x ΟΔΟΣ ΟΔΟΣ.", "no break \x1c\x85 it 's"]
+    tricky += ["IT'S it' Öl... ÉCOLE!? <|ENDOFTEXT|> x<|endoftext|>, A1. -- 日本。 İ."]
     texts = [*ODD_TEXTS, *tricky, *(prose(n, 30, 90) for n in range(40)), prose(1, 100_000, 500)]
     ids = tokenizing.token_ids(spark, F.col("text"), tokenizer_file(name))
     library = Tokenizer.from_file(tokenizer_file(name))
@@ -53,7 +54,7 @@ def test_instruction_examples_keep_all_three_limits_and_every_token(spark, monke
     monkeypatch.setattr(packing, "POOL_EXAMPLES", 150)
     draw, limits = random.Random(1), Limits(tokens=60, segments=4, loss_tokens=30)
     lengths = [draw.choice([1, 2, 9, 20, 35, 60, 61, 200]) for _ in range(200)]
-    rows = [(n, [1_000 * n + at for at in range(size)], size // 2) for n, size in enumerate(lengths)]
+    rows = [(n, range(1_000 * n, 1_000 * n + size), size // 2) for n, size in enumerate(lengths)]
     examples = frame(spark, [(n, as_bytes(ids), prompt) for n, ids, prompt in rows], EXAMPLES)
     pieces = cut_examples(cluttered(examples), limits)
     placed = pack(pieces, limits)
@@ -67,7 +68,9 @@ def test_instruction_examples_keep_all_three_limits_and_every_token(spark, monke
         assert max(sequence.segment_ids) <= 4 and sum(sequence.loss_mask) <= 30
         assert not scored.keys() & ids[:used] and not any(sequence.loss_mask[used:])
         scored |= dict(zip(ids[:used], sequence.loss_mask))
-    assert scored == {token: at >= prompt for _, ids, prompt in rows for at, token in enumerate(ids)}
+    assert scored == {
+        token: at >= prompt for _, ids, prompt in rows for at, token in enumerate(ids)
+    }
     assert len(sequences) <= 1.2 * sum(scored.values()) / limits.loss_tokens
 
 
@@ -84,6 +87,12 @@ def test_odd_examples_and_columns(spark):
         pack(pieces, Limits(tokens=1)).collect()
 
 
+def test_a_large_group_of_equal_rows_is_spread_over_the_pools(spark):
+    placed = pack(spark.range(30_000).selectExpr("1024 AS length", "10 AS loss_tokens"))
+    sizes = rows_of(placed.groupBy(F.shiftright("sequence_id", packing.POOL_BITS)).count(), "count")
+    assert sum(n for (n,) in sizes) == 30_000 and max(sizes)[0] < 1.2 * packing.POOL_EXAMPLES
+
+
 def test_the_plan_holds_every_id_once_with_little_padding(spark, larger_dir):
     pieces = queries.packing_plan(spark, larger_dir).collect()
     library = Tokenizer.from_file(tokenizer_file(queries.WORD_TOKENIZER))
