@@ -25,6 +25,7 @@ from corater.llm.arrays import mixed, offsets_of, sliced
 # The coins are a cycle, which every pair of a character and a walk enters at its own place.
 N_COINS = 1 << 16
 MAX_STEPS = 1 << 40
+CODE_POINT_BITS = 21
 TILE_CHARS = 128
 
 
@@ -36,7 +37,7 @@ class EditEmbedding:
     """
 
     n_walks: int = 4
-    n_bands: int = 4
+    n_bands: int = 2
     band_bytes: int = 16
     seed: int = 0
 
@@ -122,7 +123,8 @@ class Walks:
         steps = self.replacements[np.searchsorted(self.replacements, limits) - 1] - self.bases
         by_walk = zip(ends, steps.reshape(self.n_walks, -1))
         written = codes[np.concatenate([walk.searchsorted(at, "right") for walk, at in by_walk])]
-        return mixed(self.salts + (steps << 21 | written).view(np.uint64)).astype(np.uint8).tobytes()
+        hashes = mixed(self.salts + (steps << CODE_POINT_BITS | written).view(np.uint64))
+        return hashes.astype(np.uint8).tobytes()
 
 
 def _random(seed: int, stream: int, count: int) -> np.ndarray:
