@@ -30,7 +30,7 @@ class KeyedTable:
     """A table with one row per key, held as a snapshot followed by sets of changes.
 
     Every write goes to a new folder that counts only once its marker exists, so a stop midway
-    leaves the earlier table as it was. Folders are partitioned by a hash of the first key, into as
+    leaves the earlier table as it was. Rows are partitioned by a hash of the first key, into as
     many parts as there were shuffle partitions when the table began, and a lookup reads only its
     parts. Versions are merged with others of their size, so the snapshot is not written again
     until the changes rival it. There is one writer at a time. It clears away outdated folders that
@@ -123,8 +123,13 @@ class KeyedTable:
         number = max((version.number for version in self._live_versions()), default=0) + 1
         n_parts = self._n_parts()
         name = f"{number:010d}-{since or number}-{n_parts}-{batch}-{uuid.uuid4().hex[:8]}"
-        parted = rows.withColumn("_part", self._part(n_parts)).hint("rebalance", "_part")
-        parted.write.partitionBy("_part").parquet(f"{self._path}/{name}")
+        parted = rows.withColumn("_part", self._part(n_parts))
+        if since or number == 1:
+            writer = parted.hint("rebalance", "_part").write.partitionBy("_part")
+        else:
+            # A folder for each part would shatter one batch into tiny files.
+            writer = parted.write
+        writer.parquet(f"{self._path}/{name}")
         files.write_text(self._spark, f"{self._path}/{name}/{MARKER}", "")
         self._written[number] = f"{self._path}/{name}"
 
@@ -132,7 +137,7 @@ class KeyedTable:
         return self._spark.read.schema(f"{schema}, _part int").parquet(*(v.path for v in versions))
 
     def _part(self, n_parts: int) -> Column:
-        return F.pmod(F.xxhash64(F.col(self._keys[0]).cast("string")), F.lit(n_parts))
+        return F.pmod(F.hash(F.col(self._keys[0]).cast("string")), F.lit(n_parts))
 
     def _n_parts(self) -> int:
         live = self._live_versions()
