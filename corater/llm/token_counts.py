@@ -63,10 +63,11 @@ def map_with_counts(
         return _tallies(analyse(texts).tokens, texts["block"][0].as_py(), n_buckets)
 
     def finish(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        block = analyse(texts.sort_by("key"))
-        _, places = np.unique(block.tokens, return_inverse=True)
-        magnitudes = _unpacked(answers.sort_by("bucket")["magnitudes"], np.uint8)
-        return block.rows(texts["block"][0].as_py(), magnitudes[places])
+        rows = _block_rows(analyse(texts.sort_by("key")), texts["block"][0].as_py(), answers)
+        # The worker lives on through the joins that follow, and the JVM can use the room.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+        return rows
 
     tallies = blocks.groupBy("block").applyInArrow(tally, from_arrow_schema(TALLIES))
     answers = tallies.groupBy("bucket").applyInArrow(_answers, from_arrow_schema(ANSWERS))
@@ -98,6 +99,12 @@ def _answers(tallies: pa.Table) -> pa.Table:
     return pa.table(columns, schema=ANSWERS)
 
 
+def _block_rows(block: Block, number: int, answers: pa.Table) -> pa.Table:
+    _, places = np.unique(block.tokens, return_inverse=True)
+    magnitudes = _unpacked(answers.sort_by("bucket")["magnitudes"], np.uint8)
+    return block.rows(number, magnitudes[places])
+
+
 def _packed(values: np.ndarray, bounds: np.ndarray) -> list[bytes]:
     return [values[start:end].tobytes() for start, end in pairwise(bounds.tolist())]
 
