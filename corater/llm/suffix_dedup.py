@@ -37,7 +37,7 @@ from corater.plans.skew import spread_join
 
 MIN_BYTES = 400
 # A core with more different flanks than this is not left to one task.
-CROWDED_CORE = 1_000
+CROWDED_CORE = 200
 SPANS = "array<struct<start: int, end: int>>"
 
 
