@@ -19,7 +19,8 @@ from corater.llm.documents import whole_text
 
 # About 40 bytes each. A worker that has seen more words starts afresh.
 CACHED_WORDS = 2_000_000
-WORDS_PER_CALL = 256
+WORDS_PER_LINE = 64
+TEXTS_PER_CALL = 64
 # A text in which a tokenizer would show that a word's ids depend on its case or surroundings.
 PROBE = " It's a\tTEST,  of the\n\n12 Wörds!?) \x0b\x0c\r in_ it. " + " a".join(string.punctuation)
 
@@ -28,8 +29,8 @@ def token_ids(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
     """The binary ids of a whole text by a local tokenizer file, without added special tokens.
 
     A null text is empty. A tokenizer that drops white space, ignores case and sets punctuation
-    apart gives a word the same ids wherever it stands, so each worker encodes a word once. Any
-    other tokenizer is given the whole texts.
+    apart gives a word the same ids wherever it stands, so each worker encodes a word once. One that
+    does otherwise on ``PROBE`` is given the whole texts.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     tokenizer, probe = _loaded(definition), pa.array([PROBE])
@@ -61,7 +62,9 @@ class _WordCache:
     """The ids of the words seen so far, found in a sorted array of their 64-bit hashes."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer = tokenizer
+        self.tokenizer, mark = tokenizer, getattr(tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = tokenizer.get_vocab().items()
+        self.word_ends = np.array([n for token, n in vocabulary if mark and token.endswith(mark)])
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -84,10 +87,22 @@ class _WordCache:
         rows[order] = np.where(new, len(self.ids) + np.cumsum(new) - 1, self.rows[slots])
         self.hashes = np.insert(self.hashes, slots[new], hashes[order[new]])
         self.rows = np.insert(self.rows, slots[new], rows[order[new]])
-        added = _encoded(self.tokenizer, words.take(order[new]))
-        self.ids = pa.concat_arrays([self.ids, added])
+        self.ids = pa.concat_arrays([self.ids, self._new_ids(words.take(order[new]))])
         return self.ids.take(rows)
 
+    def _new_ids(self, words: pa.Array) -> pa.ListArray:
+        """The library is twice as fast on lines of words, which its word ends can part again."""
+        plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        stems = words.filter(plain)
+        lines = pa.ListArray.from_arrays([*range(0, len(stems), WORDS_PER_LINE), len(stems)], stems)
+        ids = _encoded(self.tokenizer, pc.binary_join(lines, " ")).values
+        ends = np.flatnonzero(np.isin(ids, self.word_ends)) + 1
+        if len(ends) != len(stems):
+            return _encoded(self.tokenizer, words)
+        others = _encoded(self.tokenizer, words.filter(~plain))
+        both = pa.concat_arrays([others, pa.ListArray.from_arrays(np.append(0, ends), ids)])
+        return both.take(np.argsort(np.argsort(plain, kind="stable")))
+
     def _forget(self) -> None:
         self.hashes, self.rows = np.array([np.iinfo(np.uint64).max]), np.zeros(1, np.int32)
         self.ids = _encoded(self.tokenizer, pa.array([""]))
@@ -115,7 +130,7 @@ def _loaded(definition: str) -> Tokenizer:
 def _encoded(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     ids = [
         encoding.ids
-        for batch in batched(texts.to_numpy(zero_copy_only=False), WORDS_PER_CALL)
+        for batch in batched(texts.to_numpy(zero_copy_only=False), TEXTS_PER_CALL)
         for encoding in tokenizer.encode_batch_fast(batch, add_special_tokens=False)
     ]
     return pa.array(ids, pa.list_(pa.int32()))
