@@ -116,14 +116,17 @@ def _core_ranks(regions: DataFrame) -> DataFrame:
 
 
 def _reranked(pairs: DataFrame) -> DataFrame:
-    """Rank the suffixes with equal pairs by the first position among them; drop the unique."""
+    """Sort the pairs and rank each run of equal ones by its first position; drop the unique.
+
+    The runs are summed up beforehand and merged in, so a huge one can be split over many tasks.
+    """
     prefix = ["rank", "next_rank", "length"]
     shared = (
         pairs.groupBy(prefix)
         .agg(F.min("position").alias("first"), F.count("*").alias("n"))
         .where("n > 1")
     )
-    ranked = spread_join(pairs, shared, prefix)
+    ranked = spread_join(pairs.hint("merge"), shared, prefix)
     return ranked.selectExpr("position", "need", "length", "first AS rank")
 
 
