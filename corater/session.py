@@ -12,6 +12,8 @@ STARTUP = {
     # Iterations and micro-batches repeat their plans, so generated classes are worth sharing.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every sort and aggregation of a task clears a whole page, by default of up to 64 MB.
+    "spark.buffer.pageSize": "2m",
 }
 
 PLAN_TUNING = {
