@@ -37,25 +37,24 @@ def ridge_regression(systems: DataFrame, rank: int, penalty: float) -> DataFrame
     gram = {cell: f"sums[{n}]" for n, cell in enumerate(_triangle(rank))}
     trace = " + ".join(gram[n, n] for n in axes)
     gram |= {(n, n): f"({gram[n, n]} + {penalty}D * n_ratings)" for n in axes}
-    # Symmetric elimination needs no pivoting, as the matrix is positive definite. It leaves the
+    # Gauss-Jordan elimination needs no pivoting, as the matrix is positive definite. It leaves the
     # minimum of the cost in the last diagonal entry.
     solved = systems
     for p in axes:
-        remaining = [(i, j) for i, j in gram if j > p]
+        changed = [(i, j) for i, j in gram if i > p and j != p]
         step = (
-            f"{gram[i, j]} - {gram[i, p]} * {gram[j, p]} / {gram[p, p]} AS g{p}_{i}_{j}"
-            for i, j in remaining
+            f"{gram[i, j]} - {gram[i, p]} * {gram[max(j, p), min(j, p)]} / {gram[p, p]}"
+            f" AS g{p}_{i}_{j}"
+            for i, j in changed
         )
         solved = solved.selectExpr("*", *step)
-        gram |= {(i, j): f"g{p}_{i}_{j}" for i, j in remaining}
-    for p in reversed(axes):
-        known = "".join(f" - {gram[i, p]} * x{i}" for i in range(p + 1, rank))
-        solved = solved.selectExpr("*", f"({gram[rank, p]}{known}) / {gram[p, p]} AS x{p}")
+        gram |= {(i, j): f"g{p}_{i}_{j}" for i, j in changed}
 
-    own_norms = f"n_ratings * ({' + '.join(f'x{n} * x{n}' for n in axes)})"
+    solution = [f"({gram[rank, n]} / {gram[n, n]})" for n in axes]
+    own_norms = f"n_ratings * ({' + '.join(f'{x} * {x}' for x in solution)})"
     return solved.selectExpr(
         *systems.columns,
-        f"array({', '.join(f'x{n}' for n in axes)}) AS features",
+        f"array({', '.join(solution)}) AS features",
         f"greatest({gram[rank, rank]} - {penalty}D * {own_norms}, 0D) AS squared_error",
         f"{trace} + {own_norms} AS squared_norms",
     )

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from corater.operators import als
 from corater.plans import scratch, skew
 from corater.plans.branches import concurrently
 from corater.plans.numbering import number_segments, with_position
@@ -80,6 +81,17 @@ def test_positions_span_many_partitions(spark):
         assert rows_of(with_position(rows, ["value"])) == [(n, n) for n in range(5000)]
 
 
+def test_chained_half_iterations_shuffle_the_ratings_once_for_each_side(spark, skewed):
+    rows = skewed.selectExpr("key AS item_id", "value % 999 AS user_id", "3D AS rating")
+    ratings, settings = scratch.materialize(rows), als.Settings(rank=1)
+    model = als.FactorModel(scratch.materialize(als.initial_model(ratings, settings).factors), 1)
+    for side in ("item", "user") * 2:
+        model = als.FactorModel(als.solve_side(ratings, model, side, settings.reg), 1)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert model.factors.collect()
+        assert plan_of(model.factors).count("ReusedExchange") == 2
+
+
 @pytest.mark.parametrize(
     "name", ["jaccard_join", "cosine_beam_join", "predict_user_based", "dense_ids"]
 )
