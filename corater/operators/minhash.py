@@ -148,7 +148,8 @@ def minhash_join(
         theirs = materialize(spread_join(reduced, homes, "id", "left_semi"))
         exact = with_ends(similar_candidates(theirs, similarity, min_shared), homes)
         met = met.union(oriented(exact.where("arrays_overlap(buckets_a, buckets_b)").select(*PAIR)))
-    between = verified(plausible(met.distinct(), reduced, similarity), reduced, similarity)
+    met = materialize(met.distinct())
+    between = verified(plausible(met, reduced, similarity), reduced, similarity)
     within = copies.stand_ins.where("copies > 1").selectExpr("id", "id", "size", "1D")
     return copies.expand(between.union(within).where(F.col("n_shared") >= min_shared))
 
@@ -266,22 +267,36 @@ def _all_meetings(entries: DataFrame, n_hashes: int, buckets: Buckets, *keep: st
 
 
 def _sign_shards(sharded: DataFrame, n_hashes: int, seed: int) -> DataFrame:
-    """One signature per ``(id, shard)``.
+    """One signature for each set in each task that receives a shard of it.
 
     The k-th hash function multiplies a member's 64-bit hash by the k-th seeded odd number. NumPy
-    takes these minima several times faster than hundreds of SQL aggregates do.
+    takes these minima several times faster than hundreds of SQL aggregates do. Members stream by in
+    the order of their sets, and the last set of a batch is carried over into the next.
     """
     multipliers = (np.random.PCG64(seed).random_raw(n_hashes) | np.uint64(1)).view(np.int64)
 
+    def rows(ids: np.ndarray, sizes: np.ndarray, minima: np.ndarray) -> pa.RecordBatch:
+        bounds = np.arange(len(ids) + 1, dtype=np.int32) * n_hashes
+        columns = [ids, sizes, pa.ListArray.from_arrays(bounds, minima.ravel())]
+        return pa.record_batch(columns, ["id", "size", "signature"])
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = None
         for batch in batches:
-            hashes = batch["hashes"].flatten().to_numpy()
-            sizes = batch["hashes"].value_lengths().to_numpy().astype(np.int64)
-            starts = np.cumsum(sizes) - sizes
+            hashes = batch["hash"].to_numpy()
+            ids, starts, sizes = np.unique(batch["id"], return_index=True, return_counts=True)
             minima = np.stack([np.minimum.reduceat(hashes * m, starts) for m in multipliers], 1)
-            bounds = np.arange(len(sizes) + 1, dtype=np.int32) * n_hashes
-            columns = [batch["id"], sizes, pa.ListArray.from_arrays(bounds, minima.ravel())]
-            yield pa.record_batch(columns, ["id", "size", "signature"])
-
-    shards = sharded.groupBy("id", "shard").agg(F.collect_list("hash").alias("hashes"))
-    return shards.mapInArrow(sign, "id long, size long, signature array<long>")
+            if carried:
+                last_id, last_size, last_minima = carried
+                if last_id[0] == ids[0]:
+                    sizes[:1] += last_size
+                    minima[:1] = np.minimum(minima[:1], last_minima)
+                else:
+                    yield rows(*carried)
+            yield rows(ids[:-1], sizes[:-1], minima[:-1])
+            carried = ids[-1:], sizes[-1:], minima[-1:]
+        if carried:
+            yield rows(*carried)
+
+    members = sharded.repartition("id", "shard").select("id", "hash").sortWithinPartitions("id")
+    return members.mapInArrow(sign, "id long, size long, signature array<long>")

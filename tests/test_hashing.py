@@ -22,6 +22,7 @@ from corater.queries.tables_sql import fields, statement
 from tests.support import (
     assert_same_table,
     by_pair,
+    configured,
     cosines_of,
     entries_of,
     from_half,
@@ -95,6 +96,14 @@ def test_signatures_do_not_depend_on_sharding(spark, sample_dir, sets, signature
     assert sharded == [(name, len(sets[name]), signatures[name]) for name in sorted(sets)]
 
 
+@pytest.mark.parametrize("batch_rows", ["1", "7"])
+def test_signatures_do_not_depend_on_where_batches_end(spark, batch_rows):
+    entries = entries_of(spark, {n: set(range(n, 2 * n)) for n in range(1, 25)})
+    expected = rows_of(minhash.signatures(entries, 5))
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        assert rows_of(minhash.signatures(entries, 5)) == expected
+
+
 def test_the_signature_of_a_union_is_the_minimum(spark):
     sets = {1: {-(2**63), 4, 5}, 2: {5, 2**63 - 1}, 3: {-(2**63), 4, 5, 2**63 - 1}}
     first, second, both = (row[-1] for row in rows_of(minhash.signatures(entries_of(spark, sets))))
