@@ -60,7 +60,7 @@ def stream_latest(spark: SparkSession, feed: str, store: str, pace: Pace = Pace(
 def stream_means(spark: SparkSession, feed: str, store: str, pace: Pace = Pace()) -> Outcome:
     """Keep the mean rating of every user and item, the predictors' fallback, current."""
     schema = "side string, id long, n_ratings long, mean_rating double"
-    table = KeyedTable(spark, f"{store}/means", schema, ["side", "id"])
+    table = KeyedTable(spark, f"{store}/means", schema, ["id", "side"])
     events = once_each(read_deliveries(spark, feed, pace).where(is_usable()))
     consume(mean_ratings(events), store, pace, table.apply)
     return Outcome(table.read())
