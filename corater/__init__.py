@@ -1,3 +1,10 @@
 """Similarity search and collaborative filtering over large rating tables, on PySpark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Task code travels with each job, so the executors need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from corater.jobs.base import Outcome, checksum, conclude, job, load_training
 from corater.operators import als, top_scores
+from corater.operators.rating_blocks import RatingBlocks
 from corater.operators.ratings import CELL, usable
 from corater.plans.branches import union
 from corater.plans.scratch import materialize
@@ -92,12 +93,12 @@ def train_resumably(
     inputs = Inputs(spark)
     training = materialize(load_training(inputs, ratings, holdout))
     folder = f"{output}/{_run_name(training, settings)}"
-    model, curve = als.initial_model(training, settings), []
+    blocks, model, curve = RatingBlocks.of(training), als.initial_model(training, settings), []
     for iteration in range(1, settings.iterations + 1):
         path = f"{folder}/iteration-{iteration:03d}"
         table = factor_table(spark, path, ITERATION_SCHEMA)
         if not table.exists():
-            table.replace(als.iterate(training, model, settings.reg))
+            table.replace(als.iterate(blocks, model, settings.reg))
         model = als.FactorModel(table.read(), settings.rank)
         loss = als.training_loss(model.factors, settings.reg)
         curve.append(loss.select(F.lit(iteration).alias("iteration"), "*"))

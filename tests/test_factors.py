@@ -6,13 +6,13 @@ import numpy as np
 import pytest
 
 from corater.jobs import factors
-from corater.operators import als, top_scores
+from corater.operators import als, rating_blocks, top_scores
 from corater.operators.blending import blend_out_of_fold
 from corater.operators.ratings import usable
 from corater.queries import factors as queries
 from corater.queries.prediction import blend_predictors, predict_model_based
 from corater.queries.tables import Tables
-from corater.sources.inputs import Inputs, read_feed
+from corater.sources.inputs import RATING_SCHEMA, Inputs, read_feed
 from tests.dense import assert_same_vectors, best_fit, vectors_of
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -33,6 +33,27 @@ def test_fit_keeps_extreme_ids_apart_and_solves_users_last(spark, awkward_dir):
     assert totals == [("item", len(triples)), ("user", len(triples))]
 
 
+def test_many_blocks_train_the_same_model_as_dense_least_squares(spark, monkeypatch):
+    monkeypatch.setattr(rating_blocks, "BLOCK_RATINGS", 150)
+    draw = np.random.default_rng(7)
+    cells = draw.integers(-40, 40, size=(400, 2)).tolist()
+    # One item is rated by everybody, and one user rates everything twice.
+    cells += [cell for n in range(-40, 40) for cell in [(n, 2**63 - 1), *[(-(2**63), n)] * 2]]
+    triples = [(user, item, float(draw.integers(1, 6))) for user, item in cells]
+    ratings = frame(spark, triples, RATING_SCHEMA)
+    tiles = rating_blocks.RatingBlocks.of(ratings).tiles
+    assert tiles.count() == 2 * 5 * 5
+    assert tiles.where(f"array_contains(ids, {2**63 - 1})").isEmpty()
+
+    start = als.initial_model(ratings, BRIEF).vectors("user")
+    users = {user: np.array(vector) for user, vector in rows_of(start)}
+    for _ in range(BRIEF.iterations):
+        items = best_fit([(item, user, rating) for user, item, rating in triples], users)
+        users = best_fit(triples, items)
+    for found, expected in zip(vectors_of(als.fit(ratings, BRIEF).factors), (users, items)):
+        assert_same_vectors(found, expected, 1e-9)
+
+
 def test_the_loss_curve_ends_at_the_fitted_model(spark, sample_dir):
     triples = rows_of(Tables(spark, sample_dir).training())
     users, items = vectors_of(queries.als_fit(spark, sample_dir))
