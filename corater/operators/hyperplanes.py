@@ -12,10 +12,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from corater.functions.bitmaps import WORDS
+from corater.functions.linear import flat_values
 from corater.functions.measures import Cosine, Similarity
 from corater.operators.overlap import SIZES, summary_aggregates
 from corater.operators.pairs import PAIR, swapped_if, with_ends
@@ -25,6 +27,7 @@ from corater.plans.scratch import materialize
 
 SEED = 1
 BEAMS_PER_BLOCK = 20
+PAIR_SCHEMA = "id_a long, id_b long, size_a long, size_b long"
 
 
 @dataclass(frozen=True)
@@ -61,19 +64,20 @@ def beam_candidates(
     Given a ``similarity``, pairs that sizes and bitmaps already rule out are never shuffled.
     Each order is numbered across the cluster and cut into overlapping blocks of a fixed length,
     however many sets have equal bits, and the beam slides along each block.
+
+    Without one there are thousands of pairs for each set, and none is shuffled or stored: a set
+    brings its places in all orders, and a pair is listed only in the first order that has it.
     """
-    length = BEAMS_PER_BLOCK * beam.width
-    homes = f"sequence((position - {beam.width - 1}) div {length}, position div {length})"
-    is_own = F.expr(f"position div {length} = block").alias("is_own")
-    described = F.struct("position", is_own, "id", "size", *WORDS)
+    if similarity is None:
+        return _sweep(_places(entries, beam), beam)
+    described = F.struct("position", "is_own", "id", "size", *WORDS)
     blocks = (
-        with_position(_orders(entries, beam), ["order", "key", "id"])
-        .withColumn("block", F.explode(F.expr(homes)))
+        _in_blocks(with_position(_orders(entries, beam), ["order", "key", "id"]), beam)
         .groupBy("order", "block")
         .agg(F.sort_array(F.collect_list(described)).alias("sets"))
     )
     # Cosine is never below Jaccard, so its test admits every pair that either measure accepts.
-    pairs = _slide(blocks, beam.width, similarity.threshold if similarity else 0.0)
+    pairs = _slide(blocks, beam.width, similarity.threshold)
     return materialize(swapped_if(pairs, "id_b < id_a", ["id", "size"]).distinct())
 
 
@@ -104,6 +108,62 @@ def _orders(entries: DataFrame, beam: Beam) -> DataFrame:
     )
 
 
+def _places(entries: DataFrame, beam: Beam) -> DataFrame:
+    """Every set's ``size`` and its ``places``, one for each order."""
+    numbered = with_position(_orders(entries, beam).drop(*WORDS), ["order", "key", "id"])
+    places = F.sort_array(F.collect_list("position")).alias("places")
+    return numbered.groupBy(F.col("id").cast("long").alias("id"), "size").agg(places)
+
+
+def _in_blocks(numbered: DataFrame, beam: Beam) -> DataFrame:
+    """Each row in the ``block`` that ``is_own``, and in the one before if its beams reach there."""
+    length = BEAMS_PER_BLOCK * beam.width
+    homes = f"sequence((position - {beam.width - 1}) div {length}, position div {length})"
+    rows = numbered.withColumn("block", F.explode(F.expr(homes)))
+    return rows.withColumn("is_own", F.expr(f"position div {length} = block"))
+
+
+def _sweep(placed: DataFrame, beam: Beam) -> DataFrame:
+    """Every pair of ``placed`` sets within one beam, once, with its sizes."""
+
+    def pair_up(block: pa.Table) -> pa.Table:
+        block = block.sort_by("position")
+        return _pairs(block, _first_meetings(block, beam.width))
+
+    return _blocks(placed, beam).applyInArrow(pair_up, PAIR_SCHEMA)
+
+
+def _blocks(placed: DataFrame, beam: Beam) -> GroupedData:
+    """The sets of each block of each order, with their ``places`` in the earlier orders."""
+    rows = placed.select("*", F.posexplode("places").alias("order", "position"))
+    rows = rows.withColumn("places", F.slice("places", 1, F.col("order")))
+    return _in_blocks(rows, beam).groupBy("order", "block")
+
+
+def _first_meetings(block: pa.Table, width: int) -> np.ndarray:
+    """For each set of a sorted block and each that follows in its beam: is this pair new?"""
+    is_new = _following(np.ones(len(block), dtype=bool), width) & np.c_[block["is_own"].to_numpy()]
+    for places in flat_values(block["places"]).reshape(len(block), -1).T:
+        places = places.astype(np.min_scalar_type(-places.max() - width))
+        is_new &= np.abs(_following(places, width) - places[:, None]) >= width
+    return is_new
+
+
+def _following(values: np.ndarray, width: int) -> np.ndarray:
+    """For each value a row of the next ``width - 1``, which are zero beyond the end."""
+    return sliding_window_view(np.pad(values[1:], (0, width - 1)), width - 1)
+
+
+def _pairs(block: pa.Table, chosen: np.ndarray) -> pa.Table:
+    """The sized pairs that a mask like that of ``_first_meetings`` selects, lower id first."""
+    ids, sizes = block["id"].to_numpy(), block["size"].to_numpy()
+    first, step = np.nonzero(chosen)
+    second = first + step + 1
+    a = np.where(ids[first] < ids[second], first, second)
+    b = first + second - a
+    return pa.table([ids[a], ids[b], sizes[a], sizes[b]], [*PAIR, *SIZES])
+
+
 def _slide(blocks: DataFrame, width: int, min_cosine: float) -> DataFrame:
     """Pair each block's own sets with those that follow within ``width``, if bitmaps allow it.
 
@@ -124,7 +184,7 @@ def _slide(blocks: DataFrame, width: int, min_cosine: float) -> DataFrame:
             b = a + steps
             yield pa.record_batch([ids[a], ids[b], sizes[a], sizes[b]], [*PAIR, *SIZES])
 
-    return blocks.mapInArrow(slide, "id_a long, id_b long, size_a long, size_b long")
+    return blocks.mapInArrow(slide, PAIR_SCHEMA)
 
 
 def _component(seed: int, plane: int) -> str:

@@ -6,8 +6,10 @@ from contextlib import nullcontext
 from functools import partial
 from itertools import combinations
 from statistics import fmean
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -266,6 +268,18 @@ def test_the_beam_holds_exactly_the_nearby_sets(spark, awkward_dir):
     assert rows_of(found, "id_a", "id_b") == sorted(beam_of(spark, sets, beam))
 
 
+def rows_stored_for(table):
+    return sum(pq.read_metadata(urlparse(file).path).num_rows for file in table.inputFiles())
+
+
+def test_beam_candidates_are_listed_once_without_being_stored(spark):
+    sets = {n: {n % 11, 20 + n % 7, 30 + n // 3} for n in range(-450, 450)}
+    beam = Beam(n_bits=8, n_permutations=4, width=20)
+    found = hyperplanes.beam_candidates(entries_of(spark, sets), beam=beam)
+    assert rows_of(found, "id_a", "id_b") == sorted(beam_of(spark, sets, beam))
+    assert rows_stored_for(found) <= len(sets) * beam.n_permutations
+
+
 def test_beam_join(spark, larger_dir):
     truth = from_half(cosines_of(sets_in(larger_dir)))
     assert_recall(by_pair(hashing.cosine_beam_join(spark, larger_dir)), truth, 0.9)
