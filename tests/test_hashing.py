@@ -19,6 +19,7 @@ from corater.operators import hyperplanes, minhash, overlap
 from corater.operators.hyperplanes import Beam
 from corater.operators.minhash import Banding
 from corater.operators.search import banding_for
+from corater.operators.similarity import score_pairs
 from corater.queries import correlation, correlation_sql, hashing
 from corater.queries.tables_sql import fields, statement
 from tests.support import (
@@ -280,6 +281,20 @@ def test_beam_candidates_are_listed_once_without_being_stored(spark):
     assert rows_stored_for(found) <= len(sets) * beam.n_permutations
 
 
+def test_only_candidates_with_a_long_set_are_stored_for_scoring(spark, monkeypatch):
+    monkeypatch.setattr(hyperplanes, "CARRIED", 3)
+    sets = {n: {n % 11, 20 + n % 7, 200 + n // 3} for n in range(-450, 450)}
+    sets |= {n: set(range(n % 5, 25)) for n in range(500, 505)}
+    entries, beam = entries_of(spark, sets), Beam(n_bits=8, n_permutations=4, width=20)
+    scored = score_pairs(hyperplanes.beam_candidates(entries, beam=beam, counted=True), entries)
+    expected = [
+        (a, b, len(sets[a] & sets[b]), len(sets[a]), len(sets[b]))
+        for a, b in sorted(beam_of(spark, sets, beam))
+    ]
+    assert rows_of(scored, "id_a", "id_b", *overlap.OVERLAP) == expected
+    assert rows_stored_for(scored) < len(expected) / 10
+
+
 def test_beam_join(spark, larger_dir):
     truth = from_half(cosines_of(sets_in(larger_dir)))
     assert_recall(by_pair(hashing.cosine_beam_join(spark, larger_dir)), truth, 0.9)
