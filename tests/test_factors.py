@@ -1,6 +1,8 @@
 """The factor model against dense least squares, brute-force ranking and held-out accuracy."""
 
 from itertools import pairwise
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -105,6 +107,22 @@ def test_tuning_marks_the_lowest_held_out_error(spark, larger_dir):
     assert min(row.holdout_rmse for row in rows) < np.mean((held - np.mean(ratings)) ** 2) ** 0.5
 
 
+def test_tuning_shares_one_layout_and_keeps_one_model_at_a_time(spark, monkeypatch):
+    ratings = frame(spark, [(n % 7, n % 5, 1.0 + n % 4) for n in range(30)], RATING_SCHEMA)
+    layouts, stored, train = [], [], als.train
+
+    def watched(blocks, *arguments):
+        assert not any(path.exists() for path in stored)
+        model = train(blocks, *arguments)
+        layouts.append(blocks)
+        stored.extend(Path(urlparse(file).path) for file in model.factors.inputFiles())
+        return model
+
+    monkeypatch.setattr(als, "train", watched)
+    als.tune(ratings, ratings, [als.Settings(rank=rank, iterations=1) for rank in (1, 2)])
+    assert stored and len(layouts) == 2 and layouts[0] is layouts[1]
+
+
 def test_the_blend_is_fitted_on_other_folds_and_beats_each_predictor(spark, larger_dir):
     cells = {row[:2]: row[2:] for row in rows_of(blend_predictors(spark, larger_dir))}
     assert all(fold == sum(cell) % 5 for cell, (fold, *_) in cells.items())
