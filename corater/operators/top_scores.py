@@ -13,17 +13,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from corater.functions.linear import dot
+from corater.functions.linear import dot, flat_values
 from corater.operators.als import FactorModel
 from corater.operators.ratings import CELL
 from corater.operators.recommend import best_items
 from corater.plans.branches import union
 from corater.plans.numbering import with_position
 from corater.plans.scratch import materialize
-from corater.plans.skew import tiled_join, top_k
+from corater.plans.skew import spread_join, top_k
 
 N_CENTRES = 1_536
 # Centres are chosen among this many directions at a time.
@@ -41,6 +41,8 @@ INNERMOST_RING = -4
 MARGIN = 1e-9
 # How many rows are compared with all centres at a time: few stay in the cache, many select better.
 CHUNK_ROWS, SELECTION_ROWS = 64, 4_096
+# About how many users, and how many items, are scored against each other in one go.
+TILE_SIDE = 10_000
 
 
 class Fronts(NamedTuple):
@@ -79,7 +81,7 @@ def _shortlisted_scores(users: DataFrame, items: DataFrame, rank: int, depth: in
     items = materialize(top_k(items, ["v"], ["item_id"], depth).drop("place"))
     centres = _centres(users, rank)
     fronts = _fronts(items, centres, depth)
-    placed = materialize(_place_users(users, fronts))
+    placed = materialize(_place_users(users, centres))
     rings = placed.groupBy("centre", "ring").agg(F.max("distance"), F.count("*").alias("crowd"))
     rings = materialize(rings.withColumn("list", F.monotonically_increasing_id()))
     found = [ring[:3] for ring in rings.collect()]
@@ -89,11 +91,46 @@ def _shortlisted_scores(users: DataFrame, items: DataFrame, rank: int, depth: in
         shortlists = shortlists.union(tied.select("*", F.lit(ORIGIN), F.lit(INNERMOST_RING)))
     askers, offers = (rows.join(rings, ["centre", "ring"]) for rows in (placed, shortlists))
     offers = materialize(offers.select("list", "crowd", *items.columns))
-    return (
-        tiled_join(askers, offers, "list", "user_id")
-        .withColumn("score", dot("u", "v", rank))
-        .where("score >= floor")
-    )
+    return _leading_scores(askers.select("list", "crowd", *users.columns), offers, rank, depth)
+
+
+def _leading_scores(askers: DataFrame, offers: DataFrame, rank: int, depth: int) -> DataFrame:
+    """Score the ``crowd`` users of each ``list`` against its items, in tiles of limited size.
+
+    Only a user's ``depth`` best of a tile and their ties leave it, so the rest is never sorted.
+    """
+
+    def lead(users: pa.Table, items: pa.Table) -> pa.Table:
+        u, v = (flat_values(column).reshape(-1, rank) for column in (users["u"], items["v"]))
+        kept, found = min(depth, len(v)), [np.empty(0, dtype=np.int64)]
+        slack = MARGIN * (np.abs(u) @ np.abs(v).max(axis=0, initial=0))
+        for start in range(0, len(u) if kept else 0, CHUNK_ROWS):
+            chunk = slice(start, start + CHUNK_ROWS)
+            scores = u[chunk] @ v.T
+            bar = np.partition(scores, -kept)[:, -kept] - slack[chunk]
+            found.append(np.flatnonzero(scores >= bar[:, None]) + start * len(v))
+        user, item = np.divmod(np.concatenate(found), max(len(v), 1))
+        # A matrix product may round differently from tile to tile; this sum does not.
+        score = sum(u[user, n] * v[item, n] for n in range(rank))
+        columns = [users["user_id"].take(user), items["item_id"].take(item), score]
+        return pa.table(columns, [*CELL, "score"])
+
+    def tiled(rows: DataFrame, dealt: str, copied: str) -> GroupedData:
+        rows = (
+            spread_join(rows, lengths, "list")
+            .withColumn(dealt, F.pmod(F.xxhash64(f"{dealt}_id"), n_tiles[dealt]))
+            .withColumn(copied, F.explode(F.sequence(F.lit(0), n_tiles[copied] - 1)))
+            .drop("crowd", "length")
+        )
+        return rows.toDF(*rows.columns).groupBy("list", *n_tiles)
+
+    lengths = materialize(offers.groupBy("list").agg(F.count("*").alias("length")))
+    n_tiles = {
+        "user": F.ceil(F.col("crowd") / TILE_SIDE),
+        "item": F.ceil(F.col("length") / TILE_SIDE),
+    }
+    tiles = tiled(askers, "user", "item").cogroup(tiled(offers, "item", "user"))
+    return tiles.applyInArrow(lead, "user_id long, item_id long, score double")
 
 
 def _centres(users: DataFrame, rank: int) -> np.ndarray:
@@ -140,20 +177,17 @@ def _fronts(items: DataFrame, centres: np.ndarray, depth: int) -> Fronts:
     return Fronts(centres, lowest, (low + high) / 2, (high - low) / 2)
 
 
-def _place_users(users: DataFrame, fronts: Fronts) -> DataFrame:
-    """Add each user's ``centre``, ``distance``, ``ring`` and a ``floor`` that all leaders reach."""
-    centres, lowest, middle, half_width = fronts
+def _place_users(users: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add each user's ``centre``, ``distance`` and ``ring``."""
 
     def place(vectors: np.ndarray) -> tuple[np.ndarray, ...]:
         lengths = np.linalg.norm(vectors, axis=1)
         directions = vectors / np.where(lengths > 0, lengths, 1)[:, None]
         centre = np.where(lengths > 0, (directions @ centres[1:].T).argmax(axis=1) + 1, ORIGIN)
         offset = directions - centres[centre]
-        shift = (offset * middle[centre] - np.abs(offset) * half_width[centre]).sum(axis=1)
-        floor = (lowest[centre] + shift - MARGIN) * lengths
-        return np.arange(len(vectors)), centre, np.linalg.norm(offset, axis=1), floor
+        return np.arange(len(vectors)), centre, np.linalg.norm(offset, axis=1)
 
-    placed = _extend(users, "u", place, "centre long, distance double, floor double")
+    placed = _extend(users, "u", place, "centre long, distance double")
     return placed.withColumn("ring", F.greatest(F.ceil(F.log2("distance")), F.lit(INNERMOST_RING)))
 
 

@@ -215,6 +215,24 @@ def test_top_scores_equal_a_full_ranking(spark, monkeypatch, rank, n_centres):
     assert_same_rows(rows_of(lists), expected)
 
 
+def test_only_the_leading_scores_of_a_tile_are_passed_on(spark, monkeypatch):
+    monkeypatch.setattr(top_scores, "N_CENTRES", 2)
+    monkeypatch.setattr(top_scores, "TILE_SIDE", 50)
+    draw = np.random.default_rng(5)
+    users, items = draw.normal(size=(300, 3)), draw.normal(size=(200, 3))
+    tables = (
+        frame(spark, enumerate(vectors.tolist()), schema)
+        for vectors, schema in [
+            (users, "user_id long, u array<double>"),
+            (items, "item_id long, v array<double>"),
+        ]
+    )
+    found = rows_of(top_scores._shortlisted_scores(*tables, 3, 2), "user_id", "item_id")
+    best = np.argsort(-users @ items.T)[:, :2].tolist()
+    assert set(found) >= {(user, item) for user, own in enumerate(best) for item in own}
+    assert len(set(found)) == len(found) <= len(users) * 2 * 4
+
+
 @pytest.fixture(scope="module")
 def fitted_on_all(spark, sample_dir):
     return vectors_of(als.fit(usable(Tables(spark, sample_dir).ratings())).factors)
