@@ -19,6 +19,8 @@ from corater.plans.skew import spread_join, top_k
 
 # A neighbour with more cells than this is not unrolled in full for everyone who follows them.
 PROLIFIC = 5_000
+# The head of the popularity ranking is as long as this many lists.
+HEAD_LISTS = 4
 VOTE = [*CELL, "weight", "rating"]
 
 
@@ -60,13 +62,53 @@ def best_items(scored: DataFrame, k: int) -> DataFrame:
 def fill_with_popular(lists: DataFrame, users: DataFrame, cells: DataFrame, k: int) -> DataFrame:
     """Stored ``lists`` filled up to ``k`` for all distinct ``users`` with the most rated items.
 
-    Rows get their ``basis`` and their item's ``n_raters``. A user's free places in the ranking
-    start at its top or right after an item that they have, so it is never unrolled for them.
+    Rows get their ``basis`` and their item's ``n_raters``. Nearly everyone is served from the head
+    of the ranking, in one row for each user. Only those who have most of it search the rest.
+    """
+    audiences = materialize(cells.groupBy("item_id").agg(F.count("*").alias("n_raters")))
+    own = spread_join(lists, audiences, "item_id").withColumn("basis", F.lit("neighbours"))
+    head = audiences.orderBy(F.desc("n_raters"), "item_id").take(HEAD_LISTS * k)
+    ids, counts = (
+        F.expr(f"array({', '.join(f'{row[name]}L' for row in head)})").cast("array<long>")
+        for name in audiences.columns
+    )
+    item = F.when(F.col("item_id").isin([row.item_id for row in head]), F.col("item_id"))
+    marks = (
+        lists.select("user_id", item.alias("item_id"), "place")
+        .unionByName(cells.where(item.isNotNull()).select(*CELL), allowMissingColumns=True)
+        .unionByName(users.select("user_id"), allowMissingColumns=True)
+    )
+    wants = marks.groupBy("user_id").agg(
+        F.count("place").cast("int").alias("n_listed"), F.collect_set("item_id").alias("had")
+    )
+    wants = materialize(wants.where(F.col("n_listed") < k))
+    n_missing = k - F.col("n_listed")
+    is_served = (len(head) - F.size("had") >= n_missing) | F.lit(len(head) < HEAD_LISTS * k)
+    free = F.posexplode(F.slice(F.array_except(ids, "had"), 1, n_missing)).alias("step", "item_id")
+    popular = (
+        wants.where(is_served)
+        .select("user_id", "n_listed", free)
+        .withColumn("place", F.col("step") + 1)
+        .withColumn("n_raters", F.map_from_arrays(ids, counts)[F.col("item_id")])
+    )
+    if not (others := wants.where(~is_served).drop("had")).isEmpty():
+        had = cells.select(*CELL).union(lists.select(*CELL))
+        further = _first_free(materialize(others), had, audiences, k)
+        popular = popular.unionByName(further, allowMissingColumns=True)
+    popular = popular.withColumns({"place": F.expr("n_listed + place"), "basis": F.lit("popular")})
+    both = own.unionByName(popular, allowMissingColumns=True).where(F.col("place") <= k)
+    return both.select("user_id", "place", "item_id", "basis", "score", "n_raters")
+
+
+def _first_free(users: DataFrame, had: DataFrame, audiences: DataFrame, k: int) -> DataFrame:
+    """The ``k`` most rated items that each of the stored ``users`` has not ``had``, by ``place``.
+
+    A user's free places in the ranking start at its top or right after an item that they have, so
+    it is never unrolled for them.
     """
-    audiences = cells.groupBy("item_id").agg(F.count("*").alias("n_raters"))
     ranking = with_position(audiences.withColumn("few", -F.col("n_raters")), ["few", "item_id"])
     spot, position = ["user_id", "position"], F.col("position")
-    had = spread_join(cells.select(*CELL).union(lists.select(*CELL)), ranking, "item_id")
+    had = spread_join(spread_join(had, users, "user_id", "left_semi"), ranking, "item_id")
     taken = materialize(had.select(*spot).union(users.select("user_id", F.lit(-1))))
     gaps = taken.withColumn("position", position + 1).join(taken, spot, "left_anti")
     free = (
@@ -75,14 +117,8 @@ def fill_with_popular(lists: DataFrame, users: DataFrame, cells: DataFrame, k: i
         .toDF(*spot)
         .subtract(taken)
     )
-    popular = spread_join(free, ranking, "position").withColumn("basis", F.lit("popular"))
-    own = spread_join(lists, ranking.drop("position"), "item_id").selectExpr(
-        *CELL, "'neighbours' AS basis", "score", "n_raters", "place AS position"
-    )
-    both = own.unionByName(popular, allowMissingColumns=True)
-    return top_k(both, ["user_id"], ["basis", "position"], k).select(
-        "user_id", "place", "item_id", "basis", "score", "n_raters"
-    )
+    first = top_k(spread_join(free, ranking, "position"), ["user_id"], ["position"], k)
+    return spread_join(first, users, "user_id")
 
 
 def _user_votes(links: DataFrame, opinions: DataFrame, cells: DataFrame, k: int) -> DataFrame:
