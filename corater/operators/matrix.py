@@ -14,6 +14,8 @@ from corater.plans.scratch import materialize
 from corater.plans.skew import spread_join
 
 PIECE_SIZE = 10_000
+# Ids that leave the core are few up to this number, which is broadcast, and this share of all.
+MAX_FALLEN, FALLEN_SHARE = 500_000, 0.1
 
 
 def interactions(ratings: DataFrame) -> DataFrame:
@@ -35,15 +37,28 @@ def dense_core(cells: DataFrame, min_items: int, min_raters: int) -> DataFrame:
     """The most ``cells`` in which each user has ``min_items`` and each item ``min_raters``.
 
     Those who fall short are peeled off until nobody does. The cells that are left get the counts
-    of their user and item as ``n_items`` and ``n_raters``.
+    of their user and item as ``n_items`` and ``n_raters``. While few fall, the chain of those whom
+    they take along is followed by scanning the cells, which are then rewritten once for all steps.
     """
-    cells, n_cells, before = materialize(cells.select(*TRIPLE)), None, -1
-    while n_cells != before:
-        rows = cells.select(*TRIPLE)
-        for key, name in zip(CELL, ("n_items", "n_raters")):
-            rows = spread_join(rows, cells.groupBy(key).agg(F.count("*").alias(name)), key)
-        cells = materialize(rows.where(f"n_items >= {min_items} AND n_raters >= {min_raters}"))
-        n_cells, before = cells.count(), n_cells
+    needed = F.when(F.col("side") == "user", min_items).otherwise(min_raters)
+    cells = materialize(cells.select(*TRIPLE))
+    while True:
+        counts = materialize(_counts(cells, "degree"))
+        fallen = materialize(counts.where(F.col("degree") < needed).select("side", "id"))
+        n_fallen, before = fallen.count(), 0
+        if not n_fallen:
+            break
+        few = min(MAX_FALLEN, counts.count() * FALLEN_SHARE)
+        while before < n_fallen <= few:
+            lost = _counts(_with_fallen(cells, fallen, True).where("is_out"), "n_lost")
+            short = counts.join(lost, ["side", "id"]).where(F.expr("degree - n_lost") < needed)
+            fallen = materialize(short.select("side", "id"))
+            n_fallen, before = fallen.count(), n_fallen
+        marked = _with_fallen(cells, fallen, n_fallen <= MAX_FALLEN)
+        cells = materialize(marked.where("NOT is_out").select(*TRIPLE))
+    for side, name in zip(SIDES, ("n_items", "n_raters")):
+        own = counts.where(F.col("side") == side).drop("side").toDF(f"{side}_id", name)
+        cells = spread_join(cells, own, f"{side}_id")
     return cells
 
 
@@ -141,3 +156,15 @@ def rating_profiles(cells: DataFrame) -> DataFrame:
             F.col("profile.rating").alias("item_ratings"),
         )
     )
+
+
+def _counts(cells: DataFrame, name: str) -> DataFrame:
+    return by_side(cells).groupBy("side", "id").agg(F.count("*").alias(name))
+
+
+def _with_fallen(cells: DataFrame, fallen: DataFrame, are_few: bool) -> DataFrame:
+    """Add ``is_out``: whether the cell's user or item is among the ``fallen``."""
+    for side in SIDES:
+        ids = fallen.where(F.col("side") == side).selectExpr(f"id AS {side}_id", f"1 AS {side}_out")
+        cells = spread_join(cells, F.broadcast(ids) if are_few else ids, f"{side}_id", "left")
+    return cells.select(*TRIPLE, F.coalesce("user_out", "item_out").isNotNull().alias("is_out"))
