@@ -1,5 +1,7 @@
 """That work stays spread over tasks, and that intermediate tables go to the shared folder."""
 
+import os
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -75,6 +77,23 @@ def test_line_numbers_force_no_broadcast_and_no_join_where_unused(spark):
         assert rows_of(numbered, "id", "position") == [(n, n) for n in range(90)]
 
 
+def test_a_stored_step_leaves_no_shuffle_files(spark):
+    manager = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        walked = (entry for folder in manager.localDirsString() for entry in os.walk(folder))
+        return {name for *_, names in walked for name in names if name.startswith("shuffle_")}
+
+    before, deadline = shuffle_files(), time.monotonic() + 10
+    stored = scratch.materialize(spark.range(1000).repartition(3))
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert spark.conf.get(scratch.SHUFFLE_CLEANUP, None) is None
+    kept = stored.repartition(3)
+    assert len(kept.collect()) == 1000 and shuffle_files() - before
+
+
 def test_positions_span_many_partitions(spark):
     rows = spark.range(5000).selectExpr("id * 7919 % 5000 AS value")
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
