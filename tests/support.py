@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import combinations
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -146,6 +147,11 @@ def by_pair(table: DataFrame, value: str = "score") -> dict[tuple[int, int], flo
     return values
 
 
+def files_of(table: DataFrame) -> list[Path]:
+    """The local files that a table is read from."""
+    return [Path(urlparse(file).path) for file in table.inputFiles()]
+
+
 def lines_in(folder: Path) -> list[str]:
     """The lines of a text output, over its part files in name order."""
     parts = sorted(folder.glob("part-*"))
