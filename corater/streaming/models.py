@@ -27,7 +27,7 @@ from corater.operators.ratings import (
     usable,
 )
 from corater.plans.branches import labelled
-from corater.plans.scratch import materialize, scratch_scope
+from corater.plans.scratch import materialize, materialize_alone, scratch_scope
 from corater.plans.skew import spread_join
 from corater.sources.inputs import RATING_SCHEMA, Inputs
 from corater.sources.keyed_table import KeyedTable
@@ -132,7 +132,8 @@ def stream_factors(
     if not factors.exists():
         with scratch_scope(spark):
             history.replace(usable(Inputs(spark).ratings(ratings)))
-            model = als.fit(history.read(), settings)
+            fitted = materialize_alone(spark, lambda: als.fit(history.read(), settings).factors)
+            model = als.FactorModel(fitted, settings.rank)
             sums = labelled("side", {"item": als.side_sums(history.read(), model, "item")})
             factors.replace(model.factors.join(sums.drop("n_ratings"), ["side", "id"], "left"))
 

@@ -15,6 +15,7 @@ from corater.plans.branches import concurrently
 from corater.plans.numbering import number_segments, with_position
 from corater.plans.skew import spread_join, tiled_join, top_k, with_shards
 from corater.queries.catalog import catalog
+from corater.sources.keyed_table import KeyedTable
 from tests.support import configured, rows_of
 
 EAGER_SKEW_HANDLING = {
@@ -94,6 +95,23 @@ def test_a_stored_step_leaves_no_shuffle_files(spark):
     assert len(kept.collect()) == 1000 and shuffle_files() - before
 
 
+def test_a_keyed_table_leaves_no_shuffle_files(spark, tmp_path):
+    manager = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        walked = (entry for folder in manager.localDirsString() for entry in os.walk(folder))
+        return {name for *_, names in walked for name in names if name.startswith("shuffle_")}
+
+    before, table = shuffle_files(), KeyedTable(spark, str(tmp_path), "id long", ["id"])
+    table.replace(spark.range(1000))
+    table.apply(spark.range(900, 1100).repartition(3))
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert table.read().count() == 1100
+
+
 def test_positions_span_many_partitions(spark):
     rows = spark.range(5000).selectExpr("id * 7919 % 5000 AS value")
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
