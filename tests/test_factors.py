@@ -56,6 +56,18 @@ def test_many_blocks_train_the_same_model_as_dense_least_squares(spark, monkeypa
         assert_same_vectors(found, expected, 1e-9)
 
 
+def test_an_iteration_gives_both_sides_without_storing_either(spark, monkeypatch):
+    # With more blocks than ids, some hold only users and some only items.
+    monkeypatch.setattr(rating_blocks, "BLOCK_RATINGS", 3)
+    triples = [(n % 7, 10 + n % 5, 1.0 + n % 4) for n in range(30)]
+    ratings, stored = frame(spark, triples, RATING_SCHEMA), []
+    blocks, start = rating_blocks.RatingBlocks.of(ratings), als.initial_model(ratings, BRIEF)
+    monkeypatch.setattr(als, "materialize", lambda table: stored.append(table) or table)
+    users, items = vectors_of(als.iterate(blocks, start, BRIEF.reg))
+    assert not stored
+    assert_same_vectors(users, best_fit(triples, items), 1e-9)
+
+
 def test_the_loss_curve_ends_at_the_fitted_model(spark, sample_dir):
     triples = rows_of(Tables(spark, sample_dir).training())
     users, items = vectors_of(queries.als_fit(spark, sample_dir))
