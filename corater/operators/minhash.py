@@ -229,14 +229,15 @@ def _split_buckets(
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the ordinary buckets and, if there are any, those of the crowded ones.
 
-    The latter are stored, with ``crowd``, the number of sets in the bucket. All sets in a bucket
-    have a member in common, so buckets are measured only if some member is popular.
+    The latter are stored, with ``crowd``, an estimate of the number of sets in the bucket. All sets
+    in a bucket have a member in common, so only the sets with a popular member are counted.
     """
-    signed = signatures(entries, n_hashes)
-    if popular_entries(entries).isEmpty():
-        return buckets(signed), None
-    rows = buckets(materialize(signed))
-    sizes = rows.groupBy("bucket").agg(F.count("*").alias("crowd"))
+    rows, popular = buckets(signatures(entries, n_hashes)), popular_entries(entries)
+    if popular.isEmpty():
+        return rows, None
+    exposed = materialize(spread_join(entries, popular.select("id").distinct(), "id", "left_semi"))
+    measured = buckets(signatures(exposed, n_hashes))
+    sizes = measured.groupBy("bucket").agg(F.count("*").alias("crowd"))
     crowds = materialize(sizes.where(F.col("crowd") > MAX_BUCKET))
     if crowds.isEmpty():
         return rows, None

@@ -6,17 +6,18 @@ from dataclasses import astuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corater.functions.measures import MEASURES, Jaccard, Similarity
+from corater.functions.measures import MEASURES, Cosine, Jaccard, Similarity
 from corater.operators.copies import Copies, total_weight
 from corater.operators.evaluation import with_precision_recall
 from corater.operators.hyperplanes import Beam, beam_join, within_beam
 from corater.operators.kinds import Kinds
 from corater.operators.minhash import Banding, minhash_join, with_agreement
-from corater.operators.overlap import overlapping_pairs
-from corater.operators.pairs import PAIR, oriented, with_ends
+from corater.operators.overlap import SIZES, popular_entries
+from corater.operators.pairs import PAIR, as_end
 from corater.operators.similarity import exact_join, overlap_terms
 from corater.plans.branches import concurrently, labelled
 from corater.plans.scratch import materialize
+from corater.plans.skew import spread_join
 
 METHODS = ("minhash", "beam", "exact")
 # The longest signature that is chosen unasked.
@@ -102,8 +103,7 @@ def audit_recall(entries: DataFrame) -> DataFrame:
     copies = Copies.find(entries)
     reduced = copies.reduce(entries)
     kinds = Kinds.find(reduced, min_shared=1)
-    listed = with_ends(oriented(overlapping_pairs(reduced, 1, ordinary=True)), copies.stand_ins)
-    listed = materialize(listed.withColumn("weight", F.expr("copies_a * copies_b")))
+    listed = _close_overlaps(reduced, kinds)
 
     def audit(measure: str) -> DataFrame:
         is_true = MEASURES[measure]().met(*overlap_terms())
@@ -120,3 +120,28 @@ def audit_recall(entries: DataFrame) -> DataFrame:
 
     audits = concurrently(entries.sparkSession, audit, MEASURES)
     return with_precision_recall(labelled("measure", audits), "tp", "n_found", "n_truth")
+
+
+def _close_overlaps(reduced: DataFrame, kinds: Kinds) -> DataFrame:
+    """The overlap and ``weight`` of the stand-ins that share an ordinary member and may be similar.
+
+    Most pairs meet by chance in one member. Sizes come along, so those go as soon as they are
+    counted. Cosine is never below Jaccard, so its test keeps what either measure accepts.
+    """
+    popular, sizes = popular_entries(reduced), [F.col(name) for name in SIZES]
+    rows = spread_join(reduced, popular.select("member").distinct(), "member", "left_anti")
+    n_popular = popular.groupBy("id").agg(F.count("*").alias("n_popular"))
+    rows = spread_join(rows, n_popular, "id", "left").fillna(0, ["n_popular"])
+    terms = ["copies_a * copies_b AS weight", "least(n_popular_a, n_popular_b) AS n_popular"]
+    counted = materialize(
+        as_end(rows, "a", ["member"])
+        .join(as_end(rows, "b", ["member"]), "member")
+        .where((F.col("id_a") < F.col("id_b")) & Cosine().within_reach(F.least(*sizes), *sizes))
+        .groupBy(*PAIR, *SIZES, *map(F.expr, terms))
+        .agg(F.count("*").alias("n_ordinary"))
+        .where(Cosine().within_reach(F.col("n_ordinary") + F.col("n_popular"), *sizes))
+    )
+    by_kind = kinds.popular_overlaps(counted.select(*PAIR)).select(*PAIR, "n_shared")
+    total = "n_ordinary + zeroifnull(n_shared) AS n_shared"
+    overlaps = counted.join(by_kind, PAIR, "left").selectExpr(*PAIR, total, *SIZES, "weight")
+    return materialize(overlaps)

@@ -11,7 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -107,6 +107,20 @@ def lowered_limits() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def recorded_writes() -> Iterator[list[DataFrame]]:
+    """Collect a scan of each Parquet table that is written during a block."""
+    written, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        write(writer, path)
+        written.append(writer._spark.read.schema(writer._df.schema).parquet(path))
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recording)
+        yield written
+
+
 def sets_in(folder: str, sql: str = "SELECT item_id, user_id FROM ratings") -> dict[int, set[int]]:
     """The sets that a statement's rows of an id and a member describe; nulls are ignored."""
     sets: dict[int, set[int]] = {}

@@ -1,0 +1,24 @@
+"""What the similarity searches and their audit shuffle and store."""
+
+import pytest
+
+from corater.operators import minhash
+from corater.operators.search import audit_recall
+from tests.support import by_pair, entries_of, recorded_writes, rows_of
+
+
+def test_the_audit_stores_no_chance_meetings(spark):
+    sets = {n: {-1, *range(5 * n, 5 * n + 5)} for n in range(40)}
+    with recorded_writes() as written:
+        audit = audit_recall(entries_of(spark, sets | {40: sets[0] | {-2}}))
+    assert rows_of(audit, "n_truth", "n_found", "tp") == [(1, 1, 1)] * 2
+    assert max(table.count() for table in written if "weight" in table.columns) == 1
+
+
+@pytest.mark.usefixtures("low_limits")
+def test_a_popular_member_does_not_have_all_signatures_stored(spark):
+    sets = {n: {-1, n} if n < 15 else {n} for n in range(60)}
+    with recorded_writes() as written:
+        pairs = minhash.candidates(entries_of(spark, sets), minhash.Banding(60, 1))
+    assert by_pair(pairs, "n_bands").keys() == {(a, b) for b in range(15) for a in range(b)}
+    assert not [table for table in written if "signature" in table.columns]
