@@ -68,6 +68,22 @@ def test_an_iteration_gives_both_sides_without_storing_either(spark, monkeypatch
     assert_same_vectors(users, best_fit(triples, items), 1e-9)
 
 
+def test_resident_tiles_are_not_shuffled_again_and_are_released(spark):
+    ratings = frame(spark, [(n % 7, n % 5, 1.0 + n % 4) for n in range(30)], RATING_SCHEMA)
+    start = frame(spark, [(n, [1.0]) for n in range(7)], "user_id long, features array<double>")
+
+    def n_shuffles(plan):
+        children = (plan.children().apply(n) for n in range(plan.children().size()))
+        return (plan.nodeName() == "Exchange") + sum(map(n_shuffles, children))
+
+    with rating_blocks.RatingBlocks.of(ratings).resident() as blocks:
+        solved = blocks.alternate(start, 1, 1, BRIEF.reg)
+        # One brings the users to their blocks, and one carries the messages of each side.
+        assert n_shuffles(solved._jdf.queryExecution().executedPlan().initialPlan()) == 3
+        assert solved.count() == 12
+    assert not blocks.tiles.storageLevel.useDisk
+
+
 def test_the_loss_curve_ends_at_the_fitted_model(spark, sample_dir):
     triples = rows_of(Tables(spark, sample_dir).training())
     users, items = vectors_of(queries.als_fit(spark, sample_dir))
