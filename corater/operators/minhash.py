@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 
 from corater.functions.measures import Jaccard, Similarity
 from corater.operators.copies import Copies, total_weight
-from corater.operators.overlap import SIZES, plausible, popular_entries, similar_candidates
+from corater.operators.overlap import (
+    SIZES,
+    plausible,
+    popular_entries,
+    set_sizes,
+    similar_candidates,
+)
 from corater.operators.pairs import PAIR, as_end, oriented, with_ends
 from corater.operators.similarity import exact_join, verified
 from corater.plans.scratch import materialize
@@ -166,10 +172,31 @@ def estimate_pairs(
 
 
 def with_agreement(pairs: DataFrame, entries: DataFrame, n_hashes: int) -> DataFrame:
-    """Add ``agreement``: for each position, whether the pair's signatures are equal there."""
-    signed = with_ends(pairs, materialize(signatures(entries, n_hashes).drop("size")))
-    agreement = F.zip_with("signature_a", "signature_b", F.equal_null)
-    return signed.select(*pairs.columns, agreement.alias("agreement"))
+    """Add ``agreement``: for each position, whether the pair's signatures are equal there.
+
+    Most sets are far shorter than a signature. They travel to their pairs as hashed members and are
+    signed there, and only the others travel as signatures.
+    """
+    multipliers = _multipliers(n_hashes, SEED)
+
+    def signed(sketches: pa.Array) -> np.ndarray:
+        values, lengths = sketches.flatten().to_numpy(), sketches.value_lengths().to_numpy()
+        starts, is_signed = lengths.cumsum() - lengths, lengths == n_hashes
+        minima = _minima(values, starts, multipliers)
+        minima[is_signed] = values[starts[is_signed, None] + np.arange(n_hashes)]
+        return minima
+
+    @F.arrow_udf("array<boolean>")
+    def agreement(left: pa.Array, right: pa.Array) -> pa.Array:
+        bounds = np.arange(len(left) + 1, dtype=np.int32) * n_hashes
+        return pa.ListArray.from_arrays(bounds, (signed(left) == signed(right)).ravel())
+
+    long_sets = materialize(set_sizes(entries).where(F.col("size") >= n_hashes).select("id"))
+    short, long = (spread_join(entries, long_sets, "id", how) for how in ("left_anti", "left_semi"))
+    hashes = F.collect_list(F.xxhash64(F.lit(SEED), "member")).alias("sketch")
+    sketches = short.groupBy("id").agg(hashes).union(signatures(long, n_hashes).drop("size"))
+    both = with_ends(pairs, materialize(sketches))
+    return both.select(*pairs.columns, agreement("sketch_a", "sketch_b").alias("agreement"))
 
 
 def banding_sweep(
@@ -274,7 +301,7 @@ def _sign_shards(sharded: DataFrame, n_hashes: int, seed: int) -> DataFrame:
     takes these minima several times faster than hundreds of SQL aggregates do. Members stream by in
     the order of their sets, and the last set of a batch is carried over into the next.
     """
-    multipliers = (np.random.PCG64(seed).random_raw(n_hashes) | np.uint64(1)).view(np.int64)
+    multipliers = _multipliers(n_hashes, seed)
 
     def rows(ids: np.ndarray, sizes: np.ndarray, minima: np.ndarray) -> pa.RecordBatch:
         bounds = np.arange(len(ids) + 1, dtype=np.int32) * n_hashes
@@ -286,7 +313,7 @@ def _sign_shards(sharded: DataFrame, n_hashes: int, seed: int) -> DataFrame:
         for batch in batches:
             hashes = batch["hash"].to_numpy()
             ids, starts, sizes = np.unique(batch["id"], return_index=True, return_counts=True)
-            minima = np.stack([np.minimum.reduceat(hashes * m, starts) for m in multipliers], 1)
+            minima = _minima(hashes, starts, multipliers)
             if carried:
                 last_id, last_size, last_minima = carried
                 if last_id[0] == ids[0]:
@@ -301,3 +328,12 @@ def _sign_shards(sharded: DataFrame, n_hashes: int, seed: int) -> DataFrame:
 
     members = sharded.repartition("id", "shard").select("id", "hash").sortWithinPartitions("id")
     return members.mapInArrow(sign, "id long, size long, signature array<long>")
+
+
+def _multipliers(n_hashes: int, seed: int) -> np.ndarray:
+    return (np.random.PCG64(seed).random_raw(n_hashes) | np.uint64(1)).view(np.int64)
+
+
+def _minima(hashes: np.ndarray, starts: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
+    """A signature for each run of member ``hashes`` that begins at one of the ``starts``."""
+    return np.stack([np.minimum.reduceat(hashes * m, starts) for m in multipliers], 1)

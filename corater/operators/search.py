@@ -81,6 +81,8 @@ def tune_budget(
         compared = materialize(with_agreement(truth, entries, longest))
         found = {banding: compared.where(banding.meets(F.col("agreement"))) for banding in budgets}
     else:
+        # With a set's entries stored together, its many sums are added up before their shuffle.
+        entries = materialize(entries.hint("rebalance", "id"))
         found = concurrently(spark, lambda b: materialize(within_beam(truth, entries, b)), budgets)
     n_truth, counts = truth.count(), {budget: pairs.count() for budget, pairs in found.items()}
     recalls = {budget: count / n_truth for budget, count in counts.items() if n_truth}

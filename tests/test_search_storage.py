@@ -1,10 +1,12 @@
 """What the similarity searches and their audit shuffle and store."""
 
+from itertools import combinations
+
 import pytest
 
 from corater.operators import minhash
 from corater.operators.search import audit_recall
-from tests.support import by_pair, entries_of, recorded_writes, rows_of
+from tests.support import by_pair, entries_of, frame, recorded_writes, rows_of
 
 
 def test_the_audit_stores_no_chance_meetings(spark):
@@ -22,3 +24,14 @@ def test_a_popular_member_does_not_have_all_signatures_stored(spark):
         pairs = minhash.candidates(entries_of(spark, sets), minhash.Banding(60, 1))
     assert by_pair(pairs, "n_bands").keys() == {(a, b) for b in range(15) for a in range(b)}
     assert not [table for table in written if "signature" in table.columns]
+
+
+def test_short_sets_are_compared_without_storing_their_signatures(spark):
+    sets = {size: set(range(size)) for size in (1, 2, 7, 8, 9, 30)}
+    entries, listed = entries_of(spark, sets), list(combinations(sets, 2))
+    signed = dict(rows_of(minhash.signatures(entries, 8), "id", "signature"))
+    with recorded_writes() as written:
+        compared = minhash.with_agreement(frame(spark, listed, "id_a long, id_b long"), entries, 8)
+    expected = {(a, b): [x == y for x, y in zip(signed[a], signed[b])] for a, b in listed}
+    assert by_pair(compared, "agreement") == expected
+    assert [len(values) for _, values in rows_of(written[-1])] == [1, 2, 7, 8, 8, 8]
