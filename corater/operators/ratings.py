@@ -17,6 +17,8 @@ CELL = ["user_id", "item_id"]
 TRIPLE = [*CELL, "rating"]
 SIDES = ("user", "item")
 HOLDOUT_STATUSES = ("unusable", "cold_both", "cold_user", "cold_item", "leaked", "ready")
+# Changed cells are few up to this share of all.
+FEW_CHANGES = 0.001
 
 
 def id_columns(side: str) -> tuple[str, str]:
@@ -74,10 +76,15 @@ def rating_cells(ratings: DataFrame) -> DataFrame:
 
 
 def add_ratings(cells: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Stored ``cells`` with more usable ``ratings`` taken in; only their cells are regrouped."""
+    """Stored ``cells`` with more usable ``ratings`` taken in; only their cells are regrouped.
+
+    A few changes are merged whenever the result is read. Many would shuffle all cells each time,
+    so then the result is stored.
+    """
     added = rating_cells(ratings)
     changed = materialize(_added_up(cells.join(added, CELL, "left_semi").unionByName(added)))
-    return cells.join(changed, CELL, "left_anti").unionByName(changed)
+    merged = cells.join(changed, CELL, "left_anti").unionByName(changed)
+    return materialize(merged) if changed.count() > FEW_CHANGES * cells.count() else merged
 
 
 def row_mean() -> Column:

@@ -1,0 +1,15 @@
+"""Taking more ratings into stored cells."""
+
+import pytest
+
+from corater.operators.ratings import TRIPLE, add_ratings, rating_cells
+from corater.sources.inputs import RATING_SCHEMA
+from tests.support import files_of, frame, rows_of
+
+
+@pytest.mark.parametrize(("n_added", "is_stored"), [(1, False), (500, True)])
+def test_many_changes_are_merged_once_and_few_leave_the_cells_in_place(spark, n_added, is_stored):
+    cells = rating_cells(frame(spark, [(n, 0, 1.0) for n in range(2000)], RATING_SCHEMA))
+    merged = add_ratings(cells, frame(spark, [(n, 0, 5.0) for n in range(n_added)], RATING_SCHEMA))
+    assert rows_of(merged, *TRIPLE) == [(n, 0, 3.0 if n < n_added else 1.0) for n in range(2000)]
+    assert set(files_of(cells)).isdisjoint(files_of(merged)) == is_stored
