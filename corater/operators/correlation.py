@@ -27,7 +27,8 @@ def correlate(
 ) -> DataFrame:
     """The graph of all users or all items, or the part of it that ``common_members`` selects."""
     min_overlap = MIN_OVERLAP[side] if min_overlap is None else min_overlap
-    co_ratings = common_members(entries_by(cells, side, "rating"), min_overlap, touched, ordinary)
+    entries = entries_by(cells, side, "rating")
+    co_ratings = common_members(entries, min_overlap, touched, ordinary, named=False)
     return oriented(pearson(co_ratings, min_overlap))
 
 

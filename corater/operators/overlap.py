@@ -18,7 +18,7 @@ from corater.functions.numeric import MAX_LONG
 from corater.operators.pairs import PAIR, as_end, swapped_if, with_ends
 from corater.operators.ratings import id_columns
 from corater.plans.scratch import materialize
-from corater.plans.skew import spread_join, tiled_join, with_shards
+from corater.plans.skew import shard_of, spread_join, tiled_join, with_shards
 
 # Members of at most this many sets count as equally rare; joining on them is cheap anyway.
 RARE = 64
@@ -76,7 +76,7 @@ def similar_candidates(
     as_smaller = similarity.within_reach(reach, size, size)
     entries = entries.select("id", "member")
     entries = _around(entries, touched, min_shared, similarity.lowest_jaccard)
-    index = _index(entries, min_shared, touched).where(as_larger).drop("cutoff", "top_crowd")
+    index = _index(entries, min_shared, touched).where(as_larger).drop("cutoff", "n_held")
     index = materialize(index)
     possible = F.least("reach_a", "reach_b", overlap_bound())
     return (
@@ -88,14 +88,18 @@ def similar_candidates(
 
 
 def common_members(
-    entries: DataFrame, min_shared: int, touched: DataFrame | None = None, ordinary: bool = False
+    entries: DataFrame,
+    min_shared: int,
+    touched: DataFrame | None = None,
+    ordinary: bool = False,
+    named: bool = True,
 ) -> DataFrame:
     """``(id_a, id_b, member)`` for all members of all pairs that share ``min_shared`` or more.
 
     Ratings come along as ``rating_a`` and ``rating_b``. A pair appears in one orientation only,
     not necessarily with the smaller id first. Some pairs with a smaller overlap appear too, also
     with all their members, so callers filter after counting. With ``ordinary``, the pairs that
-    share popular members only are left out.
+    share popular members only are left out. Unless ``named``, the rows lack their ``member``.
 
     Each set holds its ``min_shared - 1`` most popular members back from the join. Of two sets that
     meet, ``a`` is the one that starts holding back at the lower popularity: the join has then seen
@@ -104,20 +108,20 @@ def common_members(
     if min_shared < 1:
         raise ValueError(f"an overlap is at least 1, not {min_shared}")
     values = [name for name in entries.columns if name not in ("id", "member")]
-    columns = [*PAIR, "member", *(f"{name}_{end}" for name in values for end in "ab")]
-    index = _index(_around(entries, touched, min_shared), min_shared, touched)
-    if ordinary:
-        index = index.withColumn("cutoff", F.least("cutoff", F.lit(POPULAR)))
+    keys = [*PAIR, "member"] if named else PAIR
+    columns = [*keys, *(f"{name}_{end}" for name in values for end in "ab")]
+    ceiling = POPULAR if ordinary else MAX_LONG
+    index = _index(_around(entries, touched, min_shared), min_shared, touched, ceiling=ceiling)
     index = materialize(index.where(F.col("size") >= min_shared).drop("reach"))
     is_held = F.col("crowd") > F.col("cutoff")
     offered = index.where(~is_held)
     joined = _meetings(offered, offered, "cutoff")
     if min_shared > 1:
-        joined = joined.where(overlap_bound() >= min_shared)
+        joined = _promising(joined.where(overlap_bound() >= min_shared), min_shared, columns)
 
     held = as_end(index.where(is_held).select(*entries.columns), "a", ["member"])
     popular = as_end(index.where(F.col("crowd") > 0).select(*entries.columns), "b", ["member"])
-    pairs = joined.where("top_crowd_a > cutoff_a").select(*PAIR).distinct()
+    pairs = joined.where("n_held_a > 0").select(*PAIR).distinct()
     looked_up = spread_join(pairs, held, "id_a").join(popular, ["id_b", "member"])
     return joined.select(*columns).unionByName(looked_up.select(*columns))
 
@@ -125,7 +129,7 @@ def common_members(
 def overlapping_pairs(entries: DataFrame, min_shared: int, ordinary: bool = False) -> DataFrame:
     """``(id_a, id_b, n_shared)``, in either orientation, for every overlap of ``min_shared`` up."""
     return (
-        common_members(entries.select("id", "member"), min_shared, ordinary=ordinary)
+        common_members(entries.select("id", "member"), min_shared, ordinary=ordinary, named=False)
         .groupBy(*PAIR)
         .agg(F.count("*").alias("n_shared"))
         .where(F.col("n_shared") >= min_shared)
@@ -185,35 +189,51 @@ def _walk(pairs: DataFrame, sets: dict[str, DataFrame], walked: str, probed: str
     return members.join(sets[probed], [f"id_{probed}", "member"])
 
 
+def _promising(meetings: DataFrame, min_shared: int, columns: list[str]) -> DataFrame:
+    """The stored meetings of the pairs that can reach ``min_shared`` with what ``a`` held back.
+
+    A pair's rows lie together, so a later aggregate shuffles its state once for the pair instead of
+    once for each row. Two heavy sets meet in shards, which their ``n_held`` lets all pass.
+    """
+    shard = shard_of("member", F.least(*SIZES)).alias("shard")
+    n_met = F.count("*").over(Window.partitionBy(*PAIR, "shard"))
+    counted = meetings.select(*columns, "n_held_a", shard).withColumn("n_met", n_met)
+    kept = counted.where(F.col("n_met") + F.col("n_held_a") >= min_shared)
+    return materialize(kept.drop("shard", "n_met"))
+
+
 def _index(
     entries: DataFrame,
     min_shared: int,
     touched: DataFrame | None = None,
     among: DataFrame | None = None,
+    ceiling: int = MAX_LONG,
 ) -> DataFrame:
     """Describe each entry by its place in its set, most popular members first.
 
     ``crowd`` is the number of sets that have the member, counted ``among`` other entries if given,
     or 0 if it is rare. ``reach`` is the place: no pair whose last shared member is this one can
-    share more than that. ``cutoff`` is the crowd at place ``min_shared``. A set too large for one
-    task is ranked in shards and gets bounds that rule nothing out.
+    share more than that. ``cutoff`` is the crowd at place ``min_shared``, at most ``ceiling``, and
+    ``n_held`` counts the set's members above it. A set too large for one task is ranked in shards
+    and gets bounds that rule nothing out.
     """
     among = entries if among is None else among
     crowds = among.groupBy("member").agg(F.count("*").alias("crowd"))
     rows = with_shards(entries, "id", "member")
-    rows = spread_join(rows, crowds.where(F.col("crowd") > RARE), "member", "left")
+    rows = spread_join(rows, materialize(crowds.where(F.col("crowd") > RARE)), "member", "left")
     if touched is not None:
         rows = spread_join(rows, touched.withColumn("touched", F.lit(True)), "id", "left")
     ranked = Window.partitionBy("id", "shard").orderBy(F.desc("crowd"), "member")
     whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     is_whole = F.col("heavy_rows").isNull()
     cutoff = F.when(is_whole, F.nth_value("crowd", min_shared).over(whole)).otherwise(MAX_LONG)
-    return rows.fillna(0, ["crowd"]).select(
+    rows = rows.fillna(0, ["crowd"]).withColumn("cutoff", F.least(cutoff, F.lit(ceiling)))
+    n_held = F.count_if(F.col("crowd") > F.col("cutoff")).over(whole)
+    return rows.select(
         *rows.drop("heavy_rows", "shard").columns,
         F.coalesce("heavy_rows", F.count("*").over(whole)).alias("size"),
         F.coalesce("heavy_rows", F.row_number().over(ranked)).alias("reach"),
-        cutoff.alias("cutoff"),
-        F.when(is_whole, F.max("crowd").over(whole)).otherwise(MAX_LONG).alias("top_crowd"),
+        F.coalesce("heavy_rows", n_held).alias("n_held"),
         *(
             F.when(is_whole, word.over(whole)).alias(name)
             for name, word in bitmap_aggregates("member").items()

@@ -91,6 +91,14 @@ def test_searches_around_a_few_touched_sets(spark, sets):
     assert by_pair(counted.where("count >= 3"), "count") == expected
 
 
+def test_chance_meetings_of_long_sets_are_not_passed_on(spark):
+    # Sets this long fill their bitmaps, which then rule nothing out.
+    sets = {n: {-1, *range(500 * n, 500 * n + 500)} for n in range(12)}
+    sets[1] |= {0, 1}
+    shared = oriented(common_members(entries_of(spark, sets), 3))
+    assert rows_of(shared) == [(0, 1, -1), (0, 1, 0), (0, 1, 1)]
+
+
 def test_cosine_on_the_threshold_is_decided_exactly_for_huge_sets(spark):
     n = 4_000_000_001
     cases = frame(spark, [(n, 2 * n, 2 * n), (n, 2 * n, 2 * n + 1)], "c long, a long, b long")
