@@ -111,9 +111,10 @@ def profile_totals() -> list[Column]:
     return [F.count("*").alias("n_cells"), F.sum("rating").alias("cell_sum")]
 
 
-def mean_of_others() -> Column:
+def mean_of_others(rating: Column | None = None) -> Column:
     """The mean of a user's cells without the current one; null if there is no other."""
-    return F.try_divide(F.col("cell_sum") - F.col("rating"), F.col("n_cells") - 1)
+    rating = F.col("rating") if rating is None else rating
+    return F.try_divide(F.col("cell_sum") - rating, F.col("n_cells") - 1)
 
 
 def leave_one_out_means(cells: DataFrame) -> DataFrame:

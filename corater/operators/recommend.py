@@ -1,6 +1,8 @@
 """Top-k recommendations from a neighbourhood model."""
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corater.functions.numeric import rounded
@@ -12,16 +14,17 @@ from corater.operators.neighbourhood import (
     raw_prediction,
 )
 from corater.operators.pairs import both_directions
-from corater.operators.ratings import CELL, id_columns
+from corater.operators.ratings import CELL, id_columns, mean_of_others, profile_totals
 from corater.plans.numbering import with_position
 from corater.plans.scratch import materialize
-from corater.plans.skew import spread_join, top_k
+from corater.plans.skew import heavy_keys, shard_of, spread_join, top_k
 
 # A neighbour with more cells than this is not unrolled in full for everyone who follows them.
 PROLIFIC = 5_000
 # The head of the popularity ranking is as long as this many lists.
 HEAD_LISTS = 4
-VOTE = [*CELL, "weight", "rating"]
+# What one neighbour tells a user: ``votes`` is an array of ``(item_id, rating)``.
+BALLOT = ["user_id", "target_mean", "weight", "votes"]
 
 
 def recommend(model: NeighbourModel, k: int = 10, users: DataFrame | None = None) -> DataFrame:
@@ -32,7 +35,6 @@ def recommend(model: NeighbourModel, k: int = 10, users: DataFrame | None = None
     """
     own = id_columns(model.side)[0]
     links = both_directions(model.weights, "score").toDF(own, "neighbour_id", "weight")
-    opinions = model.opinions.withColumnRenamed(own, "neighbour_id")
 
     def wanted(rows: DataFrame) -> DataFrame:
         if users is None:
@@ -40,17 +42,18 @@ def recommend(model: NeighbourModel, k: int = 10, users: DataFrame | None = None
         return spread_join(rows, users.select("user_id").distinct(), "user_id", "left_semi")
 
     if model.side == "user":
-        votes = _user_votes(wanted(links), opinions, model.cells, k)
+        unrated = _user_tallies(wanted(links), model, k)
     else:
-        votes = spread_join(wanted(opinions), links, "neighbour_id")
-    unrated = (
-        votes.groupBy(*CELL)
-        .agg(consensus().alias("consensus"))
-        .join(model.cells.select(*CELL), CELL, "left_anti")
-    )
+        opinions = model.opinions.withColumnRenamed(own, "neighbour_id")
+        tallies = (
+            spread_join(wanted(opinions), links, "neighbour_id")
+            .groupBy(*CELL)
+            .agg(consensus().alias("consensus"))
+            .join(model.cells.select(*CELL), CELL, "left_anti")
+        )
+        unrated = spread_join(tallies, model.means, own)
     score = rounded(correct_range(raw_prediction(model.side), F.col("target_mean")))
-    scored = spread_join(unrated, model.means, own).select(*CELL, score.alias("score"))
-    return best_items(scored, k)
+    return best_items(unrated.select(*CELL, score.alias("score")), k)
 
 
 def best_items(scored: DataFrame, k: int) -> DataFrame:
@@ -121,25 +124,65 @@ def _first_free(users: DataFrame, had: DataFrame, audiences: DataFrame, k: int)
     return spread_join(first, users, "user_id")
 
 
-def _user_votes(links: DataFrame, opinions: DataFrame, cells: DataFrame, k: int) -> DataFrame:
-    """All votes for every item that can reach a user's first ``k`` places.
+def _user_tallies(links: DataFrame, model: NeighbourModel, k: int) -> DataFrame:
+    """The ``consensus`` and ``target_mean`` of the unrated cells that can reach the first ``k``.
+
+    Ballots travel whole and are counted where they arrive, beside a blank one for each rated cell.
+    Only those of a user with very many are taken apart and counted in shards of items.
+    """
+    blanks = model.cells.selectExpr("user_id", "array(struct(item_id, 0D AS rating)) AS votes")
+    heavy = heavy_keys(links.select("user_id").union(blanks.select("user_id")), "user_id")
+    ballots = _ballots(spread_join(links, model.means, "user_id"), model, k)
+    pieces = F.expr("if(heavy_rows IS NULL, array(votes), transform(votes, vote -> array(vote)))")
+    weight = F.col("weight")
+    return (
+        spread_join(ballots.unionByName(blanks, allowMissingColumns=True), heavy, "user_id", "left")
+        .withColumn("votes", F.explode(pieces))
+        .select(*BALLOT, shard_of(F.col("votes")[0].item_id, F.col("heavy_rows")).alias("shard"))
+        .repartition("user_id", "shard")
+        .select("user_id", "shard", "target_mean", weight, F.inline("votes"))
+        .groupBy(*CELL, "shard")
+        .agg(
+            consensus().alias("consensus"),
+            F.max("target_mean").alias("target_mean"),
+            F.bool_or(weight.isNull()).alias("is_rated"),
+        )
+        .where(~F.col("is_rated"))
+    )
+
+
+def _ballots(links: DataFrame, model: NeighbourModel, k: int) -> DataFrame:
+    """All votes for every item that can reach a user's first ``k`` places, as ``BALLOT`` rows.
 
     Those who rated most of the catalogue are everyone's neighbours, and unrolling them would give
     users times items rows. They vote only on the cells that ``_contenders`` selects.
     """
-    counts = cells.groupBy(F.col("user_id").alias("neighbour_id")).count()
-    prolific = materialize(counts.where(F.col("count") > PROLIFIC))
-    if prolific.isEmpty():
-        return spread_join(opinions, links, "neighbour_id").select(*VOTE)
-    ordinary = spread_join(links, prolific, "neighbour_id", "left_anti")
-    votes = spread_join(opinions, ordinary, "neighbour_id").select(*VOTE)
-    apart, theirs = (
-        materialize(spread_join(rows, prolific, "neighbour_id", "left_semi"))
-        for rows in (links, opinions)
+
+    def centred(cell: Column) -> Column:
+        return cell.withField("rating", cell.rating - mean_of_others(cell.rating))
+
+    cells, vote = model.cells, F.struct("item_id", "rating")
+    prolific = materialize(cells.groupBy("user_id").count().where(F.col("count") > PROLIFIC))
+    profiles = (
+        spread_join(cells, prolific, "user_id", "left_anti")
+        .groupBy(F.col("user_id").alias("neighbour_id"))
+        .agg(F.collect_list(vote).alias("votes"), *profile_totals())
+        .select("neighbour_id", F.transform("votes", centred).alias("votes"))
     )
-    seen = votes.select(*CELL).unionByName(cells.select(*CELL)).distinct()
+    ballots = spread_join(links, profiles, "neighbour_id").select(*BALLOT)
+    if prolific.isEmpty():
+        return ballots
+    named = prolific.selectExpr("user_id AS neighbour_id")
+    apart = materialize(spread_join(links, named, "neighbour_id", "left_semi"))
+    theirs = replace(model, cells=spread_join(cells, prolific, "user_id", "left_semi")).opinions
+    theirs = materialize(theirs.withColumnRenamed("user_id", "neighbour_id"))
+    followers = apart.select("user_id").distinct()
+    linked, rated = (spread_join(rows, followers, "user_id", "semi") for rows in (links, cells))
+    voted = spread_join(linked, profiles, "neighbour_id").select("user_id", F.inline("votes"))
+    seen = voted.select(*CELL).union(rated.select(*CELL)).distinct()
     asked = spread_join(_contenders(apart, theirs, seen, k), apart, "user_id")
-    return votes.union(spread_join(asked, theirs, ["item_id", "neighbour_id"]).select(*VOTE))
+    answers = spread_join(asked, theirs, ["item_id", "neighbour_id"])
+    return ballots.union(answers.withColumn("votes", F.array(vote)).select(*BALLOT))
 
 
 def _contenders(links: DataFrame, opinions: DataFrame, seen: DataFrame, k: int) -> DataFrame:

@@ -1,0 +1,31 @@
+"""Recommendations from correlated users, against predicting every unrated cell."""
+
+import random
+import re
+from contextlib import nullcontext
+
+import pytest
+
+from corater.operators.neighbourhood import NeighbourModel
+from corater.operators.ratings import rating_cells
+from corater.operators.recommend import best_items, recommend
+from corater.sources.inputs import RATING_SCHEMA
+from tests.support import assert_same_rows, frame, lowered_limits, rows_of
+
+
+@pytest.mark.parametrize("limits", [nullcontext, lowered_limits])
+def test_votes_are_counted_without_shuffling_them_one_by_one(spark, limits):
+    draw = random.Random(3)
+    rated = {(u, i) for u in range(25) for i in draw.sample(range(30), 20 if u < 2 else 6)}
+    cells = frame(spark, [(*cell, draw.uniform(1, 5)) for cell in rated], RATING_SCHEMA)
+    links = [(a, b, 6, draw.uniform(-1, 1)) for a in range(5) for b in range(a + 1, 25, 1 + a % 2)]
+    graph = frame(spark, links, "id_a long, id_b long, n_shared long, score double")
+    model = NeighbourModel("user", rating_cells(cells), graph)
+    unrated = {(u, i) for u in range(25) for i in range(30)} - rated
+    predicted = model.predict(frame(spark, unrated, "user_id long, item_id long"))
+    scored = predicted.where("n_neighbours > 0").withColumnRenamed("prediction", "score")
+    with limits():
+        lists = recommend(model, 3)
+    assert_same_rows(rows_of(lists), rows_of(best_items(scored, 3)))
+    plan = lists._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Exchange .*\n.*partial_sum\(\(weight", plan)
