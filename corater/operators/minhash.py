@@ -110,7 +110,8 @@ def bucket_index(entries: DataFrame, banding: Banding = Banding()) -> DataFrame:
     """The bands of all sets, each with ``bucket_size``, the number of sets that have it."""
     ordinary, crowded = _split_buckets(entries, banding.n_hashes, banding.buckets)
     key = ["bucket", "band", "band_key"]
-    rows = ordinary.withColumn("bucket_size", F.count("*").over(Window.partitionBy(*key)))
+    # The hash of a band adds nothing to its values, and would make each shuffled row longer.
+    rows = ordinary.withColumn("bucket_size", F.count("*").over(Window.partitionBy(*key[1:])))
     if crowded is not None:
         sizes = crowded.groupBy(*key).agg(F.count("*").alias("bucket_size"))
         rows = rows.unionByName(spread_join(crowded.drop("crowd"), sizes, key))

@@ -35,3 +35,9 @@ def test_short_sets_are_compared_without_storing_their_signatures(spark):
     expected = {(a, b): [x == y for x, y in zip(signed[a], signed[b])] for a, b in listed}
     assert by_pair(compared, "agreement") == expected
     assert [len(values) for _, values in rows_of(written[-1])] == [1, 2, 7, 8, 8, 8]
+
+
+def test_the_bucket_index_shuffles_nothing_but_its_own_columns(spark):
+    index = minhash.bucket_index(entries_of(spark, {1: {4}, 2: {4}, 3: {5}}), minhash.Banding(3, 3))
+    assert rows_of(index, "id", "bucket_size") == [(1, 2), (2, 2), (3, 1)]
+    assert "bucket#" not in index._jdf.queryExecution().executedPlan().toString()
