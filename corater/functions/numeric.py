@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +25,12 @@ def rounded(value: Column | str) -> Column:
     return F.rint(value * math.nextafter(scale, math.inf)) / scale + 0.0
 
 
+def rounded_array(values: np.ndarray) -> np.ndarray:
+    """In a task: ``rounded`` for an array."""
+    scale = 10.0**DECIMALS
+    return np.rint(values * math.nextafter(scale, math.inf)) / scale + 0.0
+
+
 def is_finite(value: Column) -> Column:
     """False for NaN and the infinities, null for null."""
     return (value > float("-inf")) & (value < float("inf"))

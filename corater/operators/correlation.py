@@ -6,13 +6,18 @@ stay. Scores are not rounded, because predictions are computed from them.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corater.functions.numeric import rounded
+from corater.functions.numeric import rounded, rounded_array
 from corater.operators.overlap import common_members, entries_by, intersect, set_sizes
+from corater.operators.pair_blocks import reduce_pairs
 from corater.operators.pairs import PAIR, oriented, with_ends
+from corater.plans.packs import runs
 
 # How many ratings two users, or two items, must share for their correlation to count.
 MIN_OVERLAP = {"user": 6, "item": 2}
@@ -28,6 +33,9 @@ def correlate(
     """The graph of all users or all items, or the part of it that ``common_members`` selects."""
     min_overlap = MIN_OVERLAP[side] if min_overlap is None else min_overlap
     entries = entries_by(cells, side, "rating")
+    if touched is None:
+        ways = (partial(way, min_overlap=min_overlap) for way in (block_pearson, pearson))
+        return oriented(reduce_pairs(entries, min_overlap, *ways, ordinary, named=False))
     co_ratings = common_members(entries, min_overlap, touched, ordinary, named=False)
     return oriented(pearson(co_ratings, min_overlap))
 
@@ -62,6 +70,23 @@ def pearson(co_ratings: DataFrame, min_overlap: int, keys: Sequence[str] = PAIR)
     )
 
 
+def block_pearson(co_ratings: pd.DataFrame, min_overlap: int) -> pd.DataFrame:
+    """In a task: ``pearson`` for co-ratings that are sorted by pair."""
+    starts, n_shared = runs(co_ratings, PAIR)
+    is_kept, centred = n_shared >= min_overlap, []
+    with np.errstate(all="ignore"):
+        for values in (co_ratings.rating_a.to_numpy(), co_ratings.rating_b.to_numpy()):
+            low, high = (extreme.reduceat(values, starts) for extreme in (np.minimum, np.maximum))
+            is_kept &= rounded_array(high) > rounded_array(low)
+            above = values - np.repeat(low, n_shared)
+            centred.append(above - np.repeat(np.add.reduceat(above, starts) / n_shared, n_shared))
+        x, y = centred
+        xy, xx, yy = (np.add.reduceat(terms, starts) / n_shared for terms in (x * y, x * x, y * y))
+        score = xy / np.sqrt(xx * yy)
+    graph = co_ratings[PAIR].take(starts).assign(n_shared=n_shared, score=score.clip(-1, 1))
+    return graph[is_kept & ~np.isnan(score)]
+
+
 def _varies(values: str) -> Column:
     """Aggregate: whether the values differ at nine decimals."""
     return rounded(F.max(values)) > rounded(F.min(values))

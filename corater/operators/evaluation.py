@@ -35,11 +35,12 @@ def error_counts() -> Column:
     return F.array(*closed, F.count_if(error >= last))
 
 
-def coverage() -> list[Column]:
+def coverage(fell_back: Column | None = None) -> list[Column]:
     """Aggregates: the rows that were scored, those that fell back on a mean, and the RMSE."""
+    fell_back = F.col("n_neighbours") == 0 if fell_back is None else fell_back
     return [
         F.count("prediction").alias("n_scored"),
-        F.count_if(F.col("n_neighbours") == 0).alias("n_fallback"),
+        F.count_if(fell_back).alias("n_fallback"),
         rmse().alias("rmse"),
     ]
 

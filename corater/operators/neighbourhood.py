@@ -106,6 +106,11 @@ class NeighbourModel:
         """The part of the graph that has a say: the pairs whose score is not zero."""
         return self.graph.where(rounded("score") != 0)
 
+    @property
+    def links(self) -> DataFrame:
+        """The ``weights`` from either end, as ``(id, member, score, n_shared)``."""
+        return both_directions(self.weights, "score", "n_shared")
+
     @property
     def means(self) -> DataFrame:
         """The ``target_mean`` of every user or item."""
@@ -113,13 +118,7 @@ class NeighbourModel:
 
     def votes(self, targets: DataFrame) -> DataFrame:
         """The opinion and weight of every neighbour that has a say in one of the targets."""
-        votes = rated_neighbours(targets, self.cells, self.weights, self.side)
-        if self.side == "item":
-            return votes
-        totals = self.cells.groupBy(F.col("user_id").alias("neighbour_id")).agg(*profile_totals())
-        deviation = F.col("rating") - mean_of_others()
-        centred = spread_join(votes, totals, "neighbour_id").withColumn("rating", deviation)
-        return centred.select(*votes.columns)
+        return linked_neighbours(targets, self.cells, self.links, self.side, self.opinions)
 
     def predict(
         self, targets: DataFrame, combine: str = "weighted", means: DataFrame | None = None
@@ -139,14 +138,24 @@ def rated_neighbours(
     walked unless it is very long, so neither a popular item nor a very active user is unrolled
     once for each of their targets.
     """
+    links = both_directions(graph, "score", "n_shared")
+    return linked_neighbours(targets, cells, links, side, cells)
+
+
+def linked_neighbours(
+    targets: DataFrame, cells: DataFrame, links: DataFrame, side: str, opinions: DataFrame
+) -> DataFrame:
+    """``rated_neighbours`` along stored ``links``, with each cell's rating from ``opinions``."""
     own, other = id_columns(side)
-    lists = {
-        own: both_directions(graph, "score", "n_shared").withColumnRenamed("score", "weight"),
-        other: cells.select(F.col(other).alias("id"), F.col(own).alias("member"), "rating"),
-    }
+    links = links.withColumnRenamed("score", "weight")
+    rated, voted = (
+        rows.select(F.col(other).alias("id"), F.col(own).alias("member"), "rating")
+        for rows in (cells, opinions)
+    )
+    lists = (links, voted, rated) if side == "user" else (voted, links)
     pairs = targets.select(*CELL).distinct().toDF(*PAIR)
     return (
-        intersect_across(pairs, lists["user_id"], lists["item_id"])
+        intersect_across(pairs, *lists)
         .select(*PAIR, "member", "rating", "weight", "n_shared")
         .toDF(*CELL, "neighbour_id", "rating", "weight", "n_shared")
     )
@@ -167,19 +176,18 @@ def blend(
         .groupBy(*keys)
         .agg(F.count("weight").alias("n_neighbours"), consensus(combine).alias("consensus"))
     )
-    mean, raw = F.col("target_mean"), raw_prediction(side)
     return spread_join(tallies, means, [key for key in keys if key in means.columns]).select(
         *keys,
-        mean,
+        "target_mean",
         "n_neighbours",
-        raw.alias("raw_prediction"),
-        rounded(F.coalesce(correct_range(raw, mean), mean)).alias("prediction"),
+        raw_prediction(side).alias("raw_prediction"),
+        final_prediction(side).alias("prediction"),
     )
 
 
-def consensus(combine: str = "weighted") -> Column:
+def consensus(combine: str = "weighted", weight: Column | None = None) -> Column:
     """Aggregate over votes: their weighted mean, or with ``last`` the highest id's vote alone."""
-    weight, rating = F.col("weight"), F.col("rating")
+    weight, rating = F.col("weight") if weight is None else weight, F.col("rating")
     if combine == "weighted":
         return F.sum(weight * rating) / F.sum(F.abs(weight))
     if combine == "last":
@@ -187,6 +195,12 @@ def consensus(combine: str = "weighted") -> Column:
     raise ValueError(f"votes are combined by one of {COMBINERS}, not {combine!r}")
 
 
+def final_prediction(side: str) -> Column:
+    """The corrected prediction that a ``consensus`` stands for, or without one ``target_mean``."""
+    mean = F.col("target_mean")
+    return rounded(F.coalesce(correct_range(raw_prediction(side), mean), mean))
+
+
 def raw_prediction(side: str) -> Column:
     """The prediction that a ``consensus`` stands for, before the range correction."""
     return F.col("target_mean") + F.col("consensus") if side == "user" else F.col("consensus")

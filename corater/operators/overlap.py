@@ -17,8 +17,17 @@ from corater.functions.measures import Similarity
 from corater.functions.numeric import MAX_LONG
 from corater.operators.pairs import PAIR, as_end, swapped_if, with_ends
 from corater.operators.ratings import id_columns
+from corater.operators.walks import walk
 from corater.plans.scratch import materialize
-from corater.plans.skew import shard_of, spread_join, tiled_join, with_shards
+from corater.plans.skew import (
+    frequent_keys,
+    shard_counts,
+    shard_of,
+    spread_join,
+    tiled_join,
+    with_shard_count,
+    with_shards,
+)
 
 # Members of at most this many sets count as equally rare; joining on them is cheap anyway.
 RARE = 64
@@ -28,6 +37,8 @@ POPULAR = 2_000
 SHORT = 5_000
 # About how many entries the possible partners of one set have together.
 ENTRIES_AROUND_A_SET = 1_000
+# Up to this many pairs for each entry, a plain join can broadcast them and leave the entries be.
+FEW_PAIRS = 0.001
 SIZES = ["size_a", "size_b"]
 OVERLAP = ["n_shared", *SIZES]
 
@@ -45,7 +56,7 @@ def set_sizes(entries: DataFrame) -> DataFrame:
 
 def popular_entries(entries: DataFrame) -> DataFrame:
     """The stored entries whose member is in more than ``POPULAR`` sets; the others are ordinary."""
-    members = materialize(entries.groupBy("member").count().where(F.col("count") > POPULAR))
+    members = frequent_keys(entries, "member", POPULAR, "crowd")
     if members.isEmpty():
         return entries.limit(0)
     return materialize(spread_join(entries, members, "member", "left_semi"))
@@ -105,27 +116,55 @@ def common_members(
     meet, ``a`` is the one that starts holding back at the lower popularity: the join has then seen
     all that they share except what ``a`` held back, and those few members are looked up in ``b``.
     """
+    values = [name for name in entries.columns if name not in ("id", "member")]
+    index = overlap_index(entries, min_shared, touched, ordinary)
+    return indexed_members(index, min_shared, values, named)
+
+
+def overlap_index(
+    entries: DataFrame, min_shared: int, touched: DataFrame | None = None, ordinary: bool = False
+) -> DataFrame:
+    """The stored index of the sets in which ``common_members`` looks for pairs."""
     if min_shared < 1:
         raise ValueError(f"an overlap is at least 1, not {min_shared}")
-    values = [name for name in entries.columns if name not in ("id", "member")]
-    keys = [*PAIR, "member"] if named else PAIR
-    columns = [*keys, *(f"{name}_{end}" for name in values for end in "ab")]
     ceiling = POPULAR if ordinary else MAX_LONG
     index = _index(_around(entries, touched, min_shared), min_shared, touched, ceiling=ceiling)
-    index = materialize(index.where(F.col("size") >= min_shared).drop("reach"))
-    is_held = F.col("crowd") > F.col("cutoff")
-    offered = index.where(~is_held)
+    return materialize(index.where(F.col("size") >= min_shared).drop("reach"))
+
+
+def indexed_members(index: DataFrame, min_shared: int, values: list[str], named: bool) -> DataFrame:
+    """The ``common_members`` of the sets in an ``overlap_index``, with their ``values``."""
+    columns, offered = shared_columns(values, named), index.where(~is_held())
     joined = _meetings(offered, offered, "cutoff")
     if min_shared > 1:
         joined = _promising(joined.where(overlap_bound() >= min_shared), min_shared, columns)
 
-    held = as_end(index.where(is_held).select(*entries.columns), "a", ["member"])
-    popular = as_end(index.where(F.col("crowd") > 0).select(*entries.columns), "b", ["member"])
+    held, popular = held_and_popular(index, values)
     pairs = joined.where("n_held_a > 0").select(*PAIR).distinct()
     looked_up = spread_join(pairs, held, "id_a").join(popular, ["id_b", "member"])
     return joined.select(*columns).unionByName(looked_up.select(*columns))
 
 
+def shared_columns(values: list[str], named: bool) -> list[str]:
+    """The columns of ``common_members`` for entries that have these ``values``."""
+    keys = [*PAIR, "member"] if named else PAIR
+    return [*keys, *(f"{name}_{end}" for name in values for end in "ab")]
+
+
+def is_held() -> Column:
+    """Whether a row of an index is held back from the join."""
+    return F.col("crowd") > F.col("cutoff")
+
+
+def held_and_popular(index: DataFrame, values: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The entries that a pair's ``a`` holds back, and those of its ``b`` that could match them."""
+    held, popular = (
+        as_end(index.where(wanted).select("id", "member", *values), end, ["member"])
+        for end, wanted in zip("ab", (is_held(), F.col("crowd") > 0))
+    )
+    return held, popular
+
+
 def overlapping_pairs(entries: DataFrame, min_shared: int, ordinary: bool = False) -> DataFrame:
     """``(id_a, id_b, n_shared)``, in either orientation, for every overlap of ``min_shared`` up."""
     return (
@@ -147,22 +186,26 @@ def intersect(pairs: DataFrame, entries: DataFrame) -> DataFrame:
     return _walk(swapped_if(pairs, "size_b < size_a", ["id", "size"]), sets, "a", "b")
 
 
-def intersect_across(pairs: DataFrame, sets_a: DataFrame, sets_b: DataFrame) -> DataFrame:
+def intersect_across(
+    pairs: DataFrame, sets_a: DataFrame, sets_b: DataFrame, stored_b: DataFrame | None = None
+) -> DataFrame:
     """The shared members of pairs whose ends lie in two families, with the columns of both.
 
     The sets of the first family are walked as long as they are short. If it has longer ones,
-    each of their pairs is walked from whichever end is smaller.
+    each of their pairs is walked from whichever end is smaller. If ``sets_b`` is not stored itself,
+    ``stored_b`` has the same ids for counting.
     """
     families = {"a": sets_a, "b": sets_b}
     sets = {end: family.withColumnRenamed("id", f"id_{end}") for end, family in families.items()}
-    long_sets = as_end(set_sizes(sets_a), "a").where(F.col("size_a") > SHORT)
-    if long_sets.count() == 0:
-        return _walk(pairs, sets, "a", "b")
-    sized = spread_join(pairs, as_end(set_sizes(sets_b), "b"), "id_b")
+    ids_b = (sets_b if stored_b is None else stored_b).select("id")
+    long_sets = as_end(frequent_keys(sets_a, "id", SHORT, "size"), "a")
+    if long_sets.isEmpty():
+        return _walk(pairs, sets, "a", "b", ids_b)
+    sized = spread_join(pairs, as_end(set_sizes(ids_b), "b"), "id_b")
     sized = materialize(spread_join(sized, long_sets, "id_a", "left"))
     b_is_smaller = F.col("size_b") < F.zeroifnull("size_a")
-    from_a = _walk(sized.where(~b_is_smaller), sets, "a", "b")
-    return from_a.unionByName(_walk(sized.where(b_is_smaller), sets, "b", "a")).drop(*SIZES)
+    from_a = _walk(sized.where(~b_is_smaller).drop(*SIZES), sets, "a", "b", ids_b)
+    return from_a.unionByName(_walk(sized.where(b_is_smaller).drop(*SIZES), sets, "b", "a"))
 
 
 def count_shared(pairs: DataFrame, entries: DataFrame) -> DataFrame:
@@ -184,9 +227,23 @@ def plausible(pairs: DataFrame, entries: DataFrame, similarity: Similarity) -> D
     )
 
 
-def _walk(pairs: DataFrame, sets: dict[str, DataFrame], walked: str, probed: str) -> DataFrame:
-    members = spread_join(pairs, sets[walked], f"id_{walked}")
-    return members.join(sets[probed], [f"id_{probed}", "member"])
+def _walk(
+    pairs: DataFrame,
+    sets: dict[str, DataFrame],
+    walked: str,
+    probed: str,
+    probed_ids: DataFrame | None = None,
+) -> DataFrame:
+    """The members that pairs share. A set with very many members or pairs is probed in shards."""
+    key, pairs = f"id_{probed}", materialize(pairs)
+    ids = sets[probed].select(key) if probed_ids is None else probed_ids
+    n_probed = ids.count()
+    if pairs.count() <= FEW_PAIRS * n_probed:
+        members = spread_join(pairs, sets[walked], f"id_{walked}")
+        return members.join(sets[probed], [key, "member"])
+    busy = shard_counts(pairs.select(key).union(ids), key)
+    pairs, entries = (with_shard_count(rows, busy, "n_shards") for rows in (pairs, sets[probed]))
+    return walk(pairs, sets[walked], entries, n_probed)
 
 
 def _promising(meetings: DataFrame, min_shared: int, columns: list[str]) -> DataFrame:
@@ -219,7 +276,7 @@ def _index(
     """
     among = entries if among is None else among
     crowds = among.groupBy("member").agg(F.count("*").alias("crowd"))
-    rows = with_shards(entries, "id", "member")
+    rows = with_shards(entries, "id", "member", stored=True)
     rows = spread_join(rows, materialize(crowds.where(F.col("crowd") > RARE)), "member", "left")
     if touched is not None:
         rows = spread_join(rows, touched.withColumn("touched", F.lit(True)), "id", "left")

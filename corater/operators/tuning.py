@@ -3,18 +3,25 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corater.functions.numeric import power_of_two_floor, rounded
 from corater.operators.correlation import MIN_OVERLAP, pearson
 from corater.operators.evaluation import accuracy_figures, coverage, prediction_errors, rmse
-from corater.operators.neighbourhood import COMBINERS, NeighbourModel, blend
+from corater.operators.neighbourhood import (
+    COMBINERS,
+    NeighbourModel,
+    blend,
+    consensus,
+    final_prediction,
+)
 from corater.operators.overlap import common_members, entries_by
 from corater.operators.pairs import PAIR
 from corater.operators.ratings import (
     CELL,
     fold_of,
+    id_columns,
     mean_of_others,
     profile_totals,
     rating_cells,
@@ -66,15 +73,12 @@ def error_by_activity(model: NeighbourModel, holdout: DataFrame) -> DataFrame:
 
 def overlap_sweep(model: NeighbourModel, holdout: DataFrame, overlaps: Sequence[int]) -> DataFrame:
     """Graph size, coverage and error for each minimum overlap, from a model with the lowest."""
-
-    def per_overlap(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("min_overlap", each(overlaps))
-
-    votes = per_overlap(model.votes(holdout)).where("n_shared >= min_overlap")
-    predictions = blend(per_overlap(holdout.select(*CELL)), votes, model.means, model.side)
-    scores = prediction_errors(predictions, holdout).groupBy("min_overlap").agg(*coverage())
+    weights = {least: F.when(F.col("n_shared") >= least, F.col("weight")) for least in overlaps}
+    variants = {least: consensus(weight=weight) for least, weight in weights.items()}
+    scored = _scored_variants(model, holdout, "min_overlap", variants)
+    scores = scored.groupBy("min_overlap").agg(*_coverage())
     sizes = (
-        per_overlap(model.graph)
+        model.graph.withColumn("min_overlap", each(overlaps))
         .groupBy("min_overlap")
         .agg(F.count_if(F.col("n_shared") >= F.col("min_overlap")).alias("n_pairs"))
     )
@@ -129,6 +133,28 @@ def cross_validate_users(
     return _complete("fold", range(n_folds), scores)
 
 
+def _scored_variants(
+    model: NeighbourModel, holdout: DataFrame, key: str, variants: dict[int | str, Column]
+) -> DataFrame:
+    """Each held-out row with the ``prediction`` of each variant, an aggregate over its votes.
+
+    The votes are counted once for all variants, and rows multiply only after the last shuffle.
+    """
+    verdicts = F.array(*variants.values()).alias("verdicts")
+    rows = spread_join(holdout, model.means, id_columns(model.side)[0], "left")
+    return (
+        spread_join(rows, model.votes(holdout).groupBy(*CELL).agg(verdicts), CELL, "left")
+        .select("*", F.posexplode(F.lit(list(variants))).alias("variant", key))
+        .withColumn("consensus", F.get("verdicts", F.col("variant")))
+        .withColumn("prediction", final_prediction(model.side))
+    )
+
+
+def _coverage() -> list[Column]:
+    """``coverage`` for rows that show by a null ``consensus`` that they have no neighbours."""
+    return coverage(F.isnotnull("prediction") & F.isnull("consensus"))
+
+
 def _complete(key: str, settings: Sequence[int | str], *figures: DataFrame) -> DataFrame:
     """One row for every setting, with counts of 0 where the figures have none."""
     report = listing(figures[0].sparkSession, key, settings)
