@@ -36,19 +36,11 @@ COUNTS = ["n_pairs", "n_test", "n_scored", "n_dropped", "n_fallback"]
 
 def compare_combiners(model: NeighbourModel, holdout: DataFrame) -> DataFrame:
     """The accuracy of a side's mean alone, and of each way of combining its neighbours' votes."""
-    targets, votes = holdout.select(*CELL), materialize(model.votes(holdout))
-    weighted, last = (blend(targets, votes, model.means, model.side, way) for way in COMBINERS)
-    both = weighted.selectExpr(*CELL, "target_mean AS mean", "prediction AS weighted").join(
-        last.selectExpr(*CELL, "prediction AS last"), CELL
-    )
-    names = {way: f"{model.side}_{way}" for way in ("mean", *COMBINERS)}
-    figures = (
-        spread_join(holdout, both.withColumnsRenamed(names), CELL, "left")
-        .unpivot("rating", list(names.values()), "predictor", "prediction")
-        .groupBy("predictor")
-        .agg(*accuracy_figures())
-    )
-    return _complete("predictor", list(names.values()), figures)
+    ways = {"mean": F.lit(None).cast("double")} | {way: consensus(way) for way in COMBINERS}
+    variants = {f"{model.side}_{way}": verdict for way, verdict in ways.items()}
+    scored = _scored_variants(model, holdout, "predictor", variants)
+    figures = scored.groupBy("predictor").agg(*accuracy_figures())
+    return _complete("predictor", list(variants), figures)
 
 
 def graph_coverage(model: NeighbourModel, holdout: DataFrame) -> DataFrame:

@@ -103,3 +103,14 @@ def test_a_sweep_shuffles_the_votes_once_for_all_overlaps(model, holdout):
     expected = [(n, *graph_coverage(m, holdout).first()) for n, m in [(3, model), (6, stricter)]]
     assert not re.search(r"hashpartitioning\(user_id\S+ item_id\S+ min_overlap", plan_of(sweep))
     assert_same_rows(rows_of(sweep), expected)
+
+
+def test_comparing_combiners_stores_no_votes(model, holdout):
+    with recorded_writes() as written:
+        compared = compare_combiners(model, holdout).where("predictor != 'user_mean'")
+    expected = []
+    for way in ("last", "weighted"):
+        scored = prediction_errors(model.predict(holdout, way), holdout, "left")
+        expected.append((f"user_{way}", *accuracy(scored).first()[:3]))
+    assert_same_rows(rows_of(compared), expected)
+    assert not [table for table in written if "neighbour_id" in table.columns]
