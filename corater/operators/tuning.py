@@ -3,35 +3,24 @@
 from collections.abc import Sequence
 from functools import partial
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corater.functions.numeric import power_of_two_floor, rounded
-from corater.operators.correlation import MIN_OVERLAP, pearson
+from corater.functions.numeric import power_of_two_floor, rounded, rounded_array
+from corater.operators.correlation import MIN_OVERLAP, block_pearson, pearson
 from corater.operators.evaluation import accuracy_figures, coverage, prediction_errors, rmse
-from corater.operators.neighbourhood import (
-    COMBINERS,
-    NeighbourModel,
-    blend,
-    consensus,
-    final_prediction,
-)
-from corater.operators.overlap import common_members, entries_by
+from corater.operators.neighbourhood import COMBINERS, NeighbourModel, consensus, final_prediction
+from corater.operators.overlap import entries_by
+from corater.operators.pair_blocks import reduce_pairs
 from corater.operators.pairs import PAIR
-from corater.operators.ratings import (
-    CELL,
-    fold_of,
-    id_columns,
-    mean_of_others,
-    profile_totals,
-    rating_cells,
-    row_mean,
-)
+from corater.operators.ratings import CELL, fold_of, id_columns, mean_of_others, rating_cells
 from corater.plans.branches import each, listing
 from corater.plans.scratch import materialize
 from corater.plans.skew import spread_join
 
 COUNTS = ["n_pairs", "n_test", "n_scored", "n_dropped", "n_fallback"]
+VOTE = [*CELL, "neighbour_id", "rating", "weight"]
 
 
 def compare_combiners(model: NeighbourModel, holdout: DataFrame) -> DataFrame:
@@ -84,7 +73,7 @@ def cross_validate_users(
 
     A cell's fold is ``user_id + item_id`` modulo ``n_folds``. The co-ratings of the whole table are
     found once. They give the graph of every fold, and they are also its votes: a held-out cell's
-    neighbours are the other raters of its item.
+    neighbours are the other raters of its item. Both are taken from a pair where it is gathered.
     """
     fold = partial(fold_of, n_folds=n_folds)
 
@@ -92,39 +81,74 @@ def cross_validate_users(
         held_out_in = [fold(user, item) for user in users]
         return rows.withColumn("fold", each(range(n_folds))).where(~F.col("fold").isin(held_out_in))
 
-    cells = rating_cells(ratings)
-    co_ratings = common_members(entries_by(cells, "user", "rating"), min_overlap)
-    # With a pair's rows stored together, each task can reduce them before the folds multiply them.
-    co_ratings = materialize(co_ratings.hint("rebalance", *PAIR))
-    graphs = pearson(in_training(co_ratings, "member", *PAIR), min_overlap, [*PAIR, "fold"])
-    profiles = materialize(
-        in_training(cells, "item_id", "user_id")
-        .groupBy("user_id", "fold")
-        .agg(row_mean().alias("target_mean"), *profile_totals())
-    )
-    both_ways = "stack(2, id_a, id_b, rating_b, id_b, id_a, rating_a)"
-    offers = (
-        co_ratings.selectExpr(
-            *PAIR, "member AS item_id", f"{both_ways} AS (user_id, neighbour_id, rating)"
+    def votes_of(co_ratings: DataFrame) -> DataFrame:
+        graphs = pearson(in_training(co_ratings, "member", *PAIR), min_overlap, [*PAIR, "fold"])
+        both_ways = "stack(2, id_a, id_b, rating_b, id_b, id_a, rating_a)"
+        offers = (
+            co_ratings.selectExpr(
+                *PAIR, "member AS item_id", f"{both_ways} AS (user_id, neighbour_id, rating)"
+            )
+            .withColumn("fold", fold(*CELL))
+            .where(F.col("fold") != fold("neighbour_id", "item_id"))
         )
-        .withColumn("fold", fold(*CELL))
-        .where(F.col("fold") != fold("neighbour_id", "item_id"))
-    )
-    weighted = spread_join(offers, graphs.where(rounded("score") != 0), [*PAIR, "fold"])
-    neighbours = profiles.withColumnRenamed("user_id", "neighbour_id")
-    deviation = F.col("rating") - mean_of_others()
-    votes = spread_join(weighted, neighbours, ["neighbour_id", "fold"]).select(
-        *CELL, "fold", F.col("score").alias("weight"), deviation.alias("rating")
+        weighted = spread_join(offers, graphs.where(rounded("score") != 0), [*PAIR, "fold"])
+        return weighted.withColumnRenamed("score", "weight").select(*VOTE)
+
+    cells = rating_cells(ratings)
+    of_block = partial(_fold_votes, n_folds=n_folds, min_overlap=min_overlap)
+    votes = reduce_pairs(entries_by(cells, "user", "rating"), min_overlap, of_block, votes_of)
+    profiles = materialize(_fold_profiles(cells, n_folds))
+    neighbours = profiles.selectExpr("user_id AS neighbour_id", "n_cells", "cell_sum")
+    tallies = (
+        spread_join(votes, neighbours, "neighbour_id")
+        .withColumns({name: F.get(name, fold(*CELL)) for name in ("n_cells", "cell_sum")})
+        .withColumn("rating", F.col("rating") - mean_of_others())
+        .groupBy(*CELL)
+        .agg(consensus().alias("consensus"))
     )
-    targets = cells.select(*CELL, fold(*CELL).alias("fold"))
     scores = (
-        prediction_errors(blend(targets, votes, profiles, "user").drop("fold"), ratings, "left")
+        spread_join(ratings, profiles.select("user_id", "target_mean"), "user_id", "left")
+        .withColumn("target_mean", F.get("target_mean", fold(*CELL)))
+        .join(tallies, CELL, "left")
+        .withColumn("prediction", final_prediction("user"))
         .groupBy(fold(*CELL).alias("fold"))
-        .agg(F.count("*").alias("n_test"), *coverage())
+        .agg(F.count("*").alias("n_test"), *_coverage())
     )
     return _complete("fold", range(n_folds), scores)
 
 
+def _fold_votes(co_ratings: pd.DataFrame, n_folds: int, min_overlap: int) -> pd.DataFrame:
+    """In a task: what the two users of each pair tell each other about their held-out cells."""
+    folds = {
+        end: (co_ratings[f"id_{end}"] % n_folds + co_ratings.member % n_folds) % n_folds
+        for end in "ab"
+    }
+    votes = []
+    for fold in range(n_folds):
+        is_held = {end: folds[end] == fold for end in "ab"}
+        graph = block_pearson(co_ratings[~is_held["a"] & ~is_held["b"]], min_overlap)
+        weights = graph[rounded_array(graph.score) != 0]
+        for own, other in ("ab", "ba"):
+            offers = co_ratings[is_held[own] & ~is_held[other]].merge(weights, on=PAIR)
+            columns = [f"id_{own}", "member", f"id_{other}", f"rating_{other}", "score"]
+            votes.append(offers[columns].set_axis(VOTE, axis=1))
+    return pd.concat(votes)
+
+
+def _fold_profiles(cells: DataFrame, n_folds: int) -> DataFrame:
+    """Each user's ``target_mean`` and ``profile_totals``, as arrays by the held-out fold."""
+    trains = [fold_of(*CELL, n_folds) != fold for fold in range(n_folds)]
+
+    def sums(name: str) -> list[Column]:
+        return [F.sum(F.when(is_training, F.col(name))) for is_training in trains]
+
+    return cells.groupBy("user_id").agg(
+        F.array(*map(F.try_divide, sums("total"), sums("n_ratings"))).alias("target_mean"),
+        F.array(*map(F.count_if, trains)).alias("n_cells"),
+        F.array(*sums("rating")).alias("cell_sum"),
+    )
+
+
 def _scored_variants(
     model: NeighbourModel, holdout: DataFrame, key: str, variants: dict[int | str, Column]
 ) -> DataFrame:

@@ -114,3 +114,23 @@ def test_comparing_combiners_stores_no_votes(model, holdout):
         expected.append((f"user_{way}", *accuracy(scored).first()[:3]))
     assert_same_rows(rows_of(compared), expected)
     assert not [table for table in written if "neighbour_id" in table.columns]
+
+
+@pytest.fixture(scope="module")
+def fold_by_fold(ratings):
+    """The figures of three folds, each from a model of its own."""
+    figures = []
+    for fold in range(3):
+        is_held = fold_of("user_id", "item_id", 3) == fold
+        held, training = ratings.where(is_held), rating_cells(ratings.where(~is_held))
+        covered = graph_coverage(NeighbourModel.fit(training, "user", 3), held)
+        figures.append((fold, held.count(), *covered.first()[1:]))
+    return figures
+
+
+@pytest.mark.usefixtures("small_blocks")
+def test_cross_validation_stores_no_co_ratings_of_ordinary_users(ratings, cells, fold_by_fold):
+    with recorded_writes() as written:
+        validated = cross_validate_users(ratings, n_folds=3, min_overlap=3)
+    assert_same_rows(rows_of(validated), fold_by_fold)
+    assert max(table.count() for table in written) <= cells.count()
