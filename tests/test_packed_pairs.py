@@ -134,3 +134,17 @@ def test_cross_validation_stores_no_co_ratings_of_ordinary_users(ratings, cells,
         validated = cross_validate_users(ratings, n_folds=3, min_overlap=3)
     assert_same_rows(rows_of(validated), fold_by_fold)
     assert max(table.count() for table in written) <= cells.count()
+
+
+@pytest.mark.usefixtures("small_blocks")
+def test_neighbours_are_found_without_shuffling_candidates_one_by_one(profiles, model, holdout):
+    weights = by_pair(model.graph)
+    expected = [
+        (user, item, other, profile[item], weights[pair])
+        for user, item in set(rows_of(holdout, "user_id", "item_id"))
+        for other, profile in profiles.items()
+        if item in profile and (pair := (min(user, other), max(user, other))) in weights
+    ]
+    found = rated_neighbours(holdout, model.cells, model.graph, "user").drop("n_shared")
+    assert not re.search(r"Join \[id_b\S+ member", plan_of(found))
+    assert rows_of(found) == sorted(expected)
