@@ -15,7 +15,7 @@ from corater.operators import als
 from corater.operators.correlation import correlate
 from corater.operators.evaluation import ERROR_LABELS, error_counts, prediction_errors
 from corater.operators.neighbourhood import NeighbourModel
-from corater.operators.pairs import PAIR, both_directions, oriented
+from corater.operators.pairs import both_directions
 from corater.operators.ratings import (
     CELL,
     TRIPLE,
@@ -39,6 +39,16 @@ DAILY_SCHEMA = (
     "rated_on date, n_events long, n_scored long, rmse double, error_counts array<long>,"
     " squared_error double"
 )
+# A micro-batch with more events than this share of the model's cells needs much of the model.
+LARGE_BATCH = 0.01
+
+
+class LinkedModel(NeighbourModel):
+    """A model whose ``graph`` is of ``LINK_SCHEMA``, with all links of the ids to predict for."""
+
+    @property
+    def links(self) -> DataFrame:
+        return self.weights
 
 
 class StoredNeighbours:
@@ -57,14 +67,22 @@ class StoredNeighbours:
                 cells = self._cells.read()
                 self._means.replace(side_means(cells, side))
                 self._links.replace(both_directions(correlate(cells, side), "n_shared", "score"))
+        self._n_cells = self._cells.read().count()
 
     def predict(self, targets: DataFrame) -> DataFrame:
-        """``NeighbourModel.predict`` for stored targets."""
-        links = materialize(self._links.lookup(targets.select(F.col(self._key).alias("id"))))
-        graph = oriented(links.toDF(*PAIR, "n_shared", "score")).distinct()
+        """``NeighbourModel.predict`` for stored targets.
+
+        The rows that a few targets need are picked out first. For many, that would shuffle and
+        store more than the prediction itself does.
+        """
+        is_large = targets.count() > LARGE_BATCH * self._n_cells
+
+        def needed(table: KeyedTable, keys: DataFrame) -> DataFrame:
+            return table.parts_of(keys) if is_large else materialize(table.lookup(keys))
+
+        links = needed(self._links, targets.select(F.col(self._key).alias("id")))
         voters = links.select("member") if self._side == "user" else targets.select("user_id")
-        cells = materialize(self._cells.lookup(voters.toDF("user_id")))
-        model = NeighbourModel(self._side, cells, graph)
+        model = LinkedModel(self._side, needed(self._cells, voters.toDF("user_id")), links)
         return model.predict(targets, means=self._means.lookup(targets))
 
 

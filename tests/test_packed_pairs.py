@@ -148,3 +148,16 @@ def test_neighbours_are_found_without_shuffling_candidates_one_by_one(profiles,
     found = rated_neighbours(holdout, model.cells, model.graph, "user").drop("n_shared")
     assert not re.search(r"Join \[id_b\S+ member", plan_of(found))
     assert rows_of(found) == sorted(expected)
+
+
+def test_a_large_batch_is_predicted_without_a_copy_of_the_model(
+    spark, ratings, cells, holdout, tmp_path, monkeypatch
+):
+    ratings.write.parquet(str(tmp_path / "ratings"))
+    stored = models.StoredNeighbours(spark, str(tmp_path / "ratings"), str(tmp_path), "item")
+    expected = rows_of(NeighbourModel.fit(cells, "item").predict(holdout))
+    with recorded_writes() as written:
+        assert_same_rows(rows_of(stored.predict(holdout)), expected)
+    assert not [table for table in written if {"score", "rating"} & set(table.columns)]
+    monkeypatch.setattr(models, "LARGE_BATCH", 100)
+    assert_same_rows(rows_of(stored.predict(holdout)), expected)
