@@ -17,7 +17,7 @@ from corater.operators.pairs import both_directions
 from corater.operators.ratings import CELL, id_columns, mean_of_others, profile_totals
 from corater.plans.numbering import with_position
 from corater.plans.scratch import materialize
-from corater.plans.skew import heavy_keys, shard_of, spread_join, top_k
+from corater.plans.skew import frequent_keys, shard_of, spread_join, stored_heavy_keys, top_k
 
 # A neighbour with more cells than this is not unrolled in full for everyone who follows them.
 PROLIFIC = 5_000
@@ -42,7 +42,7 @@ def recommend(model: NeighbourModel, k: int = 10, users: DataFrame | None = None
         return spread_join(rows, users.select("user_id").distinct(), "user_id", "left_semi")
 
     if model.side == "user":
-        unrated = _user_tallies(wanted(links), model, k)
+        unrated = _user_tallies(spread_join(links, wanted(model.means), own), model, k)
     else:
         opinions = model.opinions.withColumnRenamed(own, "neighbour_id")
         tallies = (
@@ -131,8 +131,9 @@ def _user_tallies(links: DataFrame, model: NeighbourModel, k: int) -> DataFrame:
     Only those of a user with very many are taken apart and counted in shards of items.
     """
     blanks = model.cells.selectExpr("user_id", "array(struct(item_id, 0D AS rating)) AS votes")
-    heavy = heavy_keys(links.select("user_id").union(blanks.select("user_id")), "user_id")
-    ballots = _ballots(spread_join(links, model.means, "user_id"), model, k)
+    linked = both_directions(model.weights).select("id")
+    heavy = stored_heavy_keys(blanks.select("user_id").union(linked), "user_id")
+    ballots = _ballots(links, model, k)
     pieces = F.expr("if(heavy_rows IS NULL, array(votes), transform(votes, vote -> array(vote)))")
     weight = F.col("weight")
     return (
@@ -162,7 +163,7 @@ def _ballots(links: DataFrame, model: NeighbourModel, k: int) -> DataFrame:
         return cell.withField("rating", cell.rating - mean_of_others(cell.rating))
 
     cells, vote = model.cells, F.struct("item_id", "rating")
-    prolific = materialize(cells.groupBy("user_id").count().where(F.col("count") > PROLIFIC))
+    prolific = frequent_keys(cells, "user_id", PROLIFIC, "count")
     profiles = (
         spread_join(cells, prolific, "user_id", "left_anti")
         .groupBy(F.col("user_id").alias("neighbour_id"))

@@ -29,3 +29,19 @@ def test_votes_are_counted_without_shuffling_them_one_by_one(spark, limits):
     assert_same_rows(rows_of(lists), rows_of(best_items(scored, 3)))
     plan = lists._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"Exchange .*\n.*partial_sum\(\(weight", plan)
+
+
+def test_links_are_not_shuffled_just_to_pick_the_wanted_users(spark):
+    cells = frame(spark, [(u, u + n, 1.0 + n) for u in range(4) for n in range(3)], RATING_SCHEMA)
+    links = [(0, 1, 6, 0.5), (1, 2, 6, -0.5), (2, 3, 6, 1.0)]
+    graph = frame(spark, links, "id_a long, id_b long, n_shared long, score double")
+    model = NeighbourModel("user", rating_cells(cells), graph)
+    lists = recommend(model, users=frame(spark, [(1,), (1,), (9,)], "user_id long"))
+
+    def filtered(plan):
+        own = [plan.output().toString()] if "LeftSemi" in plan.simpleString(10) else []
+        children = (plan.children().apply(n) for n in range(plan.children().size()))
+        return own + [columns for child in children for columns in filtered(child)]
+
+    assert not [c for c in filtered(lists._jdf.queryExecution().optimizedPlan()) if "weight" in c]
+    assert rows_of(lists) == rows_of(recommend(model).where("user_id = 1")) != []
