@@ -68,6 +68,20 @@ def test_an_iteration_gives_both_sides_without_storing_either(spark, monkeypatch
     assert_same_vectors(users, best_fit(triples, items), 1e-9)
 
 
+def test_items_are_left_behind_until_the_last_iteration(spark, monkeypatch):
+    monkeypatch.setattr(rating_blocks, "BLOCK_RATINGS", 10)
+    sides, alternate = [], rating_blocks.RatingBlocks.alternate
+
+    def recording(*args, **options):
+        solved = alternate(*args, **options)
+        sides.append({row.side for row in solved.collect()})
+        return solved
+
+    monkeypatch.setattr(rating_blocks.RatingBlocks, "alternate", recording)
+    als.fit(frame(spark, [(n % 7, n % 5, 1.0 + n % 4) for n in range(30)], RATING_SCHEMA), BRIEF)
+    assert sides == [{"user"}, {"user", "item"}]
+
+
 def test_resident_tiles_are_not_shuffled_again_and_are_released(spark):
     ratings = frame(spark, [(n % 7, n % 5, 1.0 + n % 4) for n in range(30)], RATING_SCHEMA)
     start = frame(spark, [(n, [1.0]) for n in range(7)], "user_id long, features array<double>")
