@@ -6,6 +6,8 @@ condition, where it discards most chance meetings before they are shuffled (Sand
 Melo, "Bitmap filter: speeding up exact set similarity joins with bitwise operations", 2020).
 """
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,28 @@ def bitmap_aggregates(member: str) -> dict[str, Column]:
     }
 
 
+def bitmap_arrays(members: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
+    """In a task: the words of the sets whose members begin at ``starts``.
+
+    The hash is not that of ``bitmap_aggregates``, so the two kinds cannot be compared.
+    """
+    word, bit = np.divmod(pd.util.hash_array(members, categorize=False) % (64 * len(WORDS)), 64)
+    return {
+        name: np.bitwise_or.reduceat((word == index).astype("u8") << bit, starts).view(np.int64)
+        for index, name in enumerate(WORDS)
+    }
+
+
+def overlap_bounds(
+    size: np.ndarray, words: list[np.ndarray], a: np.ndarray, b: np.ndarray
+) -> np.ndarray:
+    """In a task: ``overlap_bound`` for the sets at the places ``a`` and ``b``."""
+    ends = [(word[a].view("u8"), word[b].view("u8")) for word in words]
+    only_a = sum(np.bitwise_count(of_a & ~of_b) for of_a, of_b in ends)
+    only_b = sum(np.bitwise_count(of_b & ~of_a) for of_a, of_b in ends)
+    return np.minimum(size[a] - only_a, size[b] - only_b)
+
+
 def overlap_bound() -> Column:
     """The most members that two sets can share, from their ``size`` and word columns.
 

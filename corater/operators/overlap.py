@@ -17,7 +17,9 @@ from corater.functions.measures import Similarity
 from corater.functions.numeric import MAX_LONG
 from corater.operators.pairs import PAIR, as_end, swapped_if, with_ends
 from corater.operators.ratings import id_columns
+from corater.operators.set_blocks import ranked
 from corater.operators.walks import walk
+from corater.plans.packs import totals
 from corater.plans.scratch import materialize
 from corater.plans.skew import (
     frequent_keys,
@@ -51,7 +53,7 @@ def entries_by(cells: DataFrame, side: str, *columns: str) -> DataFrame:
 
 def set_sizes(entries: DataFrame) -> DataFrame:
     """``(id, size)`` of every set."""
-    return entries.groupBy("id").agg(F.count("*").alias("size"))
+    return totals(entries.select("id", F.lit(1).alias("size")), ["id"])
 
 
 def popular_entries(entries: DataFrame) -> DataFrame:
@@ -275,27 +277,15 @@ def _index(
     and gets bounds that rule nothing out.
     """
     among = entries if among is None else among
-    crowds = among.groupBy("member").agg(F.count("*").alias("crowd"))
-    rows = with_shards(entries, "id", "member", stored=True)
+    crowds = totals(among.select("member", F.lit(1).alias("crowd")), ["member"])
+    rows = with_shards(entries.dropna(subset=["id", "member"]), "id", "member", stored=True)
     rows = spread_join(rows, materialize(crowds.where(F.col("crowd") > RARE)), "member", "left")
-    if touched is not None:
-        rows = spread_join(rows, touched.withColumn("touched", F.lit(True)), "id", "left")
-    ranked = Window.partitionBy("id", "shard").orderBy(F.desc("crowd"), "member")
-    whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    is_whole = F.col("heavy_rows").isNull()
-    cutoff = F.when(is_whole, F.nth_value("crowd", min_shared).over(whole)).otherwise(MAX_LONG)
-    rows = rows.fillna(0, ["crowd"]).withColumn("cutoff", F.least(cutoff, F.lit(ceiling)))
-    n_held = F.count_if(F.col("crowd") > F.col("cutoff")).over(whole)
-    return rows.select(
-        *rows.drop("heavy_rows", "shard").columns,
-        F.coalesce("heavy_rows", F.count("*").over(whole)).alias("size"),
-        F.coalesce("heavy_rows", F.row_number().over(ranked)).alias("reach"),
-        F.coalesce("heavy_rows", n_held).alias("n_held"),
-        *(
-            F.when(is_whole, word.over(whole)).alias(name)
-            for name, word in bitmap_aggregates("member").items()
-        ),
-    )
+    rows = rows.fillna(0, ["crowd"])
+    if touched is None:
+        return ranked(rows, entries.count(), min_shared, ceiling)
+    rows = spread_join(rows, touched.withColumn("touched", F.lit(1)), "id", "left")
+    index = ranked(rows.fillna(0, ["touched"]), entries.count(), min_shared, ceiling)
+    return index.withColumn("touched", F.when(F.col("touched") == 1, True))
 
 
 def _around(

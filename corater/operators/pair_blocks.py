@@ -13,16 +13,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corater.functions.bitmaps import WORDS
+from corater.functions.bitmaps import WORDS, overlap_bounds
 from corater.functions.numeric import MAX_LONG
 from corater.operators import overlap
 from corater.operators.pairs import PAIR
+from corater.operators.set_blocks import tile_pairs
 from corater.operators.walks import MOST_SHARDS, walk
-from corater.plans.packs import PACK_SCHEMA, Packing, ranges, runs, sorted_by
+from corater.plans.packs import PACK_SCHEMA, Packing, runs, sorted_by
 from corater.plans.skew import n_tiles
 
 # Bitmaps rule out most possible meetings, so a block may be given this many times its rows.
 OVERBOOKING = 4
+# The pairs of one ``a`` pack best together, and stay so if they fill at most this share of a block.
+WHOLE_SHARE = 0.05
 
 
 def reduce_pairs(
@@ -43,16 +46,17 @@ def reduce_pairs(
     like = entries.select(*(F.col(_of_entry(name)).alias(name) for name in columns))
     offered = index.where(~overlap.is_held())
     n_offers, n_meetings, has_heavy = _workload(offered)
-    by_pair = Packing.of(like.withColumn("n_open", F.lit(0)), PAIR, n_meetings / OVERBOOKING)
+    marked = like.withColumns({"n_open": F.lit(0), "spread": F.lit(0)})
+    by_pair = Packing.of(marked, ["id_a", "lane"], n_meetings / OVERBOOKING)
     met = by_pair.placed(_meetings(offered, values, n_offers, min_shared, by_pair))
     schema = of_rows(like).schema
 
     def open_pairs(packs: pa.Table) -> pa.Table:
         rows = by_pair.unpack(packs.to_batches())
-        rows = sorted_by(rows.loc[rows.n_open > 0, [*PAIR, "n_open"]], PAIR)
+        rows = sorted_by(rows.loc[rows.n_open > 0, [*PAIR, "n_open", "spread"]], PAIR)
         starts, n_met = runs(rows, PAIR)
         pairs = rows.take(starts)
-        return _table(pairs.loc[n_met + pairs.n_open >= min_shared, PAIR])
+        return _table(pairs.loc[n_met + pairs.n_open >= min_shared, [*PAIR, "spread"]])
 
     def finish(packs: pa.Table, answers: pa.Table) -> pa.Table:
         rows = by_pair.unpack([*packs.to_batches(), *answers.to_batches()])
@@ -60,10 +64,11 @@ def reduce_pairs(
         return _table(of_block(rows)[schema.names])
 
     held, popular = overlap.held_and_popular(index, values)
-    pairs = met.groupBy("block").applyInArrow(open_pairs, "id_a long, id_b long")
+    pairs = met.groupBy("block").applyInArrow(open_pairs, "id_a long, id_b long, spread long")
     pairs, popular = (rows.withColumn("n_shards", F.lit(MOST_SHARDS)) for rows in (pairs, popular))
     found = walk(pairs, held, popular, popular.count())
-    answers = by_pair.placed(by_pair.packed(found.withColumn("n_open", F.lit(0))))
+    found = found.withColumns({"n_open": F.lit(0), "lane": F.col("spread") * F.col("id_b")})
+    answers = by_pair.placed(by_pair.packed(found))
     reduced = met.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
     if not has_heavy:
         return reduced
@@ -92,9 +97,11 @@ def _meetings(
 ) -> DataFrame:
     """The packed meetings of index rows. A crowded member is shared out as in ``tiled_join``."""
     tiled = offered.withColumn("tile", F.explode(F.sequence(F.lit(0), n_tiles() - 1)))
+    most_met = F.greatest("cutoff", F.lit(overlap.RARE)).cast("double") * F.col("size")
     offers = tiled.select(
         *["member", "tile", "id", "cutoff", "n_held", *values],
         (F.col("tile") == F.pmod(F.hash("id"), n_tiles())).alias("leads"),
+        (most_met > WHOLE_SHARE * by_pair.block_rows).alias("spread"),
         F.when(F.isnull(WORDS[0]), MAX_LONG).otherwise(F.col("size")).alias("size"),
         *(F.coalesce(word, F.lit(-1)).alias(word) for word in WORDS),
     )
@@ -113,25 +120,21 @@ def _plausible_meetings(
 ) -> Iterator[pd.DataFrame]:
     """Pair each row that leads in its tile with the later ones, unless their bitmaps forbid it.
 
-    ``n_open`` is the most members that ``a`` held back and ``b`` can have.
+    ``n_open`` is the most members that ``a`` held back and ``b`` can have. If ``a`` could meet
+    very many sets, its pairs are ``spread`` over the blocks, each in a ``lane`` of its own.
     """
     offers = {name: rows[name].to_numpy() for name in rows.columns}
     size, cutoff, n_held = offers["size"], offers["cutoff"], offers["n_held"]
-    following, (starts, lengths) = np.arange(len(rows)) + 1, runs(rows, ["member", "tile"])
-    n_later = (np.repeat(starts + lengths, lengths) - following) * offers["leads"]
-
-    def possible(own: np.ndarray, other: np.ndarray) -> np.ndarray:
-        missing = (np.bitwise_count((offers[w][own] & ~offers[w][other]).view("u8")) for w in WORDS)
-        return size[own] - sum(missing)
-
-    for a, b in ranges(following, n_later, by_pair.block_rows):
-        bound = np.minimum(possible(a, b), possible(b, a))
+    words = [offers[word] for word in WORDS]
+    for a, b in tile_pairs(rows, by_pair.block_rows):
+        bound = overlap_bounds(size, words, a, b)
         is_kept = (bound >= min_shared) & (bound < MAX_LONG)
         a, b = a[is_kept], b[is_kept]
         n_open = np.where(cutoff[a] == cutoff[b], np.minimum(n_held[a], n_held[b]), n_held[a])
         names = (name for name in by_pair.types if name != "n_open")
         ends = {name: offers[_of_entry(name)][b if name.endswith("_b") else a] for name in names}
-        yield pd.DataFrame(ends | {"n_open": n_open}, copy=False)
+        lane = ends["spread"] * ends["id_b"]
+        yield pd.DataFrame(ends | {"n_open": n_open, "lane": lane}, copy=False)
 
 
 def _of_entry(name: str) -> str:

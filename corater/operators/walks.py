@@ -4,17 +4,15 @@ Walking multiplies each pair by the size of a set, so those rows travel in packs
 its share of the entries, and any number of pairs or questions pass by them a chunk at a time.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import replace
-from itertools import chain
 
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corater.plans.packs import PACK_SCHEMA, Packing, ranges, runs, sorted_by
+from corater.plans.packs import PACK_SCHEMA, Packing, as_batch, pass_by, ranges, runs, sorted_by
 from corater.plans.skew import shard_counts, with_shard_count
 
 # A prime. Members are taken modulo it first, so that ids with a common stride fill all shards.
@@ -40,13 +38,12 @@ def walk(pairs: DataFrame, walked: DataFrame, probed: DataFrame, n_probed: int)
 
     def look_up(known: pd.DataFrame, chunks: Iterator[pd.DataFrame]) -> Iterator[pa.RecordBatch]:
         for asked in chunks:
-            found = asked.merge(known, on=[other, "member"])
-            yield pa.RecordBatch.from_pandas(found, preserve_index=False, nthreads=1)
+            yield as_batch(asked.merge(known, on=[other, "member"]))
 
     shard = F.pmod(F.pmod("member", F.lit(MOST_SHARDS)), "n_shards")
     entries = sets.packed(probed.withColumn("shard", shard))
     schema = ", ".join(f"{name} {kind}" for name, kind in (questions.types | sets.types).items())
-    found = _pass_by(sets, entries, questions, _unroll(pairs, walked, questions), look_up, schema)
+    found = pass_by(sets, entries, questions, _unroll(pairs, walked, questions), look_up, schema)
     return found.select(*(F.col(name).cast(kind) for name, kind in types.items()))
 
 
@@ -75,23 +72,7 @@ def _unroll(pairs: DataFrame, walked: DataFrame, questions: Packing) -> DataFram
     def work(known: pd.DataFrame, chunks: Iterator[pd.DataFrame]) -> Iterator[pa.RecordBatch]:
         return questions.pack(unrolled(known, chunks))
 
-    return _pass_by(sets, sets.packed(entries), asking, asking.packed(pairs), work, PACK_SCHEMA)
-
-
-def _pass_by(
-    sets: Packing, entries: DataFrame, asking: Packing, rows: DataFrame, work: Callable, schema: str
-) -> DataFrame:
-    """Call ``work`` with each partition's packed ``entries``, and its packed ``rows`` in chunks."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in batches:
-            held.append(batch.filter(pc.invert(batch["passes"])))
-            if len(first := batch.filter(batch["passes"])):
-                yield from work(sets.unpack(held), asking.chunks(chain([first], batches)))
-
-    both = rows.withColumn("passes", F.lit(True)).union(entries.withColumn("passes", F.lit(False)))
-    return sets.placed(both).sortWithinPartitions("passes").mapInArrow(run, schema)
+    return pass_by(sets, sets.packed(entries), asking, asking.packed(pairs), work, PACK_SCHEMA)
 
 
 def _leading(rows: DataFrame, name: str) -> DataFrame:

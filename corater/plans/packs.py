@@ -5,20 +5,25 @@ the same *block*, compressed column by column, which takes about a third of that
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corater.plans.skew import shard_counts, spread_join, with_shard_count
+
 # About how many rows a task holds at once, and how many make another block worth a free core.
 BLOCK_ROWS, SMALL_BLOCK_ROWS = 1_000_000, 50_000
 # Blocks are hashed to partitions, and with some to spare few have to share one.
 PARTITIONS_PER_BLOCK = 3
+# From this many rows on, each byte of a column is worth a compression table of its own.
+LONG_PACK_ROWS = 500
 PACK_SCHEMA = "block long, n_rows long, data binary"
 
 
@@ -45,11 +50,12 @@ class Packing:
         }
         return cls(types, list(keys), int(n_blocks), BLOCK_ROWS)
 
-    def packed(self, rows: DataFrame) -> DataFrame:
-        """The packs of a table."""
+    def packed(self, rows: DataFrame, combine: Callable | None = None) -> DataFrame:
+        """The packs of a table, or of what ``combine`` makes of each block's worth of its rows."""
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return self.pack(batch.to_pandas() for batch in batches)
+            frames = (batch.to_pandas() for batch in batches)
+            return self.pack(map(combine, self._gathered(frames)) if combine else frames)
 
         types = dict.fromkeys(self.keys, "long") | self.types
         columns = (F.col(name).cast(kind) for name, kind in types.items())
@@ -59,6 +65,15 @@ class Packing:
         """The packs with those of each block in one partition."""
         return packs.repartition(PARTITIONS_PER_BLOCK * self.n_blocks, "block")
 
+    def apply(self, packs: DataFrame, work: Callable, types: dict[str, str]) -> DataFrame:
+        """The batches, with columns of ``types``, that ``work`` yields for each block's rows."""
+
+        def run(block: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from work(self.unpack(block))
+
+        schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
+        return self.placed(packs).groupBy("block").applyInArrow(run, schema)
+
     def pack(self, frames: Iterable[pd.DataFrame]) -> Iterator[pa.RecordBatch]:
         """In a task: the packs of any number of rows."""
         codec = pa.Codec("zstd")
@@ -73,7 +88,9 @@ class Packing:
             for part in np.split(words, sizes.cumsum()[:-1], axis=1):
                 part[0, 1:] = np.diff(part[0])
                 planes = part.view(np.uint8).reshape(len(part), -1, 8).transpose(0, 2, 1)
-                data.append(codec.compress(planes.tobytes(), asbytes=True))
+                pieces = planes.reshape(-1, part.shape[1])
+                pieces = pieces if part.shape[1] >= LONG_PACK_ROWS else [pieces]
+                data.append(b"".join(codec.compress(piece.tobytes()) for piece in pieces))
             yield pa.record_batch({"block": blocks.astype(np.int64), "n_rows": sizes, "data": data})
 
     def unpack(self, packs: Iterable[pa.RecordBatch]) -> pd.DataFrame:
@@ -108,6 +125,52 @@ class Packing:
             yield pd.concat(waiting, ignore_index=True)
 
 
+def totals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each distinct value of ``keys``, the first columns, with the sums of the other columns.
+
+    The rows are cheap to read again and have no null values; those with a null key are left out.
+    A small group has a row or two in each task, so summing there first leaves nearly as many rows
+    to shuffle. Beyond one block they therefore travel in packs.
+    """
+    rows = rows.dropna(subset=keys)
+    values, n_rows = rows.drop(*keys).columns, rows.count()
+    if n_rows <= BLOCK_ROWS:
+        sums = [F.sum(name).alias(name) for name in values]
+        return rows.groupBy(*keys).agg(*sums) if sums else rows.distinct()
+
+    def add_up(block: pd.DataFrame) -> pd.DataFrame:
+        block = sorted_by(block, keys)
+        starts, _ = runs(block, keys)
+        sums = {name: np.add.reduceat(block[name].to_numpy(), starts) for name in values}
+        return block.take(starts).assign(**sums)
+
+    by_key = Packing.of(rows, keys, n_rows)
+    packs = by_key.packed(rows, add_up)
+    summed = by_key.apply(packs, lambda block: [as_batch(add_up(block))], by_key.types)
+    return summed.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+
+
+def pass_by(
+    sets: Packing, entries: DataFrame, asking: Packing, rows: DataFrame, work: Callable, schema: str
+) -> DataFrame:
+    """Call ``work`` with each partition's packed ``entries``, and its packed ``rows`` in chunks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch.filter(pc.invert(batch["passes"])))
+            if len(first := batch.filter(batch["passes"])):
+                yield from work(sets.unpack(held), asking.chunks(chain([first], batches)))
+
+    both = rows.withColumn("passes", F.lit(True)).union(entries.withColumn("passes", F.lit(False)))
+    return sets.placed(both).sortWithinPartitions("passes").mapInArrow(run, schema)
+
+
+def as_batch(rows: pd.DataFrame) -> pa.RecordBatch:
+    """In a task: rows in the form in which they go back to Spark."""
+    return pa.RecordBatch.from_pandas(rows, preserve_index=False, nthreads=1)
+
+
 def ranges(
     starts: np.ndarray, lengths: np.ndarray, at_once: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
