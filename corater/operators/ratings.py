@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from corater.functions.numeric import is_finite
 from corater.plans.branches import listing
+from corater.plans.packs import totals, with_facts
 from corater.plans.scratch import materialize
 from corater.plans.skew import spread_join
 
@@ -94,7 +95,9 @@ def row_mean() -> Column:
 
 def side_means(cells: DataFrame, side: str, name: str = "target_mean") -> DataFrame:
     """The mean rating of every user or item, in a column called ``name``."""
-    return cells.groupBy(id_columns(side)[0]).agg(row_mean().alias(name))
+    key = id_columns(side)[0]
+    sums = totals(cells.select(key, "total", "n_ratings"), [key])
+    return sums.select(key, (F.col("total") / F.col("n_ratings")).alias(name))
 
 
 def mean_ratings(ratings: DataFrame) -> DataFrame:
@@ -119,9 +122,9 @@ def mean_of_others(rating: Column | None = None) -> Column:
 
 def leave_one_out_means(cells: DataFrame) -> DataFrame:
     """Each cell with ``loo_mean``, its user's mean without it, and its ``deviation`` from that."""
-    totals = cells.groupBy("user_id").agg(*profile_totals())
+    terms = cells.selectExpr("user_id", "1L AS n_cells", "rating AS cell_sum")
     return (
-        spread_join(cells, totals, "user_id")
+        with_facts(cells.select(*TRIPLE), totals(terms, ["user_id"]), "item_id")
         .select(*TRIPLE, mean_of_others().alias("loo_mean"))
         .withColumn("deviation", F.col("rating") - F.col("loo_mean"))
     )

@@ -150,6 +150,30 @@ def totals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return summed.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
 
 
+def with_facts(rows: DataFrame, facts: DataFrame, spread_by: str) -> DataFrame:
+    """Join stored rows to ``facts``, which have one row for each key, the first column of both.
+
+    No value is null. Beyond one block the rows travel in packs, and those of a heavy key are dealt
+    into parts by ``spread_by``.
+    """
+    key, n_rows = rows.columns[0], rows.count()
+    if n_rows <= BLOCK_ROWS:
+        return spread_join(rows, facts, key)
+    types, keys, heavy = dict(rows.dtypes + facts.dtypes), [key, "part"], shard_counts(rows, key)
+    rows, facts = (with_shard_count(table, heavy, "part") for table in (rows, facts))
+    rows = rows.withColumn("part", F.pmod(F.xxhash64(spread_by), "part"))
+    facts = facts.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("part") - 1)))
+    held = Packing.of(facts, keys, n_rows)
+    passing = replace(held, types=Packing.of(rows, keys, 0).types)
+
+    def join(known: pd.DataFrame, chunks: Iterator[pd.DataFrame]) -> Iterator[pa.RecordBatch]:
+        return (as_batch(chunk.merge(known, on=keys)) for chunk in chunks)
+
+    schema = ", ".join(f"{name} {kind}" for name, kind in (passing.types | held.types).items())
+    joined = pass_by(held, held.packed(facts), passing, passing.packed(rows), join, schema)
+    return joined.select(*(F.col(name).cast(kind) for name, kind in types.items()))
+
+
 def pass_by(
     sets: Packing, entries: DataFrame, asking: Packing, rows: DataFrame, work: Callable, schema: str
 ) -> DataFrame:
