@@ -207,7 +207,9 @@ def intersect_across(
     sized = materialize(spread_join(sized, long_sets, "id_a", "left"))
     b_is_smaller = F.col("size_b") < F.zeroifnull("size_a")
     from_a = _walk(sized.where(~b_is_smaller).drop(*SIZES), sets, "a", "b", ids_b)
-    return from_a.unionByName(_walk(sized.where(b_is_smaller).drop(*SIZES), sets, "b", "a"))
+    turned = sized.where(b_is_smaller).drop(*SIZES)
+    needed = {end: _sets_of(turned, sets[end], f"id_{end}") for end in "ab"}
+    return from_a.unionByName(_walk(turned, needed, "b", "a"))
 
 
 def count_shared(pairs: DataFrame, entries: DataFrame) -> DataFrame:
@@ -229,6 +231,12 @@ def plausible(pairs: DataFrame, entries: DataFrame, similarity: Similarity) -> D
     )
 
 
+def _sets_of(pairs: DataFrame, entries: DataFrame, key: str) -> DataFrame:
+    """The stored entries of the sets at the end ``key`` of some pairs."""
+    ids = materialize(pairs.select(key).distinct())
+    return materialize(spread_join(entries, ids, key, "left_semi"))
+
+
 def _walk(
     pairs: DataFrame,
     sets: dict[str, DataFrame],

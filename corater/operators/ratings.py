@@ -12,7 +12,8 @@ from corater.functions.numeric import is_finite
 from corater.plans.branches import listing
 from corater.plans.packs import totals, with_facts
 from corater.plans.scratch import materialize
-from corater.plans.skew import spread_join
+from corater.plans.skew import SPLIT_HOT_KEYS, spread_join
+from corater.session import apply_defaults
 
 CELL = ["user_id", "item_id"]
 TRIPLE = [*CELL, "rating"]
@@ -54,10 +55,14 @@ def training_split(ratings: DataFrame, holdout: DataFrame) -> DataFrame:
 
     Every copy of a held-out triple goes and all other repeats stay. A held-out row with another
     rating removes nothing; ``holdout_audit`` reports such rows as leaked.
+
+    The rating is compared as a range, which keeps it out of the join's key. Rows are thus shuffled
+    by cell, and grouping them into cells afterwards takes no second shuffle.
     """
-    return spread_join(usable(ratings), usable(holdout).distinct(), TRIPLE, "left_anti").select(
-        *TRIPLE
-    )
+    apply_defaults(ratings.sparkSession, SPLIT_HOT_KEYS)
+    held = usable(holdout).distinct().toDF("held_user", "held_item", "held")
+    is_held = "user_id = held_user AND item_id = held_item AND rating >= held AND rating <= held"
+    return usable(ratings).join(held, F.expr(is_held), "left_anti")
 
 
 def fold_of(user: str, item: str, n_folds: int) -> Column:
