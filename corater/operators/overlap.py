@@ -17,7 +17,7 @@ from corater.functions.measures import Similarity
 from corater.functions.numeric import MAX_LONG
 from corater.operators.pairs import PAIR, as_end, swapped_if, with_ends
 from corater.operators.ratings import id_columns
-from corater.operators.set_blocks import ranked
+from corater.operators.set_blocks import close_pairs, ranked
 from corater.operators.walks import walk
 from corater.plans.packs import totals
 from corater.plans.scratch import materialize
@@ -91,13 +91,14 @@ def similar_candidates(
     entries = _around(entries, touched, min_shared, similarity.lowest_jaccard)
     index = _index(entries, min_shared, touched).where(as_larger).drop("cutoff", "n_held")
     index = materialize(index)
-    possible = F.least("reach_a", "reach_b", overlap_bound())
-    return (
-        _meetings(index.where(as_smaller), index, "size", ordinary)
-        .where(similarity.within_reach(possible, F.col("size_a"), F.col("size_b")))
-        .select(*PAIR, *SIZES)
-        .distinct()
-    )
+    if touched is None:
+        offered = index.where(F.col("crowd") <= POPULAR) if ordinary else index
+        met = close_pairs(offered.withColumn("leads", as_smaller), similarity.lowest_jaccard)
+    else:
+        met = _meetings(index.where(as_smaller), index, "size", ordinary)
+        met = met.withColumn("possible", F.least("reach_a", "reach_b", overlap_bound()))
+    in_reach = similarity.within_reach(F.col("possible"), F.col("size_a"), F.col("size_b"))
+    return met.where(in_reach).select(*PAIR, *SIZES).distinct()
 
 
 def common_members(

@@ -52,6 +52,41 @@ def ranked(rows: DataFrame, n_rows: int, min_shared: int, ceiling: int) -> DataF
     )
 
 
+def close_pairs(index: DataFrame, lowest_jaccard: float) -> DataFrame:
+    """A pair, smaller set first, for each member on which two sets of a stored index meet.
+
+    Only a row that ``leads`` can be the smaller end. ``possible`` bounds the overlap, and most
+    pairs that cannot have ``lowest_jaccard`` are left out. A crowded member is shared out as in
+    ``tiled_join``.
+    """
+    tiled = index.withColumn("tile", F.explode(F.sequence(F.lit(0), n_tiles() - 1)))
+    offers = tiled.select(
+        *["member", "tile", "id", "size", "reach"],
+        (F.col("leads") & (F.col("tile") == F.pmod(F.hash("id"), n_tiles()))).alias("leads"),
+        *(F.coalesce(word, F.lit(0)).alias(word) for word in WORDS),
+    )
+    by_member = Packing.of(offers, ["member", "tile"], offers.count())
+    # Slightly lower, so that rounding never drops a pair that lies on the threshold.
+    least_share = 0.999 * lowest_jaccard / (1 + lowest_jaccard)
+    types = dict.fromkeys(["id_a", "id_b", "size_a", "size_b", "possible"], "long")
+
+    def meet(block: pd.DataFrame) -> Iterator[pa.RecordBatch]:
+        block = sorted_by(block, ["member", "tile", "size", "id"])
+        ids, size, reach = (block[name].to_numpy() for name in ("id", "size", "reach"))
+        words = [block[word].to_numpy() for word in WORDS]
+        has_bitmap = np.any(words, axis=0)
+        for a, b in tile_pairs(block, by_member.block_rows):
+            need, possible = least_share * (size[a] + size[b]), np.minimum(reach[a], reach[b])
+            is_kept = possible >= need
+            a, b, need, possible = a[is_kept], b[is_kept], need[is_kept], possible[is_kept]
+            bounds = overlap_bounds(size, words, a, b)
+            np.minimum(possible, bounds, out=possible, where=has_bitmap[a] & has_bitmap[b])
+            pairs = pd.DataFrame(dict(zip(types, (ids[a], ids[b], size[a], size[b], possible))))
+            yield as_batch(pairs[possible >= need])
+
+    return by_member.apply(by_member.packed(offers), meet, types)
+
+
 def tile_pairs(rows: pd.DataFrame, at_once: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """In a task: each sorted row that ``leads`` with the later ones of its member and tile."""
     following, (starts, lengths) = np.arange(len(rows)) + 1, runs(rows, ["member", "tile"])
